@@ -5,7 +5,7 @@ Rows are first reduced to one per post and day, so a window over a post is bound
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from songtide.operators.ranking import first_per_group, top_overall, top_per_gro
 from songtide.schemas import MASTER_KEY
 
 
-def current_top_posts(master: DataFrame, first: date, last: date, count: int = 10) -> DataFrame:
-    """Each community's best found posts whose current snapshot lies between two days."""
-    rows = master.where(F.col("_meta_dt").between(first, last)).where("_meta_is_current AND is_found")
+def current_top_posts(master: DataFrame, first_day: date, count: int = 10) -> DataFrame:
+    """Each community's best found posts whose current snapshot lies in the week from a day on."""
+    in_week = F.col("_meta_dt").between(first_day, first_day + timedelta(days=6))
+    rows = master.where(in_week).where("_meta_is_current AND is_found")
     texts = ["title", "artist_name", "track_name"]
     preference = [F.desc("_meta_dt"), F.desc("score"), *map(F.asc_nulls_last, texts)]
     posts = first_per_group(rows, ["subreddit", "post_id"], preference)

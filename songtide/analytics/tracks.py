@@ -56,16 +56,16 @@ def weekly_chart(master: DataFrame, count: int = 10) -> DataFrame:
 
 
 def trending_tracks(
-    master: DataFrame, last_day: date, earlier_weeks: int = 4, count: int = 100
+    master: DataFrame, first_day: date, earlier_weeks: int = 4, count: int = 100
 ) -> DataFrame:
-    """The tracks whose new posts rose most in the week up to ``last_day``.
+    """The tracks whose new posts rose most in the week from ``first_day`` on.
 
     The lift compares posts per week, with one post added to every week so that a single first post
     does not make a trend.
     """
-    recent_from = last_day - timedelta(days=6)
-    earlier_from = recent_from - timedelta(weeks=earlier_weeks)
-    is_recent = F.col("posted") >= recent_from
+    last_day = first_day + timedelta(days=6)
+    earlier_from = first_day - timedelta(weeks=earlier_weeks)
+    is_recent = F.col("posted") >= first_day
     lift = earlier_weeks * (F.col("recent_posts") + 1) / (F.col("earlier_posts") + earlier_weeks)
     tracks = (
         _found(master)

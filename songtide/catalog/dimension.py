@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songtide.schemas import FEATURES
-
-
-class Catalog(NamedTuple):
-    """The catalog's two tables, both keyed by ``id``."""
-
-    tracks: DataFrame
-    features: DataFrame
+from songtide.sources.dataset import Catalog
 
 
 def track_dimension(catalog: Catalog) -> DataFrame:

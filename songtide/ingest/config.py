@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from songtide.functions import payloads
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import RUN_CONFIGS
-from songtide.sources.scratch import observed
 from songtide.sources.tables import Layout, Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,10 +82,9 @@ def unreadable(configs: DataFrame) -> DataFrame:
 
 def queue_post_tasks(configs: DataFrame, warehouse: Warehouse) -> None:
     """Add the configurations' tasks to the outbox, once each, and record unreadable documents."""
-    rejected, seen = observed(unreadable(configs), documents=F.count("*"))
-    warehouse.table(REJECTED_CONFIGS).insert_new(rejected, ["config_id"])
-    if seen.get["documents"]:
-        log.warning("%d unreadable configurations, see rejected_configs", seen.get["documents"])
+    rejected = warehouse.table(REJECTED_CONFIGS)
+    if documents := rejected.insert_new(unreadable(configs), ["config_id"]):
+        log.warning("%d configurations cannot be read, see %s", documents, rejected.path)
     warehouse.table(POST_TASK_OUTBOX).insert_new(fan_out(configs), ["config_id", "entry_no"])
 
 

@@ -13,13 +13,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from songtide.catalog.dimension import Catalog
 from songtide.functions.dates import during
 from songtide.ingest.config import tasks_in_force
 from songtide.ingest.listings import FOLDER
 from songtide.ingest.posts import land_posts
 from songtide.ingest.tracks import land_tracks
 from songtide.master.load import QUARANTINE, load_slice
+from songtide.sources.dataset import Catalog
 from songtide.sources.landing import FolderLanding, Landings
 from songtide.sources.records import POSTS, TRACKS, read_rows
 from songtide.sources.scratch import Scratch

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import utc_date
 from songtide.functions.titles import title_names
-from songtide.operators.ranking import first_per_group, integer_block, number_rows, top_per_group
+from songtide.operators.projection import computed_once
+from songtide.operators.ranking import first_per_group, number_rows, top_per_group, with_range_block
+from songtide.sources.scratch import Scratch
 
 FOLDER = ["dt", "sub"]
 
@@ -21,14 +23,14 @@ def top_posts(listings: DataFrame, count: int = 100) -> DataFrame:
     return top_per_group(posts, FOLDER, _LISTING_ORDER, count).select(*_COLUMNS)
 
 
-def requested_posts(listings: DataFrame, tasks: DataFrame) -> DataFrame:
+def requested_posts(listings: DataFrame, tasks: DataFrame, scratch: Scratch) -> DataFrame:
     """The first ``post_count`` posts for each task, of which a day and community has one.
 
-    A task may ask for millions of posts, so a listing is numbered in blocks of ranks.
+    A task may ask for millions of posts, so a listing is numbered in blocks.
     """
     fetches = _last_fetches(listings).join(tasks.select(*FOLDER, "post_count"), FOLDER)
-    posts = _listed_posts(listings, fetches)
-    placed = number_rows(posts, FOLDER, _LISTING_ORDER, integer_block("list_rank"), "place")
+    posts = with_range_block(_listed_posts(listings, fetches), [*FOLDER, *_LISTING_ORDER], scratch)
+    placed = number_rows(posts, FOLDER, _LISTING_ORDER, F.col("block"), "place")
     return placed.where("place <= post_count").select(*_COLUMNS)
 
 
@@ -38,6 +40,12 @@ def parsed_titles(listings: DataFrame) -> DataFrame:
     return titles.withColumns(title_names(F.col("title")))
 
 
+def parsed_songs(listings: DataFrame) -> DataFrame:
+    """The distinct pairs of artist and track in the titles that name both."""
+    titles = listings.select("title").distinct()
+    return computed_once(titles, **title_names(F.col("title"))).drop("title").dropna().distinct()
+
+
 def _last_fetches(listings: DataFrame) -> DataFrame:
     """A later fetch replaces the day's earlier ones wholly."""
     by_day = listings.groupBy(utc_date("fetched_at").alias("dt"), "sub")

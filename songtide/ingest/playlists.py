@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -46,65 +47,71 @@ def stored_playlists(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(PLAYLISTS).read().where("slot IS NOT NULL").select(*PLAYLIST_TRACKS)
 
 
-def refresh_playlists(
-    configs: DataFrame, listings: DataFrame, tracks: DataFrame, warehouse: Warehouse, day: date
-) -> None:
-    """Refill the playlists configured for a day, and record each one's new list as one update.
+@dataclass(frozen=True)
+class PlaylistRefresh:
+    """The refill of the playlists configured for a day, with the songs found in their listings."""
+
+    configs: DataFrame
+    listings: DataFrame
+    tracks: DataFrame
+    day: date
+
+    def apply(self, warehouse: Warehouse) -> None:
+        """Replace the playlists' entries, and record each one's new list as one update.
+
+        An update is what gets sent to the playlist's host; ``post_count`` bounds its size.
+        """
+        with Scratch(warehouse.spark) as scratch:
+            entries = scratch.save(self._entries(self._playlists(scratch), scratch))
+            entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "track_id"))
+            updates = entries.groupBy("dt", "uri", "sub", "playlist").agg(
+                F.sort_array(F.collect_list(entry))["track_id"].alias("track_ids")
+            )
+            warehouse.table(PLAYLIST_UPDATES).overwrite(updates)
+            store_playlists(entries, warehouse)
+
+    def changes(self, stored: DataFrame) -> DataFrame:
+        """The tracks that the refresh would add to, remove from or move within a playlist."""
+        scratch = Scratch(stored.sparkSession)
+        playlists = self._playlists(scratch)
+        old = stored.join(playlists, "uri", "left_semi")
+        new = self._entries(playlists, scratch)
+        sides = old.selectExpr("uri", "track_id", "slot AS old_slot").unionByName(
+            new.selectExpr("uri", "track_id", "slot AS new_slot"), allowMissingColumns=True
+        )
+        change = (
+            F.when(F.col("old_slot").isNull(), "added")
+            .when(F.col("new_slot").isNull(), "removed")
+            .otherwise("moved")
+        )
+        return (
+            sides.where("track_id IS NOT NULL")
+            .groupBy("uri", "track_id")
+            .agg(F.min("old_slot").alias("old_slot"), F.min("new_slot").alias("new_slot"))
+            .where("old_slot IS DISTINCT FROM new_slot")
+            .select("uri", "track_id", change.alias("change"), "old_slot", "new_slot")
+        )
 
-    An update is what gets sent to the playlist's host; its task's ``post_count`` bounds its size.
-    """
-    with Scratch(warehouse.spark) as scratch:
-        entries = scratch.save(_new_entries(configs, listings, tracks, day, scratch))
-        entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "track_id"))
-        updates = entries.groupBy("dt", "uri", "sub", "playlist").agg(
-            F.sort_array(F.collect_list(entry))["track_id"].alias("track_ids")
+    def _playlists(self, scratch: Scratch) -> DataFrame:
+        return scratch.save(tasks_in_force(self.configs, self.day, "uri").drop("payload"))
+
+    def _entries(self, playlists: DataFrame, scratch: Scratch) -> DataFrame:
+        """The playlists' new entries, and a row with a null slot for each playlist.
+
+        A shorter playlist of a community is the beginning of a longer one, so each community's
+        tracks are looked up and numbered once, however many playlists follow it.
+        """
+        longest = playlists.groupBy(*FOLDER).agg(F.max("post_count").alias("post_count"))
+        fetched = self.listings.where(during("fetched_at", self.day, self.day))
+        posts = requested_posts(fetched, longest, scratch).withColumns(title_names(F.col("title")))
+        found = scratch.save(
+            look_up(posts, self.tracks)
+            .where("track_id IS NOT NULL")
+            .groupBy(F.col("sub").alias("community"), "track_id")
+            .agg(F.min("place").alias("place"))
+        )
+        slots = number_rows(found, ["community"], ["place"], integer_block("place"), "slot")
+        filled = slots.join(playlists, F.expr("community = sub AND place <= post_count"))
+        return filled.select(*playlists.columns, "slot", "track_id").unionByName(
+            playlists, allowMissingColumns=True
         )
-        warehouse.table(PLAYLIST_UPDATES).overwrite(updates)
-        store_playlists(entries, warehouse)
-
-
-def playlist_changes(
-    configs: DataFrame, listings: DataFrame, tracks: DataFrame, playlists: DataFrame, day: date
-) -> DataFrame:
-    """The tracks that the day's refresh would add to, remove from or move within a playlist."""
-    new = _new_entries(configs, listings, tracks, day, Scratch(configs.sparkSession))
-    old = playlists.join(tasks_in_force(configs, day, "uri"), "uri", "left_semi")
-    sides = old.selectExpr("uri", "track_id", "slot AS old_slot").unionByName(
-        new.selectExpr("uri", "track_id", "slot AS new_slot"), allowMissingColumns=True
-    )
-    change = (
-        F.when(F.col("old_slot").isNull(), "added")
-        .when(F.col("new_slot").isNull(), "removed")
-        .otherwise("moved")
-    )
-    return (
-        sides.where("track_id IS NOT NULL")
-        .groupBy("uri", "track_id")
-        .agg(F.min("old_slot").alias("old_slot"), F.min("new_slot").alias("new_slot"))
-        .where("old_slot IS DISTINCT FROM new_slot")
-        .select("uri", "track_id", change.alias("change"), "old_slot", "new_slot")
-    )
-
-
-def _new_entries(
-    configs: DataFrame, listings: DataFrame, tracks: DataFrame, day: date, scratch: Scratch
-) -> DataFrame:
-    """The configured playlists' new entries, and a row with a null slot for each playlist.
-
-    A shorter playlist of a community is the beginning of a longer one, so each community's tracks
-    are looked up and numbered once, however many playlists follow it.
-    """
-    playlists = scratch.save(tasks_in_force(configs, day, "uri").drop("payload"))
-    longest = playlists.groupBy(*FOLDER).agg(F.max("post_count").alias("post_count"))
-    posts = requested_posts(listings.where(during("fetched_at", day, day)), longest)
-    found = scratch.save(
-        look_up(posts.withColumns(title_names(F.col("title"))), tracks)
-        .where("track_id IS NOT NULL")
-        .groupBy(F.col("sub").alias("community"), "track_id")
-        .agg(F.min("place").alias("place"))
-    )
-    slots = number_rows(found, ["community"], ["place"], integer_block("place"), "slot")
-    filled = slots.join(playlists, F.expr("community = sub AND place <= post_count"))
-    return filled.select(*playlists.columns, "slot", "track_id").unionByName(
-        playlists, allowMissingColumns=True
-    )

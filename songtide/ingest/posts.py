@@ -78,7 +78,8 @@ def land_posts(
 ) -> None:
     """Replace each task's folder by its posts, and quarantine those that lack a required value."""
     with Scratch(warehouse.spark) as scratch:
-        posts = scratch.save(requested_posts(listings, tasks).withColumn("reason", _defect()))
+        posts = scratch.save(requested_posts(listings, tasks, scratch))
+        posts = posts.withColumn("reason", _defect())
         rejected = posts.where("reason IS NOT NULL")
         warehouse.table(REJECTED_POSTS).insert_new(rejected, [*FOLDER, "post_id", "reason"])
         lines = (

@@ -7,15 +7,16 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.catalog.dimension import Catalog, track_dimension
+from songtide.catalog.dimension import track_dimension
 from songtide.catalog.lookup import look_up
 from songtide.functions.dates import utc_date
 from songtide.ingest import messages
 from songtide.operators.joins import attach
 from songtide.schemas import TRACK_LINE
+from songtide.sources.dataset import Catalog
 from songtide.sources.landing import FolderLanding, Landing, with_folder
 from songtide.sources.records import POSTS, parse_lines
-from songtide.sources.scratch import Scratch, observed
+from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,6 @@ def track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _report_missing(tasks: DataFrame, warehouse: Warehouse) -> None:
-    missing, seen = observed(tasks.withColumn("dt", utc_date("published_at")), tasks=F.count("*"))
-    warehouse.table(TASKS_WITHOUT_FILE).insert_new(missing, ["message_id"])
-    if seen.get["tasks"]:
-        log.warning("%d tasks name no post file, see %s", seen.get["tasks"], TASKS_WITHOUT_FILE.name)
+    table = warehouse.table(TASKS_WITHOUT_FILE)
+    if missing := table.insert_new(tasks.withColumn("dt", utc_date("published_at")), ["message_id"]):
+        log.warning("%d tasks name no post file, see %s", missing, table.path)

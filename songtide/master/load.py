@@ -16,7 +16,7 @@ from songtide.master.staging import stage
 from songtide.schemas import MASTER_KEY
 from songtide.sources.landing import Landings
 from songtide.sources.records import REJECT_COLUMNS
-from songtide.sources.scratch import Scratch, materialise, observed
+from songtide.sources.scratch import Scratch, materialise
 from songtide.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -71,12 +71,12 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
 
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> int:
     """Keep lines in place of those quarantined earlier for their days; returns their number."""
-    lines, seen = observed(lines, lines=F.count("*"))
-    quarantine.overwrite(lines)
-    count = seen.get["lines"]
-    if count:
-        log.warning("%d landed lines or files were set aside in %s", count, quarantine.path)
-    return count
+    with Scratch(quarantine.spark) as scratch:
+        lines, found = scratch.measure(lines, count=F.count("*"))
+        if found["count"]:
+            quarantine.overwrite(lines)
+            log.warning("%d landed lines were set aside in %s", found["count"], quarantine.path)
+    return found["count"]
 
 
 def _refuse_failing_days(landings: Landings, days: Days) -> None:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.catalog.dimension import Catalog, track_dimension
+from songtide.catalog.dimension import track_dimension
 from songtide.catalog.lookup import SONG, best_releases, with_song
 from songtide.functions.dates import on_days
 from songtide.functions.numbers import whole_seconds
@@ -21,6 +21,7 @@ from songtide.master.staging import TRACK_COLUMNS, precedence
 from songtide.operators.joins import attach
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import MASTER_KEY, MASTER_ROW
+from songtide.sources.dataset import Catalog
 from songtide.sources.scratch import Scratch, materialise
 from songtide.sources.tables import Layout, Table
 

@@ -1 +1 @@
-"""Models learned from the master table and from audio features."""
+"""Models of sound, votes, titles and taste, each tested on data it has not seen."""

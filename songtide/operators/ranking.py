@@ -12,16 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from songtide.sources.scratch import Scratch
+
 Order = Sequence[Column | str]
 
 _BLOCK_BITS = 12
 
 
 def integer_block(value: Column | str) -> Column:
-    """The block of a whole number that leads the order: 4,096 consecutive values share one."""
+    """The block of a whole number that is unique in its group: 4,096 values share one."""
     return F.shiftright(value, _BLOCK_BITS)
 
 
+def with_range_block(rows: DataFrame, order: Order, scratch: Scratch) -> DataFrame:
+    """Add a ``block`` that cuts any order, led by the group, into pieces of about equal size.
+
+    Spark draws the borders anew for each query, so the rows are saved with their blocks.
+    """
+    return scratch.save(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "place"
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from songtide import schemas
@@ -22,25 +25,40 @@ INPUT_TABLES = {
 }
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where a data set keeps a table, as one file or as a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+class Catalog(NamedTuple):
+    """The catalog's two tables, both keyed by ``id``."""
+
+    tracks: DataFrame
+    features: DataFrame
+
+
+@dataclass(frozen=True)
+class DataSet:
+    """The input tables below a folder, read with their declared schemas."""
 
+    spark: SparkSession
+    root: str
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
+    def path(self, name: str) -> str:
+        """Where a table lies, as one file or as a folder of files."""
+        return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now."""
+        return self.spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(self.path(name))
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that grows by new files, as a stream with its declared schema."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.schema(schemas.ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
+    def stream(self, name: str) -> DataFrame:
+        """A table that grows by new files, as a stream."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.schema(schemas.ddl(INPUT_TABLES[name])).parquet(self.path(name))
 
+    def catalog(self) -> Catalog:
+        """The track catalog with its audio features."""
+        return Catalog(self.read("catalog_tracks"), self.read("audio_features"))
 
-def archived_landings(spark: SparkSession, data_dir: str) -> Landings:
-    """The data set's archives of the post and track landings."""
-    return Landings(
-        ArchivedLanding(spark, input_path(data_dir, "post_files")),
-        ArchivedLanding(spark, input_path(data_dir, "track_files")),
-    )
+    def landings(self) -> Landings:
+        """The archives of the post and track landings."""
+        return Landings(
+            ArchivedLanding(self.spark, self.path("post_files")),
+            ArchivedLanding(self.spark, self.path("track_files")),
+        )

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from songtide.sources.folders import locate
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -28,8 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/songtide-{label}-{uuid.uuid4().hex}"
+    """Make a folder of a new name in the shared folder, to last until the application ends."""
+    path = f"{shared_folder(spark)}/songtide-{label}-{uuid.uuid4().hex}"
+    file_system, own_folder = locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -37,15 +45,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).save(rows)
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """The rows, and aggregates over them that the next action computes in passing."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, *named), observation
-
-
 class Scratch:
-    """A new folder for one job's intermediate tables, removed when its ``with`` block ends."""
+    """A new folder for intermediate tables.
+
+    It is removed when its ``with`` block ends or, if it is used without one, with the application.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -57,14 +61,20 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         file_system, own_folder = locate(self._spark, self._folder)
         file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)
+
+    def save(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Write the rows, under a name if they are to be found again, and read them back."""
+        name = name or uuid.uuid4().hex
+        rows.write.options(**_NO_SUCCESS_MARKER).parquet(f"{self._folder}/{name}")
+        return self.read([name], rows.schema)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def read(self, names: Iterable[str], schema: StructType) -> DataFrame:
+        """Saved tables of one schema as a single scan, however many there are."""
+        return self._spark.read.schema(schema).parquet(*[f"{self._folder}/{n}" for n in names])
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Save the rows, and compute aggregates over them in the same pass."""
-        watched, observation = observed(rows, **metrics)
-        return self.save(watched), observation.get
+        """Save the rows, and compute some aggregates over them."""
+        saved = self.save(rows)
+        named = [metric.alias(name) for name, metric in metrics.items()]
+        return saved, saved.agg(*named).first().asDict()

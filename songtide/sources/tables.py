@@ -96,20 +96,27 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of the stored rows with their keys. A key never changes partition."""
         self.recover()
+        if not folders.exists(self.spark, self.path):
+            self.overwrite(rows)
+            return
         with Scratch(self.spark) as scratch:
-            rows, partitions = self._with_partitions(rows, scratch)
-            if self._stored_folders(partitions):
-                kept = self.read(partitions).join(rows, list(keys), "left_anti")
+            rows, found = self._saved(rows, scratch)
+            if self._stored_folders(found["partitions"]):
+                kept = self.read(found["partitions"]).join(rows, list(keys), "left_anti")
                 self.rewrite(kept.unionByName(rows))
-            elif partitions:
+            elif found["count"]:
                 self.overwrite(rows)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not in their partition yet, so that a retry adds nothing."""
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Add the rows whose keys are not in their partition yet, so that a retry adds nothing.
+
+        Returns the number of rows that were offered.
+        """
         with Scratch(self.spark) as scratch:
-            rows, partitions = self._with_partitions(rows, scratch)
-            if partitions:
-                self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
+            rows, found = self._saved(rows, scratch)
+            if found["count"]:
+                self.append(rows.join(self.read(found["partitions"]), list(keys), "left_anti"))
+        return found["count"]
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to the session's catalog, for SQL."""
@@ -117,10 +124,12 @@ class Table:
             self.spark.catalog.createTable(name, self.path, "parquet")
         self.spark.catalog.recoverPartitions(name)
 
-    def _with_partitions(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list]:
-        rows = rows.selectExpr(*self.layout.columns)
-        rows, found = scratch.measure(rows, partitions=F.collect_set(self.layout.partition))
-        return rows, found["partitions"]
+    def _saved(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
+        return scratch.measure(
+            rows.selectExpr(*self.layout.columns),
+            partitions=F.collect_set(self.layout.partition),
+            count=F.count("*"),
+        )
 
     def _stored_folders(self, partitions: Collection[date | int]) -> list[str]:
         wanted = {f"{self.layout.partition}={value}" for value in partitions}

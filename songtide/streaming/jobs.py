@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songtide.catalog.dimension import Catalog
 from songtide.ingest.listings import FOLDER
 from songtide.ingest.posts import answer_post_tasks
 from songtide.ingest.tracks import land_tracks
 from songtide.master.load import QUARANTINE, load_slice
+from songtide.sources.dataset import Catalog
 from songtide.sources.landing import FolderLanding, Landing, Landings
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Table, Warehouse

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from songtide.sources.dataset import input_path, read_input
+from songtide.sources.dataset import DataSet
+from songtide.sources.scratch import new_folder
 
 # The column that tells when a row of each streamed table came about.
 EVENT_TIME = {
@@ -19,26 +18,20 @@ EVENT_TIME = {
 }
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    inbox: str,
-    tables: Sequence[str],
-    start: Callable[[], StreamingQuery],
-    deliveries: int = 3,
-) -> None:
-    """Deliver whole tables of a data set to the data set ``inbox``, in instalments of time.
+def replay(data: DataSet, *tables: str, deliveries: int = 3) -> Iterator[DataSet]:
+    """Deliver whole tables to a new data set in instalments of time, and yield it after each.
 
-    After each delivery ``start`` is called for a stream on the inbox, which must end once it has
-    caught up. Every instalment but the first is thus taken up from the stream's checkpoint.
+    A caller that lets its stream catch up and end after each delivery takes up every instalment
+    but the first from the stream's checkpoint.
     """
-    recorded = {name: read_input(spark, data_dir, name) for name in tables}
+    inbox = DataSet(data.spark, new_folder(data.spark, "inbox"))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     lead_time = F.unix_micros(EVENT_TIME[tables[0]])
-    ends = recorded[tables[0]].agg(F.percentile_approx(lead_time, shares)).first()[0] or []
+    ends = data.read(tables[0]).agg(F.percentile_approx(lead_time, shares)).first()[0] or []
     for number in range(deliveries):
-        for name, rows in recorded.items():
+        for name in tables:
             moment = F.unix_micros(EVENT_TIME[name])
             instalment = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
-            rows.where(instalment == number).write.mode("append").parquet(input_path(inbox, name))
-        start().awaitTermination()
+            rows = data.read(name).where(instalment == number)
+            rows.write.mode("append").parquet(inbox.path(name))
+        yield inbox
