@@ -204,5 +204,6 @@ def community_overlap(master: DataFrame, min_jaccard: float = 0.15) -> DataFrame
 
 def _highest_values(rows: DataFrame, keys: list[str], features: Sequence[str]) -> DataFrame:
     """One row per key and ``feature``, with its highest finite ``value``."""
-    highest = rows.groupBy(*keys).agg(*[F.max(finite_or_null(name)).alias(name) for name in features])
+    maxima = [F.max(finite_or_null(name)).alias(name) for name in features]
+    highest = rows.groupBy(*keys).agg(*maxima)
     return highest.unpivot(keys, list(features), "feature", "value").where("value IS NOT NULL")

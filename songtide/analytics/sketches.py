@@ -30,11 +30,12 @@ def store_daily_sketches(rows: DataFrame, table: Table) -> None:
     """Summarise the distinct posts, tracks and artists of whole days as HyperLogLog sketches."""
 
     def sketch(name: str) -> Column:
+        ids = F.col(_COUNTED[name])
         # Hashed first, because a sketch would skip empty text.
-        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_agg(value, _REGISTER_BITS)
+        value = F.when(ids.isNotNull(), F.xxhash64(ids))
+        return F.hll_sketch_agg(value, _REGISTER_BITS).alias(name)
 
-    days = rows.groupBy("_meta_dt").agg(*[sketch(ids).alias(name) for name, ids in _COUNTED.items()])
+    days = rows.groupBy("_meta_dt").agg(*map(sketch, _COUNTED))
     table.upsert(days.withColumn("month", F.trunc("_meta_dt", "month")), ["_meta_dt"])
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import week_start
 from songtide.operators.joins import attach
-from songtide.operators.ranking import number_rows, top_overall, top_per_group, with_predecessor
+from songtide.operators.ranking import (
+    number_rows,
+    top_overall,
+    top_per_group,
+    with_predecessor,
+    with_range_block,
+)
+from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
 
 DIGESTS = Layout(
@@ -126,14 +133,16 @@ def publish_digest(master: DataFrame, warehouse: Warehouse, first_day: date) ->
 
 def track_spread(master: DataFrame) -> DataFrame:
     """The order in which each track reached its communities, if it reached more than one."""
-    arrivals = (
-        _found(master).groupBy("track_id", "subreddit").agg(F.min("_meta_dt").alias("first_dt"))
+    order = ["first_dt", "subreddit"]
+    arrivals = with_range_block(
+        _found(master).groupBy("track_id", "subreddit").agg(F.min("_meta_dt").alias("first_dt")),
+        ["track_id", *order],
+        Scratch(master.sparkSession),
     )
     origins = arrivals.groupBy("track_id").agg(
-        F.min(F.struct("first_dt", "subreddit")).alias("debut"), F.count("*").alias("communities")
+        F.min(F.struct(*order)).alias("debut"), F.count("*").alias("communities")
     )
-    order = ["first_dt", "subreddit"]
-    numbered = number_rows(arrivals, ["track_id"], order, F.col("first_dt"), "arrival_no")
+    numbered = number_rows(arrivals, ["track_id"], order, F.col("block"), "arrival_no")
     return attach(numbered, origins.where("communities > 1"), ["track_id"], "inner").selectExpr(
         "track_id",
         "subreddit",
@@ -147,15 +156,15 @@ def track_spread(master: DataFrame) -> DataFrame:
 
 def track_reposts(master: DataFrame, within_days: int = 30) -> DataFrame:
     """The posts that follow another post of the same track in the same community too soon."""
-    song = ["subreddit", "track_id"]
+    song, fields = ["subreddit", "track_id"], ["first_dt", "post_id", "peak_score"]
     postings = (
         _found(master)
         .groupBy(*song, "post_id")
         .agg(F.min("_meta_dt").alias("first_dt"), F.max("score").alias("peak_score"))
     )
-    fields = ["first_dt", "post_id", "peak_score"]
+    blocked = with_range_block(postings, [*song, *fields], Scratch(master.sparkSession))
     return (
-        with_predecessor(postings, song, fields, F.col("first_dt"), "previous")
+        with_predecessor(blocked, song, fields, F.col("block"), "previous")
         .selectExpr(
             *postings.columns,
             "previous.post_id AS previous_post_id",
@@ -189,7 +198,7 @@ def listing_streaks(master: DataFrame) -> DataFrame:
 
 
 def popularity_history(master: DataFrame) -> DataFrame:
-    """The periods in which a track's catalog popularity kept one value; ``valid_to`` is excluded."""
+    """The periods in which a track's popularity kept one value; ``valid_to`` is excluded."""
     history = Window.partitionBy("track_id").orderBy("_meta_dt")
     days = (
         master.dropna(subset=["track_id", "track_popularity"])

@@ -23,12 +23,10 @@ def fuzzy_matches(master: DataFrame, tracks: DataFrame, max_edits: int = 2) -> D
         songs = scratch.save(best_releases(tracks).drop("candidates"))
         wanted = unfound.select(*SONG).dropna().distinct().join(songs, SONG, "left")
         wanted = scratch.save(wanted.drop("popularity").toDF("artist", "track", "track_id"))
-        pairs = near_pairs(
-            wanted.where("track_id IS NULL").selectExpr("artist", "track", "artist || track AS text"),
-            songs.withColumn("text", F.concat(*SONG)),
-            max_edits,
-            scratch,
-        )
+        # Two names put together are never further apart than the sum of their distances.
+        misspelt = wanted.where("track_id IS NULL").drop("track_id")
+        probes = misspelt.withColumn("text", F.concat("artist", "track"))
+        pairs = near_pairs(probes, songs.withColumn("text", F.concat(*SONG)), max_edits, scratch)
         exact = wanted.where("track_id IS NOT NULL").withColumn("distance", F.lit(0))
         return materialise(exact.union(_nearest(pairs, max_edits).select(*exact.columns)))
 

@@ -39,13 +39,11 @@ def best_releases(tracks: DataFrame) -> DataFrame:
     )
 
 
-def look_up(
-    rows: DataFrame, tracks: DataFrame, artist: Column | str = "artist", track: Column | str = "track"
-) -> DataFrame:
-    """Add the ``track_id`` that each row's names find, or null, and the number of ``candidates``.
+def look_up(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add the ``track_id`` that ``artist`` and ``track`` find, and the number of ``candidates``.
 
     Releases are reduced to one per song before the join, so a hit song's many posts never pair up
     with its many releases.
     """
-    found = attach(with_song(rows, artist, track), best_releases(tracks).drop("popularity"), SONG)
+    found = attach(with_song(rows, "artist", "track"), best_releases(tracks), SONG)
     return found.selectExpr(*rows.columns, "track_id", "coalesce(candidates, 0L) AS candidates")

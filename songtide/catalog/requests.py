@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songtide.catalog.responses import top_hits
+from songtide.operators.joins import not_matching
 from songtide.operators.ranking import number_rows
 from songtide.sources.tables import Layout, Warehouse
 
@@ -22,8 +23,8 @@ DETAIL_REQUESTS = Layout(
 
 def pending_searches(posts: DataFrame, tracks: DataFrame, responses: DataFrame) -> DataFrame:
     """The searches that landed posts without a track line need, with any hit already logged."""
-    key = ["dt", "sub", "post_id"]
-    waiting = posts.dropna(subset=["artist", "track"]).join(tracks.select(*key), key, "left_anti")
+    named = posts.dropna(subset=["artist", "track"])
+    waiting = not_matching(named, tracks, ["dt", "sub", "post_id"])
     searches = waiting.groupBy(
         F.format_string(SEARCH_FORMAT, "track", "artist").alias("search_text")
     ).agg(F.count_distinct("post_id").alias("posts"), F.min("dt").alias("first_dt"))

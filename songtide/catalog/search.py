@@ -1,6 +1,6 @@
 """Word search in the catalog, for titles that do not follow the naming convention.
 
-Words weigh by their inverse document frequency among the catalog's songs. A song is a hit if the
+Words weigh by their inverse document frequency among the catalog's names. A song is a hit if the
 title holds a given share of the weight of its artist's name and of its own name, in any order.
 
 Such a title must hold one of the rarest words of either name, so a song is indexed only under
@@ -22,6 +22,7 @@ from songtide.sources.scratch import Scratch, materialise
 
 MIN_SHARE = 0.4
 
+_NAMES = ("artist", "track")
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
 
@@ -42,23 +43,27 @@ def search(
     """
     if not 0 < min_share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
-    probes = titles.select("title", words("title").alias("words")).withColumn("word", F.explode("words"))
-    candidates = probes.join(_index(tracks, min_share), "word").where(
-        "arrays_overlap(artist.word, words) AND arrays_overlap(track.word, words) "
-        "AND word = get(array_intersect(signature, words), 0)"
-    )
-    weighed = computed_once(
-        candidates,
-        **{f"{name}_weight": F.expr(_weight_sql(name)) for name in ("artist", "track")},
-        **{
-            f"{name}_held": F.expr(_weight_sql(f"filter({name}, t -> array_contains(words, t.word))"))
-            for name in ("artist", "track")
-        },
+    candidates = (
+        computed_once(titles.select("title"), words=words("title"))
+        .withColumn("word", F.explode("words"))
+        .join(_index(tracks, min_share), "word")
+        .where("arrays_overlap(artist.word, words) AND arrays_overlap(track.word, words)")
+        # A song that is reached through several words counts under the first.
+        .where("word = get(array_intersect(signature, words), 0)")
     )
+    sums = {}
+    for name in _NAMES:
+        held = f"filter({name}, each -> array_contains(words, each.word))"
+        sums[f"{name}_held"] = F.expr(_weight_sql(held))
+        sums[f"{name}_total"] = F.expr(_weight_sql(name))
     hits = (
-        weighed.where(F.expr("least(artist_held / artist_weight, track_held / track_weight)") >= min_share)
-        .withColumn("coverage", F.expr("(artist_held + track_held) / (artist_weight + track_weight)"))
-        .withColumn("relevance", F.expr(f"(artist_held + track_held) / {_UNIT} * coverage"))
+        computed_once(candidates, **sums)
+        .where(f"least(artist_held / artist_total, track_held / track_total) >= {min_share}D")
+        .selectExpr(
+            "*",
+            "(artist_held + track_held) / (artist_total + track_total) AS coverage",
+            f"(artist_held + track_held) / {_UNIT} * coverage AS relevance",
+        )
     )
     order = [F.desc("relevance"), F.desc_nulls_last("popularity"), "track_id"]
     best = top_per_group(hits, ["title"], order, count)
@@ -68,23 +73,23 @@ def search(
 def _index(tracks: DataFrame, min_share: float) -> DataFrame:
     """A row for each ``word`` of each song's ``signature``, with the terms of both its names."""
     with Scratch(tracks.sparkSession) as scratch:
-        songs, found = scratch.measure(best_releases(tracks), songs=F.count("*"))
-        terms = songs.selectExpr(
-            "track_id", "popularity", "stack(2, true, artist_key, false, track_key) AS (of_artist, name)"
-        ).withColumn("word", F.explode(words("name")))
-        rarity = F.round(_UNIT * F.log1p(found["songs"] / F.count("*"))).cast("bigint")
+        songs = scratch.save(best_releases(tracks))
+        names = songs.unpivot(["track_id", "popularity"], ["artist_key", "track_key"], "of", "name")
+        terms = names.withColumn("word", F.explode(words("name")))
+        rarity = F.round(_UNIT * F.log1p(songs.count() / F.count("*"))).cast("bigint")
         vocabulary = terms.groupBy("word").agg(F.count("*").alias("uses"), rarity.alias("weight"))
-        named = (
+        rarest_first = [
+            F.expr(f"sort_array(collect_list(term) FILTER (WHERE of = '{name}_key')) AS {name}")
+            for name in _NAMES
+        ]
+        choices = ", ".join(_signature_sql(name, min_share) for name in _NAMES)
+        signed = (
             attach(terms, vocabulary, ["word"], "inner")
             .withColumn("term", F.struct("uses", "word", "weight"))
             .groupBy("track_id", "popularity")
-            .agg(
-                F.expr("sort_array(collect_list(term) FILTER (WHERE of_artist)) AS artist"),
-                F.expr("sort_array(collect_list(term) FILTER (WHERE NOT of_artist)) AS track"),
-            )
+            .agg(*rarest_first)
+            .withColumn("signature", F.expr(f"least({choices}).word"))
         )
-        choices = ", ".join(_signature_sql(name, min_share) for name in ("artist", "track"))
-        signed = named.withColumn("signature", F.expr(f"least({choices}).word"))
         return materialise(signed).withColumn("word", F.explode("signature"))
 
 
@@ -96,4 +101,4 @@ def _signature_sql(terms: str, min_share: float) -> str:
     """The rarest terms of a name, without all of which too little is left; the commonest leads."""
     from_here_on = _weight_sql(f"slice({terms}, index + 1, size({terms}))")
     needed = f"{from_here_on} / {_weight_sql(terms)} >= {min_share}D"
-    return f"reverse(filter({terms}, (t, index) -> {needed}))"
+    return f"reverse(filter({terms}, (each, index) -> {needed}))"

@@ -39,6 +39,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The start of the UTC hour of a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
 def utc_instant(day: Column | str, clock: time) -> Column:
     """The timestamp at which UTC clocks show this time on a day."""
     seconds = clock.hour * 3600 + clock.minute * 60 + clock.second

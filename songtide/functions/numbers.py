@@ -10,7 +10,7 @@ _BIGINT_BOUND = 2.0**63
 
 def finite_sql(value: str) -> str:
     """SQL that is true for an ordinary number; Spark orders NaN above infinity."""
-    return f"abs({value}) < double('Infinity')"
+    return f"abs(double({value})) < double('Infinity')"
 
 
 def all_finite(*names: str) -> Column:

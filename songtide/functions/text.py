@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+LETTER = r"[\p{L}\p{M}\p{N}]"
+WORD = f"{LETTER}+"
 
 
 def normalise(text: Column | str) -> Column:

@@ -48,12 +48,11 @@ def fan_out(configs: DataFrame) -> DataFrame:
         path = f"$.{key}"
         return F.coalesce(f"shared_{key}", payloads.json_value("entry", path))
 
-    entries = _parsed(configs).select(
-        "config_id",
-        "dt",
-        *[payloads.json_value("document", f"$.{key}").alias(f"shared_{key}") for key in TASK_FIELDS],
-        payloads.json_elements("document", "$.playlists").alias("entries"),
-    )
+    shared = [
+        payloads.json_value("document", f"$.{key}").alias(f"shared_{key}") for key in TASK_FIELDS
+    ]
+    listed = payloads.json_elements("document", "$.playlists").alias("entries")
+    entries = _parsed(configs).select("config_id", "dt", *shared, listed)
     return (
         entries.select("*", F.posexplode("entries").alias("index", "entry"))
         .select(
@@ -83,7 +82,7 @@ def unreadable(configs: DataFrame) -> DataFrame:
 def queue_post_tasks(configs: DataFrame, warehouse: Warehouse) -> None:
     """Add the configurations' tasks to the outbox, once each, and record unreadable documents."""
     rejected = warehouse.table(REJECTED_CONFIGS)
-    if documents := rejected.insert_new(unreadable(configs), ["config_id"]):
+    if documents := rejected.insert_new(unreadable(configs), ["config_id"]).rows:
         log.warning("%d configurations cannot be read, see %s", documents, rejected.path)
     warehouse.table(POST_TASK_OUTBOX).insert_new(fan_out(configs), ["config_id", "entry_no"])
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 
 from songtide.functions.dates import during
 from songtide.ingest.config import tasks_in_force
-from songtide.ingest.listings import FOLDER
 from songtide.ingest.posts import land_posts
 from songtide.ingest.tracks import land_tracks
 from songtide.master.load import QUARANTINE, load_slice
+from songtide.operators.joins import not_matching
+from songtide.schemas import FOLDER
 from songtide.sources.dataset import Catalog
-from songtide.sources.landing import FolderLanding, Landings
+from songtide.sources.landing import FolderLanding, Landings, fits_folder_name
 from songtide.sources.records import POSTS, TRACKS, read_rows
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Table, Warehouse
@@ -73,10 +74,10 @@ class DailyRun:
     def _check_landed(self, day: date) -> None:
         """Every task must have its post folder, and every post its track line."""
         post_files = self.posts.files([day])
-        not_landed = tasks_in_force(self.configs, day, "sub").join(post_files, FOLDER, "left_anti")
-        not_looked_up = read_rows(post_files, POSTS).join(
-            read_rows(self.tracks.files([day]), TRACKS), [*FOLDER, "post_id"], "left_anti"
-        )
+        tasks = tasks_in_force(self.configs, day, "sub").where(fits_folder_name())
+        not_landed = not_matching(tasks, post_files, FOLDER)
+        looked_up = read_rows(self.tracks.files([day]), TRACKS)
+        not_looked_up = not_matching(read_rows(post_files, POSTS), looked_up, [*FOLDER, "post_id"])
         waiting = not_landed.selectExpr("sub", "'posts' AS stage").unionByName(
             not_looked_up.selectExpr("sub", "'tracks' AS stage")
         )

@@ -9,10 +9,9 @@ from songtide.functions.dates import utc_date
 from songtide.functions.titles import title_names
 from songtide.operators.projection import computed_once
 from songtide.operators.ranking import first_per_group, number_rows, top_per_group, with_range_block
+from songtide.schemas import FOLDER
 from songtide.sources.scratch import Scratch
 
-FOLDER = ["dt", "sub"]
-
 _LISTING_ORDER = ["list_rank", "post_id"]
 _COLUMNS = [*FOLDER, "place", "post_id", "title", "score", "upvote_ratio"]
 

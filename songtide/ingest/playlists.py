@@ -12,14 +12,16 @@ from songtide.catalog.lookup import look_up
 from songtide.functions.dates import during
 from songtide.functions.titles import title_names
 from songtide.ingest.config import tasks_in_force
-from songtide.ingest.listings import FOLDER, requested_posts
+from songtide.ingest.listings import requested_posts
 from songtide.operators.ranking import integer_block, number_rows
-from songtide.schemas import PLAYLIST_TRACKS
+from songtide.schemas import FOLDER, PLAYLIST_TRACKS
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
 
 # A playlist lives in one bucket for good, so this must not change while a table exists.
 BUCKETS = 8
+# An update is one record. Only a list longer than this continues on further pages.
+TRACKS_PER_UPDATE = 100_000
 
 # A refreshed playlist also has a row with a null slot, which stands for it when it is empty.
 PLAYLISTS = Layout("playlists", {**PLAYLIST_TRACKS, "bucket": "int"}, partition="bucket")
@@ -30,6 +32,7 @@ PLAYLIST_UPDATES = Layout(
         "uri": "string",
         "sub": "string",
         "playlist": "string",
+        "page": "bigint",
         "track_ids": "array<string>",
     },
     partition="dt",
@@ -57,14 +60,12 @@ class PlaylistRefresh:
     day: date
 
     def apply(self, warehouse: Warehouse) -> None:
-        """Replace the playlists' entries, and record each one's new list as one update.
-
-        An update is what gets sent to the playlist's host; ``post_count`` bounds its size.
-        """
+        """Replace the playlists' entries, and record each one's new list as an update to send."""
         with Scratch(warehouse.spark) as scratch:
             entries = scratch.save(self._entries(self._playlists(scratch), scratch))
             entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "track_id"))
-            updates = entries.groupBy("dt", "uri", "sub", "playlist").agg(
+            page = F.expr(f"(coalesce(slot, 1) - 1) div {TRACKS_PER_UPDATE} + 1 AS page")
+            updates = entries.groupBy("dt", "uri", "sub", "playlist", page).agg(
                 F.sort_array(F.collect_list(entry))["track_id"].alias("track_ids")
             )
             warehouse.table(PLAYLIST_UPDATES).overwrite(updates)

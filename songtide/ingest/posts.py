@@ -10,11 +10,11 @@ from songtide.functions.numbers import all_finite
 from songtide.functions.text import single_line
 from songtide.functions.titles import title_names
 from songtide.ingest import messages
-from songtide.ingest.listings import FOLDER, requested_posts
-from songtide.schemas import POST_LINE
+from songtide.ingest.listings import requested_posts
+from songtide.schemas import FOLDER, POST_LINE
 from songtide.sources.landing import LINES_PER_FILE, FolderLanding
 from songtide.sources.scratch import Scratch
-from songtide.sources.tables import Layout, Warehouse
+from songtide.sources.tables import Layout, Warehouse, partition_values
 
 REJECTED_POSTS = Layout(
     "rejected_posts",
@@ -58,18 +58,17 @@ def answer_post_tasks(
     """
     answered = warehouse.table(ANSWERED_POST_TASKS)
     with Scratch(warehouse.spark) as scratch:
-        decoded = messages.decode_once(deliveries).withColumn("dt", utc_date("published_at"))
-        decoded, published = scratch.measure(decoded, days=F.collect_set("dt"))
+        decoded = scratch.save(messages.decode_once(deliveries))
         messages.keep_dead_letters(decoded, warehouse)
         tasks = messages.valid_tasks(decoded, messages.POST_TOPIC)
-        tasks, due = scratch.measure(
-            _unanswered(tasks, answered.read(published["days"])), days=F.collect_set("dt")
-        )
-        if not due["days"]:
+        tasks = tasks.withColumn("dt", utc_date("published_at"))
+        days = partition_values(tasks, "dt")
+        tasks = scratch.save(_unanswered(tasks, answered.read(days)))
+        if tasks.isEmpty():
             return
-        fetched = listings.where(during("fetched_at", min(due["days"]), max(due["days"])))
+        fetched = listings.where(during("fetched_at", days[0], days[-1]))
         land_posts(tasks, fetched, landing, warehouse)
-        queue_track_tasks(tasks, due["days"], landing, warehouse)
+        queue_track_tasks(tasks, days, landing, warehouse)
         answered.append(tasks)
 
 

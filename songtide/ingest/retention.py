@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import SECONDS_PER_DAY, utc_date
 from songtide.schemas import ARCHIVED_FILES
-from songtide.sources.landing import Landings
+from songtide.sources.landing import ArchivedLanding, Landings
 from songtide.sources.tables import Layout, Table
 
 MAX_AGE_DAYS = 730
@@ -35,8 +35,13 @@ def store_files(landings: Landings, store: Table) -> None:
             "written_on": utc_date("written_at"),
         }
     )
-    store.recover()
-    store.append(entries.join(store.read(), ["landing", "file_path", "written_at"], "left_anti"))
+    known = store.read_for_update()
+    store.append(entries.join(known, ["landing", "file_path", "written_at"], "left_anti"))
+
+
+def stored_landings(store: Table) -> Landings:
+    """The files that have not expired, for a backfill or an audit to read."""
+    return Landings(*[ArchivedLanding(store.spark, store.path, name) for name in Landings._fields])
 
 
 def expire_files(store: Table, now: datetime, max_age_days: int = MAX_AGE_DAYS) -> int:
@@ -45,14 +50,14 @@ def expire_files(store: Table, now: datetime, max_age_days: int = MAX_AGE_DAYS)
         raise ValueError("the time that ages are measured from needs a time zone")
     if max_age_days < 1:
         raise ValueError("the age limit must be at least one day")
-    store.recover()
     limit = F.timestamp_micros(F.unix_micros(F.lit(now)) - _microseconds(max_age_days))
     expired = F.col("written_at") <= limit
-    due = store.read().where(expired & (F.col("written_on") <= utc_date(limit)))
+    due = store.read_for_update().where(expired & (F.col("written_on") <= utc_date(limit)))
     found = due.where("file_text IS NOT NULL").agg(F.count("*"), F.collect_set("written_on"))
     files, days = found.first()
     if files:
-        store.rewrite(store.read(days).withColumn("file_text", F.when(~expired, F.col("file_text"))))
+        kept_text = F.when(~expired, F.col("file_text"))
+        store.rewrite(store.read(days).withColumn("file_text", kept_text))
     return files
 
 

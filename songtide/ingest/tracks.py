@@ -11,16 +11,19 @@ from songtide.catalog.dimension import track_dimension
 from songtide.catalog.lookup import look_up
 from songtide.functions.dates import utc_date
 from songtide.ingest import messages
-from songtide.operators.joins import attach
-from songtide.schemas import TRACK_LINE
+from songtide.operators.joins import attach, matching, not_matching
+from songtide.schemas import FOLDER, TRACK_LINE
 from songtide.sources.dataset import Catalog
 from songtide.sources.landing import FolderLanding, Landing, with_folder
 from songtide.sources.records import POSTS, parse_lines
 from songtide.sources.scratch import Scratch
-from songtide.sources.tables import Layout, Warehouse
+from songtide.sources.tables import Layout, Warehouse, partition_values
 
 log = logging.getLogger(__name__)
 
+REQUESTED_FILES = Layout(
+    "requested_post_files", {"dt": "date", "sub": "string", "file_path": "string"}, partition="dt"
+)
 TASKS_WITHOUT_FILE = Layout(
     "track_tasks_without_file",
     {"message_id": "bigint", "published_at": "timestamp", "blob_path": "string", "dt": "date"},
@@ -37,20 +40,23 @@ def answer_track_tasks(
 ) -> None:
     """Land the tracks of the post files that messages name, and record tasks without a file.
 
-    A folder is replaced by the lookups of the files named in this run, so the tasks for one
-    folder's files belong in the same run.
+    A track folder is replaced as a whole. It therefore gets the lookups of all files that were
+    ever asked for in it, so the tasks for one folder's files may come in different runs.
     """
+    requests = warehouse.table(REQUESTED_FILES)
     with Scratch(warehouse.spark) as scratch:
-        decoded = messages.decode_once(deliveries.where(F.col("topic") == messages.TRACK_TOPIC))
-        decoded, named = scratch.measure(
-            with_folder(decoded.withColumn("file_path", F.col("blob_path"))),
-            days=F.collect_set("dt"),
-        )
+        on_topic = deliveries.where(F.col("topic") == messages.TRACK_TOPIC)
+        decoded = scratch.save(messages.decode_once(on_topic))
         messages.keep_dead_letters(decoded, warehouse)
         tasks = messages.valid_tasks(decoded, messages.TRACK_TOPIC)
-        files = posts.files(named["days"])
-        _report_missing(tasks.join(files, "file_path", "left_anti"), warehouse)
-        land_tracks(files.join(tasks, "file_path", "left_semi"), catalog, landing)
+        tasks = with_folder(tasks.withColumn("file_path", F.col("blob_path")))
+        days = partition_values(tasks, "dt")
+        files = posts.files(days)
+        _report_missing(not_matching(tasks, files, ["file_path"]), warehouse)
+        named = tasks.select(*REQUESTED_FILES.columns).dropna().distinct()
+        requests.append(not_matching(named, requests.read(days), ["file_path"]))
+        requested = matching(requests.read(days), tasks, FOLDER)
+        land_tracks(files.join(requested, "file_path", "left_semi"), catalog, landing)
 
 
 def land_tracks(post_files: DataFrame, catalog: Catalog, landing: FolderLanding) -> None:
@@ -67,7 +73,7 @@ def track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
     posts = parse_lines(post_files, POSTS).where("reason IS NULL")
     found = (
         look_up(posts, catalog.tracks)
-        .groupBy("dt", "sub", "post_id")
+        .groupBy(*FOLDER, "post_id")
         .agg(F.min("track_id").alias("track_id"), F.min("file_path").alias("file_path"))
     )
     details = track_dimension(catalog).withColumns(
@@ -82,5 +88,6 @@ def track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _report_missing(tasks: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse.table(TASKS_WITHOUT_FILE)
-    if missing := table.insert_new(tasks.withColumn("dt", utc_date("published_at")), ["message_id"]):
+    dated = tasks.withColumn("dt", utc_date("published_at"))
+    if missing := table.insert_new(dated, ["message_id"]).rows:
         log.warning("%d tasks name no post file, see %s", missing, table.path)

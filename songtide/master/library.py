@@ -51,8 +51,8 @@ def merge_into_library(rows: DataFrame, warehouse: Warehouse) -> None:
     found = rows.where("track_id IS NOT NULL").withColumn(
         "bucket", F.pmod(F.xxhash64("track_id"), F.lit(BUCKETS)).cast("int")
     )
-    seen = _sightings(found).join(sightings.read(), ["track_id", "kind", "member"], "left_anti")
-    sightings.append(seen.distinct())
+    seen = _sightings(found).distinct()
+    sightings.append(seen.join(sightings.read(), list(SIGHTINGS.columns), "left_anti"))
     counts = (
         sightings.read()
         .groupBy("track_id")

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from songtide.functions.dates import Days, on_days
 from songtide.master.audits import validate_days
 from songtide.master.snapshots import InvalidRows, check_loadable, put_snapshots
 from songtide.master.staging import stage
+from songtide.operators.joins import not_matching
 from songtide.schemas import MASTER_KEY
 from songtide.sources.landing import Landings
 from songtide.sources.records import REJECT_COLUMNS
@@ -48,20 +48,18 @@ def load_slice(
         staged = stage(landings, days, scratch)
         rows = check_loadable(staged.rows)
         quarantined = quarantine_lines(staged.set_aside, quarantine)
-        master.recover()
-        rewritten = put_snapshots(master, master.read(), staged.rows)
+        rewritten = put_snapshots(master, master.read_for_update(), staged.rows)
     log.info("loaded %d rows into %s, rewriting %d days", rows, master.path, len(rewritten))
     return LoadReport(rows, quarantined, rewritten)
 
 
 def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days = None) -> DataFrame:
     """Add the landed rows whose keys the master lacks, replacing nothing. Returns those rows."""
-    master.recover()
-    stored = master.read()
+    stored = master.read_for_update()
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
         stored_keys = stored.where(on_days("_meta_dt", days))
-        missing = materialise(staged.rows.join(stored_keys, MASTER_KEY, "left_anti"))
+        missing = materialise(not_matching(staged.rows, stored_keys, MASTER_KEY))
         rows = check_loadable(missing)
         quarantine_lines(staged.set_aside, quarantine)
     rewritten = put_snapshots(master, stored, missing)
@@ -72,11 +70,11 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> int:
     """Keep lines in place of those quarantined earlier for their days; returns their number."""
     with Scratch(quarantine.spark) as scratch:
-        lines, found = scratch.measure(lines, count=F.count("*"))
-        if found["count"]:
+        lines = scratch.save(lines)
+        if count := lines.count():
             quarantine.overwrite(lines)
-            log.warning("%d landed lines were set aside in %s", found["count"], quarantine.path)
-    return found["count"]
+            log.warning("%d landed lines were set aside in %s", count, quarantine.path)
+    return count
 
 
 def _refuse_failing_days(landings: Landings, days: Days) -> None:

@@ -18,31 +18,29 @@ from songtide.functions.numbers import whole_seconds
 from songtide.functions.text import is_file_quoted, unquote
 from songtide.master.snapshots import flag_corrections, put_snapshots, with_corrected_flags
 from songtide.master.staging import TRACK_COLUMNS, precedence
-from songtide.operators.joins import attach
+from songtide.operators.joins import attach, matching
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import MASTER_KEY, MASTER_ROW
 from songtide.sources.dataset import Catalog
 from songtide.sources.scratch import Scratch, materialise
-from songtide.sources.tables import Layout, Table
+from songtide.sources.tables import Layout, Table, partition_values
 
 QUOTABLE_COLUMNS = ("title", "parsed_artist", "parsed_track", "track_name", "album_name")
 
-# Removed rows are rare, so they are kept by month.
+# Equal rows are kept as one, with their number of copies. They are rare, and so kept by month.
 REMOVED_ROWS = Layout(
-    "removed_master_rows", {**MASTER_ROW, "row_hash": "bigint", "month": "date"}, partition="month"
+    "removed_master_rows",
+    {**MASTER_ROW, "copies": "bigint", "row_hash": "string", "month": "date"},
+    partition="month",
 )
 
 
 def repair_flags(master: Table) -> DataFrame:
     """Set the flags of all posts. Returns the corrected keys with their right flags."""
-    master.recover()
-    stored = master.read()
-    corrections, found = Scratch(master.spark).measure(
-        flag_corrections(stored), days=F.collect_set("_meta_dt")
-    )
-    if found["days"]:
-        affected_days = stored.where(on_days("_meta_dt", found["days"]))
-        master.rewrite(with_corrected_flags(affected_days, corrections))
+    stored = master.read_for_update()
+    corrections = materialise(flag_corrections(stored))
+    if days := partition_values(corrections, "_meta_dt"):
+        master.rewrite(with_corrected_flags(stored.where(on_days("_meta_dt", days)), corrections))
     return corrections
 
 
@@ -51,18 +49,24 @@ def remove_duplicates(master: Table, removed: Table) -> DataFrame:
 
     The other rows are kept in ``removed``. Returns the repeated keys with their ``copies``.
     """
-    master.recover()
-    stored = master.read()
-    keys = stored.groupBy(*MASTER_KEY).agg(F.count("*").alias("copies"))
-    repeated = materialise(keys.where("copies > 1"))
+    stored = master.read_for_update()
+    copies = F.count("*").alias("copies")
+    repeated = materialise(stored.groupBy(*MASTER_KEY).agg(copies).where("copies > 1"))
     with Scratch(master.spark) as scratch:
-        copies = scratch.save(stored.join(repeated, MASTER_KEY, "left_semi"))
-        best = scratch.save(first_per_group(copies, MASTER_KEY, precedence()))
-        surplus = copies.exceptAll(best).selectExpr(
-            "*", "xxhash64(to_json(struct(*))) AS row_hash", "trunc(_meta_dt, 'month') AS month"
+        versions = scratch.save(
+            matching(stored, repeated, MASTER_KEY)
+            .groupBy(*MASTER_ROW)
+            .agg(copies)
+            .withColumn("row_hash", F.sha2(F.to_json(F.struct(*MASTER_ROW)), 256))
+        )
+        best = scratch.save(first_per_group(versions, MASTER_KEY, precedence()))
+        surplus = (
+            versions.join(best.selectExpr("row_hash", "1 AS kept"), "row_hash", "left")
+            .withColumn("copies", F.expr("copies - coalesce(kept, 0)"))
+            .withColumn("month", F.trunc("_meta_dt", "month"))
         )
-        removed.insert_new(surplus, [*MASTER_KEY, "row_hash"])
-        put_snapshots(master, stored, best)
+        removed.insert_new(surplus.where("copies > 0"), ["row_hash"])
+        put_snapshots(master, stored, best.selectExpr(*MASTER_ROW))
     return repeated
 
 
@@ -83,36 +87,41 @@ def backfill_columns(master: Table, features: DataFrame) -> DataFrame:
     values = {
         "liveness": F.coalesce("liveness", "known_liveness"),
         "track_duration_seconds": F.coalesce("track_duration_seconds", "known_seconds"),
+        "was_filled": was_filled,
     }
 
     def fill(rows: DataFrame) -> DataFrame:
-        joined = rows.join(known, "track_id", "left")
-        return joined.withColumn("changed", was_filled).withColumns(values)
+        return rows.join(known, "track_id", "left").withColumns(values)
 
-    account = _update(master, fill, "track_id IS NOT NULL", [*MASTER_KEY, "track_id", *values])
-    return account.withColumnRenamed("changed", "was_filled")
+    stored = master.read_for_update()
+    found = stored.where("track_id IS NOT NULL")
+    account = materialise(fill(found).select(*MASTER_KEY, "track_id", *values))
+    has_gap = "track_id IS NOT NULL AND (liveness IS NULL OR track_duration_seconds IS NULL)"
+    _update(master, stored, account.where("was_filled"), has_gap, fill)
+    return account
 
 
 def rematch(master: Table, catalog: Catalog) -> DataFrame:
     """Look up the parsed posts that were not found once more. Returns the newly matched rows."""
+    stored = master.read_for_update()
+    is_unfound = "NOT is_found AND parsed_artist IS NOT NULL AND parsed_track IS NOT NULL"
+    wanted = with_song(stored.where(is_unfound), "parsed_artist", "parsed_track")
     details = track_dimension(catalog).withColumn(
         "track_duration_seconds", whole_seconds(F.col("duration_ms"))
     )
-    songs = best_releases(catalog.tracks).join(details, "track_id")
-    values = {name: F.expr(f"IF(changed, hit.{name}, {name})") for name in TRACK_COLUMNS}
-    unfound_artist = F.when(~F.col("is_found"), F.col("parsed_artist"))
-    unfound_track = F.when(~F.col("is_found"), F.col("parsed_track"))
+    songs = matching(best_releases(catalog.tracks), wanted, SONG).join(details, "track_id")
+    values = {name: F.expr(f"IF(hit IS NULL, {name}, hit.{name})") for name in TRACK_COLUMNS}
     with Scratch(master.spark) as scratch:
         hits = scratch.save(songs.select(*SONG, F.struct(*TRACK_COLUMNS).alias("hit")))
 
         def match(rows: DataFrame) -> DataFrame:
-            return (
-                attach(with_song(rows, unfound_artist, unfound_track), hits, SONG)
-                .withColumn("changed", F.col("hit").isNotNull())
-                .withColumns({**values, "is_found": F.expr("is_found OR changed")})
-            )
+            looked_up = attach(with_song(rows, "parsed_artist", "parsed_track"), hits, SONG)
+            return looked_up.withColumns({**values, "is_found": F.col("hit").isNotNull()})
 
-        return _update(master, match, "changed", list(MASTER_ROW)).drop("changed")
+        matched = match(stored.where(is_unfound)).where("is_found")
+        account = materialise(matched.selectExpr(*MASTER_ROW))
+        _update(master, stored, account, is_unfound, match)
+    return account
 
 
 def repair_quotes(master: Table) -> DataFrame:
@@ -126,27 +135,23 @@ def repair_quotes(master: Table) -> DataFrame:
         name: F.when(test, unquote(F.col(name))).otherwise(F.col(name))
         for name, test in quoted.items()
     }
-
-    def strip(rows: DataFrame) -> DataFrame:
-        counted = rows.withColumn("values_fixed", sum(test.cast("int") for test in quoted.values()))
-        return counted.withColumns({**values, "changed": F.col("values_fixed") > 0})
-
-    return _update(master, strip, "changed", [*MASTER_KEY, *values, "values_fixed"]).drop("changed")
+    values["values_fixed"] = sum(test.cast("int") for test in quoted.values())
+    repaired = master.read_for_update().withColumns(values)
+    account = materialise(repaired.where("values_fixed > 0").select(*MASTER_KEY, *values))
+    if days := partition_values(account, "_meta_dt"):
+        master.rewrite(repaired.where(on_days("_meta_dt", days)))
+    return account
 
 
 def _update(
-    master: Table, change: Callable[[DataFrame], DataFrame], listed: str, columns: list[str]
-) -> DataFrame:
-    """Apply a row-by-row change, which marks the rows it alters as ``changed``.
-
-    The first pass reads only what the account needs: some ``columns`` of the ``listed`` rows.
-    """
-    master.recover()
-    stored = master.read()
-    account, found = Scratch(master.spark).measure(
-        change(stored).where(listed).selectExpr(*columns, "changed"),
-        days=F.collect_set(F.when(F.col("changed"), F.col("_meta_dt"))),
-    )
-    if found["days"]:
-        master.rewrite(change(stored.where(on_days("_meta_dt", found["days"]))))
-    return account
+    master: Table,
+    stored: DataFrame,
+    changed: DataFrame,
+    may_change: str,
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Rewrite the days of the ``changed`` rows. Only rows that may change go through the join."""
+    if days := partition_values(changed, "_meta_dt"):
+        rows = stored.where(on_days("_meta_dt", days))
+        updated = change(rows.where(may_change)).selectExpr(*MASTER_ROW)
+        master.rewrite(rows.where(f"NOT ({may_change})").unionByName(updated))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtide.functions.dates import on_days
+from songtide.operators.joins import attach, matching
 from songtide.schemas import MASTER_FLAGS, MASTER_KEY, MASTER_REQUIRED, MASTER_ROW
 from songtide.sources.scratch import Scratch
-from songtide.sources.tables import Layout, Table
+from songtide.sources.tables import Layout, Table, partition_values
 
 MASTER = Layout("post_master", MASTER_ROW, partition="_meta_dt", cluster=("subreddit", "post_id"))
 
@@ -64,7 +65,7 @@ def with_corrected_flags(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """The rows with the flags that ``flag_corrections`` found for their keys."""
     right = corrections.select(*MASTER_KEY, F.struct(*MASTER_FLAGS).alias("right_flags"))
     flags = {flag: F.coalesce(f"right_flags.{flag}", flag) for flag in MASTER_FLAGS}
-    return rows.join(right, MASTER_KEY, "left").withColumns(flags).selectExpr(*rows.columns)
+    return attach(rows, right, MASTER_KEY).withColumns(flags).selectExpr(*rows.columns)
 
 
 def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame) -> list[date]:
@@ -74,13 +75,11 @@ def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame) -> list[dat
     flags are wrong. Returns the days that were rewritten.
     """
     incoming = rows.withColumns(dict.fromkeys(MASTER_FLAGS, F.lit(None).cast("boolean")))
-    history = stored.join(rows.select("post_id"), "post_id", "left_semi").unionByName(incoming)
+    history = matching(stored, rows, ["post_id"]).unionByName(incoming)
     with Scratch(master.spark) as scratch:
-        corrections, changed = scratch.measure(
-            flag_corrections(history), days=F.collect_set("_meta_dt")
-        )
-        days = sorted(changed["days"])
-        if days:
-            kept = stored.where(on_days("_meta_dt", days)).join(rows, MASTER_KEY, "left_anti")
+        corrections = scratch.save(flag_corrections(history))
+        if days := partition_values(corrections, "_meta_dt"):
+            affected = stored.where(on_days("_meta_dt", days))
+            kept = attach(affected, rows.select(*MASTER_KEY), MASTER_KEY, "left_anti")
             master.rewrite(with_corrected_flags(kept.unionByName(incoming), corrections))
     return days

@@ -30,25 +30,23 @@ class CueClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, width: int, penalty: float) -> CueClassifier:
-        """Learn from ``cues`` and a ``label``, hashed into ``width`` weights per class.
+        """Learn from ``cues``, a ``label`` and a ``weight``, the number of such examples.
 
-        Equal examples are counted up first, so the iterations run over the distinct ones. The
-        ridge ``penalty`` is given in examples, and so matters less the more there are.
+        Cues are hashed into ``width`` coefficients per class. The ridge ``penalty`` is given in
+        examples, and so matters less the more there are.
         """
-        distinct = examples.groupBy("cues", "label").agg(F.count("*").alias("weight"))
         with Scratch(examples.sparkSession) as scratch:
-            distinct, found = scratch.measure(
-                distinct, total=F.sum("weight"), labels=F.collect_set("label")
-            )
-            if len(found["labels"]) < 2:
-                return cls(None, max(found["labels"], default=0))
+            examples = scratch.save(examples)
+            total, labels = examples.agg(F.sum("weight"), F.collect_set("label")).first()
+            if len(labels) < 2:
+                return cls(None, max(labels, default=0))
             learner = LogisticRegression(
                 weightCol="weight",
-                regParam=penalty / found["total"],
+                regParam=penalty / total,
                 standardization=False,
                 maxIter=_ITERATIONS,
             )
-            return cls(learner.fit(_hashed(distinct, width)), None)
+            return cls(learner.fit(_hashed(examples, width)), None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CueClassifier:
@@ -67,8 +65,9 @@ class CueClassifier:
     def with_probabilities(self, rows: DataFrame, classes: dict[str, int]) -> DataFrame:
         """Add a column of the given name with the probability of each of these classes."""
         if not self.regression:
-            certain = {name: F.lit(float(label == self.only_class)) for name, label in classes.items()}
-            return rows.withColumns(certain)
+            return rows.withColumns(
+                {name: F.lit(float(label == self.only_class)) for name, label in classes.items()}
+            )
         scored = self.regression.transform(_hashed(rows, self.regression.numFeatures))
         return scored.withColumn("chances", vector_to_array(F.col("probability"))).selectExpr(
             *rows.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Predictions are given to this many decimals. Further ones depend on the order in which a cluster
 # happened to add up partial sums.
-DECIMALS = 6
+DECIMALS = 4
 
 
 def split_by_debut(posts: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:

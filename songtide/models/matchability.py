@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.functions.text import WORD, normalise, words
 from songtide.functions.titles import title_artist, title_track
 from songtide.models.classifier import CueClassifier
+from songtide.operators.ranking import running_total
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,9 @@ def post_titles(master: DataFrame) -> DataFrame:
 def fit_matchability(posts: DataFrame) -> CueClassifier:
     """Learn from the posts' titles whether they were found."""
     label = F.col("was_found").cast("int").alias("label")
-    return CueClassifier.fit(posts.select(_cues(F.col("title")), label), _WIDTH, _PENALTY)
+    titles = posts.groupBy("title", label).agg(F.count("*").alias("weight"))
+    examples = titles.select(_cues(F.col("title")), "label", "weight")
+    return CueClassifier.fit(examples, _WIDTH, _PENALTY)
 
 
 def with_match_probability(posts: DataFrame, model: CueClassifier) -> DataFrame:
@@ -40,20 +43,15 @@ def with_match_probability(posts: DataFrame, model: CueClassifier) -> DataFrame:
 
 
 def area_under_curve(predictions: DataFrame) -> float | None:
-    """The exact area under the ROC curve; none unless both outcomes occur.
-
-    Probabilities have six decimals, so the window runs over a million rows at most.
-    """
+    """The exact area under the ROC curve; none unless both outcomes occur."""
     levels = predictions.groupBy("probability").agg(
         F.expr("double(count_if(was_found)) AS found"),
         F.expr("double(count_if(NOT was_found)) AS missed"),
     )
-    outranked = F.sum("missed").over(Window.orderBy("probability")) - F.col("missed") / 2
-    area = (
-        levels.withColumn("outranked", outranked)
-        .selectExpr("try_divide(sum(found * outranked), sum(found) * sum(missed))")
-        .first()[0]
-    )
+    thousandth = F.floor(F.col("probability") * 1000)
+    ranked = running_total(levels, [], ["probability"], thousandth, F.col("missed"), "outranked")
+    share = "try_divide(sum(found * (outranked - missed / 2)), sum(found) * sum(missed))"
+    area = ranked.selectExpr(share).first()[0]
     log.info("title match model: area under the curve %s", area)
     return area
 

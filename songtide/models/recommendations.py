@@ -64,8 +64,8 @@ class Recommender:
         listings = scratch.save(rows.select(*_LISTING).dropna().distinct())
         order = [F.desc("fans"), "track_id"]
         tracks = listings.groupBy("track_id").agg(F.count("*").alias("fans"))
-        ranked = number_rows(with_range_block(tracks, order, scratch), [], order, F.col("block"), "rank")
-        chart = scratch.save(ranked.drop("block"))
+        blocked = with_range_block(tracks, order, scratch)
+        chart = scratch.save(number_rows(blocked, [], order, F.col("block"), "rank").drop("block"))
         return cls(scratch.save(listings.join(chart, "track_id")), chart, scratch)
 
     def most_popular(self, count: int) -> DataFrame:
@@ -75,9 +75,8 @@ class Recommender:
         ``count`` places after the top of the chart or after a track that it lists.
         """
         sizes = self.listings.groupBy("subreddit").agg(F.count("*").alias("size"))
-        starts = attach(self.listings.select("subreddit", "rank"), sizes, ["subreddit"]).unionByName(
-            sizes.withColumn("rank", F.lit(0))
-        )
+        taken = attach(self.listings.select("subreddit", "rank"), sizes, ["subreddit"])
+        starts = taken.unionByName(sizes.withColumn("rank", F.lit(0)))
         free = (
             starts.where(F.col("rank") <= F.col("size") + count)
             .selectExpr("*", f"explode(sequence(0, {count})) AS step")
@@ -95,9 +94,11 @@ class Recommender:
         A track outside the tastes of its circles has only its overall share to offer, so the
         ``most_popular`` ones stand for all of those, and the result is exact.
         """
-        seats, found = self.scratch.measure(self._seats(), seats=F.count("*"))
-        communities = max(found["seats"] // CIRCLES, 1)
-        favoured = seats.join(self._tastes(seats), "circle").selectExpr(*_LISTING, "peers * weight AS share")
+        seats = self.scratch.save(self._seats())
+        communities = max(seats.count() // CIRCLES, 1)
+        favoured = seats.join(self._tastes(seats), "circle").selectExpr(
+            *_LISTING, "peers * weight AS share"
+        )
         trust = seats.groupBy("subreddit").agg(F.sum(PRIOR_PEERS * F.col("weight")).alias("trust"))
         rated = (
             favoured.union(popular.selectExpr(*_LISTING, "0L"))
@@ -114,8 +115,9 @@ class Recommender:
     def _seats(self) -> DataFrame:
         """Each community's circles, with the ``weight`` that one peer's listing has there."""
         # A track that nobody else lists leads to no peer, and so comes last in every order.
+        handicap = f"IF(fans > 1, 0, {2**62})"
         lowest = [
-            F.expr(f"min(shiftrightunsigned(xxhash64({draw}, track_id), 2) + IF(fans > 1, 0, {2**62}))")
+            F.expr(f"min(shiftrightunsigned(xxhash64({draw}, track_id), 2) + {handicap})")
             for draw in range(CIRCLES)
         ]
         seats = self.listings.groupBy("subreddit").agg(F.array(*lowest).alias("circles"))
@@ -148,7 +150,8 @@ def publish_recommendations(
         popular = recommender.most_popular(count)
         table.overwrite(recommender.recommend(popular, count).withColumn("dt", F.lit(day)))
         both = table.read([day]).unionByName(popular, allowMissingColumns=True)
-        shares = with_posted_later(both, master, day).selectExpr(
+        judged = with_posted_later(both, master, day)
+        shares = judged.selectExpr(
             "avg(int(posted_later)) FILTER (WHERE dt IS NOT NULL) AS hits",
             "avg(int(posted_later)) FILTER (WHERE dt IS NULL) AS baseline",
         ).first()
@@ -158,7 +161,5 @@ def publish_recommendations(
 
 def with_posted_later(recommended: DataFrame, master: DataFrame, day: date) -> DataFrame:
     """Add whether each community listed its recommended track on that day or later."""
-    later = master.where(F.col("_meta_dt") >= day).selectExpr(*_LISTING, "true AS posted").distinct()
-    return recommended.join(later, _LISTING, "left").selectExpr(
-        *recommended.columns, "posted IS NOT NULL AS posted_later"
-    )
+    later = master.where(F.col("_meta_dt") >= day).selectExpr(*_LISTING, "true AS posted_later")
+    return attach(recommended, later.distinct(), _LISTING).fillna({"posted_later": False})

@@ -35,8 +35,8 @@ SIGNALS = {
     "title_length": "log1p(length(title))",
     "has_guests": "size(supporting_artists) > 0",
     "on_weekend": "weekday(_meta_dt) >= 5",
-    **{name: f"IF({finite_sql(f'double({name})')}, {name}, 0)" for name in _MEASURES},
-    **{f"lacks_{name}": f"({finite_sql(f'double({name})')}) IS NOT TRUE" for name in _MEASURES},
+    **{name: f"IF({finite_sql(name)}, {name}, 0)" for name in _MEASURES},
+    **{f"lacks_{name}": f"({finite_sql(name)}) IS NOT TRUE" for name in _MEASURES},
 }
 
 # A community's effect is shrunk as if it also had this many ordinary posts.
@@ -78,7 +78,8 @@ class ScoreModel:
                 F.expr("actual - effect AS label"),
             )
             linear = LinearRegression(solver="normal", regParam=_RIDGE).fit(within)
-            intercept, weights = linear.intercept, dict(zip(SIGNALS, linear.coefficients.toArray().tolist()))
+            intercept = linear.intercept
+            weights = dict(zip(SIGNALS, linear.coefficients.toArray().tolist()))
         return cls(mean, intercept, weights, _effects(posts, _linear(intercept, weights)))
 
     @classmethod

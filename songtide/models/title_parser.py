@@ -1,8 +1,9 @@
 """A title parser learned from past catalog matches, in place of the hand-written rules.
 
-A title is cut into words and single other characters. A classifier rates each gap between two of
-them, by what stands near it, as the start or end of the artist or of the track. The best rated
-gaps delimit the two names.
+A title is cut into tokens: words and single other characters. Its shape is the title with a
+placeholder for every word but a few keywords, such as ``[fresh] W ft. W - W W (9)``. A classifier
+rates each gap between two tokens of a shape as the start or end of the artist or of the track, and
+the best rated gaps delimit the two names. Many titles share a shape, and each is rated only once.
 """
 
 from __future__ import annotations
@@ -10,20 +11,23 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songtide.functions.text import WORD, normalise
+from songtide.functions.text import LETTER, WORD, normalise, words
 from songtide.models.classifier import CueClassifier
 from songtide.models.storage import load_parameters, save_parameters
+from songtide.operators.joins import attach
 from songtide.operators.projection import computed_once
 
 log = logging.getLogger(__name__)
 
 ROLES = {"artist_start": 1, "artist_end": 2, "track_start": 3, "track_end": 4}
 
-# The runs of tokens that describe a gap, by their offsets from the token after it.
-_CONTEXTS = [(-1, -1), (0, 0), (-2, -1), (0, 1), (-3, -1), (0, 2), (-1, 0), (-2, 1), (0, 4), (-4, 0)]
+# The runs of tokens that describe a gap, as the numbers of tokens before and after it.
+_CONTEXTS = [(1, 0), (0, 1), (2, 0), (0, 2), (3, 0), (0, 3), (1, 1), (2, 2), (0, 5), (4, 1)]
+# How many tokens back a gap looks for the last punctuation mark or keyword.
+_LOOKBACK = 12
 _KEYWORDS = 32
 _WIDTH = 2**13
 _PENALTY = 1.0
@@ -31,42 +35,39 @@ _PENALTY = 1.0
 
 def title_examples(master: DataFrame) -> DataFrame:
     """One example for each post whose title spells out the names of the track it was matched to."""
-    texts = computed_once(
-        master.select("post_id", "_meta_dt", "is_found", "title", "artist_name", "track_name"),
-        example=F.when(
-            F.col("is_found"),
-            F.struct(
-                normalise("title").alias("title"),
-                normalise("artist_name").alias("true_artist"),
-                normalise("track_name").alias("true_track"),
-            ),
-        ),
+    texts = F.struct(
+        normalise("title").alias("title"),
+        normalise("artist_name").alias("true_artist"),
+        normalise("track_name").alias("true_track"),
     )
     spelt_out = " AND ".join(
         f"example.{name} != '' AND contains(example.title, example.{name})"
         for name in ("true_artist", "true_track")
     )
     return (
-        texts.groupBy("post_id")
-        .agg(F.min("_meta_dt").alias("first_dt"), F.expr(f"min(IF({spelt_out}, example, NULL)) AS best"))
-        .where("best IS NOT NULL")
-        .select("post_id", "first_dt", "best.*")
+        computed_once(master, example=F.when(F.col("is_found"), texts))
+        .groupBy("post_id")
+        .agg(
+            F.min("_meta_dt").alias("first_dt"),
+            F.expr(f"min(IF({spelt_out}, example, NULL)) AS example"),
+        )
+        .where("example IS NOT NULL")
+        .select("post_id", "first_dt", "example.*")
     )
 
 
 @dataclass(frozen=True)
 class TitleParser:
-    """The classifier of gaps, and the words, such as "ft", that it tells apart from other words."""
+    """The words that shapes keep, and the classifier of gaps."""
 
     keywords: list[str]
     classifier: CueClassifier
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TitleParser:
-        """Learn from ``title_examples``."""
+        """Learn from rows of ``title_examples``."""
         keywords = _keywords(examples)
-        marked = examples.selectExpr(
-            "post_id",
+        located = examples.selectExpr(
             "title",
             "instr(title, true_artist) - 1 AS artist_start",
             "artist_start + length(true_artist) AS artist_end",
@@ -75,8 +76,14 @@ class TitleParser:
             "IF(later_mention > 0, later_mention, instr(title, true_track)) - 1 AS track_start",
             "track_start + length(true_track) AS track_end",
         )
+        borders = [F.size(_tokens(F.left("title", role))).alias(role) for role in ROLES]
+        shapes = located.groupBy(_shape(keywords), *borders).count()
         cases = " ".join(f"WHEN {role} THEN {label}" for role, label in ROLES.items())
-        gaps = _gaps(marked, keywords).selectExpr("cues", f"CASE offset {cases} ELSE 0 END AS label")
+        gaps = (
+            _gaps(shapes)
+            .groupBy("cues", F.expr(f"CASE gap {cases} ELSE 0 END AS label"))
+            .agg(F.sum("count").alias("weight"))
+        )
         return cls(keywords, CueClassifier.fit(gaps, _WIDTH, _PENALTY))
 
     @classmethod
@@ -91,73 +98,68 @@ class TitleParser:
         self.classifier.save(spark, path)
 
     def parse(self, posts: DataFrame) -> DataFrame:
-        """Add the ``artist`` and ``track`` in each ``post_id``'s normalised ``title``, or null."""
-        gaps = _gaps(posts.select("post_id", "title"), self.keywords)
+        """Add the ``artist`` and ``track`` in each row's normalised ``title``, or null."""
+        shaped = posts.select("*", _shape(self.keywords))
         borders = (
-            self.classifier.with_probabilities(gaps, ROLES)
-            .groupBy("post_id")
-            .agg(*[F.expr(f"max_by(offset, struct({role}, -offset)) AS {role}") for role in ROLES])
+            self.classifier.with_probabilities(_gaps(shaped.select("shape").distinct()), ROLES)
+            .groupBy("shape")
+            .agg(*[F.expr(f"max_by(gap, struct({role}, -gap)) AS {role}") for role in ROLES])
         )
         names = [
-            f"nullif(substr(title, {name}_start + 1, {name}_end - {name}_start), '') AS {name}"
+            f"IF({name}_end > {name}_start, array_join(slice(tokens, {name}_start + 1, "
+            f"{name}_end - {name}_start), ''), NULL) AS {name}"
             for name in ("artist", "track")
         ]
-        return posts.join(borders, "post_id", "left").selectExpr(*posts.columns, *names)
+        cut = attach(shaped, borders, ["shape"]).withColumn("tokens", _tokens("title"))
+        return cut.selectExpr(*posts.columns, *names)
 
 
 def parse_accuracy(parsed: DataFrame) -> float | None:
     """The share of parsed examples in which both names are right."""
-    accuracy = parsed.selectExpr("avg(int(artist <=> true_artist AND track <=> true_track))").first()[0]
+    is_right = "artist <=> true_artist AND track <=> true_track"
+    accuracy = parsed.selectExpr(f"avg(int({is_right}))").first()[0]
     log.info("learned title parser: accuracy %s", accuracy)
     return accuracy
 
 
 def _keywords(examples: DataFrame) -> list[str]:
     """The words that occur with the most artists, and so are no part of anyone's name."""
-    used = examples.select("true_artist", F.explode(F.regexp_extract_all("title", F.lit(WORD), 0)))
     ranked = (
-        used.toDF("artist", "word")
+        examples.select("true_artist", F.explode(words("title")).alias("word"))
         .where("word NOT RLIKE '^[0-9]'")
         .groupBy("word")
-        .agg(F.count_distinct("artist").alias("artists"))
+        .agg(F.count_distinct("true_artist").alias("artists"))
         .orderBy(F.desc("artists"), "word")
     )
     return [row.word for row in ranked.take(_KEYWORDS)]
 
 
-def _gaps(posts: DataFrame, keywords: list[str]) -> DataFrame:
-    """A row for the gap before each token and after the last, with its ``offset`` and ``cues``."""
-    kept = [name for name in posts.columns if name != "title"]
-    tokens = F.array_append(F.regexp_extract_all("title", F.lit(f"(?s){WORD}|."), 0), "")
-    token = F.col("token")
-    symbol = (
-        F.when(token.isin(keywords), token)
-        .when(token.rlike("^[0-9]"), "9")
-        .when(token.rlike(WORD), "W")
-        .otherwise(token)
-    )
-    title = Window.partitionBy("post_id").orderBy("index")
-    before = title.rowsBetween(Window.unboundedPreceding, -1)
-    reach = sorted({step for first, last in _CONTEXTS for step in range(first, last + 1)})
-    near = {step: F.lead("symbol", step, "").over(title) for step in reach}
-    placed = (
-        posts.select(*kept, F.posexplode(tokens).alias("index", "token"))
-        .withColumn("symbol", symbol)
-        .withColumn("mark", F.when(token.rlike(r"[^\p{L}\p{M}\p{N}\p{Z}]"), F.concat(near[-1], token)))
-    )
-    # Where in the title a gap lies is told by the last punctuation mark and the dashes before it.
-    last_mark = F.last("mark", ignorenulls=True).over(before)
-    dashes = F.least(F.count_if(F.col("mark").rlike(r"\p{Z}\p{Pd}")).over(before), F.lit(2))
-    placed = placed.select(
-        *kept,
-        F.coalesce(F.sum(F.length(token)).over(before), F.lit(0)).cast("int").alias("offset"),
-        last_mark.alias("last_mark"),
-        dashes.alias("dashes"),
-        F.array(*near.values()).alias("near"),
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s){WORD}|."), 0)
+
+
+def _shape(keywords: list[str]) -> Column:
+    word_start = f"(?<!{LETTER})"
+    kept = f"(?:{'|'.join(['9', *keywords])})(?!{LETTER})"
+    numbered = F.regexp_replace("title", f"{word_start}[0-9]{LETTER}*", "9")
+    return F.regexp_replace(numbered, f"{word_start}(?!{kept}){WORD}", "W").alias("shape")
+
+
+def _gaps(shapes: DataFrame) -> DataFrame:
+    """A row for each ``gap`` of each shape, numbered by the tokens before it, with its ``cues``."""
+
+    def run(before: int, after: int) -> str:
+        return f"slice(padded, gap + {_LOOKBACK + 1 - before}, {before + after})"
+
+    last_mark = f"regexp_extract(array_join({run(_LOOKBACK, 0)}, ''), '([^W9 ]++)[W9 ]*+$')"
+    cues = [f"concat_ws('|', 'mark', {last_mark}, {run(1, after)})" for after in (0, 1)]
+    for before, after in _CONTEXTS:
+        cues.append(f"concat_ws('|', '{before}', string(gap > dash), {run(before, after)})")
+    up_to_dash = F.regexp_replace("shape", r"(?s)\p{Z}\p{Pd}.*", "")
+    spread = computed_once(
+        shapes,
+        padded=F.concat(F.array_repeat(F.lit(""), _LOOKBACK), _tokens("shape")),
+        dash=F.size(_tokens(up_to_dash)),
     )
-    runs = [
-        f"concat_ws('|', '{first}', dashes, slice(near, {reach.index(first) + 1}, {last - first + 1}))"
-        for first, last in _CONTEXTS
-    ]
-    marks = [f"concat_ws('|', 'after', last_mark, {run})" for run in runs[:2]]
-    return placed.selectExpr(*kept, "offset", f"array({', '.join(runs + marks)}) AS cues")
+    gaps = spread.selectExpr("*", f"explode(sequence(0, size(padded) - {_LOOKBACK})) AS gap")
+    return gaps.selectExpr(*shapes.columns, "gap", f"array({', '.join(cues)}) AS cues")

@@ -63,5 +63,5 @@ def artist_influence(tracks: DataFrame) -> DataFrame:
             .agg(F.expr("sum(IF(node IS NULL, 0L, weight))"))
             .toDF("node", "featured_on")
         )
-        ranks = pagerank(artists, credits.where("node IS NOT NULL"), scratch)
-        return materialise(ranks.join(artists, "node").toDF("artist_id", "influence", "featured_on"))
+        ranks = pagerank(artists, credits.where("node IS NOT NULL"), scratch).join(artists, "node")
+        return materialise(ranks.toDF("artist_id", "influence", "featured_on"))

@@ -24,7 +24,7 @@ def memberships(groups: DataFrame) -> DataFrame:
 
 
 def star_links(groups: DataFrame) -> DataFrame:
-    """Links that connect each line-up through its first member; the weight is the line-up's size."""
+    """Links that connect each line-up through its first member, weighted by the line-up's size."""
     return groups.selectExpr(
         "members[0] AS other", "bigint(size(members)) AS weight", "members"
     ).selectExpr("explode(slice(members, 2, size(members))) AS node", "other", "weight")

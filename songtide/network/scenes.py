@@ -58,9 +58,11 @@ def _modularity(credits: DataFrame) -> float:
         "struct(group, IF(inside, smallest, NULL) AS scene) AS group",
         "struct(member, smallest AS scene, inside) AS member",
     )
-    scenes = partner_counts(views).groupBy("member.scene").agg(
+    counts = partner_counts(views)
+    scenes = counts.groupBy("member.scene").agg(
         F.expr("double(sum(IF(member.inside, partners, 0))) AS inner_ends"),
         F.expr("double(sum(IF(member.inside, 0, partners))) AS ends"),
     )
-    inner, ends, squares = scenes.selectExpr("sum(inner_ends)", "sum(ends)", "sum(ends * ends)").first()
-    return inner / ends - squares / ends**2 if ends else 0.0
+    totals = scenes.selectExpr("sum(inner_ends)", "sum(ends)", "sum(ends * ends)")
+    inner_ends, ends, squares = totals.first()
+    return inner_ends / ends - squares / ends**2 if ends else 0.0

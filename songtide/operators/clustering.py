@@ -43,12 +43,13 @@ def modular_clusters(
     Starts from the merges in ``seeds``, and ends with the first level that raises the modularity
     by less than ``min_gain``. Weights must be whole numbers, which makes the outcome repeatable.
     """
-    moves, gain = seeds, min_gain
+    moves, gain, total = seeds, min_gain, None
     levels = [_with_staying(edges, moves)]
     while gain >= min_gain:
-        edges, found = scratch.measure(_contracted(edges, moves), total=F.sum("weight"))
-        moves, made = scratch.measure(_gainful_moves(edges, found["total"] or 1), gain=F.sum("gain"))
-        moves, gain = moves.drop("gain"), made["gain"] or 0
+        edges = scratch.save(_contracted(edges, moves))
+        total = total or edges.agg(F.sum("weight")).first()[0] or 1
+        moves = scratch.save(_gainful_moves(edges, total))
+        moves, gain = moves.drop("gain"), moves.agg(F.sum("gain")).first()[0] or 0
         levels.append(_with_staying(edges, moves))
     return _composed(levels)
 

@@ -1,4 +1,11 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution splits a hot partition only if both sides of the join come straight from a
+shuffle, and if the next step does not count on the join's partitioning. A side that was just
+aggregated by the same keys has no shuffle of its own, and the hot key would go to one task. Joining
+on the keys packed into a struct avoids both. Spark still broadcasts a side that it measures to be
+small, and as in any equi-join, null keys match nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +16,18 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a lookup with few rows per key.
-
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. A lookup that was just aggregated by the same keys does not: it keeps the partitioning
-    of its aggregation, and the hot key would go to one task. Joining on the keys packed into a
-    struct gives the lookup a shuffle of its own. As in any equi-join, null keys match nothing, and
-    Spark still broadcasts a lookup that it measures to be small.
-    """
-    packed = F.struct(*keys)
+    """Join ``rows``, whose keys may be hot, to a lookup with few rows per key."""
+    packed = f"struct({', '.join(keys)})"
     values = [name for name in lookup.columns if name not in keys]
-    keyed = lookup.dropna(subset=list(keys)).select(packed.alias("_key"), *values)
-    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+    keyed = lookup.dropna(subset=list(keys)).selectExpr(f"{packed} AS _key", *values)
+    return rows.join(keyed, F.expr(f"{packed} = _key"), how).drop("_key")
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. Keys may be hot on both sides."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``. Keys may be hot on both sides."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -27,19 +27,19 @@ def pagerank(
     anywhere is at most that share of what the starting units bring there.
     """
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    share = damping * F.col("weight") / F.col("total")
-    shares = scratch.save(attach(edges, totals, ["node"]).select("node", "other", share.alias("share")))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = scratch.save(attach(edges, totals, ["node"]).select("node", "other", share))
     units = nodes.selectExpr("node", "1D AS mass", "0D AS in_transit")
     state = units.withColumn("in_transit", F.col("mass"))
     while True:
         for _ in range(_STEPS_PER_SAVE):
+            sent = attach(shares, state, ["node"], "inner")
             state = (
-                attach(shares, state, ["node"], "inner")
-                .selectExpr("other AS node", "mass * share AS mass", "in_transit * share AS in_transit")
-                .union(units)
+                units.union(sent.selectExpr("other", "mass * share", "in_transit * share"))
                 .groupBy("node")
                 .agg(F.sum("mass").alias("mass"), F.sum("in_transit").alias("in_transit"))
             )
-        state, found = scratch.measure(state, total=F.sum("mass"), most=F.max("in_transit"))
-        if (found["most"] or 0) <= tolerance:
-            return state.select("node", (F.col("mass") / found["total"]).alias("rank"))
+        state = scratch.save(state)
+        total, in_transit = state.agg(F.sum("mass"), F.max("in_transit")).first()
+        if (in_transit or 0) <= tolerance:
+            return state.select("node", (F.col("mass") / total).alias("rank"))

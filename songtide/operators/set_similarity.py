@@ -61,12 +61,14 @@ def _entries(memberships: DataFrame, threshold: float) -> DataFrame:
     frequencies = distinct.groupBy("item").agg(F.count("*").alias("frequency"))
     counted = attach(distinct, frequencies, ["item"], "inner")
     owner = Window.partitionBy("owner")
+    # The smaller owner of a pair that reaches the threshold shares at least this much of its items.
+    least_share = 2 * threshold / (1 + threshold)
     tiers = (
         counted.groupBy("owner", "frequency")
         .agg(F.count("*").alias("items"))
         .withColumn("size", F.sum("items").over(owner))
         .withColumn("as_common", F.sum("items").over(owner.orderBy(F.desc("frequency"))))
-        .withColumn("is_held_back", F.col("as_common") / F.col("size") < threshold)
+        .withColumn("is_held_back", F.col("as_common") / F.col("size") < least_share - 1e-9)
         .withColumn("held_back", F.sum(F.expr("IF(is_held_back, items, 0)")).over(owner))
         .drop("items", "as_common")
     )

@@ -10,8 +10,8 @@ from songtide.ingest import config, listings, messages, playlists, retention
 from songtide.ingest.daily import DailyRun
 from songtide.ingest.posts import answer_post_tasks
 from songtide.ingest.tracks import answer_track_tasks
+from songtide.operators.joins import matching
 from songtide.plans.sandbox import Sandbox
-from songtide.schemas import MASTER_ROW
 from songtide.sources.dataset import DataSet
 from songtide.sources.records import POSTS, TRACKS, read_rows
 
@@ -73,7 +73,7 @@ def daily_run_end_to_end(
     )
     daily.run(day)
     landed = read_rows(daily.posts.files([day]), POSTS)
-    return daily.master.read().join(landed, "post_id", "left_semi").selectExpr(*MASTER_ROW)
+    return matching(daily.master.read(), landed, ["post_id"])
 
 
 def playlist_refresh_job(

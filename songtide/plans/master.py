@@ -13,8 +13,9 @@ from songtide.master import audits, library, repairs
 from songtide.master.load import QUARANTINE, catch_up, load_slice, quarantine_lines
 from songtide.master.snapshots import MASTER
 from songtide.master.staging import stage, staged_rows
+from songtide.operators.joins import attach, matching
 from songtide.plans.sandbox import Sandbox
-from songtide.schemas import MASTER_KEY, MASTER_ROW
+from songtide.schemas import MASTER_KEY
 from songtide.sources.dataset import DataSet
 from songtide.sources.drills import StoppedWrite, StoppingTable
 from songtide.sources.landing import Landings
@@ -67,7 +68,7 @@ def master_backfill(
     master, days = sandbox.copy_master(data), day_range(slice_start, slice_end)
     load_slice(data.landings(), master, sandbox.table(QUARANTINE), days)
     landed = read_rows(data.landings().posts.files(days), POSTS)
-    return master.read().join(landed, "post_id", "left_semi")
+    return matching(master.read(), landed, ["post_id"])
 
 
 def master_upsert_restart(
@@ -153,9 +154,5 @@ def _marked_histories(
     master: DataFrame, marks: DataFrame, name: str, unmarked: bool | int
 ) -> DataFrame:
     """All rows of the posts that have a marked key, each with its key's mark if it has one."""
-    return (
-        master.join(marks, "post_id", "left_semi")
-        .join(marks.select(*MASTER_KEY, name), MASTER_KEY, "left")
-        .selectExpr(*MASTER_ROW, name)
-        .fillna({name: unmarked})
-    )
+    histories = matching(master, marks, ["post_id"])
+    return attach(histories, marks.select(*MASTER_KEY, name), MASTER_KEY).fillna({name: unmarked})

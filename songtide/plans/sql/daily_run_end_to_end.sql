@@ -4,7 +4,7 @@ WITH tasks AS (
     FROM config_fanout_job
     WHERE dt = DATE '2024-04-12' AND post_count >= 0
     GROUP BY ALL
-), staged AS (
+), landed AS (
     SELECT post_id, sub AS subreddit, title, score, upvote_ratio, p.track AS parsed_track,
            p.artist AS parsed_artist, coalesce(p.artist, p.track) IS NOT NULL AS is_parsed,
            t.track_id IS NOT NULL AS is_found, dt AS _meta_dt,
@@ -17,6 +17,10 @@ WITH tasks AS (
     LEFT JOIN title_tracks USING (title)
     LEFT JOIN landable_tracks t USING (track_id)
     WHERE place <= wanted
+), staged AS (
+    SELECT * FROM landed
+    QUALIFY row_number() OVER (
+        PARTITION BY post_id ORDER BY score DESC, is_found DESC, subreddit) = 1
 )
 SELECT * REPLACE (_meta_dt = max(_meta_dt) OVER post AS _meta_is_current,
                   _meta_dt = min(_meta_dt) OVER post AS _meta_is_original)

@@ -14,10 +14,9 @@ from songtide.streaming.replay import replay
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land posts as their task messages arrive, and return the final landing."""
     data, sandbox = DataSet(spark, data_dir), Sandbox.create(spark)
-    listings, landing = data.read("hot_listings"), sandbox.landing("posts")
+    landing = sandbox.landing("posts")
     for inbox in replay(data, "task_messages"):
-        messages = inbox.stream("task_messages")
-        jobs.ingest_posts(messages, listings, landing, sandbox).awaitTermination()
+        jobs.ingest_posts(inbox.stream("task_messages"), data, landing, sandbox).awaitTermination()
     return read_rows(landing.files(), POSTS)
 
 
@@ -27,7 +26,7 @@ def stream_track_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     done, landing = data.landings().tracks, sandbox.landing("tracks")
     for inbox in replay(data, "post_files"):
         posts = inbox.landings().posts
-        jobs.ingest_tracks(posts, data.catalog(), landing, sandbox, done).awaitTermination()
+        jobs.ingest_tracks(posts, data, landing, sandbox, done=done).awaitTermination()
     return read_rows(landing.files(), TRACKS)
 
 

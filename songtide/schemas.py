@@ -68,6 +68,9 @@ PLAYLIST_TRACKS = {"uri": "string", "slot": "bigint", "track_id": "string"}
 
 ARCHIVED_FILES = {"file_path": "string", "written_at": "timestamp", "file_text": "string"}
 
+# The day and community that name a landing's folder.
+FOLDER = ["dt", "sub"]
+
 # The fields of a landed post line, in file order.
 POST_LINE = {
     "post_id": "string",

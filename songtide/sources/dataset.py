@@ -1,4 +1,4 @@
-"""A data set: a folder with the input tables, each as ``NAME.parquet``."""
+"""A data set: a folder with the input tables, each a Parquet file or a folder of them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from songtide import schemas
+from songtide.sources import folders
 from songtide.sources.landing import BYTES_PER_BATCH, ArchivedLanding, Landings
 
 INPUT_TABLES = {
@@ -40,12 +41,15 @@ class DataSet:
     root: str
 
     def path(self, name: str) -> str:
-        """Where a table lies, as one file or as a folder of files."""
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        """Where a table lies: under its bare name, as in a warehouse, or else as NAME.parquet."""
+        bare = f"{self.root.rstrip('/')}/{name}"
+        return bare if folders.exists(self.spark, bare) else f"{bare}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
-        return self.spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(self.path(name))
+        columns = INPUT_TABLES[name]
+        reader = self.spark.read.schema(schemas.ddl(columns))
+        return reader.parquet(self.path(name)).selectExpr(*columns)
 
     def stream(self, name: str) -> DataFrame:
         """A table that grows by new files, as a stream."""

@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from songtide.functions.dates import Days, on_days
 from songtide.functions.numbers import finite_or_null
 from songtide.functions.text import single_line
-from songtide.schemas import ARCHIVED_FILES, Columns, ddl, no_rows
+from songtide.schemas import ARCHIVED_FILES, FOLDER, Columns, ddl, no_rows
 from songtide.session import shuffle_partitions
 from songtide.sources import folders
 
@@ -28,7 +29,8 @@ LINES_PER_FILE = 50_000
 # How much of a backlog a file stream takes on in one micro-batch.
 BYTES_PER_BATCH = 64 * 2**30
 
-_PROPER_PATH = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/sub=([^/]+)/[^/]+\z"
+_LONGEST_NAME = 255
+_PROPER_PATH = r"/dt=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})/sub=([^/]+)/[^/]+\z"
 _BINARY_FILE = {
     "path": "string",
     "modificationTime": "timestamp",
@@ -68,27 +70,36 @@ def with_folder(files: DataFrame) -> DataFrame:
     return files.withColumns({"dt": day, "sub": community})
 
 
+def fits_folder_name() -> Column:
+    """Whether ``sub`` is short enough to name a folder. A task for another lands nothing."""
+    return F.octet_length("sub") <= _LONGEST_NAME - len("sub=")
+
+
 @dataclass(frozen=True)
 class ArchivedLanding:
-    """A landing packed into Parquet, which spares the file system millions of small files."""
+    """A landing packed into Parquet, which spares the file system millions of small files.
+
+    With a ``name``, the archive is a file store. That holds several landings, and keeps expired
+    files on record without their text.
+    """
 
     spark: SparkSession
     path: str
+    name: str | None = None
 
     def files(self, days: Days = None) -> DataFrame:
         """The files of the slice, chosen by path before any text is parsed."""
-        archive = self.spark.read.schema(ddl(ARCHIVED_FILES)).parquet(self.path)
-        return self._present(archive).where(on_days("dt", days))
+        return self._present(self.spark.read).where(on_days("dt", days))
 
     def arrivals(self) -> DataFrame:
         """The files, as they are appended to the archive's folder."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return self._present(reader.schema(ddl(ARCHIVED_FILES)).parquet(self.path))
+        return self._present(self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH))
 
-    @staticmethod
-    def _present(archive: DataFrame) -> DataFrame:
-        """Leave out the entries of expired files, which remain on record without their text."""
-        return with_folder(archive.where("file_text IS NOT NULL").select(*ARCHIVED_FILES))
+    def _present(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        entries = reader.schema(ddl({**ARCHIVED_FILES, "landing": "string"})).parquet(self.path)
+        if self.name:
+            entries = entries.where(F.col("landing") == self.name).where("file_text IS NOT NULL")
+        return with_folder(entries.select(*ARCHIVED_FILES))
 
 
 @dataclass(frozen=True)
@@ -144,15 +155,15 @@ class FolderLanding:
         """
         line = F.concat_ws("\t", *[_field(name, kind) for name, kind in columns.items()])
         # The writer opens a file for a null line, but leaves the line out.
-        lines = rows.select("dt", "sub", "part", order, line.alias("line")).unionByName(
-            due.select("dt", "sub", "part"), allowMissingColumns=True
+        lines = rows.select(*FOLDER, "part", order, line.alias("line")).unionByName(
+            due.where(fits_folder_name()).select(*FOLDER, "part"), allowMissingColumns=True
         )
         (
             lines.repartition(shuffle_partitions(self.spark), "dt", "sub", "part")
-            .sortWithinPartitions("dt", "sub", order)
-            .select("dt", "sub", F.col("line").alias("\t".join(columns)))
+            .sortWithinPartitions(*FOLDER, order)
+            .select(*FOLDER, F.col("line").alias("\t".join(columns)))
             .write.mode("overwrite")
-            .partitionBy("dt", "sub")
+            .partitionBy(*FOLDER)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
             .options(header=True, extension=self.ending.lstrip("."), **_VERBATIM_LINES)
             .csv(self.root)
@@ -164,8 +175,8 @@ class FolderLanding:
             archive.files(days)
             .where("dt IS NOT NULL")
             .repartition(shuffle_partitions(self.spark), "file_path")
-            .select("dt", "sub", "file_text")
-            .write.partitionBy("dt", "sub")
+            .select(*FOLDER, "file_text")
+            .write.partitionBy(*FOLDER)
             .option("maxRecordsPerFile", 1)
             .text(self.root)
         )

@@ -26,10 +26,8 @@ REJECT_COLUMNS = {
     "dt": "date",
 }
 
-_NUMBER_PATTERNS = {
-    "bigint": r"\A[+-]?[0-9]++\z",
-    "double": r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-}
+# Text that Spark casts to a finite number is a plain decimal unless it has one of these characters.
+_NOT_DECIMAL = "[^0-9.eE+-]"
 
 # All repetition is possessive, so that matching takes linear time and no stack on long files.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -129,23 +127,24 @@ def _typed(lines: DataFrame, fields: Column, line_format: LineFormat) -> DataFra
         text = f"get(fields, {index})"
         marker = line_format.null_markers.get(name, "")
         texts[name] = f"IF({text} IN ('', '{marker}'), NULL, {text})"
-    values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in line_format.columns.items()}
-    missing = " OR ".join(f"{texts[name]} IS NULL" for name in line_format.required)
-    bad_number = " OR ".join(
-        f"({texts[name]} IS NOT NULL AND "
-        f"({texts[name]} RLIKE r'{_NUMBER_PATTERNS[kind]}' AND "
-        f"{finite_sql(f'double({values[name]})')}) IS NOT TRUE)"
+    numbers = {
+        name: F.expr(f"try_cast({texts[name]} AS {kind})")
         for name, kind in line_format.columns.items()
-        if kind in _NUMBER_PATTERNS
-    )
-    return computed_once(lines, fields=fields).selectExpr(
+        if kind != "string"
+    }
+    missing = [f"{texts[name]} IS NULL" for name in line_format.required]
+    unusable = [
+        f"concat_ws('', {', '.join(texts[name] for name in numbers)}) RLIKE '{_NOT_DECIMAL}'",
+        *[f"{texts[name]} IS NOT NULL AND ({finite_sql(name)}) IS NOT TRUE" for name in numbers],
+    ]
+    return computed_once(computed_once(lines, fields=fields), **numbers).selectExpr(
         f"'{line_format.landing}' AS landing",
         "dt",
         "sub",
         "file_path",
         "line_index + 1L AS line_no",
         "line_text",
-        f"CASE WHEN {missing} THEN 'missing_required' "
-        f"WHEN {bad_number} THEN 'bad_number' END AS reason",
-        *[f"{value} AS {name}" for name, value in values.items()],
+        f"CASE WHEN {' OR '.join(missing)} THEN 'missing_required' "
+        f"WHEN {' OR '.join(unusable)} THEN 'bad_number' END AS reason",
+        *[name if name in numbers else f"{text} AS {name}" for name, text in texts.items()],
     )

@@ -10,10 +10,12 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from songtide.operators.joins import not_matching
 from songtide.schemas import Columns, ddl, no_rows
 from songtide.sources import folders
 from songtide.sources.scratch import Scratch
@@ -26,6 +28,11 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The sorted distinct values of a column of days or buckets, of which there are few."""
+    return rows.agg(F.sort_array(F.collect_set(column))).first()[0]
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's name and columns, its date or integer partition column and its sort order."""
@@ -36,6 +43,13 @@ class Layout:
     cluster: tuple[str, ...] = ()
 
 
+class Offer(NamedTuple):
+    """The number of rows that a table was offered, new to it or not, and their partitions."""
+
+    rows: int
+    partitions: list
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at a path. It comes into being with its first write and reads as empty before."""
@@ -44,17 +58,26 @@ class Table:
     path: str
     layout: Layout
 
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return folders.exists(self.spark, self.path)
+
     def read(self, partitions: Collection[date | int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
         if partitions is not None:
             paths = self._stored_folders(partitions)
         else:
-            paths = [self.path] if folders.exists(self.spark, self.path) else []
+            paths = [self.path] if self.exists() else []
         if not paths:
             return no_rows(self.spark, self.layout.columns)
         reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.layout.columns)
 
+    def read_for_update(self) -> DataFrame:
+        """All rows, after finishing any rewrite that was stopped."""
+        self.recover()
+        return self.read()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -71,7 +94,7 @@ class Table:
         missing, and then the rows could not be derived again. They are therefore saved beside the
         table first, from where ``recover`` can finish the swap.
         """
-        if not folders.exists(self.spark, self.path):
+        if not self.exists():
             self.overwrite(rows)
             return
         pending = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
@@ -84,7 +107,7 @@ class Table:
         file_system.delete(own_marker.getParent(), True)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Jobs call this before they read rows to change."""
+        """Finish a rewrite that was stopped. Its saved rows stay behind, marked as published."""
         for name in folders.children(self.spark, f"{self.path}/{_PENDING}"):
             pending = f"{self.path}/{_PENDING}/{name}"
             ready = folders.exists(self.spark, f"{pending}/{_READY}")
@@ -95,28 +118,26 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of the stored rows with their keys. A key never changes partition."""
-        self.recover()
-        if not folders.exists(self.spark, self.path):
+        if not self.exists():
             self.overwrite(rows)
             return
+        self.recover()
         with Scratch(self.spark) as scratch:
-            rows, found = self._saved(rows, scratch)
-            if self._stored_folders(found["partitions"]):
-                kept = self.read(found["partitions"]).join(rows, list(keys), "left_anti")
-                self.rewrite(kept.unionByName(rows))
-            elif found["count"]:
+            rows = scratch.save(rows.selectExpr(*self.layout.columns))
+            partitions = partition_values(rows, self.layout.partition)
+            if self._stored_folders(partitions):
+                self.rewrite(not_matching(self.read(partitions), rows, keys).unionByName(rows))
+            elif partitions:
                 self.overwrite(rows)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Add the rows whose keys are not in their partition yet, so that a retry adds nothing.
-
-        Returns the number of rows that were offered.
-        """
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Offer:
+        """Add the rows whose keys are not in their partition yet, so that a retry adds nothing."""
         with Scratch(self.spark) as scratch:
-            rows, found = self._saved(rows, scratch)
-            if found["count"]:
-                self.append(rows.join(self.read(found["partitions"]), list(keys), "left_anti"))
-        return found["count"]
+            rows = scratch.save(rows.selectExpr(*self.layout.columns))
+            offer = Offer(*rows.agg(F.count("*"), F.collect_set(self.layout.partition)).first())
+            if offer.rows:
+                self.append(not_matching(rows, self.read(offer.partitions), keys))
+        return offer
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to the session's catalog, for SQL."""
@@ -124,13 +145,6 @@ class Table:
             self.spark.catalog.createTable(name, self.path, "parquet")
         self.spark.catalog.recoverPartitions(name)
 
-    def _saved(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
-        return scratch.measure(
-            rows.selectExpr(*self.layout.columns),
-            partitions=F.collect_set(self.layout.partition),
-            count=F.count("*"),
-        )
-
     def _stored_folders(self, partitions: Collection[date | int]) -> list[str]:
         wanted = {f"{self.layout.partition}={value}" for value in partitions}
         stored = folders.children(self.spark, self.path)
@@ -145,7 +159,9 @@ class Table:
         rows = rows.selectExpr(*layout.columns)
         order = [layout.partition, *layout.cluster]
         if layout.cluster:
-            spread = rows.repartitionByRange(*order)
+            # Many copies of one row stay as spread out as they come in.
+            traced = rows.withColumn("_origin", F.spark_partition_id())
+            spread = traced.repartitionByRange(*order, "_origin").drop("_origin")
         else:
             spread = rows.hint("rebalance", layout.partition)
         return spread.sortWithinPartitions(*order).write.partitionBy(layout.partition)

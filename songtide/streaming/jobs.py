@@ -1,62 +1,64 @@
-"""The pipeline as three chained streams: a message lands posts, their files trigger the lookup,
-and the files of both kinds update the master table.
+"""The jobs as three chained streams: a message lands posts, their files trigger the lookup, and
+the files of both kinds update the master table.
 
 The file streams only tell which folders changed. Those folders are then read whole from the
 landing, so the outcome does not depend on how files were spread over batches, and no stream has to
-hold posts in its state while it waits for their tracks.
+hold posts in its state while it waits for their tracks. Listings and catalog are read anew for each
+batch, so a stream that runs for weeks sees them grow.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songtide.ingest.listings import FOLDER
 from songtide.ingest.posts import answer_post_tasks
 from songtide.ingest.tracks import land_tracks
 from songtide.master.load import QUARANTINE, load_slice
-from songtide.sources.dataset import Catalog
+from songtide.operators.joins import not_matching
+from songtide.schemas import FOLDER
+from songtide.sources.dataset import DataSet
 from songtide.sources.landing import FolderLanding, Landing, Landings
 from songtide.sources.scratch import Scratch
-from songtide.sources.tables import Table, Warehouse
+from songtide.sources.tables import Table, Warehouse, partition_values
 from songtide.streaming.runner import start_stream
 
 
 def ingest_posts(
     messages: DataFrame,
-    listings: DataFrame,
+    data: DataSet,
     landing: FolderLanding,
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
     """Answer post tasks as they arrive. A late task never replaces the answer to a newer one."""
 
-    def apply_batch(batch: DataFrame) -> None:
-        answer_post_tasks(batch, listings, landing, warehouse)
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
+        answer_post_tasks(batch, data.read("hot_listings"), landing, warehouse)
 
     return start_stream(messages, apply_batch, warehouse, "ingest_posts", every)
 
 
 def ingest_tracks(
     posts: Landing,
-    catalog: Catalog,
+    data: DataSet,
     landing: FolderLanding,
     warehouse: Warehouse,
-    done: Landing | None = None,
     every: str | None = None,
+    done: Landing | None = None,
 ) -> StreamingQuery:
     """Look up the songs of each folder that gets a post file, unless ``done`` has that folder."""
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            changed, found = scratch.measure(batch.distinct(), days=F.collect_set("dt"))
+            changed = scratch.save(batch.distinct())
+            days = partition_values(changed, "dt")
             if done is not None:
-                changed = changed.join(done.files(found["days"]), FOLDER, "left_anti")
-            files = posts.files(found["days"]).join(changed, FOLDER, "left_semi")
-            land_tracks(files, catalog, landing)
+                changed = scratch.save(not_matching(changed, done.files(days), FOLDER))
+                days = partition_values(changed, "dt")
+            if days:
+                files = posts.files(days).join(changed, FOLDER, "left_semi")
+                land_tracks(files, data.catalog(), landing)
 
     folders = posts.arrivals().select(*FOLDER)
     return start_stream(folders, apply_batch, warehouse, "ingest_tracks", every)
@@ -66,12 +68,10 @@ def upsert_master(
     landings: Landings, master: Table, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Load each day that gets a file, however late. Posts do not wait for their tracks."""
-    quarantine = warehouse.table(QUARANTINE)
 
-    def apply_batch(batch: DataFrame) -> None:
-        days: list[date] = batch.agg(F.collect_set("dt")).first()[0]
-        if days:
-            load_slice(landings, master, quarantine, days)
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
+        if days := partition_values(batch, "dt"):
+            load_slice(landings, master, warehouse.table(QUARANTINE), days)
 
     arrivals = landings.posts.arrivals().unionByName(landings.tracks.arrivals())
     return start_stream(arrivals.select("dt"), apply_batch, warehouse, "upsert_master", every)

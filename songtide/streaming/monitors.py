@@ -1,24 +1,25 @@
-"""Live tables, each a streaming aggregation whose changed rows are upserted after every batch.
+"""Live tables on the task queues, the listings and the landings. No row is ever too late.
 
-No row is dropped for being late, so the state grows with the result. Use the RocksDB state store
-on a cluster. The two windowed monitors also take a ``lateness``, such as ``"14 days"``, after
-which they close a window and forget its state.
+Minima and maxima are streaming aggregations, whose state is as large as their result. Exact
+distinct counts would need every member in the state for good. Their members are kept in a table
+by day instead, of which a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
 
-from datetime import time
+from datetime import time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songtide.functions.dates import utc_date, utc_instant
+from songtide.functions.dates import on_days, utc_date, utc_hour, utc_instant
 from songtide.functions.numbers import highest_first
 from songtide.functions.text import match_key
 from songtide.functions.titles import title_artist
-from songtide.ingest.messages import decode
+from songtide.ingest.messages import decode_once
 from songtide.operators.projection import computed_once
+from songtide.schemas import FOLDER
 from songtide.sources.landing import Landings
 from songtide.sources.tables import Layout, Warehouse
 from songtide.streaming.runner import start_stream
@@ -26,6 +27,19 @@ from songtide.streaming.runner import start_stream
 # When the daily load starts, in UTC.
 LOAD_TIME = time(1, 30)
 
+MESSAGE_DELIVERIES = Layout(
+    "message_deliveries",
+    {
+        "batch_no": "bigint",
+        "message_id": "bigint",
+        "topic": "string",
+        "published_at": "timestamp",
+        "status": "string",
+        "deliveries": "bigint",
+        "dt": "date",
+    },
+    partition="dt",
+)
 MESSAGE_HEALTH = Layout(
     "message_health",
     {
@@ -68,6 +82,11 @@ LANDING_READINESS = Layout(
     },
     partition="month",
 )
+ARTIST_MENTIONS = Layout(
+    "artist_mentions",
+    {"dt": "date", "artist": "string", "post_id": "string", "sub": "string"},
+    partition="dt",
+)
 ARTIST_BUZZ = Layout(
     "artist_buzz",
     {"window_start": "date", "artist": "string", "posts": "bigint", "communities": "bigint"},
@@ -76,66 +95,60 @@ ARTIST_BUZZ = Layout(
 
 
 def watch_messages(
-    messages: DataFrame, warehouse: Warehouse, lateness: str | None = None, every: str | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count each topic's deliveries, redeliveries and unusable messages by hour of publication."""
-    messages = _watermarked(messages, "published_at", lateness)
-    first_deliveries = decode(messages.dropDuplicates(["message_id", "published_at"]))
-    # Every delivery is one event without a status, and every message one more with its status.
-    events = first_deliveries.select("topic", "published_at", "status").unionByName(
-        messages.select("topic", "published_at"), allowMissingColumns=True
-    )
-    health = (
-        events.groupBy("topic", F.window("published_at", "1 hour"))
-        .agg(
-            F.expr("count_if(status IS NULL) AS deliveries"),
-            F.expr("count(status) AS messages"),
-            F.expr("count_if(status = 'undecodable') AS undecodable"),
-            F.expr("count_if(status = 'incomplete') AS incomplete"),
+    ledger = warehouse.table(MESSAGE_DELIVERIES)
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        counted = decode_once(batch).withColumns(
+            {"batch_no": F.lit(batch_no).cast("bigint"), "dt": utc_date("published_at")}
         )
-        .selectExpr("*", "window.start AS hour_start", "deliveries - messages AS redeliveries")
-        .withColumn("dt", utc_date("hour_start"))
-    )
-    return _maintain(health, MESSAGE_HEALTH, ["topic", "hour_start"], warehouse, every)
+        if days := ledger.insert_new(counted, ["batch_no", "message_id"]).partitions:
+            warehouse.table(MESSAGE_HEALTH).overwrite(_hourly_health(ledger.read(days)))
+
+    return start_stream(messages, apply_batch, warehouse, MESSAGE_HEALTH.name, every)
 
 
-def watch_posts(listings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_posts(
+    listings: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each post's records and its place in the newest fetch.
 
     A post is stored for good in the ``cohort`` of the day it was first reported on. Posts are
     short-lived, so a batch rewrites few cohorts.
     """
     newest = F.struct(
-        -F.unix_micros("fetched_at"), "list_rank", highest_first(F.col("score")), "sub", "score"
+        -F.unix_micros("fetched_at"),
+        F.col("list_rank").alias("last_rank"),
+        highest_first(F.col("score")),
+        "sub",
+        F.col("score").alias("last_score"),
     )
-    states = (
-        listings.groupBy("post_id")
-        .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.min("list_rank").alias("best_rank"),
-            F.max("score").alias("peak_score"),
-            F.min(newest).alias("newest"),
-        )
-        .selectExpr("*", "newest.sub", "newest.list_rank AS last_rank", "newest.score AS last_score")
+    states = listings.groupBy("post_id").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.min("list_rank").alias("best_rank"),
+        F.max("score").alias("peak_score"),
+        F.min(newest).alias("newest"),
     )
     table = warehouse.table(POST_STATE)
 
-    def apply_batch(changed: DataFrame) -> None:
-        table.recover()
-        placed = changed.join(table.read().select("post_id", "cohort"), "post_id", "left")
+    def apply_batch(changed: DataFrame, _batch_no: int) -> None:
+        cohorts = table.read_for_update().select("post_id", "cohort")
         cohort = F.coalesce("cohort", utc_date("first_seen"))
-        table.upsert(placed.withColumn("cohort", cohort), ["post_id"])
+        placed = changed.join(cohorts, "post_id", "left").withColumn("cohort", cohort)
+        table.upsert(placed.select("*", "newest.*"), ["post_id"])
 
     return start_stream(states, apply_batch, warehouse, POST_STATE.name, every)
 
 
 def watch_landings(
-    landings: Landings, warehouse: Warehouse, load_time: time = LOAD_TIME, every: str | None = None
+    landings: Landings, warehouse: Warehouse, every: str | None = None, load_time: time = LOAD_TIME
 ) -> StreamingQuery:
     """Pair each folder's post and track files, and tell whether both were in time for the load."""
-    posts = landings.posts.arrivals().selectExpr("dt", "sub", "written_at AS posts_at")
-    tracks = landings.tracks.arrivals().selectExpr("dt", "sub", "written_at AS tracks_at")
+    posts = landings.posts.arrivals().selectExpr(*FOLDER, "written_at AS posts_at")
+    tracks = landings.tracks.arrivals().selectExpr(*FOLDER, "written_at AS tracks_at")
     status = (
         F.when(F.col("posts_at").isNull(), "no_posts")
         .when(F.col("tracks_at").isNull(), "no_tracks")
@@ -146,46 +159,57 @@ def watch_landings(
     folders = (
         posts.unionByName(tracks, allowMissingColumns=True)
         .where("dt IS NOT NULL")
-        .groupBy("dt", "sub")
+        .groupBy(*FOLDER)
         .agg(F.max("posts_at").alias("posts_at"), F.max("tracks_at").alias("tracks_at"))
         .withColumns({"lookup_seconds": wait, "status": status, "month": F.trunc("dt", "month")})
     )
-    return _maintain(folders, LANDING_READINESS, ["dt", "sub"], warehouse, every)
-
-
-def watch_artists(
-    listings: DataFrame,
-    warehouse: Warehouse,
-    window_days: int = 3,
-    lateness: str | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Count the distinct posts and communities that name each artist, in daily sliding windows.
-
-    Each post and community is remembered as a state row of its own, so a much-named artist's state
-    is spread over all partitions instead of growing as one set.
-    """
-    listings = _watermarked(listings, "fetched_at", lateness)
-    named = computed_once(listings, artist=match_key(title_artist(F.col("title"))))
-    window = F.window("fetched_at", f"{window_days} days", "1 day")
-    buzz = (
-        named.where("artist IS NOT NULL")
-        .select(window, "artist", "post_id", "sub")
-        .selectExpr("window", "artist", "stack(2, true, post_id, false, sub) AS (is_post, member)")
-        .dropDuplicates()
-        .groupBy("window", "artist")
-        .agg(F.expr("count_if(is_post) AS posts"), F.expr("count_if(NOT is_post) AS communities"))
-        .withColumn("window_start", utc_date("window.start"))
-    )
-    return _maintain(buzz, ARTIST_BUZZ, ["window_start", "artist"], warehouse, every)
 
+    def apply_batch(changed: DataFrame, _batch_no: int) -> None:
+        warehouse.table(LANDING_READINESS).upsert(changed, FOLDER)
 
-def _watermarked(rows: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
-    return rows.withWatermark(event_time, lateness) if lateness else rows
+    return start_stream(folders, apply_batch, warehouse, LANDING_READINESS.name, every)
 
 
-def _maintain(
-    rows: DataFrame, layout: Layout, keys: list[str], warehouse: Warehouse, every: str | None
+def watch_artists(
+    listings: DataFrame, warehouse: Warehouse, every: str | None = None, window_days: int = 3
 ) -> StreamingQuery:
-    table = warehouse.table(layout)
-    return start_stream(rows, lambda batch: table.upsert(batch, keys), warehouse, layout.name, every)
+    """Count the distinct posts and communities that name each artist, in daily sliding windows."""
+    mentions = warehouse.table(ARTIST_MENTIONS)
+    columns = list(ARTIST_MENTIONS.columns)
+    ages = [timedelta(days=age) for age in range(window_days)]
+
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
+        named = computed_once(batch, artist=match_key(title_artist(F.col("title"))))
+        seen = named.withColumn("dt", utc_date("fetched_at")).select(*columns).dropna().distinct()
+        days = mentions.insert_new(seen, columns).partitions
+        if starts := {day - age for day in days for age in ages}:
+            buzz = (
+                mentions.read({start + age for start in starts for age in ages})
+                .selectExpr("*", f"explode(sequence(dt - {window_days - 1}, dt)) AS window_start")
+                .where(on_days("window_start", starts))
+                .groupBy("window_start", "artist")
+                .agg(
+                    F.count_distinct("post_id").alias("posts"),
+                    F.count_distinct("sub").alias("communities"),
+                )
+            )
+            warehouse.table(ARTIST_BUZZ).overwrite(buzz)
+
+    return start_stream(listings, apply_batch, warehouse, ARTIST_BUZZ.name, every)
+
+
+def _hourly_health(ledger: DataFrame) -> DataFrame:
+    hour = ["dt", "topic", "hour_start"]
+    return (
+        ledger.withColumn("hour_start", utc_hour("published_at"))
+        .groupBy(*hour, "message_id", "status")
+        .agg(F.sum("deliveries").alias("deliveries"))
+        .groupBy(*hour)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("messages"),
+            F.expr("sum(deliveries - 1) AS redeliveries"),
+            F.expr("count_if(status = 'undecodable') AS undecodable"),
+            F.expr("count_if(status = 'incomplete') AS incomplete"),
+        )
+    )

@@ -12,7 +12,7 @@ from songtide.sources.tables import Warehouse
 
 def start_stream(
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
@@ -20,13 +20,14 @@ def start_stream(
     """Pass each batch of new or changed rows to a function, resuming where the stream last was.
 
     With an interval such as ``"5 minutes"`` the stream keeps running; without one it works off
-    what has arrived and ends. A batch that was cut short by a stop is passed again.
+    what has arrived and ends. A batch that was cut short by a stop is passed again, under the same
+    number. The checkpoint lies in the warehouse, because it belongs with the tables there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
-        .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
+        .foreachBatch(apply_batch)
         .trigger(**trigger)
         .start()
     )
