@@ -10,22 +10,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from songtide.sources.dataset import INPUT_TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database in which each of a data set's tables is a view."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
 def assert_matches(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Check that the result has the statement's columns, types and rows."""
-    assert_same_table(result.toArrow(), connect(data_dir).sql(statement).to_arrow_table())
+    """Check that the result has the statement's columns, types and rows, and is not empty."""
+    expected = connect(data_dir).sql(statement).to_arrow_table()
+    assert expected.num_rows
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
