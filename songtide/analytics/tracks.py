@@ -184,6 +184,8 @@ def listing_streaks(master: DataFrame) -> DataFrame:
     streaks = _found(master).select(*day).distinct().withColumn("streak", streak)
     return (
         _found(master)
+        .groupBy(*day, "post_id")
+        .agg(F.max("score").alias("score"))
         .join(streaks, day)
         .groupBy("subreddit", "track_id", "streak")
         .agg(

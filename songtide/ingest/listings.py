@@ -59,5 +59,5 @@ def _listed_posts(listings: DataFrame, fetches: DataFrame) -> DataFrame:
         F.asc_nulls_last("title"),
         F.asc_nulls_last("upvote_ratio"),
     ]
-    fetched = listings.join(fetches, ["sub", "fetched_at"])
-    return first_per_group(fetched, [*FOLDER, "post_id"], preference)
+    fetch = ["sub", "fetched_at"]
+    return first_per_group(listings, [*fetch, "post_id"], preference).join(fetches, fetch)

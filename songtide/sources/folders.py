@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from songtide.session import shuffle_partitions
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system names it."""
@@ -35,3 +42,19 @@ def mark(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers list folders in as many tasks as a shuffle has, unless the session has a number.
+
+    Spark's default is a task for each folder, which takes far longer to start than to run.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

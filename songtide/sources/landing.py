@@ -136,7 +136,8 @@ class FolderLanding:
             wanted = {f"dt={day}" for day in days}
             paths = [f"{self.root}/{name}" for name in present if name in wanted]
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
+        with folders.batched_listing(self.spark):
+            found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
         return self._described(found).where(on_days("dt", days))
 
     def arrivals(self) -> DataFrame:

@@ -71,7 +71,8 @@ class Table:
         if not paths:
             return no_rows(self.spark, self.layout.columns)
         reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.layout.columns)
+        with folders.batched_listing(self.spark):
+            return reader.parquet(*paths).selectExpr(*self.layout.columns)
 
     def read_for_update(self) -> DataFrame:
         """All rows, after finishing any rewrite that was stopped."""
