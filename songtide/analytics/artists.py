@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.operators.ranking import integer_block, running_total
-from songtide.sources.scratch import materialise
+from songtide.operators.joins import attach
+from songtide.operators.ranking import running_total
+from songtide.sources.scratch import Scratch
 
 
 def artist_leaderboard(master: DataFrame) -> DataFrame:
@@ -34,12 +35,11 @@ def artist_leaderboard(master: DataFrame) -> DataFrame:
         )
     )
     reach = credits.groupBy("artist").agg(F.count_distinct("subreddit").alias("communities"))
-    artists = materialise(votes.join(reach, "artist"))
+    scratch = Scratch(master.sparkSession)
+    artists = scratch.save(votes.join(reach, "artist"))
     ties = artists.groupBy("points").agg(F.count("*").alias("tied"))
-    standings = running_total(
-        ties, [], [F.desc("points")], -integer_block("points"), F.col("tied"), "as_good"
-    )
-    return artists.join(standings, "points").selectExpr(
+    standings = running_total(ties, [F.desc("points")], "tied", "as_good", scratch)
+    return attach(artists, standings, ["points"]).selectExpr(
         "artist",
         "lead_posts",
         "supporting_posts",

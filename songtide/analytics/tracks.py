@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import week_start
 from songtide.operators.joins import attach
-from songtide.operators.ranking import (
-    number_rows,
-    top_overall,
-    top_per_group,
-    with_predecessor,
-    with_range_block,
-)
-from songtide.sources.scratch import Scratch
+from songtide.operators.ranking import number_rows, top_overall, top_per_group, with_predecessor
+from songtide.sources.scratch import Scratch, materialise
 from songtide.sources.tables import Layout, Warehouse
 
 DIGESTS = Layout(
@@ -39,7 +33,7 @@ def weekly_chart(master: DataFrame, count: int = 10) -> DataFrame:
     That place is the number of tracks that did at least as well, so no week has to be sorted.
     """
     week = ["subreddit", "week_start"]
-    points = (
+    points = materialise(
         _found(master)
         .groupBy("subreddit", week_start("_meta_dt").alias("week_start"), "track_id", "post_id")
         .agg(F.max("score").alias("score"))
@@ -134,15 +128,14 @@ def publish_digest(master: DataFrame, warehouse: Warehouse, first_day: date) ->
 def track_spread(master: DataFrame) -> DataFrame:
     """The order in which each track reached its communities, if it reached more than one."""
     order = ["first_dt", "subreddit"]
-    arrivals = with_range_block(
-        _found(master).groupBy("track_id", "subreddit").agg(F.min("_meta_dt").alias("first_dt")),
-        ["track_id", *order],
-        Scratch(master.sparkSession),
+    arrivals = (
+        _found(master).groupBy("track_id", "subreddit").agg(F.min("_meta_dt").alias("first_dt"))
     )
-    origins = arrivals.groupBy("track_id").agg(
+    scratch = Scratch(master.sparkSession)
+    numbered = number_rows(arrivals, ["track_id"], order, "arrival_no", scratch)
+    origins = numbered.groupBy("track_id").agg(
         F.min(F.struct(*order)).alias("debut"), F.count("*").alias("communities")
     )
-    numbered = number_rows(arrivals, ["track_id"], order, F.col("block"), "arrival_no")
     return attach(numbered, origins.where("communities > 1"), ["track_id"], "inner").selectExpr(
         "track_id",
         "subreddit",
@@ -162,9 +155,8 @@ def track_reposts(master: DataFrame, within_days: int = 30) -> DataFrame:
         .groupBy(*song, "post_id")
         .agg(F.min("_meta_dt").alias("first_dt"), F.max("score").alias("peak_score"))
     )
-    blocked = with_range_block(postings, [*song, *fields], Scratch(master.sparkSession))
     return (
-        with_predecessor(blocked, song, fields, F.col("block"), "previous")
+        with_predecessor(postings, song, fields, "previous", Scratch(master.sparkSession))
         .selectExpr(
             *postings.columns,
             "previous.post_id AS previous_post_id",

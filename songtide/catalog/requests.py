@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.catalog.responses import top_hits
+from songtide.catalog.responses import flatten_details, top_hits
 from songtide.operators.joins import not_matching
 from songtide.operators.ranking import number_rows
+from songtide.schemas import FEATURES, FOLDER
+from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
 
 # The service's search syntax, for a track and an artist, and the most ids it takes in one call.
@@ -24,7 +26,7 @@ DETAIL_REQUESTS = Layout(
 def pending_searches(posts: DataFrame, tracks: DataFrame, responses: DataFrame) -> DataFrame:
     """The searches that landed posts without a track line need, with any hit already logged."""
     named = posts.dropna(subset=["artist", "track"])
-    waiting = not_matching(named, tracks, ["dt", "sub", "post_id"])
+    waiting = not_matching(named, tracks, [*FOLDER, "post_id"])
     searches = waiting.groupBy(
         F.format_string(SEARCH_FORMAT, "track", "artist").alias("search_text")
     ).agg(F.count_distinct("post_id").alias("posts"), F.min("dt").alias("first_dt"))
@@ -37,15 +39,32 @@ def pending_searches(posts: DataFrame, tracks: DataFrame, responses: DataFrame)
     return searches.join(cached, "search_text", "left")
 
 
-def detail_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """The distinct ``track_id`` values as comma-separated batches; only the last is not full.
+def unanswered_details(responses: DataFrame) -> DataFrame:
+    """The tracks that were asked for, but whose details or audio features never came back."""
+    asked = responses.select("requested_at", F.explode(F.split("track_ids", ",")).alias("track_id"))
+    answered = flatten_details(responses).select(
+        "track_id", F.coalesce(*FEATURES).isNotNull().alias("is_measured")
+    )
+    return (
+        asked.unionByName(answered, allowMissingColumns=True)
+        .where("track_id != ''")
+        .groupBy("track_id")
+        .agg(
+            F.count("requested_at").alias("attempts"),
+            F.max("requested_at").alias("last_requested_at"),
+            F.bool_or("is_measured").alias("is_measured"),
+        )
+        .where("attempts > 0 AND is_measured IS NOT TRUE")
+        .withColumn("missing", F.expr("IF(is_measured IS NULL, 'details', 'features')"))
+        .drop("is_measured")
+    )
+
 
-    Ids are numbered in the order of their hash, whose top 12 bits cut them into even blocks.
-    """
+def detail_batches(rows: DataFrame, scratch: Scratch, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The distinct ``track_id`` values as comma-separated batches; only the last is not full."""
     ids = rows.where("track_id != '' AND NOT contains(track_id, ',')").select("track_id").distinct()
-    block = F.shiftright(F.xxhash64("track_id"), 64 - 12)
     return (
-        number_rows(ids, [], [block, "track_id"], block, "position")
+        number_rows(ids, [], ["track_id"], "position", scratch)
         .groupBy(F.expr(f"(position - 1) div {batch_size} + 1").alias("batch_no"))
         .agg(F.array_join(F.sort_array(F.collect_list("track_id")), ",").alias("id_list"))
     )
@@ -53,7 +72,9 @@ def detail_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def queue_detail_requests(rows: DataFrame, warehouse: Warehouse, day: date) -> None:
     """Write the day's detail requests, one row per batch."""
-    warehouse.table(DETAIL_REQUESTS).overwrite(detail_batches(rows).withColumn("dt", F.lit(day)))
+    with Scratch(warehouse.spark) as scratch:
+        batches = detail_batches(rows, scratch).withColumn("dt", F.lit(day))
+        warehouse.table(DETAIL_REQUESTS).overwrite(batches)
 
 
 def batch_members(batches: DataFrame) -> DataFrame:

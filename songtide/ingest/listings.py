@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from songtide.functions.dates import utc_date
 from songtide.functions.titles import title_names
 from songtide.operators.projection import computed_once
-from songtide.operators.ranking import first_per_group, number_rows, top_per_group, with_range_block
+from songtide.operators.ranking import first_per_group, number_rows, top_per_group
 from songtide.schemas import FOLDER
 from songtide.sources.scratch import Scratch
 
@@ -28,8 +28,7 @@ def requested_posts(listings: DataFrame, tasks: DataFrame, scratch: Scratch) ->
     A task may ask for millions of posts, so a listing is numbered in blocks.
     """
     fetches = _last_fetches(listings).join(tasks.select(*FOLDER, "post_count"), FOLDER)
-    posts = with_range_block(_listed_posts(listings, fetches), [*FOLDER, *_LISTING_ORDER], scratch)
-    placed = number_rows(posts, FOLDER, _LISTING_ORDER, F.col("block"), "place")
+    placed = number_rows(_listed_posts(listings, fetches), FOLDER, _LISTING_ORDER, "place", scratch)
     return placed.where("place <= post_count").select(*_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from songtide.functions.dates import during
 from songtide.functions.titles import title_names
 from songtide.ingest.config import tasks_in_force
 from songtide.ingest.listings import requested_posts
-from songtide.operators.ranking import integer_block, number_rows
+from songtide.operators.ranking import number_rows
 from songtide.schemas import FOLDER, PLAYLIST_TRACKS
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
@@ -105,13 +105,13 @@ class PlaylistRefresh:
         longest = playlists.groupBy(*FOLDER).agg(F.max("post_count").alias("post_count"))
         fetched = self.listings.where(during("fetched_at", self.day, self.day))
         posts = requested_posts(fetched, longest, scratch).withColumns(title_names(F.col("title")))
-        found = scratch.save(
+        found = (
             look_up(posts, self.tracks)
             .where("track_id IS NOT NULL")
             .groupBy(F.col("sub").alias("community"), "track_id")
             .agg(F.min("place").alias("place"))
         )
-        slots = number_rows(found, ["community"], ["place"], integer_block("place"), "slot")
+        slots = number_rows(found, ["community"], ["place"], "slot", scratch)
         filled = slots.join(playlists, F.expr("community = sub AND place <= post_count"))
         return filled.select(*playlists.columns, "slot", "track_id").unionByName(
             playlists, allowMissingColumns=True

@@ -14,7 +14,7 @@ from songtide.ingest import messages
 from songtide.operators.joins import attach, matching, not_matching
 from songtide.schemas import FOLDER, TRACK_LINE
 from songtide.sources.dataset import Catalog
-from songtide.sources.landing import FolderLanding, Landing, with_folder
+from songtide.sources.landing import FolderLanding, Landing, Landings, with_folder
 from songtide.sources.records import POSTS, parse_lines
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse, partition_values
@@ -59,6 +59,19 @@ def answer_track_tasks(
         land_tracks(files.join(requested, "file_path", "left_semi"), catalog, landing)
 
 
+def lost_tasks(deliveries: DataFrame, landings: Landings) -> DataFrame:
+    """A new track task for each post file that has no usable one and whose folder has no lookup.
+
+    A message that is lost or garbled on its way would otherwise leave the posts unfound for good.
+    No file's text is read.
+    """
+    on_topic = deliveries.where(F.col("topic") == messages.TRACK_TOPIC)
+    queued = messages.valid_tasks(messages.decode_once(on_topic), messages.TRACK_TOPIC)
+    files = landings.posts.files().selectExpr(*FOLDER, "file_path AS blob_path").dropna()
+    lost = not_matching(not_matching(files, landings.tracks.files(), FOLDER), queued, ["blob_path"])
+    return lost.withColumn("payload", messages.track_task_payload(F.col("blob_path"), F.col("sub")))
+
+
 def land_tracks(post_files: DataFrame, catalog: Catalog, landing: FolderLanding) -> None:
     """Replace the track folders of these post files by one line per post, found or not."""
     # The lines of a large folder are spread over tasks as its post files were.

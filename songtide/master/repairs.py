@@ -7,6 +7,8 @@ change. Running it again finds nothing more to do.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,32 @@ REMOVED_ROWS = Layout(
     partition="month",
 )
 
+_IS_INCOMPLETE = "track_id IS NOT NULL AND (liveness IS NULL OR track_duration_seconds IS NULL)"
+_IS_UNFOUND = "NOT is_found AND parsed_artist IS NOT NULL AND parsed_track IS NOT NULL"
+
+
+def repairs_due(master: DataFrame) -> DataFrame:
+    """For each stored day, the numbers of rows that call for each of the repairs."""
+    is_quoted = reduce(or_, [is_file_quoted(F.col(name)) for name in QUOTABLE_COLUMNS])
+    counts = {
+        "stored_rows": F.count("*"),
+        "quoted_rows": F.count_if(is_quoted),
+        "incomplete_rows": F.count_if(F.expr(_IS_INCOMPLETE)),
+        "unfound_rows": F.count_if(F.expr(_IS_UNFOUND)),
+    }
+    days = (
+        master.groupBy(*MASTER_KEY)
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupBy("_meta_dt")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.expr("sum(stored_rows - 1) AS surplus_rows"),
+        )
+    )
+    misflagged = F.sum("rows_changed").alias("misflagged_rows")
+    flags = flag_corrections(master).groupBy("_meta_dt").agg(misflagged)
+    return days.join(flags, "_meta_dt", "left").fillna({"misflagged_rows": 0})
+
 
 def repair_flags(master: Table) -> DataFrame:
     """Set the flags of all posts. Returns the corrected keys with their right flags."""
@@ -96,16 +124,14 @@ def backfill_columns(master: Table, features: DataFrame) -> DataFrame:
     stored = master.read_for_update()
     found = stored.where("track_id IS NOT NULL")
     account = materialise(fill(found).select(*MASTER_KEY, "track_id", *values))
-    has_gap = "track_id IS NOT NULL AND (liveness IS NULL OR track_duration_seconds IS NULL)"
-    _update(master, stored, account.where("was_filled"), has_gap, fill)
+    _update(master, stored, account.where("was_filled"), _IS_INCOMPLETE, fill)
     return account
 
 
 def rematch(master: Table, catalog: Catalog) -> DataFrame:
     """Look up the parsed posts that were not found once more. Returns the newly matched rows."""
     stored = master.read_for_update()
-    is_unfound = "NOT is_found AND parsed_artist IS NOT NULL AND parsed_track IS NOT NULL"
-    wanted = with_song(stored.where(is_unfound), "parsed_artist", "parsed_track")
+    wanted = with_song(stored.where(_IS_UNFOUND), "parsed_artist", "parsed_track")
     details = track_dimension(catalog).withColumn(
         "track_duration_seconds", whole_seconds(F.col("duration_ms"))
     )
@@ -118,9 +144,9 @@ def rematch(master: Table, catalog: Catalog) -> DataFrame:
             looked_up = attach(with_song(rows, "parsed_artist", "parsed_track"), hits, SONG)
             return looked_up.withColumns({**values, "is_found": F.col("hit").isNotNull()})
 
-        matched = match(stored.where(is_unfound)).where("is_found")
+        matched = match(stored.where(_IS_UNFOUND)).where("is_found")
         account = materialise(matched.selectExpr(*MASTER_ROW))
-        _update(master, stored, account, is_unfound, match)
+        _update(master, stored, account, _IS_UNFOUND, match)
     return account
 
 

@@ -1,4 +1,4 @@
-"""Logistic regression over hashed text cues, whose size does not grow with the vocabulary."""
+"""Logistic regression over hashed text cues, whose size is bounded whatever the vocabulary."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from songtide.models.storage import load_parameters, save_parameters
 from songtide.sources.scratch import Scratch
 
 _ITERATIONS = 30
+# Cues are hashed into about as many coefficients as there are distinct examples, within bounds.
+_MIN_WIDTH = 2**13
+_MAX_WIDTH = 2**20
 
 
 @dataclass(frozen=True)
@@ -29,15 +32,15 @@ class CueClassifier:
     only_class: int | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, width: int, penalty: float) -> CueClassifier:
+    def fit(cls, examples: DataFrame, penalty: float) -> CueClassifier:
         """Learn from ``cues``, a ``label`` and a ``weight``, the number of such examples.
 
-        Cues are hashed into ``width`` coefficients per class. The ridge ``penalty`` is given in
-        examples, and so matters less the more there are.
+        The ridge ``penalty`` is given in examples, and so matters less the more there are.
         """
         with Scratch(examples.sparkSession) as scratch:
             examples = scratch.save(examples)
-            total, labels = examples.agg(F.sum("weight"), F.collect_set("label")).first()
+            summary = examples.agg(F.count("*"), F.sum("weight"), F.collect_set("label"))
+            rows, total, labels = summary.first()
             if len(labels) < 2:
                 return cls(None, max(labels, default=0))
             learner = LogisticRegression(
@@ -46,6 +49,7 @@ class CueClassifier:
                 standardization=False,
                 maxIter=_ITERATIONS,
             )
+            width = min(max(2 ** rows.bit_length(), _MIN_WIDTH), _MAX_WIDTH)
             return cls(learner.fit(_hashed(examples, width)), None)
 
     @classmethod

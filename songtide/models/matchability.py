@@ -11,10 +11,10 @@ from songtide.functions.text import WORD, normalise, words
 from songtide.functions.titles import title_artist, title_track
 from songtide.models.classifier import CueClassifier
 from songtide.operators.ranking import running_total
+from songtide.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_WIDTH = 2**17
 _PENALTY = 2.0
 
 
@@ -33,7 +33,7 @@ def fit_matchability(posts: DataFrame) -> CueClassifier:
     label = F.col("was_found").cast("int").alias("label")
     titles = posts.groupBy("title", label).agg(F.count("*").alias("weight"))
     examples = titles.select(_cues(F.col("title")), "label", "weight")
-    return CueClassifier.fit(examples, _WIDTH, _PENALTY)
+    return CueClassifier.fit(examples, _PENALTY)
 
 
 def with_match_probability(posts: DataFrame, model: CueClassifier) -> DataFrame:
@@ -48,10 +48,10 @@ def area_under_curve(predictions: DataFrame) -> float | None:
         F.expr("double(count_if(was_found)) AS found"),
         F.expr("double(count_if(NOT was_found)) AS missed"),
     )
-    thousandth = F.floor(F.col("probability") * 1000)
-    ranked = running_total(levels, [], ["probability"], thousandth, F.col("missed"), "outranked")
     share = "try_divide(sum(found * (outranked - missed / 2)), sum(found) * sum(missed))"
-    area = ranked.selectExpr(share).first()[0]
+    with Scratch(predictions.sparkSession) as scratch:
+        ranked = running_total(levels, ["probability"], "missed", "outranked", scratch)
+        area = ranked.selectExpr(share).first()[0]
     log.info("title match model: area under the curve %s", area)
     return area
 

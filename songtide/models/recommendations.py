@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songtide.operators.joins import attach
-from songtide.operators.ranking import number_rows, top_per_group, with_range_block
+from songtide.operators.ranking import number_rows, top_per_group
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
 
@@ -62,10 +62,8 @@ class Recommender:
     def fit(cls, rows: DataFrame, scratch: Scratch) -> Recommender:
         """Learn from which communities list which tracks in some rows of the master table."""
         listings = scratch.save(rows.select(*_LISTING).dropna().distinct())
-        order = [F.desc("fans"), "track_id"]
         tracks = listings.groupBy("track_id").agg(F.count("*").alias("fans"))
-        blocked = with_range_block(tracks, order, scratch)
-        chart = scratch.save(number_rows(blocked, [], order, F.col("block"), "rank").drop("block"))
+        chart = scratch.save(number_rows(tracks, [], [F.desc("fans"), "track_id"], "rank", scratch))
         return cls(scratch.save(listings.join(chart, "track_id")), chart, scratch)
 
     def most_popular(self, count: int) -> DataFrame:

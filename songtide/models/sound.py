@@ -12,6 +12,7 @@ from songtide.models.scaling import Scaling
 from songtide.models.storage import load_parameters, save_parameters
 from songtide.operators.neighbours import nearest_neighbours
 from songtide.schemas import FEATURES
+from songtide.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def similar_tracks(sounds: DataFrame, count: int = 5) -> DataFrame:
     """For each fully measured track, others that sound alike, nearest first."""
     scaled = Scaling.fit(sounds, FEATURES).apply(sounds)
     points = scaled.select(F.col("track_id").alias("id"), F.array(*FEATURES).alias("point"))
-    return nearest_neighbours(points, count).toDF("track_id", "place", "similar_id", "distance")
+    nearest = nearest_neighbours(points, count, Scratch(sounds.sparkSession))
+    return nearest.toDF("track_id", "place", "similar_id", "distance")
 
 
 def _signed(component: np.ndarray) -> list[float]:

@@ -29,7 +29,6 @@ _CONTEXTS = [(1, 0), (0, 1), (2, 0), (0, 2), (3, 0), (0, 3), (1, 1), (2, 2), (0,
 # How many tokens back a gap looks for the last punctuation mark or keyword.
 _LOOKBACK = 12
 _KEYWORDS = 32
-_WIDTH = 2**13
 _PENALTY = 1.0
 
 
@@ -84,7 +83,7 @@ class TitleParser:
             .groupBy("cues", F.expr(f"CASE gap {cases} ELSE 0 END AS label"))
             .agg(F.sum("count").alias("weight"))
         )
-        return cls(keywords, CueClassifier.fit(gaps, _WIDTH, _PENALTY))
+        return cls(keywords, CueClassifier.fit(gaps, _PENALTY))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TitleParser:

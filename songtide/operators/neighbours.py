@@ -2,13 +2,12 @@
 
 A space-filling curve keeps most near points near each other in its order. Spark sorts the points
 along several differently rotated curves, and each point is compared with a block of the points
-beside it on each. Blocks have a fixed size however the points cluster, so the work is linear, and
-nothing is collected or broadcast.
+beside it on each. Blocks have a fixed size however the points cluster, so the work is linear. The
+same points always give the same result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,35 +15,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.session import shuffle_partitions
+from songtide.operators.ranking import number_rows
+from songtide.sources.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
-# In nine dimensions these find about nine in ten of the true five nearest among millions.
+# In nine dimensions these find about nine in ten of the true five nearest among a million.
 CURVES = 7
 BLOCK_ROWS = 1024
 
-_BLOCKS_PER_TASK = 4
-
 
 def nearest_neighbours(
-    points: DataFrame, count: int, curves: int = CURVES, block_rows: int = BLOCK_ROWS
+    points: DataFrame, count: int, scratch: Scratch, curves: int = CURVES
 ) -> DataFrame:
     """For each ``id`` with its ``point``, that many other ids near it, or all others if fewer.
 
     Returns ``id``, ``place``, ``neighbour`` and the exact Euclidean ``distance``.
     """
-    tasks = math.ceil(points.count() * curves / (block_rows * _BLOCKS_PER_TASK))
-    tasks = max(1, min(tasks, shuffle_partitions(points.sparkSession)))
+    total = max(points.count(), 1)
+    placed = points.select("id", "point").mapInArrow(
+        _place_on_curves(curves), "id string, point array<double>, position binary"
+    )
+    # A curve's last block also takes the rows that would not fill another.
+    last_block = max(total // BLOCK_ROWS - 1, 0)
     nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, count)
     return (
-        points.select("id", "point")
-        .mapInArrow(_place_on_curves(curves), "id string, point array<double>, position binary")
-        .repartitionByRange(tasks, "position", "id")
-        .sortWithinPartitions("position", "id")
-        .mapInArrow(
-            _search_blocks(count, block_rows),
-            "id string, near array<struct<distance double, neighbour string>>",
+        number_rows(placed, [], ["position", "id"], "row", scratch)
+        .selectExpr(
+            "id",
+            "point",
+            f"(row - 1) div {total} AS curve",
+            f"least((row - 1) % {total} div {BLOCK_ROWS}, {last_block}) AS block",
+        )
+        .groupBy("curve", "block")
+        .applyInArrow(
+            _search_block(count), "id string, near array<struct<distance double, neighbour string>>"
         )
         .groupBy("id")
         .agg(nearest.alias("nearest"))
@@ -77,25 +82,16 @@ def _place_on_curves(curves: int) -> Callable[[Batches], Batches]:
     return place
 
 
-def _search_blocks(count: int, block_rows: int) -> Callable[[Batches], Batches]:
-    """A task that cuts its sorted rows into blocks, and finds each point's nearest in its block."""
+def _search_block(count: int) -> Callable[[pa.Table], pa.Table]:
+    """A task that lists the nearest points of each point in a block."""
 
-    def blocks(batches: Batches) -> Batches:
-        held = None
-        for batch in filter(len, batches):
-            held = batch if held is None else pa.concat_batches([held, batch])
-            while len(held) >= 2 * block_rows:
-                yield held.slice(0, block_rows)
-                held = held.slice(block_rows)
-        if held is not None:
-            yield held
-
-    def search(block: pa.RecordBatch) -> pa.RecordBatch:
-        # Where one curve ends and the next begins, a block can hold a point twice.
-        codes = block["id"].dictionary_encode().indices.to_numpy()
-        block = block.take(np.unique(codes, return_index=True)[1])
-        rows, found = len(block), min(count, len(block) - 1)
-        points = block["point"].flatten().to_numpy().reshape(rows, -1)
+    def search(block: pa.Table) -> pa.Table:
+        ids = block["id"].combine_chunks()
+        rows, found = len(ids), min(count, len(ids) - 1)
+        points = block["point"].combine_chunks().flatten().to_numpy().reshape(rows, -1)
+        # Of equally near points the first is taken, which must not depend on how they arrived.
+        by_id = np.argsort(ids.to_numpy(zero_copy_only=False))
+        ids, points = ids.take(by_id), points[by_id]
         centred = points - np.median(points, axis=0)
         remoteness = centred @ (-2 * centred.T)
         remoteness += (centred**2).sum(axis=1)
@@ -106,9 +102,9 @@ def _search_blocks(count: int, block_rows: int) -> Callable[[Batches], Batches]:
             remoteness[np.arange(rows), nearest[:, place]] = np.inf
         distances = np.sqrt(((points[:, None] - points[nearest]) ** 2).sum(axis=2))
         near = pa.StructArray.from_arrays(
-            [distances.ravel(), block["id"].take(nearest.ravel())], ["distance", "neighbour"]
+            [distances.ravel(), ids.take(nearest.ravel())], ["distance", "neighbour"]
         )
         lists = pa.ListArray.from_arrays(np.arange(rows + 1) * found, near)
-        return pa.record_batch({"id": block["id"], "near": lists})
+        return pa.table({"id": ids, "near": lists})
 
-    return lambda batches: map(search, blocks(batches))
+    return search

@@ -1,8 +1,10 @@
 """Ordering within groups, without sorting a large group in one task.
 
-The operators that take a ``block`` cut each group into consecutive pieces of its order. The rows
-of a block are ordered where the block is, and only one summary row per block meets the rest of its
-group. A block expression must be non-null and must never decrease along the order.
+A window function brings each group to a single task. The operators here that take a ``scratch``
+folder sort all rows by group and order instead, which cuts a large group into consecutive blocks
+of even size. Only one summary row per block then meets the rest of its group. Spark draws the
+borders of a sort anew for each query, so the rows are saved with their blocks. Group keys must not
+be null.
 """
 
 from __future__ import annotations
@@ -16,21 +18,6 @@ from songtide.sources.scratch import Scratch
 
 Order = Sequence[Column | str]
 
-_BLOCK_BITS = 12
-
-
-def integer_block(value: Column | str) -> Column:
-    """The block of a whole number that is unique in its group: 4,096 values share one."""
-    return F.shiftright(value, _BLOCK_BITS)
-
-
-def with_range_block(rows: DataFrame, order: Order, scratch: Scratch) -> DataFrame:
-    """Add a ``block`` that cuts any order, led by the group, into pieces of about equal size.
-
-    Spark draws the borders anew for each query, so the rows are saved with their blocks.
-    """
-    return scratch.save(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
-
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "place"
@@ -55,51 +42,55 @@ def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, block: Column, value: Column, name: str
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Add the sum of ``value`` over each row and the rows before it in its group."""
+    """Number all rows of each group from 1, however many there are."""
     keys = [*group, "_block"]
-    blocked = rows.withColumn("_block", block)
-    blocks_so_far = Window.partitionBy(*group).orderBy("_block")
-    offsets = (
+    blocked = _sorted_blocks(rows, [*group, *order], scratch)
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_block"))
+    shifts = (
         blocked.groupBy(*keys)
-        .agg(F.sum(value).alias("_total"))
-        .select(*keys, (F.sum("_total").over(blocks_so_far) - F.col("_total")).alias("_offset"))
-    )
-    rows_so_far = (
-        Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        blocked.join(offsets, keys)
-        .withColumn(name, F.col("_offset") + F.sum(value).over(rows_so_far))
-        .select(*rows.columns, name)
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select(*keys, (rows_so_far - F.col("_last")).alias("_shift"))
     )
+    return blocked.join(shifts, keys).selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, block: Column, name: str
+def running_total(
+    rows: DataFrame, order: Order, value: str, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Number all rows of each group from 1, however many there are."""
-    return running_total(rows, group, order, block, F.lit(1), name)
+    """Add the sum of ``value`` over each row and all rows before it."""
+    blocked = _sorted_blocks(rows, order, scratch)
+    before = F.sum("_total").over(Window.orderBy("_block")) - F.col("_total")
+    totals = blocked.groupBy("_block").agg(F.sum(value).alias("_total"))
+    in_block = F.sum(value).over(Window.partitionBy("_block").orderBy("_serial"))
+    offset = blocked.join(totals.select("_block", before.alias("_before")), "_block")
+    return offset.select(*rows.columns, (F.col("_before") + in_block).alias(name))
 
 
 def with_predecessor(
-    rows: DataFrame, group: Sequence[str], fields: Sequence[str], block: Column, name: str
+    rows: DataFrame, group: Sequence[str], fields: Sequence[str], name: str, scratch: Scratch
 ) -> DataFrame:
     """Add the ``fields`` of the row before, as a struct; the fields also define the order."""
     keys = [*group, "_block"]
     entry = F.struct(*fields)
-    blocked = rows.withColumn("_block", block)
+    blocked = _sorted_blocks(rows, [*group, *fields], scratch)
     block_before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_block"))
+    # Only a group that crosses a border has a handover, so there is at most one for each block.
     handovers = (
         blocked.groupBy(*keys)
         .agg(F.max(entry).alias("_last"))
         .select(*keys, block_before.alias("_handover"))
+        .where("_handover IS NOT NULL")
     )
-    row_before = F.lag(entry).over(Window.partitionBy(*keys).orderBy(*fields))
-    return (
-        blocked.join(handovers, keys)
-        .withColumn(name, F.coalesce(row_before, "_handover"))
-        .select(*rows.columns, name)
+    row_before = F.lag(entry).over(Window.partitionBy(*keys).orderBy("_serial"))
+    return blocked.join(F.broadcast(handovers), keys, "left").select(
+        *rows.columns, F.coalesce(row_before, "_handover").alias(name)
     )
+
+
+def _sorted_blocks(rows: DataFrame, order: Order, scratch: Scratch) -> DataFrame:
+    """The rows with their ``_block`` and a ``_serial`` number that counts up within it."""
+    marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return scratch.save(rows.orderBy(*order).withColumns(marks))

@@ -71,3 +71,8 @@ def detail_request_batches(
 def detail_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged detail responses as one flat row per returned track."""
     return responses.flatten_details(DataSet(spark, data_dir).read("detail_responses"))
+
+
+def detail_retry_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks to ask for again, because no response held their details or their features."""
+    return requests.unanswered_details(DataSet(spark, data_dir).read("detail_responses"))

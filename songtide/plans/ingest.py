@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songtide.ingest import config, listings, messages, playlists, retention
 from songtide.ingest.daily import DailyRun
 from songtide.ingest.posts import answer_post_tasks
-from songtide.ingest.tracks import answer_track_tasks
+from songtide.ingest.tracks import answer_track_tasks, lost_tasks
 from songtide.operators.joins import matching
 from songtide.plans.sandbox import Sandbox
 from songtide.sources.dataset import DataSet
@@ -57,6 +57,12 @@ def track_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(landing.files(), TRACKS)
 
 
+def lost_track_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track tasks to send again, for post files whose task never arrived in usable form."""
+    data = DataSet(spark, data_dir)
+    return lost_tasks(data.read("task_messages"), data.landings())
+
+
 def daily_run_end_to_end(
     spark: SparkSession, data_dir: str, day: date = date(2024, 4, 12)
 ) -> DataFrame:

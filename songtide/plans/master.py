@@ -109,6 +109,11 @@ def master_catch_up(
     return _marked_histories(master.read(), marks, "was_added", False)
 
 
+def master_repairs_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored day, how many rows call for each of the repairs."""
+    return repairs.repairs_due(DataSet(spark, data_dir).read("post_master"))
+
+
 def master_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the current and original flags of all posts, and list the corrections."""
     return repairs.repair_flags(Sandbox.create(spark).copy_master(DataSet(spark, data_dir)))

@@ -142,8 +142,12 @@ class Table:
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to the session's catalog, for SQL."""
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self.path, "parquet")
+        folders.make_folder(self.spark, self.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.layout.columns)}) "
+            f"USING parquet PARTITIONED BY ({self.layout.partition}) LOCATION :path",
+            {"name": name, "path": folders.qualified(self.spark, self.path)},
+        )
         self.spark.catalog.recoverPartitions(name)
 
     def _stored_folders(self, partitions: Collection[date | int]) -> list[str]:

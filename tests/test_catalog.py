@@ -86,11 +86,6 @@ def test_each_track_is_in_exactly_one_nearly_full_batch(spark, data_dir):
     assert max(row.slot for row in rows) == 50
 
 
-def test_batches_skip_unsendable_ids_and_ignore_row_order(spark):
-    ids = [f"t{number}" for number in range(7)] * 2 + ["", "a,b", None]
-    forwards, backwards = (
-        rows_of(requests.detail_batches(frame(spark, {"track_id": "string"}, zip(order)), 3))
-        for order in (ids, reversed(ids))
-    )
-    assert forwards == backwards
-    assert [id_list.count(",") + 1 for _, id_list in forwards] == [3, 3, 1]
+def test_batches_skip_ids_that_cannot_be_sent(spark, scratch):
+    ids = frame(spark, {"track_id": "string"}, zip([*"dcabAa", "", "a,b", None]))
+    assert rows_of(requests.detail_batches(ids, scratch, 3)) == [(1, "A,a,b"), (2, "c,d")]

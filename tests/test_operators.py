@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,27 +54,26 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert max(task[1] for task in tasks) < 10_000
 
 
-def test_a_hot_group_is_ordered_in_even_blocks(spark, scratch):
+def test_a_hot_group_is_ordered_across_tasks(spark, scratch):
     draw = random.Random(1)
     pairs = [(draw.choice(["hot", f"g{value % 50}"]), value) for value in range(-1500, 1500)]
     rows = frame(spark, {"group": "string", "value": "int"}, draw.sample(pairs, len(pairs)))
-    blocked = ranking.with_range_block(rows, ["group", "value"], scratch)
-    assert max(Counter(rows_of(blocked, "block")).values()) < len(pairs) / 4
-
-    numbered = ranking.number_rows(blocked, ["group"], ["value"], F.col("block"), "number")
-    linked = ranking.with_predecessor(numbered, ["group"], ["value"], F.col("block"), "before")
+    numbered = ranking.number_rows(rows, ["group"], ["value"], "number", scratch)
+    linked = ranking.with_predecessor(numbered, ["group"], ["value"], "before", scratch)
     expected = []
     for group, members in itertools.groupby(sorted(pairs), key=lambda pair: pair[0]):
         values = [value for _, value in members]
         expected += zip(itertools.repeat(group), values, itertools.count(1), [None, *values])
     assert rows_of(linked, "group", "value", "number", "before.value") == expected
+    for result in (numbered, linked):
+        placed = result.withColumn("task", F.spark_partition_id()).collect()
+        assert len({row.task for row in placed if row.group == "hot"}) > 1
 
 
-def test_running_total_over_integer_blocks(spark):
+def test_running_total_carries_over_from_task_to_task(spark, scratch):
     values = sorted(random.Random(1).sample(range(-20_000, 20_000), 500), reverse=True)
     rows = frame(spark, {"value": "bigint"}, zip(values))
-    block = -ranking.integer_block("value")
-    totals = ranking.running_total(rows, [], [F.desc("value")], block, F.col("value"), "total")
+    totals = ranking.running_total(rows, [F.desc("value")], "value", "total", scratch)
     assert rows_of(totals) == sorted(zip(values, itertools.accumulate(values)))
 
 
@@ -118,13 +116,19 @@ def test_a_shared_name_does_not_pair_everything_up(spark, scratch):
     assert pairs.count() < 100 * len(texts)
 
 
-def test_neighbours_among_clusters_copies_and_an_outlier(spark):
+def test_neighbours_among_clusters_copies_and_an_outlier(spark, scratch):
     draw = np.random.default_rng(1)
     spread, tight = draw.normal(size=(8000, 9)), 1 + draw.normal(size=(8000, 9)) / 1e4
     points = np.vstack([spread, tight, np.zeros((8000, 9)), np.full((1, 9), 1e6)])
     rows = frame(spark, POINTS, [(str(index), list(point)) for index, point in enumerate(points)])
-    found = nearest_neighbours(rows, 5).toPandas().astype({"id": int, "neighbour": int})
-    found = found.sort_values(["id", "place"])
+    found, again = (
+        nearest_neighbours(layout, 5, scratch)
+        .toPandas()
+        .astype({"id": int, "neighbour": int})
+        .sort_values(["id", "place"], ignore_index=True)
+        for layout in (rows, rows.repartition(3))
+    )
+    assert found.equals(again)
     neighbours = found.neighbour.to_numpy().reshape(len(points), 5)
     distances = found.distance.to_numpy().reshape(len(points), 5)
 
@@ -138,7 +142,7 @@ def test_neighbours_among_clusters_copies_and_an_outlier(spark):
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
-def test_few_points_get_all_others_as_neighbours(spark, size):
+def test_few_points_get_all_others_as_neighbours(spark, scratch, size):
     rows = frame(spark, POINTS, [(str(index), [float(index), 0.0]) for index in range(size)])
     expected = sorted(itertools.permutations(map(str, range(size)), 2))
-    assert rows_of(nearest_neighbours(rows, 5), "id", "neighbour") == expected
+    assert rows_of(nearest_neighbours(rows, 5, scratch), "id", "neighbour") == expected
