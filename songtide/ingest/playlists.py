@@ -112,7 +112,10 @@ class PlaylistRefresh:
             .agg(F.min("place").alias("place"))
         )
         slots = number_rows(found, ["community"], ["place"], "slot", scratch)
-        filled = slots.join(playlists, F.expr("community = sub AND place <= post_count"))
+        # Joining on a place's binary length too keeps short playlists away from a long listing.
+        spans = playlists.selectExpr("*", "explode(sequence(1, length(bin(post_count)))) AS bits")
+        is_within = "community = sub AND length(bin(place)) = bits AND place <= post_count"
+        filled = slots.join(spans, F.expr(is_within))
         return filled.select(*playlists.columns, "slot", "track_id").unionByName(
             playlists, allowMissingColumns=True
         )

@@ -86,7 +86,9 @@ def _nearest(centres: Centres) -> Column:
 
 def _means(points: DataFrame, anchors: Centres) -> Centres:
     """The mean of the points nearest to each anchor that has any."""
-    moods = points.groupBy(_nearest(anchors).alias("mood")).avg(*MOOD_FEATURES)
+    # Clamping makes the mean of equal points exactly that point, however many there are.
+    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in MOOD_FEATURES]
+    moods = points.groupBy(_nearest(anchors).alias("mood")).agg(*means)
     return [list(row[1:]) for row in sorted(moods.collect())]
 
 
@@ -98,7 +100,7 @@ def _farthest(points: DataFrame, centres: Centres) -> list[float] | None:
     """The point that the centres serve worst; none if every point lies on a centre."""
     measured = computed_once(points, gap=F.array_min(_squared_distances(centres)))
     gap, *point = measured.agg(F.max(F.struct("gap", *MOOD_FEATURES))).first()[0]
-    return point if gap > 1e-18 else None
+    return point if gap else None
 
 
 def _start(points: DataFrame, moods: int) -> Centres:

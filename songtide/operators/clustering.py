@@ -48,45 +48,48 @@ def modular_clusters(
     while gain >= min_gain:
         edges = scratch.save(_contracted(edges, moves))
         total = total or edges.agg(F.sum("weight")).first()[0] or 1
-        moves = scratch.save(_gainful_moves(edges, total))
+        moves = scratch.save(_gainful_moves(scratch.save(_applications(edges, total)), total))
         moves, gain = moves.drop("gain"), moves.agg(F.sum("gain")).first()[0] or 0
         levels.append(_with_staying(edges, moves))
     return _composed(levels)
 
 
-def _gainful_moves(edges: DataFrame, total: int) -> DataFrame:
-    """Merges that raise the modularity even though they are all made at once.
+def _applications(edges: DataFrame, total: int) -> DataFrame:
+    """Each node's bid to join its most significantly linked neighbour (Noack and Rotta, 2009).
 
-    Each node applies to the neighbour it is most significantly linked with (Noack and Rotta,
-    2009). A node that has applicants stays. It admits its best one, and any other that gains even
-    if all the rest get in too.
+    ``surplus`` is the weight of their link beyond what their degrees would give by chance.
     """
     degrees = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     offers = attach(attach(edges, degrees, ["node"]), degrees.toDF("other", "pull"), ["other"])
-    surplus = F.col("weight") - F.col("degree") * F.col("pull") / total
-    merit = F.struct(
-        (surplus / F.sqrt(F.col("degree") * F.col("pull"))).alias("significance"),
-        F.xxhash64(F.least("node", "other"), F.greatest("node", "other")).alias("lot"),
-    )
-    applications = (
-        offers.where((F.col("node") != F.col("other")) & (surplus > 0))
+    pair = "least(node, other), greatest(node, other)"
+    merit = f"struct(surplus / sqrt(degree * pull) AS significance, xxhash64({pair}) AS lot)"
+    return (
+        offers.selectExpr("*", f"weight - degree * pull / {total} AS surplus")
+        .where("node != other AND surplus > 0")
         .groupBy("node")
-        .agg(F.max(F.struct(merit.alias("merit"), "degree", "node", "other", "pull", "weight")))
-        .toDF("node", "offer")
+        .agg(F.expr(f"max(struct({merit} AS merit, degree, node, other, surplus)) AS offer"))
+        .select("offer", "node", "offer.other")
         # Of two nodes that choose each other, the lighter one applies.
-        .groupBy(F.least("node", "offer.other"), F.greatest("node", "offer.other"))
+        .groupBy(F.expr(f"struct({pair})"))
         .agg(F.min("offer").alias("offer"))
         .select("offer.*")
     )
+
+
+def _gainful_moves(applications: DataFrame, total: int) -> DataFrame:
+    """Merges that raise the modularity even though they are all made at once.
+
+    A node that has applicants stays. It admits its best one, and any other that gains even if all
+    the rest get in too.
+    """
     hosts = applications.groupBy("other").agg(
-        F.sum("degree").alias("crowd"), F.max(F.struct("merit", "node"))["node"].alias("favourite")
+        F.sum("degree").alias("crowd"), F.expr("max(struct(merit, node)).node AS favourite")
     )
-    rivals = F.col("crowd") - F.col("degree")
     return (
         attach(applications, hosts, ["other"])
-        .where((F.col("node") == F.col("favourite")) | (surplus > F.col("degree") * rivals / total))
+        .where(f"node = favourite OR surplus > degree * (crowd - degree) / {total}")
         .join(hosts.selectExpr("other AS node"), "node", "left_anti")
-        .select("node", F.col("other").alias("cluster"), (2 * surplus / total).alias("gain"))
+        .selectExpr("node", "other AS cluster", f"2 * surplus / {total} AS gain")
     )
 
 

@@ -8,6 +8,7 @@ which are null for a stray file outside the layout.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -88,8 +89,11 @@ class ArchivedLanding:
     name: str | None = None
 
     def files(self, days: Days = None) -> DataFrame:
-        """The files of the slice, chosen by path before any text is parsed."""
-        return self._present(self.spark.read).where(on_days("dt", days))
+        """The files of the slice. What their folder names have in common is sought in the scan."""
+        files = self._present(self.spark.read).where(on_days("dt", days))
+        if not days:
+            return files
+        return files.where(F.col("file_path").contains(commonprefix([f"/dt={d}/" for d in days])))
 
     def arrivals(self) -> DataFrame:
         """The files, as they are appended to the archive's folder."""
