@@ -48,7 +48,7 @@ def load_slice(
         staged = stage(landings, days, scratch)
         rows = check_loadable(staged.rows)
         quarantined = quarantine_lines(staged.set_aside, quarantine)
-        rewritten = put_snapshots(master, master.read_for_update(), staged.rows)
+        rewritten = put_snapshots(master, master.read_for_update(), staged.rows, rows)
     log.info("loaded %d rows into %s, rewriting %d days", rows, master.path, len(rewritten))
     return LoadReport(rows, quarantined, rewritten)
 
@@ -62,7 +62,7 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
         missing = materialise(not_matching(staged.rows, stored_keys, MASTER_KEY))
         rows = check_loadable(missing)
         quarantine_lines(staged.set_aside, quarantine)
-    rewritten = put_snapshots(master, stored, missing)
+    rewritten = put_snapshots(master, stored, missing, rows)
     log.info("added %d late rows to %s, rewriting %d days", rows, master.path, len(rewritten))
     return missing
 

@@ -94,7 +94,7 @@ def remove_duplicates(master: Table, removed: Table) -> DataFrame:
             .withColumn("month", F.trunc("_meta_dt", "month"))
         )
         removed.insert_new(surplus.where("copies > 0"), ["row_hash"])
-        put_snapshots(master, stored, best.selectExpr(*MASTER_ROW))
+        put_snapshots(master, stored, best.selectExpr(*MASTER_ROW), best.count())
     return repeated
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtide.functions.dates import on_days
-from songtide.operators.joins import attach, matching
+from songtide.operators.joins import attach, probably_matching
 from songtide.schemas import MASTER_FLAGS, MASTER_KEY, MASTER_REQUIRED, MASTER_ROW
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Table, partition_values
@@ -68,14 +68,15 @@ def with_corrected_flags(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return attach(rows, right, MASTER_KEY).withColumns(flags).selectExpr(*rows.columns)
 
 
-def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame) -> list[date]:
-    """Put rows in place of all stored rows with their keys, and set their posts' flags.
+def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, count: int) -> list[date]:
+    """Put ``count`` rows in place of all stored rows with their keys, and set their posts' flags.
 
     ``stored`` is the table's present content. Other posts stay exactly as they are, even if their
     flags are wrong. Returns the days that were rewritten.
     """
     incoming = rows.withColumns(dict.fromkeys(MASTER_FLAGS, F.lit(None).cast("boolean")))
-    history = matching(stored, rows, ["post_id"]).unionByName(incoming)
+    candidates = probably_matching(stored, rows, ["post_id"], count)
+    history = candidates.join(rows.select("post_id"), "post_id", "left_semi").unionByName(incoming)
     with Scratch(master.spark) as scratch:
         corrections = scratch.save(flag_corrections(history))
         if days := partition_values(corrections, "_meta_dt"):
