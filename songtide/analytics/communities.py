@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtide.functions.numbers import all_finite, finite_or_null, log_score
-from songtide.operators.joins import attach
 from songtide.operators.set_similarity import similar_sets
 from songtide.schemas import FEATURES, MOOD_FEATURES
 from songtide.sources.tables import Layout, Warehouse
@@ -39,44 +38,18 @@ DAILY_SUMMARY = Layout(
 
 
 def daily_summary(master: DataFrame) -> DataFrame:
-    """Post volume, match rates and scores of each community and day.
-
-    The exact median is read off the day's cumulative count of posts by score.
-    """
-    posts = master.groupBy(*_DAY, "post_id").agg(
-        F.max("score").alias("score"),
-        F.bool_or("is_parsed").alias("is_parsed"),
-        F.bool_or("is_found").alias("is_found"),
-    )
-    debuts = master.groupBy("post_id").agg(F.min("_meta_dt").alias("first_dt"))
-    counts = {
-        "posts": F.count("*"),
-        "parsed_posts": F.count_if("is_parsed"),
-        "found_posts": F.count_if("is_found"),
-        "new_posts": F.count_if(F.col("first_dt") == F.col("_meta_dt")),
-    }
-    day = Window.partitionBy(*_DAY)
-    lead = 2 * F.sum("posts").over(day.orderBy("score")) - F.sum("posts").over(day)
-    summary = (
-        attach(posts, debuts, ["post_id"])
-        .groupBy(*_DAY, "score")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .withColumn("past_half", lead)
-        .groupBy(*_DAY)
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.expr("sum(score * posts) AS total_score"),
-            F.expr("min(score) FILTER (WHERE past_half >= 0) AS lower_middle"),
-            F.expr("min(score) FILTER (WHERE past_half > 0) AS upper_middle"),
-        )
-    )
+    """Post volume, match rates and scores of each community and day."""
     tracks = master.groupBy(*_DAY).agg(F.count_distinct("track_id").alias("tracks"))
-    return summary.join(tracks, _DAY).selectExpr(
+    summary = _daily_scores(master).join(tracks, _DAY).join(_new_posts(master), _DAY, "left")
+    return summary.selectExpr(
         *_DAY,
-        *counts,
+        "posts",
+        "parsed_posts",
+        "found_posts",
+        "coalesce(new_posts, 0L) AS new_posts",
         "tracks",
         "total_score",
-        "lower_middle / 2 + upper_middle / 2 AS median_score",
+        "median_score",
         "found_posts / posts AS found_rate",
     )
 
@@ -100,9 +73,10 @@ def match_funnel(master: DataFrame) -> DataFrame:
     }
     levels = [["subreddit", "month"], ["subreddit"], ["month"], []]
     return (
-        master.withColumn("month", F.trunc("_meta_dt", "month"))
-        .groupingSets([[*level, "post_id"] for level in levels], "subreddit", "month", "post_id")
+        master.groupBy("subreddit", F.trunc("_meta_dt", "month").alias("month"), "post_id")
         .agg(*[F.expr(f"bool_or({test}) AS {step}") for step, test in steps.items()])
+        .groupingSets([[*level, "post_id"] for level in levels], "subreddit", "month", "post_id")
+        .agg(*[F.bool_or(step).alias(step) for step in steps])
         .groupBy("subreddit", "month")
         .agg(F.count("*").alias("posts"), *[F.count_if(step).alias(step) for step in steps])
         .selectExpr(
@@ -202,6 +176,43 @@ def community_overlap(master: DataFrame, min_jaccard: float = 0.15) -> DataFrame
     )
 
 
+def _daily_scores(master: DataFrame) -> DataFrame:
+    """Each listing's posts and scores. The exact median is read off its counts by score."""
+    counts = {
+        "posts": F.count("*"),
+        "parsed_posts": F.count_if("is_parsed"),
+        "found_posts": F.count_if("is_found"),
+    }
+    day = Window.partitionBy(*_DAY)
+    past_half = 2 * F.sum("posts").over(day.orderBy("score")) - F.sum("posts").over(day)
+    middles = [F.expr(f"min(score) FILTER (WHERE past_half {test} 0)") for test in (">=", ">")]
+    return (
+        master.groupBy(*_DAY, "post_id")
+        .agg(*[F.max(name).alias(name) for name in ("score", "is_parsed", "is_found")])
+        .groupBy(*_DAY, "score")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumn("past_half", past_half)
+        .groupBy(*_DAY)
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.expr("sum(score * posts) AS total_score"),
+            sum(middle / 2 for middle in middles).alias("median_score"),
+        )
+    )
+
+
+def _new_posts(master: DataFrame) -> DataFrame:
+    """The number of posts in each listing that no community listed on an earlier day."""
+    return (
+        master.groupBy("post_id", "subreddit")
+        .agg(F.min("_meta_dt").alias("_meta_dt"))
+        .withColumn("arrival", F.rank().over(Window.partitionBy("post_id").orderBy("_meta_dt")))
+        .where("arrival = 1")
+        .groupBy(*_DAY)
+        .agg(F.count("*").alias("new_posts"))
+    )
+
+
 def _highest_values(rows: DataFrame, keys: list[str], features: Sequence[str]) -> DataFrame:
     """One row per key and ``feature``, with its highest finite ``value``."""
     maxima = [F.max(finite_or_null(name)).alias(name) for name in features]

@@ -85,8 +85,15 @@ def title_tag_summary(master: DataFrame) -> DataFrame:
 
 def top_unmatched_songs(master: DataFrame, count: int = 100) -> DataFrame:
     """The most posted songs that were never found: gaps in the catalog or in the title rules."""
+    # A found row only rules its song out, so all found rows of a spelling collapse into one.
+    if_unfound = [F.expr(f"IF(is_found, NULL, {key}) AS {key}") for key in ("post_id", "subreddit")]
+    names = ["parsed_artist", "parsed_track"]
+    parsed = master.dropna(subset=names)
+    posts = parsed.groupBy(*names, "is_found", *if_unfound).agg(
+        F.max("score").alias("score"), F.max("_meta_dt").alias("_meta_dt")
+    )
     songs = (
-        with_song(master, "parsed_artist", "parsed_track")
+        with_song(posts, *names)
         .dropna(subset=SONG)
         .groupBy(F.col("artist_key").alias("artist"), F.col("track_key").alias("track"))
         .agg(

@@ -52,6 +52,11 @@ def json_integer(document: Column | str, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def json_as(value: Column, kind: str) -> Column:
+    """A JSON value as its declared type, ``string`` or ``bigint``."""
+    return {"string": json_text, "bigint": json_integer}[kind](value)
+
+
 def json_elements(document: Column | str, path: str) -> Column:
     """The array at a path, as variants; null if there is no array."""
     return F.try_variant_get(document, path, "array<variant>")

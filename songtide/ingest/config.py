@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from songtide.functions import payloads
 from songtide.operators.ranking import first_per_group
-from songtide.schemas import RUN_CONFIGS
+from songtide.schemas import POST_TASK, RUN_CONFIGS
 from songtide.sources.tables import Layout, Warehouse
 
 log = logging.getLogger(__name__)
 
-TASK_FIELDS = {"sub": "string", "playlist": "string", "uri": "string", "post_count": "bigint"}
-
 POST_TASK_OUTBOX = Layout(
     "post_task_outbox",
-    {"config_id": "bigint", "entry_no": "int", "dt": "date", **TASK_FIELDS, "payload": "string"},
+    {"config_id": "bigint", "entry_no": "int", "dt": "date", **POST_TASK, "payload": "string"},
     partition="dt",
 )
 REJECTED_CONFIGS = Layout("rejected_configs", {**RUN_CONFIGS, "reason": "string"}, partition="dt")
@@ -41,29 +39,28 @@ def read_config_file(spark: SparkSession, path: str, day: date) -> DataFrame:
 def fan_out(configs: DataFrame) -> DataFrame:
     """One post task, with its encoded message, for each entry that names a community.
 
-    A top-level setting applies to every entry and overrides the entry's own.
+    A top-level setting applies to every entry and overrides the entry's own. Each value is read by
+    its type in ``POST_TASK``, so one that does not fit is null and spoils nothing else.
     """
 
-    def setting(key: str) -> Column:
-        path = f"$.{key}"
-        return F.coalesce(f"shared_{key}", payloads.json_value("entry", path))
+    def settings(source: str) -> list[Column]:
+        return [payloads.json_value(source, f"$.{key}").alias(key) for key in POST_TASK]
 
-    shared = [
-        payloads.json_value("document", f"$.{key}").alias(f"shared_{key}") for key in TASK_FIELDS
+    documents = _parsed(configs).select(
+        "config_id",
+        "dt",
+        F.struct(*settings("document")).alias("shared"),
+        payloads.json_elements("document", "$.playlists").alias("entries"),
+    )
+    fields = [
+        payloads.json_as(F.coalesce(f"shared.{key}", own), kind).alias(key)
+        for (key, kind), own in zip(POST_TASK.items(), settings("entry"))
     ]
-    listed = payloads.json_elements("document", "$.playlists").alias("entries")
-    entries = _parsed(configs).select("config_id", "dt", *shared, listed)
     return (
-        entries.select("*", F.posexplode("entries").alias("index", "entry"))
-        .select(
-            "config_id",
-            (F.col("index") + 1).alias("entry_no"),
-            "dt",
-            *[payloads.json_text(setting(key)).alias(key) for key in ("sub", "playlist", "uri")],
-            payloads.json_integer(setting("post_count")).alias("post_count"),
-        )
+        documents.select("*", F.posexplode("entries").alias("index", "entry"))
+        .select("config_id", (F.col("index") + 1).alias("entry_no"), "dt", *fields)
         .where("sub != ''")
-        .withColumn("payload", payloads.encode_payload(*TASK_FIELDS))
+        .withColumn("payload", payloads.encode_payload(*POST_TASK))
     )
 
 

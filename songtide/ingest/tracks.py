@@ -14,7 +14,7 @@ from songtide.ingest import messages
 from songtide.operators.joins import attach, matching, not_matching
 from songtide.schemas import FOLDER, TRACK_LINE
 from songtide.sources.dataset import Catalog
-from songtide.sources.landing import FolderLanding, Landing, Landings, with_folder
+from songtide.sources.landing import LINES_PER_FILE, FolderLanding, Landing, Landings, with_folder
 from songtide.sources.records import POSTS, parse_lines
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse, partition_values
@@ -74,20 +74,19 @@ def lost_tasks(deliveries: DataFrame, landings: Landings) -> DataFrame:
 
 def land_tracks(post_files: DataFrame, catalog: Catalog, landing: FolderLanding) -> None:
     """Replace the track folders of these post files by one line per post, found or not."""
-    # The lines of a large folder are spread over tasks as its post files were.
-    part = F.xxhash64("file_path")
-    lines = track_lines(post_files, catalog).withColumn("part", part)
-    due = post_files.where("dt IS NOT NULL").withColumn("part", part)
-    landing.land(lines, TRACK_LINE, order="post_id", due=due)
+    due = post_files.where("dt IS NOT NULL").withColumn("part", F.xxhash64("file_path"))
+    landing.land(_track_lines(post_files, catalog), TRACK_LINE, order="post_id", due=due)
 
 
-def track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
+def _track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
     """Each post's track details; if its repeated lines find several tracks, the smallest id's."""
     posts = parse_lines(post_files, POSTS).where("reason IS NULL")
+    # A large folder is spread over tasks as its post files were, and an overlong file further.
+    part = F.expr(f"xxhash64(file_path) ^ (line_no div {LINES_PER_FILE})")
     found = (
         look_up(posts, catalog.tracks)
         .groupBy(*FOLDER, "post_id")
-        .agg(F.min("track_id").alias("track_id"), F.min("file_path").alias("file_path"))
+        .agg(F.min("track_id").alias("track_id"), F.min(part).alias("part"))
     )
     details = track_dimension(catalog).withColumns(
         {

@@ -46,11 +46,11 @@ def load_slice(
         _refuse_failing_days(landings, days)
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
-        rows = check_loadable(staged.rows)
+        count = check_loadable(staged.rows)
         quarantined = quarantine_lines(staged.set_aside, quarantine)
-        rewritten = put_snapshots(master, master.read_for_update(), staged.rows, rows)
-    log.info("loaded %d rows into %s, rewriting %d days", rows, master.path, len(rewritten))
-    return LoadReport(rows, quarantined, rewritten)
+        rewritten = put_snapshots(master, master.read_for_update(), staged.rows, count)
+    log.info("loaded %d rows into %s, rewriting %d days", count, master.path, len(rewritten))
+    return LoadReport(count, quarantined, rewritten)
 
 
 def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days = None) -> DataFrame:
@@ -60,10 +60,10 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
         staged = stage(landings, days, scratch)
         stored_keys = stored.where(on_days("_meta_dt", days))
         missing = materialise(not_matching(staged.rows, stored_keys, MASTER_KEY))
-        rows = check_loadable(missing)
+        count = check_loadable(missing)
         quarantine_lines(staged.set_aside, quarantine)
-    rewritten = put_snapshots(master, stored, missing, rows)
-    log.info("added %d late rows to %s, rewriting %d days", rows, master.path, len(rewritten))
+    rewritten = put_snapshots(master, stored, missing, count)
+    log.info("added %d late rows to %s, rewriting %d days", count, master.path, len(rewritten))
     return missing
 
 

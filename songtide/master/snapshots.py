@@ -42,7 +42,7 @@ def check_loadable(rows: DataFrame) -> int:
 def flag_corrections(rows: DataFrame) -> DataFrame:
     """The right flags of every key with a wrong or unset one, given its post's whole history.
 
-    Repeats are counted up first, so the window sees at most one row per post and day.
+    Repeats are counted up first, so the window sees only a few rows per post and day.
     """
     post = Window.partitionBy("post_id")
     day = F.col("_meta_dt")

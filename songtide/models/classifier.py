@@ -17,7 +17,7 @@ from songtide.sources.scratch import Scratch
 _ITERATIONS = 30
 # Cues are hashed into about as many coefficients as there are distinct examples, within bounds.
 _MIN_WIDTH = 2**13
-_MAX_WIDTH = 2**20
+_MAX_WIDTH = 2**18
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Every job and report wired up for a data set, as a function of ``(spark, data_dir)``.
 
 A plan never changes the data set. Jobs that write do so in a sandbox, and the plan returns what
-they stored there. Dates are keyword arguments, whose defaults suit a data set of spring 2024.
+they stored there. Plans that publish a report or save a model take a ``warehouse`` folder to keep
+it in instead. Dates are keyword arguments, whose defaults suit a data set of spring 2024.
 """

@@ -7,16 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from songtide.analytics import artists, communities, posts, sketches, tracks
-from songtide.plans.sandbox import Sandbox
+from songtide.plans.sandbox import destination
 from songtide.sources.dataset import DataSet
 
 # The first day of the week that the weekly reports are about, unless another is given.
 REPORT_WEEK = date(2024, 3, 25)
 
 
-def community_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_daily_summary(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Publish each community's daily volume, match rate and scores, and return the table."""
-    return communities.publish_daily_summary(_master(spark, data_dir), Sandbox.create(spark))
+    master = _master(spark, data_dir)
+    return communities.publish_daily_summary(master, destination(spark, warehouse))
 
 
 def match_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +87,11 @@ def trending_tracks(spark: SparkSession, data_dir: str, week: date = REPORT_WEEK
     return tracks.trending_tracks(_master(spark, data_dir), week)
 
 
-def new_track_digest(spark: SparkSession, data_dir: str, week: date = REPORT_WEEK) -> DataFrame:
+def new_track_digest(
+    spark: SparkSession, data_dir: str, week: date = REPORT_WEEK, warehouse: str | None = None
+) -> DataFrame:
     """Publish each community's best discoveries of a week, and return the records."""
-    return tracks.publish_digest(_master(spark, data_dir), Sandbox.create(spark), week)
+    return tracks.publish_digest(_master(spark, data_dir), destination(spark, warehouse), week)
 
 
 def track_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +119,11 @@ def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.artist_leaderboard(_master(spark, data_dir))
 
 
-def approx_library_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_library_size(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate distinct posts, tracks and artists from those alone."""
-    table = Sandbox.create(spark).table(sketches.DAILY_SKETCHES)
+    table = destination(spark, warehouse).table(sketches.DAILY_SKETCHES)
     sketches.store_daily_sketches(_master(spark, data_dir), table)
     return sketches.weekly_library_size(table.read())
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songtide.catalog import dimension, fuzzy, lookup, requests, rereleases, responses, search
 from songtide.ingest.listings import parsed_songs
-from songtide.plans.sandbox import Sandbox
+from songtide.plans.sandbox import destination
 from songtide.sources.dataset import DataSet
 from songtide.sources.records import POSTS, TRACKS, read_rows
 
@@ -60,12 +60,12 @@ def search_top_hit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_request_batches(
-    spark: SparkSession, data_dir: str, day: date = date(2024, 4, 1)
+    spark: SparkSession, data_dir: str, day: date = date(2024, 4, 1), warehouse: str | None = None
 ) -> DataFrame:
     """Queue a day's detail requests for all known tracks, and return each track's place in them."""
-    sandbox = Sandbox.create(spark)
-    requests.queue_detail_requests(DataSet(spark, data_dir).read("post_master"), sandbox, day)
-    return requests.batch_members(sandbox.table(requests.DETAIL_REQUESTS).read([day]))
+    tables = destination(spark, warehouse)
+    requests.queue_detail_requests(DataSet(spark, data_dir).read("post_master"), tables, day)
+    return requests.batch_members(tables.table(requests.DETAIL_REQUESTS).read([day]))
 
 
 def detail_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable
-from datetime import date
+from datetime import date, datetime
+from types import NoneType
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,8 @@ from songtide.plans import analytics, catalog, ingest, landing, master, models,
 
 Plan = Callable[..., DataFrame]
 
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, NoneType: str}
+
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
@@ -32,6 +35,5 @@ def parse_arguments(plan: Plan, settings: Iterable[str]) -> dict[str, object]:
         name, _, value = setting.partition("=")
         if name not in kinds:
             raise ValueError(f"{plan.__name__} takes {sorted(kinds)}, not {name!r}")
-        kind = kinds[name]
-        arguments[name] = kind.fromisoformat(value) if issubclass(kind, date) else kind(value)
+        arguments[name] = _PARSERS.get(kinds[name], kinds[name])(value)
     return arguments

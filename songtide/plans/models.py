@@ -11,7 +11,7 @@ from songtide.models.holdout import split_by_debut
 from songtide.models.moods import MoodModel
 from songtide.models.scores import ScoreModel, post_outcomes
 from songtide.models.title_parser import TitleParser, parse_accuracy, title_examples
-from songtide.plans.sandbox import Sandbox
+from songtide.plans.sandbox import destination
 from songtide.sources.dataset import DataSet
 from songtide.sources.scratch import materialise
 
@@ -24,27 +24,33 @@ def similar_tracks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
     return sound.similar_tracks(DataSet(spark, data_dir).read("audio_features"), count)
 
 
-def track_mood_clusters(spark: SparkSession, data_dir: str, moods: int = 8) -> DataFrame:
+def track_mood_clusters(
+    spark: SparkSession, data_dir: str, moods: int = 8, warehouse: str | None = None
+) -> DataFrame:
     """Learn and save moods from danceability, energy, valence and tempo, and assign every track."""
     sounds = DataSet(spark, data_dir).read("audio_features")
     model = MoodModel.fit(sounds, moods)
-    model.save(spark, Sandbox.create(spark).path("moods"))
+    model.save(spark, destination(spark, warehouse).path("moods"))
     return model.assign(sounds)
 
 
-def audio_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def audio_feature_map(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Learn and save a two-dimensional map of sound, and place every track on it."""
     sounds = DataSet(spark, data_dir).read("audio_features")
     model = sound.SoundMap.fit(sounds)
-    model.save(spark, Sandbox.create(spark).path("sound_map"))
+    model.save(spark, destination(spark, warehouse).path("sound_map"))
     return model.place(sounds)
 
 
-def post_score_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def post_score_model(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
+) -> DataFrame:
     """Learn and save what votes a post reaches, and return the predictions for later posts."""
     posts = materialise(post_outcomes(DataSet(spark, data_dir).read("post_master")))
     training, test = split_by_debut(posts, test_from)
-    path = Sandbox.create(spark).path("score_model")
+    path = destination(spark, warehouse).path("score_model")
     ScoreModel.fit(training).save(spark, path)
     model = ScoreModel.load(spark, path)
     predictions = model.predict(test).select("post_id", "actual", "predicted")
@@ -52,12 +58,14 @@ def post_score_model(spark: SparkSession, data_dir: str, test_from: date = TEST_
     return predictions
 
 
-def title_match_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def title_match_model(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
+) -> DataFrame:
     """Learn and save which titles get found, and return the probabilities for later posts."""
     posts = materialise(matchability.post_titles(DataSet(spark, data_dir).read("post_master")))
     training, test = split_by_debut(posts, test_from)
     model = matchability.fit_matchability(training)
-    model.save(spark, Sandbox.create(spark).path("match_model"))
+    model.save(spark, destination(spark, warehouse).path("match_model"))
     rated = matchability.with_match_probability(test, model)
     predictions = materialise(rated.select("post_id", "was_found", "probability"))
     matchability.area_under_curve(predictions)
@@ -65,23 +73,23 @@ def title_match_model(spark: SparkSession, data_dir: str, test_from: date = TEST
 
 
 def learned_title_parser(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
 ) -> DataFrame:
     """Learn and save how titles name songs, and return the names picked from later posts."""
     examples = materialise(title_examples(DataSet(spark, data_dir).read("post_master")))
     training, test = split_by_debut(examples, test_from)
     parser = TitleParser.fit(training)
-    parser.save(spark, Sandbox.create(spark).path("title_parser"))
+    parser.save(spark, destination(spark, warehouse).path("title_parser"))
     parsed = materialise(parser.parse(test.drop("first_dt")))
     parse_accuracy(parsed)
     return parsed
 
 
 def community_recommendations(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
 ) -> DataFrame:
     """Publish ten new tracks for each community, and return them with whether it posted them."""
-    master, sandbox = DataSet(spark, data_dir).read("post_master"), Sandbox.create(spark)
-    recommendations.publish_recommendations(master, sandbox, test_from)
-    published = sandbox.table(recommendations.RECOMMENDATIONS).read([test_from]).drop("dt")
+    master, tables = DataSet(spark, data_dir).read("post_master"), destination(spark, warehouse)
+    recommendations.publish_recommendations(master, tables, test_from)
+    published = tables.table(recommendations.RECOMMENDATIONS).read([test_from]).drop("dt")
     return recommendations.with_posted_later(published, master, test_from)

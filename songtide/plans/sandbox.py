@@ -34,3 +34,8 @@ class Sandbox(Warehouse):
         master = self.table(MASTER)
         master.append(data.read("post_master"))
         return master
+
+
+def destination(spark: SparkSession, warehouse: str | None) -> Warehouse:
+    """The warehouse in a folder or, if none is named, a new sandbox."""
+    return Warehouse(spark, warehouse) if warehouse else Sandbox.create(spark)

@@ -21,6 +21,9 @@ FEATURE_COLUMNS = dict.fromkeys(FEATURES, "double")
 
 RUN_CONFIGS = {"config_id": "bigint", "dt": "date", "config_json": "string"}
 
+# The keys of a configuration's entry, and of the post task that is made of it.
+POST_TASK = {"sub": "string", "playlist": "string", "uri": "string", "post_count": "bigint"}
+
 TASK_MESSAGES = {
     "message_id": "bigint",
     "topic": "string",

@@ -164,7 +164,7 @@ class FolderLanding:
             due.where(fits_folder_name()).select(*FOLDER, "part"), allowMissingColumns=True
         )
         (
-            lines.repartition(shuffle_partitions(self.spark), "dt", "sub", "part")
+            lines.repartition(shuffle_partitions(self.spark), *FOLDER, "part")
             .sortWithinPartitions(*FOLDER, order)
             .select(*FOLDER, F.col("line").alias("\t".join(columns)))
             .write.mode("overwrite")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from songtide import cli
+from songtide.analytics.communities import DAILY_SUMMARY
 from songtide.ingest import config, playlists, retention
 from songtide.master import library
 from songtide.master.snapshots import MASTER
@@ -104,6 +105,11 @@ def test_streams_and_monitors(songtide, warehouse):
     assert rows_of(readiness, "dt", "sub", "status") == [(day(1), "rock", "late")]
 
 
+def test_a_published_report_can_be_kept(songtide, warehouse):
+    songtide(f"run community_daily_summary warehouse={warehouse.root}")
+    assert rows_of(warehouse.table(DAILY_SUMMARY).read(), "subreddit", "posts") == [("rock", 2)]
+
+
 def test_plans_are_listed_with_their_purpose(capsys):
     cli.main(["plans"])
     assert "title_parse: The artist and track" in capsys.readouterr().out

@@ -66,6 +66,15 @@ def test_a_day_of_listings_is_filtered_in_the_scan(spark, odd_dir, explain):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at.*LessThan\(fetched_at", plan)
 
 
+def test_a_day_of_an_archive_is_sought_in_the_scan(spark, odd_dir, explain):
+    plan = explain(DataSet(spark, odd_dir).landings().posts.files([day(1)]))
+    assert "StringContains(file_path,/dt=2024-04-01/)" in plan
+
+
+def test_finding_lost_tasks_reads_no_file_text(spark, odd_dir, explain):
+    assert "file_text" not in explain(all_plans()["lost_track_tasks"](spark, odd_dir))
+
+
 def test_lines_and_documents_are_parsed_once(spark, odd_dir, explain):
     lines = explain(read_rows(DataSet(spark, odd_dir).landings().tracks.files(), TRACKS))
     assert lines.count("split(line_text") == 1

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from songtide.analytics import sketches
 from songtide.plans.analytics import approx_library_size
+from songtide.sources.scratch import materialise
 from tests.builders import day, deliver, rows_of, snapshot
 
 ROWS = 300_000
@@ -31,12 +33,17 @@ def rows():
     )
 
 
-def test_library_size_from_stored_days(spark, warehouse, rows):
+@pytest.fixture(scope="module")
+def master(spark, rows):
+    return materialise(spark.createDataFrame(pa.table(rows)))
+
+
+def test_library_size_from_stored_days(warehouse, rows, master):
     def exact(first, last):
         chosen = rows[rows["_meta_dt"].between(day(first), day(last))]
         return [chosen[name].nunique() for name in ("post_id", "track_id", "artist_id")]
 
-    table, master = warehouse.table(sketches.DAILY_SKETCHES), spark.createDataFrame(rows)
+    table = warehouse.table(sketches.DAILY_SKETCHES)
     for days in ("_meta_dt <= '2024-04-09'", "_meta_dt >= '2024-04-09'"):
         sketches.store_daily_sketches(master.where(days), table)
     first, second = rows_of(sketches.weekly_library_size(table.read()))
@@ -51,8 +58,8 @@ def test_a_week_without_tracks_counts_none(spark, tmp_path):
     assert rows_of(approx_library_size(spark, folder)) == [(day(1), 1, 0, 0, 1, 0, 0)]
 
 
-def test_quantiles_keep_their_rank_error(spark, rows):
-    found = sketches.score_quantiles(spark.createDataFrame(rows)).collect()
+def test_quantiles_keep_their_rank_error(rows, master):
+    found = sketches.score_quantiles(master).collect()
     assert len(found) == 11
     for community, count, *estimates in found:
         scores = rows.score[rows.subreddit == community]
@@ -63,10 +70,10 @@ def test_quantiles_keep_their_rank_error(spark, rows):
             assert (scores <= estimate).mean() >= share - 0.002
 
 
-def test_heavy_tracks_are_all_there_and_no_light_ones(spark, rows):
+def test_heavy_tracks_are_all_there_and_no_light_ones(rows, master):
     week = rows[rows["_meta_dt"] >= day(8)]
     shares = {key: count / len(week) for key, count in Counter(week.track_id).items()}
-    found = sketches.heavy_tracks(spark.createDataFrame(rows)).where("week_start = '2024-04-08'")
+    found = sketches.heavy_tracks(master).where("week_start = '2024-04-08'")
     estimates = {row.track_id: row.estimated_rows / row.week_rows for row in found.collect()}
     assert {key for key, share in shares.items() if share >= 0.005} <= set(estimates)
     assert all(shares[key] >= 0.004 for key in estimates)
