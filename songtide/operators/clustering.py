@@ -21,14 +21,16 @@ from songtide.sources.scratch import Scratch
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """A ``cluster`` for each linked ``node``, shared by exactly the nodes it is connected with.
 
-    At each level every node takes the name of the lowest among itself and its neighbours, in a new
-    pseudo-random order (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    At each level every node points to the lowest among itself and its neighbours, in a new
+    pseudo-random order, and takes the name that two steps along the pointers lead to (randomised
+    contraction; Bögeholz, Brand and Todor, 2020).
     """
     levels = []
     for level in itertools.count():
         around = edges.selectExpr("node", "explode(array(node, other)) AS other")
-        lowest = F.min(F.struct(F.xxhash64(F.lit(level), "other"), "other"))
-        moves = around.groupBy("node").agg(lowest["other"].alias("cluster"))
+        lowest = F.expr(f"min(struct(xxhash64({level}, other), other)).other AS cluster")
+        pointers = around.groupBy("node").agg(lowest)
+        moves = _composed([pointers, pointers])
         levels.append(moves)
         edges = scratch.save(_contracted(edges, moves).where("node != other"))
         if edges.isEmpty():
