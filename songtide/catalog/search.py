@@ -3,28 +3,28 @@
 Words weigh by their inverse document frequency among the catalog's names. A song is a hit if the
 title holds a given share of the weight of its artist's name and of its own name, in any order.
 
-Such a title must hold one of the rarest words of either name, so a song is indexed only under
-those of its more distinctive name. Words like "the" or a prolific artist's name thus pair nothing
-up, and still no hit is lost.
+Such a title must hold one of the rarest words, the key words, of both names. A song is indexed only
+under those of its more distinctive name, and a 64-bit mask of the other name's turns most chance
+meetings away. Words like "the" or a prolific artist's name thus pair nothing up, and still no hit
+is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songtide.catalog.lookup import best_releases
+from songtide.catalog.lookup import SONG, best_releases
 from songtide.functions.text import words
 from songtide.operators.joins import attach
-from songtide.operators.projection import computed_once
 from songtide.operators.ranking import top_per_group
 from songtide.sources.scratch import Scratch, materialise
 
 MIN_SHARE = 0.4
 
-_NAMES = ("artist", "track")
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
+_WORD_BIT = "shiftleft(1L, pmod(hash(word), 64))"
 
 
 def unfound_titles(master: DataFrame) -> DataFrame:
@@ -43,62 +43,66 @@ def search(
     """
     if not 0 < min_share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
-    candidates = (
-        computed_once(titles.select("title"), words=words("title"))
-        .withColumn("word", F.explode("words"))
-        .join(_index(tracks, min_share), "word")
-        .where("arrays_overlap(artist.word, words) AND arrays_overlap(track.word, words)")
-        # A song that is reached through several words counts under the first.
-        .where("word = get(array_intersect(signature, words), 0)")
-    )
-    sums = {}
-    for name in _NAMES:
-        held = f"filter({name}, each -> array_contains(words, each.word))"
-        sums[f"{name}_held"] = F.expr(_weight_sql(held))
-        sums[f"{name}_total"] = F.expr(_weight_sql(name))
-    hits = (
-        computed_once(candidates, **sums)
-        .where(f"least(artist_held / artist_total, track_held / track_total) >= {min_share}D")
-        .selectExpr(
-            "*",
-            "(artist_held + track_held) / (artist_total + track_total) AS coverage",
-            f"(artist_held + track_held) / {_UNIT} * coverage AS relevance",
-        )
-    )
     order = [F.desc("relevance"), F.desc_nulls_last("popularity"), "track_id"]
-    best = top_per_group(hits, ["title"], order, count)
-    return best.select("title", "place", "track_id", "relevance", "coverage")
-
-
-def _index(tracks: DataFrame, min_share: float) -> DataFrame:
-    """A row for each ``word`` of each song's ``signature``, with the terms of both its names."""
     with Scratch(tracks.sparkSession) as scratch:
-        songs = scratch.save(best_releases(tracks))
-        names = songs.unpivot(["track_id", "popularity"], ["artist_key", "track_key"], "of", "name")
-        terms = names.withColumn("word", F.explode(words("name")))
-        rarity = F.round(_UNIT * F.log1p(songs.count() / F.count("*"))).cast("bigint")
-        vocabulary = terms.groupBy("word").agg(F.count("*").alias("uses"), rarity.alias("weight"))
-        rarest_first = [
-            F.expr(f"sort_array(collect_list(term) FILTER (WHERE of = '{name}_key')) AS {name}")
-            for name in _NAMES
-        ]
-        choices = ", ".join(_signature_sql(name, min_share) for name in _NAMES)
-        signed = (
-            attach(terms, vocabulary, ["word"], "inner")
-            .withColumn("term", F.struct("uses", "word", "weight"))
-            .groupBy("track_id", "popularity")
-            .agg(*rarest_first)
-            .withColumn("signature", F.expr(f"least({choices}).word"))
-        )
-        return materialise(signed).withColumn("word", F.explode("signature"))
+        queries = scratch.save(_queries(titles))
+        terms = scratch.save(_terms(scratch.save(best_releases(tracks)), min_share))
+        best = top_per_group(_hits(queries, terms, min_share), ["query"], order, count)
+        titled = best.join(queries, "query")
+        return materialise(titled.select("title", "place", "track_id", "relevance", "coverage"))
+
+
+def _queries(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("words", words("title")).selectExpr(
+        "monotonically_increasing_id() AS query",
+        "title",
+        "words",
+        f"aggregate(words, 0L, (mask, word) -> mask | {_WORD_BIT}) AS title_mask",
+    )
 
 
-def _weight_sql(terms: str) -> str:
-    return f"aggregate({terms}, 0L, (total, term) -> total + term.weight)"
+def _terms(songs: DataFrame, min_share: float) -> DataFrame:
+    """Each ``word`` of each song's two names, with its ``weight`` and its name's ``total``."""
+    names = songs.unpivot(["track_id", "popularity"], SONG, "field", "name")
+    terms = names.withColumn("word", F.explode(words("name"))).drop("name")
+    rarity = F.round(_UNIT * F.log1p(songs.count() / F.count("*"))).cast("bigint")
+    vocabulary = terms.groupBy("word").agg(F.count("*").alias("uses"), rarity.alias("weight"))
+    song, name = Window.partitionBy("track_id"), Window.partitionBy("track_id", "field")
+    with_commoner_words = F.sum("weight").over(name.orderBy(F.desc("uses"), "word"))
+    other_keys = F.expr(f"bit_or(IF(is_key AND NOT is_distinctive, {_WORD_BIT}, 0L))")
+    return (
+        attach(terms, vocabulary, ["word"], "inner")
+        .repartition("track_id")
+        .withColumn("total", F.sum("weight").over(name))
+        .withColumn("is_key", with_commoner_words / F.col("total") >= min_share)
+        .withColumn("reach", F.struct(F.expr("sum(IF(is_key, uses, 0))").over(name), "field"))
+        .withColumn("is_distinctive", F.col("reach") == F.min("reach").over(song))
+        .withColumn("other_mask", other_keys.over(song))
+        .drop("uses", "reach")
+    )
 
 
-def _signature_sql(terms: str, min_share: float) -> str:
-    """The rarest terms of a name, without all of which too little is left; the commonest leads."""
-    from_here_on = _weight_sql(f"slice({terms}, index + 1, size({terms}))")
-    needed = f"{from_here_on} / {_weight_sql(terms)} >= {min_share}D"
-    return f"reverse(filter({terms}, (each, index) -> {needed}))"
+def _hits(queries: DataFrame, terms: DataFrame, min_share: float) -> DataFrame:
+    """The songs that each ``query`` reaches through the index and holds enough of."""
+    asked = queries.select("query", "title_mask", F.explode("words").alias("word"))
+    reached = (
+        asked.join(terms.where("is_key AND is_distinctive"), "word")
+        .where("(title_mask & other_mask) != 0")
+        .select("query", "track_id")
+        .distinct()
+    )
+    held = [F.expr(f"sum(weight) FILTER (WHERE field = '{field}')") for field in SONG]
+    totals = [F.expr(f"max(total) FILTER (WHERE field = '{field}')") for field in SONG]
+    is_hit = (held[0] / totals[0] >= min_share) & (held[1] / totals[1] >= min_share)
+    coverage = sum(held) / sum(totals)
+    return (
+        reached.join(terms, "track_id")
+        .join(asked, ["query", "word"], "left_semi")
+        .groupBy("query", "track_id", "popularity")
+        .agg(
+            is_hit.alias("is_hit"),
+            coverage.alias("coverage"),
+            (sum(held) / _UNIT * coverage).alias("relevance"),
+        )
+        .where("is_hit")
+    )

@@ -18,7 +18,7 @@ from songtide.catalog.lookup import SONG, best_releases, with_song
 from songtide.functions.dates import on_days
 from songtide.functions.numbers import whole_seconds
 from songtide.functions.text import is_file_quoted, unquote
-from songtide.master.snapshots import flag_corrections, put_snapshots, with_corrected_flags
+from songtide.master.snapshots import corrected, flag_corrections, put_snapshots
 from songtide.master.staging import TRACK_COLUMNS, precedence
 from songtide.operators.joins import attach, matching
 from songtide.operators.ranking import first_per_group
@@ -68,8 +68,8 @@ def repair_flags(master: Table) -> DataFrame:
     stored = master.read_for_update()
     corrections = materialise(flag_corrections(stored))
     if days := partition_values(corrections, "_meta_dt"):
-        master.rewrite(with_corrected_flags(stored.where(on_days("_meta_dt", days)), corrections))
-    return corrections
+        master.rewrite(corrected(stored.where(on_days("_meta_dt", days)), corrections))
+    return corrections.drop("is_incoming")
 
 
 def remove_duplicates(master: Table, removed: Table) -> DataFrame:

@@ -42,7 +42,8 @@ def check_loadable(rows: DataFrame) -> int:
 def flag_corrections(rows: DataFrame) -> DataFrame:
     """The right flags of every key with a wrong or unset one, given its post's whole history.
 
-    Repeats are counted up first, so the window sees only a few rows per post and day.
+    A key ``is_incoming`` if it has a row with unset flags. Repeats are counted up first, so the
+    window sees only a few rows per post and day.
     """
     post = Window.partitionBy("post_id")
     day = F.col("_meta_dt")
@@ -57,15 +58,23 @@ def flag_corrections(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("stored") != F.struct(*MASTER_FLAGS))
         .groupBy(*MASTER_KEY, *MASTER_FLAGS)
-        .agg(F.sum("copies").alias("rows_changed"))
+        .agg(
+            F.sum("copies").alias("rows_changed"),
+            F.expr("bool_or(stored._meta_is_current IS NULL) AS is_incoming"),
+        )
     )
 
 
-def with_corrected_flags(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows with the flags that ``flag_corrections`` found for their keys."""
-    right = corrections.select(*MASTER_KEY, F.struct(*MASTER_FLAGS).alias("right_flags"))
+def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The rows with their right flags, less the stored ones that an incoming row replaces."""
+    right_flags = F.struct(*MASTER_FLAGS).alias("right_flags")
     flags = {flag: F.coalesce(f"right_flags.{flag}", flag) for flag in MASTER_FLAGS}
-    return attach(rows, right, MASTER_KEY).withColumns(flags).selectExpr(*rows.columns)
+    return (
+        attach(rows, corrections.select(*MASTER_KEY, right_flags, "is_incoming"), MASTER_KEY)
+        .where("is_incoming IS NOT TRUE OR _meta_is_current IS NULL")
+        .withColumns(flags)
+        .selectExpr(*rows.columns)
+    )
 
 
 def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, count: int) -> list[date]:
@@ -81,6 +90,5 @@ def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, count: int)
         corrections = scratch.save(flag_corrections(history))
         if days := partition_values(corrections, "_meta_dt"):
             affected = stored.where(on_days("_meta_dt", days))
-            kept = attach(affected, rows.select(*MASTER_KEY), MASTER_KEY, "left_anti")
-            master.rewrite(with_corrected_flags(kept.unionByName(incoming), corrections))
+            master.rewrite(corrected(affected.unionByName(incoming), corrections))
     return days

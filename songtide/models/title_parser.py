@@ -98,10 +98,11 @@ class TitleParser:
 
     def parse(self, posts: DataFrame) -> DataFrame:
         """Add the ``artist`` and ``track`` in each row's normalised ``title``, or null."""
-        shaped = posts.select("*", _shape(self.keywords))
+        shaped = posts.select("*", _shape(self.keywords)).withColumn("digest", F.sha2("shape", 256))
+        gaps = _gaps(shaped.select("digest", "shape").distinct())
         borders = (
-            self.classifier.with_probabilities(_gaps(shaped.select("shape").distinct()), ROLES)
-            .groupBy("shape")
+            self.classifier.with_probabilities(gaps, ROLES)
+            .groupBy("digest")
             .agg(*[F.expr(f"max_by(gap, struct({role}, -gap)) AS {role}") for role in ROLES])
         )
         names = [
@@ -109,7 +110,7 @@ class TitleParser:
             f"{name}_end - {name}_start), ''), NULL) AS {name}"
             for name in ("artist", "track")
         ]
-        cut = attach(shaped, borders, ["shape"]).withColumn("tokens", _tokens("title"))
+        cut = attach(shaped, borders, ["digest"]).withColumn("tokens", _tokens("title"))
         return cut.selectExpr(*posts.columns, *names)
 
 

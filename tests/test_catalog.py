@@ -66,6 +66,14 @@ def test_search_needs_words_of_both_names_in_any_order(spark):
     ]
 
 
+def test_search_reads_very_long_titles_and_names_to_their_end(spark):
+    filler = " ".join(f"w{number}" for number in range(30_000))
+    catalog = frame(spark, CATALOG_TRACKS, [track("t1", "One", "Ana"), track("t2", filler, "Bo")])
+    titles = frame(spark, {"title": "string"}, zip([f"{filler} ana one", f"{filler} bo"]))
+    found = search.search(titles, catalog)
+    assert rows_of(found, "track_id", "coverage") == [("t1", 1.0), ("t2", 1.0)]
+
+
 def test_search_finds_the_songs_that_past_posts_were_matched_to(spark, data_dir):
     data = DataSet(spark, data_dir)
     tracks = data.read("catalog_tracks")
