@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.catalog.lookup import SONG, best_releases, with_song
@@ -32,12 +32,11 @@ def fuzzy_matches(master: DataFrame, tracks: DataFrame, max_edits: int = 2) -> D
 
 
 def _nearest(pairs: DataFrame, max_edits: int) -> DataFrame:
-    # With a threshold, Spark gives up on a hopeless pair early and returns -1 for it.
-    measured = computed_once(
-        pairs,
-        artist_edits=F.levenshtein("artist", "artist_key", max_edits),
-        track_edits=F.levenshtein("track", "track_key", max_edits),
-    )
+    def edits(name: str) -> Column:
+        # With a threshold, Spark gives up on a hopeless pair early and returns -1 for it.
+        return F.expr(f"IF({name} = {name}_key, 0, levenshtein({name}, {name}_key, {max_edits}))")
+
+    measured = computed_once(pairs, artist_edits=edits("artist"), track_edits=edits("track"))
     near = (
         measured.where("artist_edits >= 0 AND track_edits >= 0")
         .withColumn("distance", F.col("artist_edits") + F.col("track_edits"))

@@ -3,7 +3,8 @@
 A text cut into one piece more than there may be edits keeps a piece intact, at nearly its place.
 Texts therefore meet in buckets of equal pieces. Many texts can share a piece, such as a prolific
 artist's name. In such a crowded bucket the shared piece is cut out on both sides, which leaves the
-rests within the same distance, and the rests are bucketed again. No pair is lost on the way.
+rests within the same distance, and the rests are cut again, where they differ from each other. No
+pair is lost on the way.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songtide.operators.joins import attach
+from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch
 
 CROWD = 64
 
-_STATE = ("bucket", "rest", "size")
+_STATE = ("bucket", "rest", "size", "lead", "span")
 
 
 def near_pairs(
@@ -25,32 +28,51 @@ def near_pairs(
 ) -> DataFrame:
     """Pair each probe with at least all entries whose ``text`` is within ``max_edits`` of its own.
 
-    Returns the other columns of both sides. The caller measures the pairs, which may repeat.
-    A bucket with more than ``crowd`` entries is only joined once it has nothing left to cut.
+    Returns the other columns of both sides. The caller measures the pairs, which may repeat. A
+    bucket of more than ``crowd`` entries is joined only if they are all that near each other.
     """
-    entries = entries.selectExpr("*", "0L AS bucket", "length(text) AS size")
     sizes = f"sequence(greatest(length(text) - {max_edits}, 0), length(text) + {max_edits})"
-    probes = probes.selectExpr("*", "0L AS bucket", f"explode({sizes}) AS size")
-    entries, probes = (side.withColumnRenamed("text", "rest") for side in (entries, probes))
+    entries, probes = _uncut(entries, "length(text)"), _uncut(probes, f"explode({sizes})")
     pairs = []
     while True:
         entries = _cut(entries, max_edits, shifted=False)
         probes = _cut(probes, max_edits, shifted=True)
-        filled = entries.where(F.col("size") > max_edits).groupBy("bucket").count()
-        crowded = scratch.save(filled.where(F.col("count") > crowd))
+        crowded = scratch.save(_crowded(entries, crowd).where(F.col("span") > max_edits))
         sparse = entries.join(crowded, "bucket", "left_anti").drop("rest", "size")
         pairs.append(probes.join(sparse, "bucket").drop(*_STATE))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, pairs)
-        entries = scratch.save(entries.join(crowded, "bucket", "left_semi"))
-        probes = scratch.save(probes.join(crowded, "bucket", "left_semi").distinct())
+        probes = scratch.save(probes.join(crowded, "bucket").distinct())
+        entries = scratch.save(entries.join(crowded.join(probes, "bucket", "left_semi"), "bucket"))
+
+
+def _uncut(texts: DataFrame, size: str) -> DataFrame:
+    sized = texts.selectExpr("*", f"{size} AS size").withColumnRenamed("text", "rest")
+    return sized.selectExpr("*", "0L AS bucket", "0 AS lead", "size AS span")
+
+
+def _crowded(entries: DataFrame, crowd: int) -> DataFrame:
+    """The crowded buckets, whose rests share a ``lead`` and then differ only within a ``span``."""
+
+    def shared(text: str) -> str:
+        # What the smallest and the largest text begin with, all of them begin with.
+        agree = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a = b)"
+        return f"int(array_position(array_append({agree}, false), false) - 1)"
+
+    buckets = entries.groupBy("bucket").count().where(F.col("count") > crowd)
+    return (
+        attach(entries, buckets, ["bucket"], "left_semi")
+        .groupBy("bucket", "size")
+        .agg(F.expr(f"{shared('rest')} AS lead"), F.expr(f"{shared('reverse(rest)')} AS tail"))
+        .selectExpr("bucket", "lead", "size - lead - tail AS span")
+    )
 
 
 def _cut(texts: DataFrame, max_edits: int, shifted: bool) -> DataFrame:
     """Move each piece in turn from ``rest`` into ``bucket``.
 
-    Pieces are those of an entry of ``size`` characters. A probe looks for each one wherever the
-    edits before and after it could have ``shifted`` it.
+    Pieces are those of an entry of ``size`` characters, each with an equal part of its ``span``. A
+    probe looks for each one wherever the edits before and after it could have ``shifted`` it.
     """
     parts = max_edits + 1
     places = ", ".join(
@@ -58,14 +80,14 @@ def _cut(texts: DataFrame, max_edits: int, shifted: bool) -> DataFrame:
         for piece in range(parts)
         for shift in (range(-piece, piece + 1) if shifted else [0])
     )
+    start = f"IF(piece = 0, 0, lead + int(piece * span div {parts}))"
+    end = f"IF(piece = {max_edits}, size, lead + int((piece + 1) * span div {parts}))"
     return (
-        texts.selectExpr("*", f"inline(array({places}))")
+        # A few bytes of text lead to much work, so either side is spread over all tasks.
+        texts.repartition(shuffle_partitions(texts.sparkSession), "bucket", "rest")
+        .selectExpr("*", f"inline(array({places}))")
         .where(f"abs(length(rest) - size - shift) <= {max_edits} - piece")
-        .selectExpr(
-            "*",
-            f"int(piece * size div {parts}) + shift AS skipped",
-            f"int((piece + 1) * size div {parts} - piece * size div {parts}) AS width",
-        )
+        .selectExpr("*", f"{start} + shift AS skipped", f"{end} - {start} AS width")
         .where("skipped >= 0 AND skipped + width <= length(rest)")
         .selectExpr(
             *[name for name in texts.columns if name not in _STATE],

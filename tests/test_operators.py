@@ -108,6 +108,9 @@ def test_near_pairs_loses_no_pair(spark, scratch, max_edits, crowd):
     left, right = (
         {"".join(draw.choices("ab😀", k=draw.randint(0, 9))) for _ in range(200)} for _ in range(2)
     )
+    right |= {f"étude 😀 no. {number} in c" for number in range(0, 3000, 37)}
+    misspelt = ["étude no. {} in c", "étude 😀 no. {} in c#", "tude 😀 no. {}in c"]
+    left |= {text.format(number) for text in misspelt for number in (74, 740, 1480, 1481)}
     probes = frame(spark, {"probe": "string", "text": "string"}, zip(left, left))
     entries = frame(spark, {"entry": "string", "text": "string"}, zip(right, right))
     found = rows_of(near_pairs(probes, entries, max_edits, scratch, crowd).distinct())
