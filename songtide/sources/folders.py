@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from songtide.session import shuffle_partitions
+from songtide.session import default_setting, shuffle_partitions
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -50,17 +49,9 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let readers list folders in as many tasks as a shuffle has, unless the session has a number.
 
     Spark's default is a task for each folder, which takes far longer to start than to run.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+    return default_setting(spark, _LISTING_TASKS, shuffle_partitions(spark))

@@ -13,9 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from songtide.session import default_setting
 from songtide.sources.folders import locate
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +67,9 @@ class Scratch:
     def save(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Write the rows, under a name if they are to be found again, and read them back."""
         name = name or uuid.uuid4().hex
-        rows.write.options(**_NO_SUCCESS_MARKER).parquet(f"{self._folder}/{name}")
+        # Nothing reads the shuffles of a finished write, but they would stay until a collection.
+        with default_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+            rows.write.options(**_NO_SUCCESS_MARKER).parquet(f"{self._folder}/{name}")
         return self.read([name], rows.schema)
 
     def read(self, names: Iterable[str], schema: StructType) -> DataFrame:
