@@ -24,6 +24,7 @@ _PLACE = [*_DOCUMENT, "line"]
 # 128 bits that stand for a normalised line.
 _LINE = ["fingerprint", "digest"]
 _LANE_BITS = 32
+_UPPER_LANE = 1 << _LANE_BITS
 _PIECE_CHARACTERS = 1000
 
 
@@ -149,17 +150,19 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     words = digested.select(*_PLACE, "digest", F.explode_outer("words").alias("word"))
     hashed = words.selectExpr("*", "xxhash64(word) AS hash", "bigint(octet_length(word)) AS weight")
     tallies = [
-        F.expr(f"sum(((hash >>> {bit}) & {1 << _LANE_BITS | 1}L) * weight) AS votes_{bit}")
-        for bit in range(_LANE_BITS)
+        F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_UPPER_LANE + 1}L) * weight)")
+        for bit in reversed(range(_LANE_BITS))
     ]
-    votes = hashed.groupBy(*_PLACE, "digest").agg(F.sum("weight").alias("total"), *tallies)
-    # A difference is negative, and so has its top bit set, where a bit has the majority.
-    bits = [
-        f"((((total >> 1) - int(votes_{bit} << {_LANE_BITS} >> {_LANE_BITS})) >>> 63 << {bit})"
-        f" | (((total >> 1) - (votes_{bit} >> {_LANE_BITS})) >>> 63 << {bit + _LANE_BITS}))"
-        for bit in range(_LANE_BITS)
-    ]
-    fingerprint = F.expr(" | ".join(bits)).alias("fingerprint")
+    votes = hashed.groupBy(*_PLACE, "digest").agg(
+        F.sum("weight").alias("total"), F.array(*tallies).alias("tallies")
+    )
+
+    def with_two_more(bits: Column, tally: Column) -> Column:
+        lower = (tally.bitwiseAND(_UPPER_LANE - 1) * 2 > F.col("total")).cast("long")
+        upper = (F.shiftright(tally, _LANE_BITS) * 2 > F.col("total")).cast("long")
+        return F.shiftleft(bits, 1).bitwiseOR(upper * _UPPER_LANE + lower)
+
+    fingerprint = F.aggregate("tallies", F.lit(0).cast("long"), with_two_more).alias("fingerprint")
     return votes.where("total > 0").select(*_PLACE, fingerprint, "digest")
 
 
