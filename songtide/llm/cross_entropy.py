@@ -37,9 +37,10 @@ _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy
 class NgramModel:
     """The shape of both models.
 
-    The vocabulary is the ``vocabulary_size`` most frequent terms that the target uses ``min_count``
+    The vocabulary is the ``vocabulary_size`` most frequent terms that the corpus uses ``min_count``
     times or more; any other term is the unknown token. Each order is smoothed by ``prior``
-    pseudo-counts, which are shared out by the order below, down to the uniform distribution.
+    pseudo-counts, which are shared out by the order below, down to the uniform distribution. The
+    background's counts are scaled down to the target's size, so that neither model is the sharper.
     """
 
     order: int = 2
@@ -67,7 +68,7 @@ def cross_entropy_difference(
     and one for its end, which is all that an empty text has. An empty target is a uniform model.
     """
     docs = identified(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(docs.where("in_target"), model)
+    vocabulary = _vocabulary(docs, model)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     outcomes = len(vocabulary) + _FIRST_WORD - 1
     with Scratch(docs.sparkSession) as scratch:
@@ -91,7 +92,7 @@ def cross_entropy_difference(
         return materialise(together.applyInArrow(score, _SCORES).withColumn("score", difference))
 
 
-def _vocabulary(target: DataFrame, model: NgramModel) -> np.ndarray:
+def _vocabulary(docs: DataFrame, model: NgramModel) -> np.ndarray:
     """The hashes of the vocabulary's terms, most frequent first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +101,7 @@ def _vocabulary(target: DataFrame, model: NgramModel) -> np.ndarray:
             uses = np.bincount(terms.codes, minlength=len(terms.hashes))
             yield pa.record_batch({"term": terms.hashes.view(np.int64), "uses": uses})
 
-    counted = target.select("text").mapInArrow(count, "term long, uses long")
+    counted = docs.select("text").mapInArrow(count, "term long, uses long")
     totals = counted.groupBy("term").agg(F.sum("uses").alias("uses"))
     frequent = totals.where(F.col("uses") >= model.min_count).orderBy(F.desc("uses"), "term")
     return frequent.limit(model.vocabulary_size).toArrow()["term"].to_numpy().view(np.uint64)
@@ -209,12 +210,13 @@ def _score(
     document, lengths = owners(borders), np.diff(borders)
     was_learned = np.array([chunk["in_target"], [True] * len(lengths)])
     contexts = (tokens[:, None] - was_learned * lengths).take(document, axis=1)
+    priors = model.prior * tokens.clip(1)[:, None] / max(tokens[0], 1)
     probability = 1 / outcomes
     for code in codes.reshape(ngrams.shape):
         uses = pd.factorize(document << 32 | code)[0]
         own = was_learned.take(document, axis=1) * np.bincount(uses)[uses]
         counts = totals.take(code, axis=1) - own
-        probability = (counts + model.prior * probability) / (contexts + model.prior)
+        probability = (counts + priors * probability) / (contexts + priors)
         contexts = np.roll(counts, 1, axis=1)
         contexts[:, borders[:-1]] = documents[:, None] - was_learned
     target, background = np.add.reduceat(-np.log2(probability), borders[:-1], axis=1) / lengths

@@ -17,7 +17,6 @@ from songtide.llm.minhash import MinHash, near_duplicates
 from songtide.llm.mixing import mix_sources, rotating_weights
 from songtide.llm.packing import pack_pieces
 from songtide.llm.tokens import token_pieces
-from songtide.operators.joins import attach
 from songtide.sources.scratch import Scratch, new_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -37,8 +36,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like the good, harmless labelled ones than like all."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    target = good.selectExpr("bigint(doc_id) AS doc_id", "true AS is_good").distinct()
-    docs = attach(identified(read_table(spark, data_dir, "documents")), target, ["doc_id"])
+    target = good.select("doc_id").distinct().withColumn("is_good", F.lit(True))
+    docs = identified(read_table(spark, data_dir, "documents")).join(target, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("is_good"))
 
 
