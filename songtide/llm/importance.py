@@ -7,6 +7,7 @@ taking the top k draws k documents without replacement, in proportion to their w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,6 +23,8 @@ from songtide.sources.scratch import Scratch, materialise
 
 BUCKETS = 10_000
 MAX_EXAMPLES = 200_000
+# A weight times the share of good documents is the probability that its document is good.
+HOPELESS_WEIGHT = 0.001
 
 
 def select_like_labelled(
@@ -30,16 +33,22 @@ def select_like_labelled(
     """``resample`` towards the documents whose label has ``quality`` 1.
 
     The target model is fitted on at most ``max_examples`` of them, chosen by a hash of the id, and
-    the raw model on all documents. The sample is as large a share of the corpus as the good labels
-    are of all labels. Null labels do not count, and without any label every document is kept.
+    the raw model on all documents. The sample is as large a share of the corpus as the good
+    documents are of the labelled ones, but has room for all whose weight is not hopeless: a clean
+    corpus is not cut to a quota. Null labels do not count, and without a good one all are kept.
     """
     known = labels.select("doc_id", (F.col("quality") == 1).alias("good")).dropna().distinct()
-    share = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
-    good = known.where("good").select("doc_id")
-    examples = good.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
-    target = identified(docs).join(F.broadcast(examples), "doc_id", "left_semi")
-    weights = importance_weights(docs, fit_log_ratios(target, identified(docs)))
-    return resample(weights, 1.0 if share is None else share, seed)
+    docs = identified(docs)
+    with Scratch(docs.sparkSession) as scratch:
+        known = scratch.save(known.join(docs, "doc_id", "left_semi"))
+        good = known.where("good").select("doc_id")
+        examples = good.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+        target = docs.join(F.broadcast(examples), "doc_id", "left_semi")
+        weights = scratch.save(_by_document(importance_weights(docs, fit_log_ratios(target, docs))))
+        share = known.agg(F.avg(F.col("good").cast("double"))).first()[0] or 0
+        is_plausible = F.col("log_weight") > math.log(HOPELESS_WEIGHT)
+        documents, plausible = weights.agg(F.count("*"), F.count_if(is_plausible)).first()
+        return resample(weights, max(round(share * documents), plausible), seed)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -58,20 +67,21 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return identified(docs).mapInArrow(partial(_weigh, log_ratios), "doc_id long, log_weight double")
 
 
-def resample(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """``doc_id``, ``log_weight``, ``gumbel_key``, ``rank`` and ``kept``, once for each document.
 
-    Exactly the rounded ``share`` of the documents is kept; ties go to the smaller id. Rows that
-    share an id are one document, with the lowest of their weights.
+    Exactly ``size`` documents are kept, or all if there are fewer; ties go to the smaller id. Rows
+    that share an id are one document, with the lowest of their weights.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be between 0 and 1")
     key = F.col("log_weight") - F.log(-F.log(uniform(seed, "doc_id")))
-    documents = weights.groupBy("doc_id").agg(F.min("log_weight").alias("log_weight"))
+    keyed = _by_document(weights).withColumn("gumbel_key", key)
     with Scratch(weights.sparkSession) as scratch:
-        keyed = scratch.save(documents.withColumn("gumbel_key", key))
         ranked = number_rows(keyed, [], [F.desc("gumbel_key"), "doc_id"], "rank", scratch)
-        return materialise(ranked.withColumn("kept", F.col("rank") <= round(share * keyed.count())))
+        return materialise(ranked.withColumn("kept", F.col("rank") <= size))
+
+
+def _by_document(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("doc_id").agg(F.min("log_weight").alias("log_weight"))
 
 
 def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
