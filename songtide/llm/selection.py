@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songtide.llm.corpus import text_or_empty
-from songtide.operators.joins import attach, matching
+from songtide.operators.joins import attach
 from songtide.operators.ranking import first_per_group
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` has a decision that says ``kept``."""
-    return matching(_packed(docs), decisions.where("kept"), ["doc_id"]).select("document.*")
+    return _kept(_packed(docs), decisions, ["doc_id"]).select("document.*")
 
 
 def keep_texts(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` and ``text_sha256`` that is ``kept``, even if it is repeated."""
     keys = ["doc_id", "text_sha256"]
     digest = F.sha2(text_or_empty("document.text"), 256)
-    kept = matching(_packed(docs).withColumn("text_sha256", digest), decisions.where("kept"), keys)
+    kept = _kept(_packed(docs).withColumn("text_sha256", digest), decisions, keys)
     other_columns = F.to_json(F.col("document").dropFields("text"))
     return first_per_group(kept, keys, [other_columns]).select("document.*")
 
@@ -27,9 +27,14 @@ def keep_texts(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row as often as the ``copies`` of its ``doc_id`` say; a copy keeps the id."""
     copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = attach(_packed(docs), copies, ["doc_id"], "inner")
+    taken = attach(_packed(docs), copies.hint("shuffle_hash"), ["doc_id"], "inner")
     return taken.selectExpr("document", "explode(sequence(1, copies))").select("document.*")
 
 
+def _kept(packed: DataFrame, decisions: DataFrame, keys: list[str]) -> DataFrame:
+    """A hash join spares the texts a sort."""
+    return packed.join(decisions.where("kept").select(*keys).hint("shuffle_hash"), keys, "left_semi")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("document"))
