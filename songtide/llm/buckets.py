@@ -8,7 +8,7 @@ groups are exactly those that checking every pair of every bucket would give.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,36 +26,25 @@ def in_shared_buckets(entries: DataFrame) -> DataFrame:
     return attach(entries, shared.hint("shuffle_hash"), ["bucket"], "left_semi")
 
 
-def pairs_across(members: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of an outsider and a member of another component of its bucket."""
-    outsiders = members.where("is_outsider").selectExpr("bucket", "node AS a", "component AS own")
-    pairs = outsiders.join(members, "bucket").where("NOT is_outsider OR own < component")
-    return pairs.selectExpr("a", "node AS b")
-
-
 def linked_groups(
-    members: DataFrame, confirm: Step, scratch: Scratch, searches: Sequence[Step] = (pairs_across,)
+    members: DataFrame, confirm: Step, scratch: Scratch, search: Step | None = None
 ) -> DataFrame:
     """The ``connected_components`` of the links among distinct rows of ``bucket`` and ``node``.
 
-    ``confirm`` takes pairs ``a``, ``b``, which may repeat, and returns the linked ones. Each of the
-    ``searches`` in turn proposes pairs for the buckets that still hold several components; the
-    last one must not miss a link. A search gets these buckets' members with their ``component``,
-    the bucket's numbers of ``members`` and ``outsiders``, and ``is_outsider``, which is true
-    outside the bucket's largest component.
+    ``confirm`` takes pairs ``a``, ``b``, which may repeat, and returns the linked ones. In the
+    buckets that still hold several components, it gets the pairs across them, unless there is a
+    ``search`` to find their links. That gets those buckets' members with their ``component``, the
+    bucket's numbers of ``members`` and ``outsiders``, and ``is_outsider``, which is true outside the
+    bucket's largest component.
     """
     pivots = members.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("members"))
     others = scratch.save(attach(members, pivots, ["bucket"], "inner").where("node != a"))
     components = connected_components(confirm(others.selectExpr("a", "node AS b")), scratch)
-    others = others.where("members > 2")
-    for search in searches:
-        others = scratch.save(_unsettled(others.select("bucket", "node"), components))
-        if others.isEmpty():
-            break
-        links = scratch.save(confirm(search(others)))
-        if not links.isEmpty():
-            components = connected_components(links.union(components), scratch)
-    return components
+    mixed = scratch.save(_unsettled(others.where("members > 2").select("bucket", "node"), components))
+    if mixed.isEmpty():
+        return components
+    links = scratch.save(search(mixed) if search else confirm(_pairs_across(mixed)))
+    return components if links.isEmpty() else connected_components(links.union(components), scratch)
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -76,3 +65,10 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     mixed = attach(labelled, buckets.where("outsiders > 0"), ["bucket"], "inner")
     return mixed.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
+
+
+def _pairs_across(members: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of an outsider and a member of another component of its bucket."""
+    outsiders = members.where("is_outsider").selectExpr("bucket", "node AS a", "component AS own")
+    pairs = outsiders.join(members, "bucket").where("NOT is_outsider OR own < component")
+    return pairs.selectExpr("a", "node AS b")

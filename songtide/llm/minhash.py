@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,13 @@ from songtide.llm.terms import chunks, owners, scramble, split_terms, text_bytes
 from songtide.operators.joins import attach, matching
 from songtide.sources.scratch import Scratch, materialise
 
-_SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
+_SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 _PAIRS = "a long, b long"
+_CELLS = "tile string, node long, component long, asks boolean"
 _SHINGLES_AT_ONCE = 256
-_TILE_SIDE = 512
+# About how many signatures a side of a tile has, and how many shingles once it holds texts.
+_TILE_SIDE = 1024
+_TILE_SHINGLES = 1_000_000
 _SAFETY_DEVIATIONS = 5
 
 
@@ -61,6 +64,11 @@ class MinHash:
         deviation = math.sqrt(self.minima * self.threshold * (1 - self.threshold))
         return self.minima * self.threshold - _SAFETY_DEVIATIONS * deviation
 
+    def links(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether sets are linked, from the sizes of their intersection and of both added up."""
+        above, below = Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
+        return (shared > 0) & (shared * below >= (sizes - shared) * above)
+
 
 def near_duplicates(docs: DataFrame, setup: MinHash = MinHash()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, once for each document.
@@ -77,26 +85,21 @@ def near_duplicates(docs: DataFrame, setup: MinHash = MinHash()) -> DataFrame:
         # Equal sets are searched once, under their smallest id.
         sets = scratch.save(
             sketches.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("node"),
-                *[F.first(name).alias(name) for name in ("signature", "buckets")],
-            )
+            .groupBy("digest", "n_shingles")
+            .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
         )
-        entries = sets.select(F.explode("buckets").alias("bucket"), "node")
-        members = scratch.save(in_shared_buckets(entries))
-        signatures = scratch.save(matching(sets.select("node", "signature"), members, ["node"]))
-        texts = scratch.save(matching(docs.toDF("node", "text"), signatures, ["node"]))
+        members = scratch.save(in_shared_buckets(_band_entries(setup, sets)))
+        signatures = scratch.save(matching(sets.drop("digest"), members, ["node"]))
+        suspects = signatures.select("node").hint("shuffle_hash")
+        texts = scratch.save(docs.toDF("node", "text").join(suspects, "node", "left_semi"))
 
         def confirm(pairs: DataFrame) -> DataFrame:
-            distinct = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            signed = with_both(distinct, signatures, "signature")
+            signed = with_both(pairs.distinct(), signatures, "signature")
             likely = signed.mapInArrow(partial(_agreeing, setup), _PAIRS)
             return with_both(likely, texts, "text").mapInArrow(partial(_similar, setup), _PAIRS)
 
-        # Best partners alone connect most of what the pivots missed, which leaves few other pairs.
-        searches = [partial(_search, setup, signatures, best_only) for best_only in (True, False)]
-        components = linked_groups(members, confirm, scratch, searches)
+        search = partial(_search, setup, signatures, texts)
+        components = linked_groups(members, confirm, scratch, search)
 
         copies = attach(sketches, sets.select("digest", "node"), ["digest"], "inner")
         links = copies.selectExpr("doc_id AS a", "node AS b").union(components)
@@ -130,19 +133,24 @@ def _sketch(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                 hashed = shingles[start : start + _SHINGLES_AT_ONCE, None] * factors
                 hashed += addends
                 np.minimum(lowest, hashed.min(axis=0), out=lowest)
-        minima >>= np.uint64(32)
-        buckets = scramble(minima + addends).reshape(len(sets), setup.bands, setup.rows).sum(axis=2)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                "signature": [row.tobytes() for row in minima.astype(np.uint8)],
-                "buckets": list(buckets.view(np.int64)),
+                "signature": [row.tobytes() for row in (minima >> np.uint64(32)).astype(np.uint8)],
             }
         )
 
 
+def _band_entries(setup: MinHash, sets: DataFrame) -> DataFrame:
+    """A ``bucket`` for each band of each signature. Its remainder tells the band."""
+    minima = f"substring(signature, band * {setup.rows} + 1, {setup.rows})"
+    bucket = f"xxhash64({minima}) DIV {2 * setup.bands} * {setup.bands} + band AS bucket"
+    bands = sets.selectExpr("*", f"explode(sequence(0, {setup.bands - 1})) AS band")
+    return bands.selectExpr(bucket, "node")
+
+
 def _agreeing(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         equal = _matrix(setup, batch["a_signature"]) == _matrix(setup, batch["b_signature"])
@@ -150,21 +158,18 @@ def _agreeing(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _similar(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    threshold = Fraction(str(setup.threshold))
-
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared > 0 and shared >= threshold * (len(left) + len(right) - shared)
-
     for chunk in chunks(batches, "a_text", "b_text"):
         sets = [shingle_sets(chunk[name], setup.shingle_words) for name in ("a_text", "b_text")]
-        yield chunk.select(["a", "b"]).filter(pa.array(map(is_similar, *sets), pa.bool_()))
+        sizes = [(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in zip(*sets)]
+        yield chunk.select(["a", "b"]).filter(setup.links(*np.array(sizes).T))
 
 
-def _search(
-    setup: MinHash, signatures: DataFrame, best_only: bool, members: DataFrame
-) -> DataFrame:
-    """Compare a bucket's outsiders with its members by signature, in tiles of bounded size."""
+def _search(setup: MinHash, signatures: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Compare a bucket's outsiders, which ask, with its members, in tiles of bounded size.
+
+    Signatures tell which of a tile's documents need their text. No row is made for a pair unless it
+    joins two components, so a crowd just below the threshold costs arithmetic but no shuffle.
+    """
 
     def strips(count: str) -> tuple[str, str]:
         number = f"ceil({count} / {_TILE_SIDE})"
@@ -176,30 +181,67 @@ def _search(
         transform(if(is_outsider, {columns}, array()),
             j -> named_struct('i', {own_row}, 'j', j, 'asks', true)))"""
     placed = attach(members, signatures, ["node"], "inner").select("*", F.inline(F.expr(places)))
-    cell = F.struct("node", "component", "is_outsider", "asks", "signature")
+    cell = F.struct("node", "component", "asks", "is_outsider", "n_shingles", "signature")
     tiles = placed.groupBy("bucket", "i", "j").agg(F.collect_list(cell).alias("cells"))
-    return tiles.select("cells").mapInArrow(partial(_search_tiles, setup, best_only), _PAIRS)
+    promising = tiles.mapInArrow(partial(_promising_cells, setup), _CELLS)
+    with_texts = attach(promising, texts, ["node"], "inner")
+    return with_texts.groupBy("tile").applyInArrow(lambda tile: _bridges(setup, tile), _PAIRS)
 
 
-def _search_tiles(
-    setup: MinHash, best_only: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _promising_cells(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each tile's likely pairs, cut into smaller tiles if they are long."""
     for batch in batches:
         *columns, signatures = batch["cells"].values.flatten()
-        node, component, is_outsider, asks = (c.to_numpy(zero_copy_only=False) for c in columns)
-        signatures = _matrix(setup, signatures)
-        for start, end in pairwise(batch["cells"].offsets.to_pylist()):
-            asked = start + np.flatnonzero(~asks[start:end])
-            pairs = []
-            for one in start + np.flatnonzero(asks[start:end]):
-                others = asked[~is_outsider[asked] | (component[asked] > component[one])]
-                agreement = (signatures[others] == signatures[one]).sum(axis=1, dtype=np.int32)
-                found = others[agreement >= setup.least_agreement]
-                if best_only and len(found):
-                    found = others[[agreement.argmax()]]
-                pairs += [(one, other) for other in found]
-            if pairs:
-                yield pa.record_batch(list(node[np.array(pairs).T]), names=["a", "b"])
+        node, component, asks, is_outsider, size = (c.to_numpy(False) for c in columns)
+        signatures, cells = _matrix(setup, signatures), []
+        places = zip(*(batch[name].to_pylist() for name in ("bucket", "i", "j")))
+        for place, (start, end) in zip(places, pairwise(batch["cells"].offsets.to_pylist())):
+            asking, asked = (start + np.flatnonzero(asks[start:end] == side) for side in (True, False))
+            likely = ~is_outsider[asked] | (component[asked] > component[asking, None])
+            for row, one in zip(likely, asking):
+                equal = signatures[asked[row]] == signatures[one]
+                row[row.copy()] = _are_likely_here(setup, equal, place[0] % setup.bands)
+            sides = asking[likely.any(axis=1)], asked[likely.any(axis=0)]
+            for number, strips in enumerate(product(*(_strips(side, size) for side in sides))):
+                cells += [(str((*place, number)), cell) for cell in np.concatenate(strips)]
+        if cells:
+            tile, chosen = map(list, zip(*cells))
+            yield pa.record_batch(
+                {"tile": tile, "node": node[chosen], "component": component[chosen], "asks": asks[chosen]}
+            )
+
+
+def _are_likely_here(setup: MinHash, equal: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs agree in enough minima, and have not met in an earlier band."""
+    likely = equal.sum(axis=1, dtype=np.int32) >= setup.least_agreement
+    shared_bands = equal[likely].reshape(-1, setup.bands, setup.rows).all(axis=2)
+    likely[likely.copy()] = shared_bands.argmax(axis=1) == band
+    return likely
+
+
+def _strips(cells: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    strip = np.cumsum(sizes[cells]) // _TILE_SHINGLES
+    return [cells[strip == number] for number in set(strip)]
+
+
+def _bridges(setup: MinHash, tile: pa.Table) -> pa.Table:
+    """Enough of a tile's links, by full sets, to connect all that its links connect."""
+    node, component, asks = (tile[name].to_numpy() for name in ("node", "component", "asks"))
+    sets = list(shingle_sets(tile["text"].combine_chunks(), setup.shingle_words))
+    sizes = np.array([len(shingles) for shingles in sets])
+    borders = np.cumsum([0, *sizes])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    links = []
+    for one in np.flatnonzero(asks):
+        if (component == component[one]).all():
+            break
+        is_shared = np.isin(codes, codes[borders[one] : borders[one + 1]], kind="table")
+        shared = np.diff(np.searchsorted(np.flatnonzero(is_shared), borders))
+        linked = np.flatnonzero(setup.links(shared, sizes + sizes[one]) & (component != component[one]))
+        reached, first = np.unique(component[linked], return_index=True)
+        links += [(node[one], other) for other in node[linked[first]]]
+        component = np.where(np.isin(component, reached), component[one], component)
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _matrix(setup: MinHash, signatures: pa.Array) -> np.ndarray:
