@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 # A term is a run of bytes of one kind; kind 0 is white space.

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +20,7 @@ from songtide.llm.corpus import identified
 from songtide.llm.terms import WORDS, chunks, cut, owners, text_bytes
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_REMEMBERED_BYTES = 150 << 20
-_ENTRY_BYTES = 150
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_RUN = 200
 
 
@@ -44,23 +46,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             ended = np.insert(ids, borders[1:], end_id)
             yield _cut_pieces(chunk["doc_id"], ended, np.diff(borders) + 1, capacity)
 
-    return identified(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(pieces, _PIECES)
+    valid = identified(docs).withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(pieces, _PIECES)
 
 
 class _Encoder:
     """A tokenizer that reads and writes arrays."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the tokenizer's own threads only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts."""
-        strings = texts.cast(pa.large_string()).to_pylist()
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        ids, borders = array("I"), [0]
+        for text in texts.cast(pa.large_string()).to_pylist():
+            ids.extend(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            borders.append(len(ids))
+        return np.array(ids, "<u4"), np.array(borders)
 
 
 class _WordEncoder:
@@ -74,8 +80,7 @@ class _WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts."""
@@ -84,23 +89,26 @@ class _WordEncoder:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = cut(data, starts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, id_offsets = text_bytes(encoded.take(words.indices))
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # The frequent words are among those that were met first.
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, places)
+        self._learn(words.dictionary.filter(is_new))
+        ids, id_offsets = text_bytes(self._ids.take(places[words.indices.to_numpy()]))
         return ids.view("<u4"), id_offsets[np.searchsorted(starts, offsets)] // 4
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: pa.Array) -> None:
         """Encode words in runs, and tell their ids apart by the bytes that each token covers."""
-        data, offsets = text_bytes(pa.array(words, pa.large_binary()))
+        data, offsets = text_bytes(words)
         starts_run = ~_word_ends(data)[offsets]
         starts_run[::_WORDS_PER_RUN] = True
         ids, _ = self._encoder.encode(cut(data, offsets[starts_run]))
         packed = cut(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"))
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False)))
-        self._known_bytes += ids.nbytes + len(data) + _ENTRY_BYTES * len(words)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, packed])
 
 
 def _encodes_words_alone(definition: dict) -> bool:
