@@ -34,13 +34,13 @@ def linked_groups(
     ``confirm`` takes pairs ``a``, ``b``, which may repeat, and returns the linked ones. In the
     buckets that still hold several components, it gets the pairs across them, unless there is a
     ``search`` to find their links. That gets those buckets' members with their ``component``, the
-    bucket's numbers of ``members`` and ``outsiders``, and ``is_outsider``, which is true outside the
-    bucket's largest component.
+    bucket's numbers of ``members`` and ``outsiders``, and ``is_outsider``, which is true outside
+    the bucket's largest component.
     """
     pivots = members.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("members"))
     others = scratch.save(attach(members, pivots, ["bucket"], "inner").where("node != a"))
     components = connected_components(confirm(others.selectExpr("a", "node AS b")), scratch)
-    mixed = scratch.save(_unsettled(others.where("members > 2").select("bucket", "node"), components))
+    mixed = scratch.save(_unsettled(others.where("members > 2"), components))
     if mixed.isEmpty():
         return components
     links = scratch.save(search(mixed) if search else confirm(_pairs_across(mixed)))
@@ -56,7 +56,7 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = with_component(members, components)
+    labelled = with_component(members.select("bucket", "node"), components)
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.sum("count").alias("members"),

@@ -149,7 +149,7 @@ def _ngrams(chunk: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_shard(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that owns some of the n-grams, with their places in ascending order."""
-    owner = (scramble(ngrams.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    owner = (scramble(ngrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
     places = np.argsort(owner, kind="stable")
     starts = np.flatnonzero(np.diff(owner[places], prepend=-1))
     for start, end in pairwise([*starts, len(places)]):
@@ -182,7 +182,7 @@ def _requests(
 def _answer(requests: pa.Table) -> pa.Table:
     """Replace the counts in each of a shard's requests by their sums over all requests."""
     ngrams = [_unpack(packed) for packed in requests["ngrams"].to_pylist()]
-    counts = np.hstack([_unpack(packed).reshape(2, -1) for packed in requests["counts"].to_pylist()])
+    counts = np.hstack([_unpack(own).reshape(2, -1) for own in requests["counts"].to_pylist()])
     codes = pd.factorize(np.concatenate(ngrams))[0]
     totals = np.array([np.bincount(codes, own).astype(np.int64)[codes] for own in counts])
     answers = np.hsplit(totals, np.cumsum([len(asked) for asked in ngrams[:-1]], dtype=int))

@@ -64,7 +64,8 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """``doc_id`` and ``log_weight`` of each row's whole text; 0 for a text without terms."""
-    return identified(docs).mapInArrow(partial(_weigh, log_ratios), "doc_id long, log_weight double")
+    weigh = partial(_weigh, log_ratios)
+    return identified(docs).mapInArrow(weigh, "doc_id long, log_weight double")
 
 
 def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:

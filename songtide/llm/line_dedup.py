@@ -86,12 +86,6 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
     return _without_lines(docs, removed)
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number and SimHash ``fingerprint`` of each line that has words."""
-    docs = identified(docs).withColumn("variant", F.xxhash64("text"))
-    return _fingerprinted_lines(docs).select("doc_id", "line", "fingerprint")
-
-
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
@@ -188,10 +182,10 @@ def _keepers(lines: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    marked = attach(docs, removed.hint("shuffle_hash"), _DOCUMENT).withColumn("lines", _lines("text"))
+    marked = attach(docs, removed.hint("shuffle_hash"), _DOCUMENT)
     staying = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     cleaned = f"array_join(transform({staying}, line -> lines[line]), '\\n')"
-    return marked.selectExpr(
+    return marked.withColumn("lines", _lines("text")).selectExpr(
         "doc_id",
         f"if(removed_lines IS NULL, text, {cleaned}) AS text",
         "size(lines) AS n_lines",

@@ -164,7 +164,9 @@ def _similar(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield chunk.select(["a", "b"]).filter(setup.links(*np.array(sizes).T))
 
 
-def _search(setup: MinHash, signatures: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+def _search(
+    setup: MinHash, signatures: DataFrame, texts: DataFrame, members: DataFrame
+) -> DataFrame:
     """Compare a bucket's outsiders, which ask, with its members, in tiles of bounded size.
 
     Signatures tell which of a tile's documents need their text. No row is made for a pair unless it
@@ -196,7 +198,8 @@ def _promising_cells(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Itera
         signatures, cells = _matrix(setup, signatures), []
         places = zip(*(batch[name].to_pylist() for name in ("bucket", "i", "j")))
         for place, (start, end) in zip(places, pairwise(batch["cells"].offsets.to_pylist())):
-            asking, asked = (start + np.flatnonzero(asks[start:end] == side) for side in (True, False))
+            own = np.arange(start, end)
+            asking, asked = own[asks[own]], own[~asks[own]]
             likely = ~is_outsider[asked] | (component[asked] > component[asking, None])
             for row, one in zip(likely, asking):
                 equal = signatures[asked[row]] == signatures[one]
@@ -206,9 +209,8 @@ def _promising_cells(setup: MinHash, batches: Iterable[pa.RecordBatch]) -> Itera
                 cells += [(str((*place, number)), cell) for cell in np.concatenate(strips)]
         if cells:
             tile, chosen = map(list, zip(*cells))
-            yield pa.record_batch(
-                {"tile": tile, "node": node[chosen], "component": component[chosen], "asks": asks[chosen]}
-            )
+            columns = [tile, node[chosen], component[chosen], asks[chosen]]
+            yield pa.record_batch(columns, names=["tile", "node", "component", "asks"])
 
 
 def _are_likely_here(setup: MinHash, equal: np.ndarray, band: int) -> np.ndarray:
@@ -233,11 +235,11 @@ def _bridges(setup: MinHash, tile: pa.Table) -> pa.Table:
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     links = []
     for one in np.flatnonzero(asks):
-        if (component == component[one]).all():
+        if not (is_apart := component != component[one]).any():
             break
         is_shared = np.isin(codes, codes[borders[one] : borders[one + 1]], kind="table")
         shared = np.diff(np.searchsorted(np.flatnonzero(is_shared), borders))
-        linked = np.flatnonzero(setup.links(shared, sizes + sizes[one]) & (component != component[one]))
+        linked = np.flatnonzero(is_apart & setup.links(shared, sizes + sizes[one]))
         reached, first = np.unique(component[linked], return_index=True)
         links += [(node[one], other) for other in node[linked[first]]]
         component = np.where(np.isin(component, reached), component[one], component)

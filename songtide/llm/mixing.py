@@ -88,8 +88,8 @@ def _with_targets(
     sizes = items.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("docs")
     )
-    weighted = sizes.join(given.groupBy("origin").agg(F.max("weight").alias("weight")), "origin", "left")
-    sources = scratch.save(weighted.fillna({"weight": 0.0}))
+    largest = given.groupBy("origin").agg(F.max("weight").alias("weight"))
+    sources = scratch.save(sizes.join(largest, "origin", "left").fillna({"weight": 0.0}))
     limit, weight, level = F.col("source_size") * float(max_epochs), F.col("weight"), 0.0
     while True:
         is_full = weight * level > limit

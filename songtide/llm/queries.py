@@ -36,7 +36,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like the good, harmless labelled ones than like all."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    target = good.select("doc_id").distinct().withColumn("is_good", F.lit(True)).hint("shuffle_hash")
+    target = good.select("doc_id").distinct().selectExpr("*", "true AS is_good").hint(
+        "shuffle_hash"
+    )
     docs = identified(read_table(spark, data_dir, "documents")).join(target, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("is_good"))
 

@@ -33,8 +33,8 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
 def _kept(packed: DataFrame, decisions: DataFrame, keys: list[str]) -> DataFrame:
     """A hash join spares the texts a sort."""
-    return packed.join(decisions.where("kept").select(*keys).hint("shuffle_hash"), keys, "left_semi")
+    return packed.join(decisions.where("kept").hint("shuffle_hash"), keys, "left_semi")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS document")

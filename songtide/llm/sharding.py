@@ -38,7 +38,7 @@ class ShardMap:
 
 
 def document_records(docs: DataFrame) -> DataFrame:
-    """Each row as a record: ``doc_id``, ``text``, ``size`` in bytes, and a ``group_key`` by text."""
+    """Each row as a record: ``doc_id``, ``text``, ``size`` in bytes and a ``group_key`` by text."""
     size = F.octet_length("text").cast("long") + RECORD_OVERHEAD_BYTES
     return identified(docs).withColumns({"size": size, "group_key": F.xxhash64("text")})
 
@@ -96,7 +96,7 @@ def with_positions(assigned: DataFrame) -> DataFrame:
     Repeated rows get positions next to each other.
     """
     order = ["virtual_slot", "doc_id", "group_key"]
-    packed = assigned.select("shard", *order, F.struct(assigned.drop("position")["*"]).alias("record"))
+    packed = assigned.drop("position").select("shard", *order, F.struct("*").alias("record"))
     with Scratch(assigned.sparkSession) as scratch:
         numbered = number_rows(packed, ["shard"], order, "place", scratch)
         return materialise(numbered.selectExpr("record.*", "place - 1 AS position"))

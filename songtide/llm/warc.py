@@ -110,8 +110,8 @@ class _Frames:
         return bytes(self._ahead[:size])
 
     def move_to(self, offset: int) -> None:
-        self._ahead = self._ahead[offset - self.offset :] if offset >= self.offset else self._ahead[:0]
-        self.offset = offset
+        passed = offset - self.offset if offset >= self.offset else len(self._ahead)
+        self._ahead, self.offset = self._ahead[passed:], offset
 
     def skippable(self, limit: int) -> bytes:
         """Pass a skippable frame, and return its content."""
@@ -202,7 +202,8 @@ def _digest_holds(declared: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))
 
 
 def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:

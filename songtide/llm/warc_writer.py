@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -58,7 +59,7 @@ def write_archives(
             .drop("copies")
         )
         records = attach(pages, responses, ["content"]).select(_record(fetched_at).alias("record"))
-        written = records.mapInArrow(lambda rows: _write(target, rows), "archive string, records long")
+        written = records.mapInArrow(partial(_write, target), "archive string, records long")
         return materialise(written)
 
 
