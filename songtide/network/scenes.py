@@ -8,17 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.network.credits import both_ways, lineups, memberships, named_clusters, star_links
+from songtide.network.credits import lineups, memberships, named_clusters
 from songtide.operators.clustering import modular_clusters
-from songtide.operators.memberships import partner_counts
+from songtide.operators.joins import attach
 from songtide.sources.scratch import Scratch, materialise
 
 log = logging.getLogger(__name__)
 
-# A line-up beyond this size is an ensemble. It starts out as one cluster, and a star of the same
-# total weight stands in for the links between its members.
-BAND_SIZE = 12
-
 
 class Scenes(NamedTuple):
     """Each artist's scene, and the division's modularity on the unweighted links."""
@@ -31,38 +27,34 @@ def find_scenes(tracks: DataFrame) -> Scenes:
     """Divide all artists into scenes, each named after its smallest artist id."""
     with Scratch(tracks.sparkSession) as scratch:
         groups = scratch.save(lineups(tracks))
-        ensembles = star_links(groups.where(F.size("members") > BAND_SIZE))
-        seeds = ensembles.groupBy("node").agg(F.max_by("other", F.struct("weight", "other")))
-        links = both_ways(_band_links(groups).union(ensembles))
-        clusters = scratch.save(modular_clusters(links, seeds.toDF("node", "cluster"), scratch))
-        credits = memberships(groups)
-        artists = materialise(named_clusters(credits.select("member").distinct(), clusters))
-        reached = _modularity(scratch.save(credits.join(artists, "member")))
+        credits = memberships(groups.where(F.size("members") > 1))
+        acts = scratch.save(_acts(credits))
+        clusters, reached = modular_clusters(_links(credits, acts), scratch)
+        placed = attach(acts, clusters, ["node"]).select("member", "cluster")
+        everyone = memberships(groups).select("member").distinct()
+        artists = materialise(named_clusters(everyone, placed))
     log.info("the scenes have a modularity of %.3f", reached)
     return Scenes(artists.toDF("artist_id", "scene_id", "scene_size"), reached)
 
 
-def _band_links(groups: DataFrame) -> DataFrame:
-    """The distinct links within small line-ups. Like those of a star, they weigh two per link."""
-    return (
-        groups.where(F.size("members").between(2, BAND_SIZE))
-        .select("members", F.posexplode("members").alias("index", "node"))
-        .selectExpr("node", "explode(slice(members, 1, index)) AS other", "2L AS weight")
-        .distinct()
-    )
+def _acts(credits: DataFrame) -> DataFrame:
+    """Each ``member`` with the ``node`` and ``size`` of its act: all who have the same credits.
 
+    Some best division keeps them together, so nothing is lost, and a choir costs one node.
+    """
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (1, 2)])
+    members = credits.groupBy("member").agg(digest.alias("credits"))
+    acts = members.groupBy("credits").agg(F.min("member").alias("node"), F.count("*").alias("size"))
+    return attach(members, acts, ["credits"]).drop("credits")
 
-def _modularity(credits: DataFrame) -> float:
-    """The exact modularity, from each artist's number of partners in all and within the scene."""
-    views = credits.selectExpr("*", "explode(array(false, true)) AS inside").selectExpr(
-        "struct(group, IF(inside, smallest, NULL) AS scene) AS group",
-        "struct(member, smallest AS scene, inside) AS member",
-    )
-    counts = partner_counts(views)
-    scenes = counts.groupBy("member.scene").agg(
-        F.expr("double(sum(IF(member.inside, partners, 0))) AS inner_ends"),
-        F.expr("double(sum(IF(member.inside, 0, partners))) AS ends"),
+
+def _links(credits: DataFrame, acts: DataFrame) -> DataFrame:
+    """The links between and within acts, weighted by the ordered pairs of artists in them."""
+    billed = attach(credits, acts, ["member"]).groupBy("group")
+    return (
+        billed.agg(F.collect_set(F.struct("node", "size")).alias("acts"))
+        .selectExpr("acts", "inline(acts)")
+        .selectExpr("node", "size", "inline(acts) AS (other, other_size)")
+        .selectExpr("node", "other", "size * (other_size - int(node = other)) AS weight")
+        .distinct()
     )
-    totals = scenes.selectExpr("sum(inner_ends)", "sum(ends)", "sum(ends * ends)")
-    inner_ends, ends, squares = totals.first()
-    return inner_ends / ends - squares / ends**2 if ends else 0.0

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from songtide.operators.joins import attach
 from songtide.sources.scratch import Scratch
 
+# How often nodes move before clusters get their turn to merge. Both go on for as long as they gain.
+_SWEEPS_PER_TURN = 3
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """A ``cluster`` for each linked ``node``, shared by exactly the nodes it is connected with.
@@ -37,62 +40,96 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             return _composed(levels)
 
 
-def modular_clusters(
-    edges: DataFrame, seeds: DataFrame, scratch: Scratch, min_gain: float = 0.01
-) -> DataFrame:
-    """A ``cluster`` for each linked ``node``, such that the division has a high modularity.
-
-    Starts from the merges in ``seeds``, and ends with the first level that raises the modularity
-    by less than ``min_gain``. Weights must be whole numbers, which makes the outcome repeatable.
-    """
-    moves, gain, total = seeds, min_gain, None
-    levels = [_with_staying(edges, moves)]
-    while gain >= min_gain:
-        edges = scratch.save(_contracted(edges, moves))
-        total = total or edges.agg(F.sum("weight")).first()[0] or 1
-        moves = scratch.save(_gainful_moves(scratch.save(_applications(edges, total)), total))
-        moves, gain = moves.drop("gain"), moves.agg(F.sum("gain")).first()[0] or 0
-        levels.append(_with_staying(edges, moves))
-    return _composed(levels)
-
-
-def _applications(edges: DataFrame, total: int) -> DataFrame:
-    """Each node's bid to join its most significantly linked neighbour (Noack and Rotta, 2009).
+def modular_clusters(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    """A ``cluster`` for each ``node``, and the division's modularity (Blondel et al., 2008).
 
-    ``surplus`` is the weight of their link beyond what their degrees would give by chance.
+    Nodes move to the neighbouring cluster that suits them best, then clusters do so as the nodes of
+    a coarser graph, then the nodes may move again. It ends when no single move or merge gains.
+    Every node needs a loop, if only of weight 0. Weights are whole numbers and all arithmetic is
+    exact, which makes the outcome repeatable.
     """
-    degrees = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-    offers = attach(attach(edges, degrees, ["node"]), degrees.toDF("other", "pull"), ["other"])
-    pair = "least(node, other), greatest(node, other)"
-    merit = f"struct(surplus / sqrt(degree * pull) AS significance, xxhash64({pair}) AS lot)"
-    return (
-        offers.selectExpr("*", f"weight - degree * pull / {total} AS surplus")
-        .where("node != other AND surplus > 0")
-        .groupBy("node")
-        .agg(F.expr(f"max(struct({merit} AS merit, degree, node, other, surplus)) AS offer"))
-        .select("offer", "node", "offer.other")
-        # Of two nodes that choose each other, the lighter one applies.
-        .groupBy(F.expr(f"struct({pair})"))
-        .agg(F.min("offer").alias("offer"))
-        .select("offer.*")
-    )
-
-
-def _gainful_moves(applications: DataFrame, total: int) -> DataFrame:
-    """Merges that raise the modularity even though they are all made at once.
-
-    A node that has applicants stays. It admits its best one, and any other that gains even if all
-    the rest get in too.
+    edges = scratch.save(edges)
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    division = _Division(edges, _singles(edges), total, scratch)
+    while True:
+        levels = [division.improved()]
+        while (coarser := levels[-1].contracted()).keenest is not None:
+            levels.append(coarser.improved())
+        division, clusters = levels[0], _composed([level.clusters() for level in levels])
+        if len(levels) > 1:
+            placed = division.nodes.select("node", "degree").join(clusters, "node")
+            division = division.rearranged(scratch.save(placed))
+        elif division.keenest is None:
+            return clusters, float(division.quality) / total**2
+
+
+class _Division:
+    """Nodes in clusters, each with the ``best`` other cluster and its ``gain`` from going there.
+
+    ``quality`` is the modularity times the square of the total weight, and ``keenest`` the node
+    with the most to gain, if any gains.
     """
-    hosts = applications.groupBy("other").agg(
-        F.sum("degree").alias("crowd"), F.expr("max(struct(merit, node)).node AS favourite")
-    )
-    return (
-        attach(applications, hosts, ["other"])
-        .where(f"node = favourite OR surplus > degree * (crowd - degree) / {total}")
-        .join(hosts.selectExpr("other AS node"), "node", "left_anti")
-        .selectExpr("node", "other AS cluster", f"2 * surplus / {total} AS gain")
-    )
+
+    def __init__(self, edges: DataFrame, placed: DataFrame, total: int, scratch: Scratch, turn=0):
+        self._edges, self._total, self._scratch, self._turn = edges, total, scratch, turn
+        volumes = placed.groupBy("cluster").sum("degree").toDF("target", "pull")
+        targets = placed.selectExpr("node AS other", "cluster AS target")
+        ends = attach(attach(edges, placed, ["node"]), targets, ["other"])
+        ties = ends.groupBy(*placed.columns, "target").agg(
+            F.sum("weight").alias("weight"), F.expr("sum(IF(node = other, 0, weight)) AS outward")
+        )
+        is_home = "target = cluster"
+        merit = f"outward * {total}BD - degree * 1BD * (pull - IF({is_home}, degree, 0))"
+        offer = f"struct({merit} AS merit, {self._lot('target')} AS lot, target, pull, weight)"
+        offers = attach(ties, volumes, ["target"]).groupBy(*placed.columns)
+        compared = offers.agg(
+            F.expr(f"max({offer}) FILTER (WHERE {is_home}) AS home"),
+            F.expr(f"max({offer}) FILTER (WHERE NOT {is_home}) AS best"),
+        )
+        self.nodes = scratch.save(compared.withColumn("gain", F.expr("best.merit - home.merit")))
+        self.quality, self.keenest = self.nodes.selectExpr(
+            f"coalesce(sum(home.weight * {total}BD - degree * 1BD * home.pull), 0)",
+            "max(IF(gain > 0, struct(gain, node), NULL)).node",
+        ).first()
+
+    def clusters(self) -> DataFrame:
+        return self.nodes.select("node", "cluster")
+
+    def rearranged(self, placed: DataFrame) -> _Division:
+        return _Division(self._edges, placed, self._total, self._scratch, self._turn + 1)
+
+    def contracted(self) -> _Division:
+        edges = self._scratch.save(_contracted(self._edges, self.clusters()))
+        return _Division(edges, _singles(edges), self._total, self._scratch, self._turn + 1)
+
+    def improved(self) -> _Division:
+        division = self
+        for _ in range(_SWEEPS_PER_TURN):
+            if division.keenest is not None:
+                division = division._swept()
+        return division
+
+    def _swept(self) -> _Division:
+        """Move many nodes at once, and fewer if that backfires; the keenest alone always gains.
+
+        Only half of those bound for a lighter cluster go, so that pairs rarely just trade places.
+        """
+        is_upward = "struct(best.pull, best.lot) > struct(home.pull, home.lot)"
+        for attempt in itertools.count():
+            luck = f"pmod({self._lot('node', 'cluster')}, IF({is_upward}, 1L, 2L) * {2**attempt})"
+            goes = F.expr(f"gain > 0 AND {luck} = 0") | (F.col("node") == self.keenest)
+            cluster = F.when(goes, F.col("best.target")).otherwise(F.col("cluster"))
+            trial = self.rearranged(self.nodes.select("node", "degree", cluster.alias("cluster")))
+            if trial.quality > self.quality:
+                return trial
+
+    def _lot(self, *columns: str) -> str:
+        return f"xxhash64({', '.join(columns)}, '{self._turn}')"
+
+
+def _singles(edges: DataFrame) -> DataFrame:
+    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("cluster", F.col("node"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
@@ -110,9 +147,3 @@ def _composed(levels: Sequence[DataFrame]) -> DataFrame:
         onward = attach(moves, ends.toDF("cluster", "end"), ["cluster"])
         ends = onward.selectExpr("node", "coalesce(end, cluster) AS cluster")
     return ends
-
-
-def _with_staying(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    """The moves, and one to itself for every other node."""
-    nodes = edges.select("node").distinct().join(moves, "node", "left")
-    return nodes.selectExpr("node", "coalesce(cluster, node) AS cluster")

@@ -104,3 +104,24 @@ def test_planted_scenes_are_found(spark):
     scenes = find_scenes(frame(spark, CATALOG_TRACKS, catalog(lineups)))
     expected = [*planted, ensemble, ["solo"]]
     assert rows_of(scenes.artists) == [(a, each[0], len(each)) for each in expected for a in each]
+
+
+def test_dense_scenes_of_duets_are_found_whole(spark):
+    planted = [[f"{scene}{number:03}" for number in range(120)] for scene in "abcd"]
+    duets = [pair for scene in planted for pair in itertools.combinations(scene, 2)]
+    scenes = find_scenes(frame(spark, CATALOG_TRACKS, catalog(duets)))
+    assert rows_of(scenes.artists) == [(a, scene[0], 120) for scene in planted for a in scene]
+    assert scenes.modularity == pytest.approx(0.75)
+
+
+@pytest.mark.parametrize("credits", [12, 13])
+def test_compilations_across_scenes_do_not_merge_them(spark, credits):
+    planted = [[f"{scene}-{number}" for number in range(40)] for scene in range(credits)]
+    lineups = [pair for scene in planted for pair in itertools.combinations(scene, 2)]
+    scenes = find_scenes(frame(spark, CATALOG_TRACKS, catalog([*lineups, *zip(*planted)])))
+    assert scenes.modularity >= 0.66
+
+
+def test_without_links_every_artist_is_a_scene(spark):
+    scenes = find_scenes(frame(spark, CATALOG_TRACKS, catalog([["a"], ["b", "b"], []])))
+    assert (rows_of(scenes.artists), scenes.modularity) == ([("a", "a", 1), ("b", "b", 1)], 0)
