@@ -10,6 +10,11 @@ from songtide.functions.payloads import json_elements, json_integer, json_text,
 from songtide.operators.projection import computed_once
 from songtide.schemas import AUDIO_FEATURES, CATALOG_TRACKS, ddl
 
+_NAMED = dict.fromkeys(["id", "name"])
+_SEARCH = {"tracks": {"items": [{"id": None}]}, "error": {"status": None}}
+_TRACKS = {"tracks": [{**dict.fromkeys(CATALOG_TRACKS), "album": _NAMED, "artists": [_NAMED]}]}
+_FEATURES = {"audio_features": [dict.fromkeys(AUDIO_FEATURES)]}
+
 
 def top_hits(responses: DataFrame) -> DataFrame:
     """Add each search's ``track_id``, ``error_status`` and ``outcome``.
@@ -27,20 +32,21 @@ def top_hits(responses: DataFrame) -> DataFrame:
         .when(F.col("error_status").isNotNull(), "error")
         .otherwise("no_hit")
     )
-    parsed = with_json_object(responses, "response", F.col("response_json"))
+    parsed = with_json_object(responses, "response", F.col("response_json"), _SEARCH)
     return parsed.withColumns(fields).select(*responses.columns, *fields, outcome.alias("outcome"))
 
 
 def flatten_details(responses: DataFrame) -> DataFrame:
     """One flat row per returned track. A batch's two responses list tracks in the same order."""
-    parsed = with_json_object(responses, "tracks", F.col("tracks_json"))
-    parsed = with_json_object(parsed, "features", F.col("features_json"))
+    batch = ["batch_id", "requested_at"]
+    parsed = with_json_object(responses, "tracks", F.col("tracks_json"), _TRACKS)
+    parsed = with_json_object(parsed, "features", F.col("features_json"), _FEATURES)
     sounds = F.coalesce(json_elements("features", "$.audio_features"), F.array())
     pairs = F.arrays_zip(json_elements("tracks", "$.tracks").alias("track"), sounds.alias("sound"))
-    items = parsed.select("batch_id", F.posexplode(pairs).alias("index", "item"))
+    items = parsed.select(*batch, F.posexplode(pairs).alias("index", "item"))
     typed = computed_once(
         items.where("item.track IS NOT NULL AND NOT is_variant_null(item.track)"),
         track=F.try_variant_get("item.track", "$", f"struct<{ddl(CATALOG_TRACKS)}>"),
         sound=F.try_variant_get("item.sound", "$", f"struct<{ddl(AUDIO_FEATURES)}>"),
     )
-    return typed.selectExpr("batch_id", "index + 1 AS item_no", *flat_track_sql("track", "sound"))
+    return typed.selectExpr(*batch, "index + 1 AS item_no", *flat_track_sql("track", "sound"))

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.operators.projection import computed_once
+from songtide.schemas import ddl
 
-_END_MARK = "end of document"
+# The keys that a reader needs: an object is a mapping, an array a list of one shape, a value None.
+Shape = dict[str, "Shape"] | list["Shape"] | None
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_payload(*fields: Column | str) -> Column:
@@ -22,17 +26,24 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(F.unbase64(F.when(well_formed, payload)).cast("string"))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column, shape: Shape) -> DataFrame:
     """Add ``text`` parsed as a variant column, null unless it is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
-    array elements shows whether it ends where the object does.
+    Spark's parsers ignore whatever follows the first value. Parsing the text in an array, ahead of
+    a mark that it cannot hold itself, shows whether it ends where the object does. A variant cannot
+    repeat a key, so a document that does is reduced to its ``shape``; the last value counts.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]'))
-    rows = computed_once(rows, _framed=F.try_parse_json(F.when(text.rlike(r"\A\s*+\{"), framed)))
-    is_whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("_framed", "$[0]", "variant"))
-    return computed_once(rows, **{name: document}).drop("_framed")
+    mark = F.hex(F.xxhash64(text))
+    framed = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    rows = computed_once(rows, _framed=F.when(text.rlike(r"\A\s*+\{"), framed), _mark=mark)
+    rows = computed_once(rows, _parsed=F.try_parse_json("_framed"))
+    refused = F.when(F.col("_parsed").isNull(), _raw_elements(F.col("_framed")))
+    rows = computed_once(rows, _refused=refused)
+    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == F.col("_mark")
+    document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant")).when(
+        F.get("_refused", 1) == F.col("_mark"), _reduced(F.get("_refused", 0), shape)
+    )
+    return computed_once(rows, **{name: document}).drop("_framed", "_mark", "_parsed", "_refused")
 
 
 def json_value(document: Column | str, path: str) -> Column:
@@ -42,8 +53,9 @@ def json_value(document: Column | str, path: str) -> Column:
 
 
 def json_text(document: Column | str, path: str = "$") -> Column:
-    """The text at a path; a number in its place becomes text."""
-    return F.try_variant_get(document, path, "string")
+    """The text at a path; a number in its place becomes text, an object or array null."""
+    value = F.try_variant_get(document, path, "variant")
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
 
 
 def json_integer(document: Column | str, path: str = "$") -> Column:
@@ -60,3 +72,21 @@ def json_as(value: Column, kind: str) -> Column:
 def json_elements(document: Column | str, path: str) -> Column:
     """The array at a path, as variants; null if there is no array."""
     return F.try_variant_get(document, path, "array<variant>")
+
+
+def _raw_elements(text: Column) -> Column:
+    return F.from_json(text, "array<string>", _STANDARD_JSON)
+
+
+def _reduced(text: Column, shape: Shape) -> Column:
+    """An object or array as a variant, read level by level so that a misfit spoils only itself."""
+    if isinstance(shape, list):
+        elements = F.transform(_raw_elements(text), lambda element: _reduced(element, *shape))
+        return F.to_variant_object(elements)
+    schema = ddl({key: "string" if inner else "variant" for key, inner in shape.items()})
+    fields = F.from_json(F.when(text.startswith("{"), text), schema, _STANDARD_JSON)
+    values = [
+        (_reduced(fields[key], inner) if inner else fields[key]).alias(key)
+        for key, inner in shape.items()
+    ]
+    return F.when(text.startswith("{"), F.to_variant_object(F.struct(*values)))

@@ -85,4 +85,5 @@ def queue_post_tasks(configs: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _parsed(configs: DataFrame) -> DataFrame:
-    return payloads.with_json_object(configs, "document", F.col("config_json"))
+    shape = {**dict.fromkeys(POST_TASK), "playlists": [dict.fromkeys(POST_TASK)]}
+    return payloads.with_json_object(configs, "document", F.col("config_json"), shape)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from songtide.functions import payloads
 from songtide.functions.dates import utc_date
-from songtide.schemas import TASK_MESSAGES
+from songtide.operators.projection import computed_once
+from songtide.schemas import POST_TASK, TASK_MESSAGES
 from songtide.sources.tables import Layout, Warehouse
 
 # The topics, and the keys of a track task, as the queue's other clients spell them.
@@ -44,8 +45,10 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(F.expr("sub != '' AND (post_count >= 0 OR blob_path != '')"), "valid")
         .otherwise("incomplete")
     )
+    texts = computed_once(messages, task_text=payloads.payload_text(F.col("payload")))
+    shape = dict.fromkeys([*POST_TASK, FILE_KEY, COMMUNITY_KEY])
     return (
-        payloads.with_json_object(messages, "task", payloads.payload_text(F.col("payload")))
+        payloads.with_json_object(texts, "task", F.col("task_text"), shape)
         .withColumns(fields)
         .select(*messages.columns, status.alias("status"), *fields)
     )

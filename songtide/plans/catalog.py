@@ -70,7 +70,8 @@ def detail_request_batches(
 
 def detail_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged detail responses as one flat row per returned track."""
-    return responses.flatten_details(DataSet(spark, data_dir).read("detail_responses"))
+    logged = DataSet(spark, data_dir).read("detail_responses")
+    return responses.flatten_details(logged).drop("requested_at")
 
 
 def detail_retry_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

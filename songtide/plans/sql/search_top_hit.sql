@@ -1,4 +1,6 @@
-SELECT request_id, response ->> '$.tracks.items[0].id' AS track_id,
+SELECT request_id,
+       if(json_type(response, '$.tracks.items[0].id') IN ('OBJECT', 'ARRAY'),
+          NULL, response ->> '$.tracks.items[0].id') AS track_id,
        if(json_type(response, '$.error.status') IN ('BIGINT', 'UBIGINT'),
           try_cast(response ->> '$.error.status' AS INTEGER), NULL) AS error_status,
        CASE WHEN response IS NULL THEN 'malformed' WHEN track_id IS NOT NULL THEN 'found'

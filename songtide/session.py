@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON document that repeats a key is read with the last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams and iterations plan the same steps again and again; their code is compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down the planning of micro-batches.

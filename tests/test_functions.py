@@ -120,6 +120,6 @@ def test_a_document_is_exactly_one_object(spark):
     documents = {' {"n": 1}\n': (True, 1), '{"n": "1"}': (True, None), '{"n": 1.0}': (True, None)}
     documents |= dict.fromkeys(['{"n": 1', '{"n": 1} x', "{}{}", "{}]", "[{}]", ""], (False, None))
     rows = frame(spark, {"text": "string"}, [(document,) for document in documents])
-    parsed = payloads.with_json_object(rows, "document", F.col("text"))
+    parsed = payloads.with_json_object(rows, "document", F.col("text"), {"n": None})
     found = parsed.select("text", F.isnotnull("document"), payloads.json_integer("document", "$.n"))
     assert {row[0]: row[1:] for row in found.collect()} == documents
