@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from songtide.functions.text import normalise, null_if_empty
+from songtide.functions.text import match_key, normalise, null_if_empty
 
 # The markers of the convention: the name separator, the tag of talk threads, the guest credit.
 SEPARATOR = "-"
@@ -59,3 +59,8 @@ def title_names(title: Column) -> dict[str, Column]:
 def title_tag(title: Column) -> Column:
     """The normalised text in the title's leading brackets; empty if it has none."""
     return normalise(F.regexp_extract(title, r"\A\[([^\]]*+)\]", 1))
+
+
+def genre_tag(title: Column) -> Column:
+    """The normalised text in the first brackets after the title's first dash, or null."""
+    return match_key(F.regexp_extract(title, r"\A[^-]*+-[^\[]*+\[([^\]]*+)\]", 1))

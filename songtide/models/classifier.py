@@ -15,9 +15,6 @@ from songtide.models.storage import load_parameters, save_parameters
 from songtide.sources.scratch import Scratch
 
 _ITERATIONS = 30
-# Cues are hashed into about as many coefficients as there are distinct examples, within bounds.
-_MIN_WIDTH = 2**13
-_MAX_WIDTH = 2**18
 
 
 @dataclass(frozen=True)
@@ -32,15 +29,15 @@ class CueClassifier:
     only_class: int | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float) -> CueClassifier:
+    def fit(cls, examples: DataFrame, penalty: float, width: int) -> CueClassifier:
         """Learn from ``cues``, a ``label`` and a ``weight``, the number of such examples.
 
-        The ridge ``penalty`` is given in examples, and so matters less the more there are.
+        The ridge ``penalty`` is given in examples, and so matters less the more there are. Cues are
+        hashed into ``width`` coefficients for each class.
         """
         with Scratch(examples.sparkSession) as scratch:
             examples = scratch.save(examples)
-            summary = examples.agg(F.count("*"), F.sum("weight"), F.collect_set("label"))
-            rows, total, labels = summary.first()
+            total, labels = examples.agg(F.sum("weight"), F.collect_set("label")).first()
             if len(labels) < 2:
                 return cls(None, max(labels, default=0))
             learner = LogisticRegression(
@@ -49,7 +46,6 @@ class CueClassifier:
                 standardization=False,
                 maxIter=_ITERATIONS,
             )
-            width = min(max(2 ** rows.bit_length(), _MIN_WIDTH), _MAX_WIDTH)
             return cls(learner.fit(_hashed(examples, width)), None)
 
     @classmethod

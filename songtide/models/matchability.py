@@ -15,6 +15,8 @@ from songtide.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+WIDTH = 2**16
+
 _PENALTY = 2.0
 
 
@@ -28,12 +30,15 @@ def post_titles(master: DataFrame) -> DataFrame:
     )
 
 
-def fit_matchability(posts: DataFrame) -> CueClassifier:
-    """Learn from the posts' titles whether they were found."""
+def fit_matchability(posts: DataFrame, width: int = WIDTH) -> CueClassifier:
+    """Learn from the posts' titles whether they were found.
+
+    Words, names and songs are hashed into ``width`` coefficients; more of them tell more apart.
+    """
     label = F.col("was_found").cast("int").alias("label")
     titles = posts.groupBy("title", label).agg(F.count("*").alias("weight"))
     examples = titles.select(_cues(F.col("title")), "label", "weight")
-    return CueClassifier.fit(examples, _PENALTY)
+    return CueClassifier.fit(examples, _PENALTY, width)
 
 
 def with_match_probability(posts: DataFrame, model: CueClassifier) -> DataFrame:

@@ -1,15 +1,14 @@
 """Moods: k-means clusters of danceability, energy, valence and tempo.
 
 MLlib's k-means draws its start from the partitions, so moods would change with the layout of the
-files. Here the start depends on track ids alone. Each refinement is one scan that aggregates all
-tracks into a few rows, with no shuffle of the tracks themselves.
+files. Here the draws depend on track ids alone. Each draw and each refinement is a scan that
+aggregates all tracks into a few rows, with no shuffle of the tracks themselves.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +19,6 @@ from songtide.schemas import MOOD_FEATURES
 
 Centres = list[list[float]]
 
-# The start is the best of some trials on a fixed number of tracks.
-_START_TRACKS = 1000
-_START_TRIALS = 10
-_START_STEPS = 20
 _MAX_REFINEMENTS = 100
 
 
@@ -43,16 +38,13 @@ class MoodModel:
     def fit(cls, sounds: DataFrame, moods: int = 8, tolerance: float = 0.02) -> MoodModel:
         """Refine the moods until at most ``tolerance`` of the tracks are nearer another centre."""
         scaling = Scaling.fit(sounds, MOOD_FEATURES)
-        points = scaling.apply(sounds)
-        anchors = centres = _start(points, moods)
-        for _ in range(_MAX_REFINEMENTS if centres else 0):
-            anchors = centres
+        points, centres = scaling.apply(sounds), []
+        for _ in range(_MAX_REFINEMENTS):
+            anchors = _filled_up(points, centres, moods)
             centres = _means(points, anchors)
-            if len(centres) < moods and (outlier := _farthest(points, centres)):
-                centres = [*centres, outlier]
-            elif len(centres) == len(anchors) and _moved(points, anchors, centres) <= tolerance:
-                break
-        return cls(scaling, anchors, centres)
+            if len(centres) == len(anchors) and _moved(points, anchors, centres) <= tolerance:
+                return cls(scaling, anchors, centres)
+        raise RuntimeError(f"the moods have not settled after {_MAX_REFINEMENTS} refinements")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MoodModel:
@@ -93,36 +85,20 @@ def _means(points: DataFrame, anchors: Centres) -> Centres:
 
 
 def _moved(points: DataFrame, before: Centres, after: Centres) -> float:
-    return points.agg(F.avg((_nearest(before) != _nearest(after)).cast("int"))).first()[0]
-
-
-def _farthest(points: DataFrame, centres: Centres) -> list[float] | None:
-    """The point that the centres serve worst; none if every point lies on a centre."""
-    measured = computed_once(points, gap=F.array_min(_squared_distances(centres)))
-    gap, *point = measured.agg(F.max(F.struct("gap", *MOOD_FEATURES))).first()[0]
-    return point if gap else None
-
-
-def _start(points: DataFrame, moods: int) -> Centres:
-    drawn = points.orderBy(F.xxhash64("track_id"), "track_id").select(*MOOD_FEATURES)
-    sample = np.array(drawn.take(_START_TRACKS))
-    if not len(sample):
-        return []
-    trials = [_trial(sample, moods, np.random.default_rng(seed)) for seed in range(_START_TRIALS)]
-    best = min(trials, key=lambda centres: _gaps(sample, centres).min(axis=1).sum().round(6))
-    return sorted(best.tolist())
-
-
-def _trial(sample: np.ndarray, moods: int, random: np.random.Generator) -> np.ndarray:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007)."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < moods and (gaps := _gaps(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(_START_STEPS):
-        nearest = _gaps(sample, centres).argmin(axis=1)
-        centres = np.array([sample[nearest == mood].mean(axis=0) for mood in np.unique(nearest)])
-    return centres
+    return points.agg(F.avg((_nearest(before) != _nearest(after)).cast("int"))).first()[0] or 0
+
 
+def _filled_up(points: DataFrame, centres: Centres, moods: int) -> Centres:
+    """Add centres by k-means++ (Arthur and Vassilvitskii, 2007), while any point lies off them.
 
-def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres) ** 2).sum(axis=2)
+    A point is drawn in proportion to its squared distance, as the winner of an exponential race.
+    """
+    while len(centres) < moods:
+        gap = F.coalesce(F.array_min(_squared_distances(centres)), F.lit(1.0))
+        draw = f"(shiftrightunsigned(xxhash64(track_id, {len(centres)}), 12) + 0.5D) / {2**52}"
+        entrant = F.struct(F.expr(f"gap / -ln({draw})"), *MOOD_FEATURES)
+        winner = computed_once(points, gap=gap).where("gap > 0").agg(F.max(entrant)).first()[0]
+        if winner is None:
+            break
+        centres = [*centres, list(winner[1:])]
+    return centres

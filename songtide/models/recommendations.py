@@ -2,21 +2,23 @@
 
 Communities are never compared in pairs. MinHash puts each one into several circles, in which it
 meets another with a probability equal to the Jaccard similarity of their tracks (Das, Datar, Garg
-and Rajaram, 2007). A circle's taste is its most listed tracks. A community's affinity for a track
-is the share of its peers who list it, averaged over its circles and shrunk towards the share of
-all communities.
+and Rajaram, 2007). A circle's taste is all the tracks that its members list. A community's affinity
+for a track is the share of its peers who list it, averaged over its circles and shrunk towards the
+share of all communities.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.operators.joins import attach
+from songtide.operators.joins import attach, matching, not_matching
 from songtide.operators.ranking import number_rows, top_per_group
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse
@@ -24,12 +26,13 @@ from songtide.sources.tables import Layout, Warehouse
 log = logging.getLogger(__name__)
 
 CIRCLES = 16
-TASTE_TRACKS = 50
 # The share among all communities counts as much as this many peers.
 PRIOR_PEERS = 3
 
 # Shares are whole multiples of this part, so that their sums do not depend on the order of adding.
 _UNIT = 10**15
+# How much further down the tastes each pass reads than the one before.
+_DEEPENING = 8
 
 RECOMMENDATIONS = Layout(
     "community_recommendations",
@@ -89,26 +92,57 @@ class Recommender:
     def recommend(self, popular: DataFrame, count: int) -> DataFrame:
         """Each community's unlisted tracks of the highest ``affinity``.
 
-        A track outside the tastes of its circles has only its overall share to offer, so the
-        ``most_popular`` ones stand for all of those, and the result is exact.
+        A large circle's taste is too long to hand to each member. A community reads its tastes and
+        the chart from the top, and goes further down only while a track that it has not met could
+        still make its list (Fagin, Lotem and Naor, 2001). The result is that of scoring them all.
         """
         seats = self.scratch.save(self._seats())
-        communities = max(seats.count() // CIRCLES, 1)
-        favoured = seats.join(self._tastes(seats), "circle").selectExpr(
-            *_LISTING, "peers * weight AS share"
-        )
+        communities, tastes, settled = max(seats.count() // CIRCLES, 1), self._tastes(seats), []
+        affinity = F.expr(f"(share + trust * (fans / {communities})) / {_UNIT}")
         trust = seats.groupBy("subreddit").agg(F.sum(PRIOR_PEERS * F.col("weight")).alias("trust"))
-        rated = (
-            favoured.union(popular.selectExpr(*_LISTING, "0L"))
+        for passes in itertools.count(1):
+            seats = seats.withColumn("depth", (F.col("size") + count) * _DEEPENING**passes)
+            unread = seats.withColumn("spot", F.col("depth") + 1).join(tastes, ["circle", "spot"])
+            unread = self.scratch.save(unread.drop("track_id", "spot"))
+            rated = self._shares(seats, unread, tastes, popular).join(self.chart, "track_id")
+            rated = attach(rated, trust, ["subreddit"]).withColumn("affinity", affinity)
+            best = top_per_group(rated, ["subreddit"], [F.desc("affinity"), "track_id"], count)
+            best = self.scratch.save(best.select("subreddit", "place", "track_id", "affinity"))
+            unsure = self.scratch.save(
+                unread.groupBy("subreddit")
+                .agg(F.expr("sum(peers * weight) AS share"))
+                .join(popular.groupBy("subreddit").agg(F.min("fans").alias("fans")), "subreddit")
+                .join(best.groupBy("subreddit").agg(F.min("affinity").alias("bar")), "subreddit")
+                .join(trust, "subreddit")
+                .where(affinity >= F.col("bar"))
+            )
+            settled.append(not_matching(best, unsure, ["subreddit"]))
+            if unsure.isEmpty():
+                return reduce(DataFrame.union, settled)
+            seats, popular = (matching(rows, unsure, ["subreddit"]) for rows in (seats, popular))
+
+    def _shares(
+        self, seats: DataFrame, unread: DataFrame, tastes: DataFrame, popular: DataFrame
+    ) -> DataFrame:
+        """The full ``share`` among its peers of each unlisted track that a community has met."""
+        # Joining on a spot's binary length too keeps a shallow reader away from a long taste.
+        spans = seats.selectExpr("*", "explode(sequence(1, length(bin(depth)))) AS bits")
+        read = spans.join(tastes.withColumn("bits", F.length(F.bin("spot"))), ["circle", "bits"])
+        met = self.scratch.save(
+            read.where("spot <= depth")
+            .selectExpr(*_LISTING, "peers * weight AS share")
+            .union(popular.selectExpr(*_LISTING, "0L"))
             .groupBy(*_LISTING)
             .agg(F.sum("share").alias("share"))
             .join(self.listings, _LISTING, "left_anti")
-            .join(self.chart, "track_id")
-            .join(trust, "subreddit")
-            .withColumn("affinity", F.expr(f"(share + trust * (fans / {communities})) / {_UNIT}"))
         )
-        best = top_per_group(rated, ["subreddit"], [F.desc("affinity"), "track_id"], count)
-        return best.select("subreddit", "place", "track_id", "affinity")
+        further_down = (
+            met.join(unread.drop("peers"), "subreddit")
+            .join(tastes, ["circle", "track_id"])
+            .where("spot > depth")
+            .selectExpr(*_LISTING, "peers * weight")
+        )
+        return met.union(further_down).groupBy(*_LISTING).agg(F.sum("share").alias("share"))
 
     def _seats(self) -> DataFrame:
         """Each community's circles, with the ``weight`` that one peer's listing has there."""
@@ -118,20 +152,24 @@ class Recommender:
             F.expr(f"min(shiftrightunsigned(xxhash64({draw}, track_id), 2) + {handicap})")
             for draw in range(CIRCLES)
         ]
-        seats = self.listings.groupBy("subreddit").agg(F.array(*lowest).alias("circles"))
-        seats = seats.select("subreddit", F.explode("circles").alias("circle"))
+        seats = self.listings.groupBy("subreddit").agg(
+            F.count("*").alias("size"), F.array(*lowest).alias("circles")
+        )
+        seats = seats.select("subreddit", "size", F.explode("circles").alias("circle"))
         weight = F.expr(f"{_UNIT // CIRCLES} div (count(*) - 1 + {PRIOR_PEERS}) AS weight")
         return attach(seats, seats.groupBy("circle").agg(weight), ["circle"])
 
     def _tastes(self, seats: DataFrame) -> DataFrame:
+        """Each circle's tracks, with the ``peers`` who list them and their ``spot`` by these."""
         listed = (
             self.listings.where("fans > 1")
             .join(seats, "subreddit")
             .groupBy("circle", "track_id", "rank")
             .agg(F.count("*").alias("peers"))
         )
-        tastes = top_per_group(listed, ["circle"], [F.desc("peers"), "rank"], TASTE_TRACKS)
-        return self.scratch.save(tastes.select("circle", "track_id", "peers"))
+        order = [F.desc("peers"), "rank"]
+        tastes = number_rows(listed, ["circle"], order, "spot", self.scratch)
+        return self.scratch.save(tastes.drop("rank"))
 
 
 def publish_recommendations(

@@ -26,10 +26,14 @@ class Scaling:
         found = sounds.where(all_finite(*features)).selectExpr(*means, *deviations).first()
         return cls(list(features), list(found[: len(features)]), list(found[len(features) :]))
 
-    def apply(self, sounds: DataFrame) -> DataFrame:
-        """The fully measured tracks with their standardised features; a constant one becomes 0."""
-        scaled = [
+    def expressions(self) -> list[str]:
+        """The standardised features as SQL; a constant one becomes 0."""
+        return [
             f"({name} - {mean!r}D) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         ]
-        return sounds.where(all_finite(*self.features)).selectExpr("id AS track_id", *scaled)
+
+    def apply(self, sounds: DataFrame) -> DataFrame:
+        """The fully measured tracks with their standardised features."""
+        measured = sounds.where(all_finite(*self.features))
+        return measured.selectExpr("id AS track_id", *self.expressions())

@@ -26,9 +26,6 @@ ROLES = {"artist_start": 1, "artist_end": 2, "track_start": 3, "track_end": 4}
 
 # The runs of tokens that describe a gap, as the numbers of tokens before and after it.
 _CONTEXTS = [(1, 0), (0, 1), (2, 0), (0, 2), (3, 0), (0, 3), (1, 1), (2, 2), (0, 5), (4, 1)]
-# How many tokens back a gap looks for the last punctuation mark or keyword.
-_LOOKBACK = 12
-_KEYWORDS = 32
 _PENALTY = 1.0
 
 
@@ -57,15 +54,24 @@ def title_examples(master: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TitleParser:
-    """The words that shapes keep, and the classifier of gaps."""
+    """The words that shapes keep, how far a gap looks back, and the classifier of gaps."""
 
     keywords: list[str]
+    lookback: int
     classifier: CueClassifier
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> TitleParser:
-        """Learn from rows of ``title_examples``."""
-        keywords = _keywords(examples)
+    def fit(
+        cls, examples: DataFrame, keyword_count: int = 32, lookback: int = 12, width: int = 2**14
+    ) -> TitleParser:
+        """Learn from rows of ``title_examples``.
+
+        Shapes keep ``keyword_count`` words. A gap looks ``lookback`` tokens back, four at least,
+        for the last punctuation mark or keyword. Its cues are hashed into ``width`` coefficients.
+        """
+        if lookback < max(before for before, _ in _CONTEXTS):
+            raise ValueError("the lookback is shorter than a gap's context")
+        keywords = _keywords(examples, keyword_count)
         located = examples.selectExpr(
             "title",
             "instr(title, true_artist) - 1 AS artist_start",
@@ -79,27 +85,28 @@ class TitleParser:
         shapes = located.groupBy(_shape(keywords), *borders).count()
         cases = " ".join(f"WHEN {role} THEN {label}" for role, label in ROLES.items())
         gaps = (
-            _gaps(shapes)
+            _gaps(shapes, lookback)
             .groupBy("cues", F.expr(f"CASE gap {cases} ELSE 0 END AS label"))
             .agg(F.sum("count").alias("weight"))
         )
-        return cls(keywords, CueClassifier.fit(gaps, _PENALTY))
+        return cls(keywords, lookback, CueClassifier.fit(gaps, _PENALTY, width))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TitleParser:
         """The parser saved in a folder."""
-        keywords = load_parameters(spark, f"{path}/keywords")["keywords"]
-        return cls(keywords, CueClassifier.load(spark, path))
+        saved = load_parameters(spark, f"{path}/shapes")
+        return cls(saved["keywords"], saved["lookback"], CueClassifier.load(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the parser into a new folder."""
-        save_parameters(spark, f"{path}/keywords", {"keywords": self.keywords})
+        shapes = {"keywords": self.keywords, "lookback": self.lookback}
+        save_parameters(spark, f"{path}/shapes", shapes)
         self.classifier.save(spark, path)
 
     def parse(self, posts: DataFrame) -> DataFrame:
         """Add the ``artist`` and ``track`` in each row's normalised ``title``, or null."""
         shaped = posts.select("*", _shape(self.keywords)).withColumn("digest", F.sha2("shape", 256))
-        gaps = _gaps(shaped.select("digest", "shape").distinct())
+        gaps = _gaps(shaped.select("digest", "shape").distinct(), self.lookback)
         borders = (
             self.classifier.with_probabilities(gaps, ROLES)
             .groupBy("digest")
@@ -122,7 +129,7 @@ def parse_accuracy(parsed: DataFrame) -> float | None:
     return accuracy
 
 
-def _keywords(examples: DataFrame) -> list[str]:
+def _keywords(examples: DataFrame, count: int) -> list[str]:
     """The words that occur with the most artists, and so are no part of anyone's name."""
     ranked = (
         examples.select("true_artist", F.explode(words("title")).alias("word"))
@@ -131,7 +138,7 @@ def _keywords(examples: DataFrame) -> list[str]:
         .agg(F.count_distinct("true_artist").alias("artists"))
         .orderBy(F.desc("artists"), "word")
     )
-    return [row.word for row in ranked.take(_KEYWORDS)]
+    return [row.word for row in ranked.take(count)]
 
 
 def _tokens(text: Column | str) -> Column:
@@ -145,21 +152,21 @@ def _shape(keywords: list[str]) -> Column:
     return F.regexp_replace(numbered, f"{word_start}(?!{kept}){WORD}", "W").alias("shape")
 
 
-def _gaps(shapes: DataFrame) -> DataFrame:
+def _gaps(shapes: DataFrame, lookback: int) -> DataFrame:
     """A row for each ``gap`` of each shape, numbered by the tokens before it, with its ``cues``."""
 
     def run(before: int, after: int) -> str:
-        return f"slice(padded, gap + {_LOOKBACK + 1 - before}, {before + after})"
+        return f"slice(padded, gap + {lookback + 1 - before}, {before + after})"
 
-    last_mark = f"regexp_extract(array_join({run(_LOOKBACK, 0)}, ''), '([^W9 ]++)[W9 ]*+$')"
+    last_mark = f"regexp_extract(array_join({run(lookback, 0)}, ''), '([^W9 ]++)[W9 ]*+$')"
     cues = [f"concat_ws('|', 'mark', {last_mark}, {run(1, after)})" for after in (0, 1)]
     for before, after in _CONTEXTS:
         cues.append(f"concat_ws('|', '{before}', string(gap > dash), {run(before, after)})")
     up_to_dash = F.regexp_replace("shape", r"(?s)\p{Z}\p{Pd}.*", "")
     spread = computed_once(
         shapes,
-        padded=F.concat(F.array_repeat(F.lit(""), _LOOKBACK), _tokens("shape")),
+        padded=F.concat(F.array_repeat(F.lit(""), lookback), _tokens("shape")),
         dash=F.size(_tokens(up_to_dash)),
     )
-    gaps = spread.selectExpr("*", f"explode(sequence(0, size(padded) - {_LOOKBACK})) AS gap")
+    gaps = spread.selectExpr("*", f"explode(sequence(0, size(padded) - {lookback})) AS gap")
     return gaps.selectExpr(*shapes.columns, "gap", f"array({', '.join(cues)}) AS cues")

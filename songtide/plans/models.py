@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from songtide.models import matchability, recommendations, sound
+from songtide.models.genres import GenreModel, genre_accuracy, labelled_sounds
 from songtide.models.holdout import split_by_debut
 from songtide.models.moods import MoodModel
 from songtide.models.scores import ScoreModel, post_outcomes
@@ -44,6 +45,20 @@ def audio_feature_map(
     return model.place(sounds)
 
 
+def track_genre_model(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
+) -> DataFrame:
+    """Learn and save how the genres that posters tag sound, and give every track a genre."""
+    data = DataSet(spark, data_dir)
+    master, sounds = data.read("post_master"), data.read("audio_features")
+    tracks = materialise(labelled_sounds(master, sounds, test_from))
+    model = GenreModel.fit(tracks.where("split = 'train'"))
+    model.save(spark, destination(spark, warehouse).path("genre_model"))
+    predictions = model.predict(tracks).select("track_id", "split", "label", "genre")
+    genre_accuracy(predictions)
+    return predictions
+
+
 def post_score_model(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
 ) -> DataFrame:
@@ -59,12 +74,16 @@ def post_score_model(
 
 
 def title_match_model(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = TEST_FROM,
+    warehouse: str | None = None,
+    width: int = matchability.WIDTH,
 ) -> DataFrame:
     """Learn and save which titles get found, and return the probabilities for later posts."""
     posts = materialise(matchability.post_titles(DataSet(spark, data_dir).read("post_master")))
     training, test = split_by_debut(posts, test_from)
-    model = matchability.fit_matchability(training)
+    model = matchability.fit_matchability(training, width)
     model.save(spark, destination(spark, warehouse).path("match_model"))
     rated = matchability.with_match_probability(test, model)
     predictions = materialise(rated.select("post_id", "was_found", "probability"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from songtide.models import matchability, recommendations
 from songtide.models.classifier import CueClassifier
+from songtide.models.genres import GenreModel, labelled_sounds
 from songtide.models.holdout import split_by_debut
 from songtide.models.moods import MoodModel
 from songtide.models.scores import ScoreModel, post_outcomes
@@ -198,17 +199,68 @@ def test_recommendations_are_new_ordered_and_complete(spark, any_dir, caplog):
     assert hits >= 0.7 * np.mean(baseline)
 
 
-def test_a_small_scene_is_recommended_its_own_tracks_before_the_hits(spark, warehouse):
+@pytest.mark.parametrize("tracks", [20, 60, 500])
+def test_a_small_scene_is_recommended_its_own_tracks_before_the_hits(spark, warehouse, tracks):
     scenes = {"pop": 30, "ska": 8}
     rows = [
         snapshot("p", 1, subreddit=f"{scene}{community}", track_id=f"{scene}{number}")
         for scene, size in scenes.items()
         for community in range(size)
-        for number in range(20)
-        if number != community % 20
+        for number in range(tracks)
+        if number != community % tracks
     ]
     master = frame(spark, MASTER_ROW, rows)
     recommendations.publish_recommendations(master, warehouse, day(2), count=1)
     published = warehouse.table(recommendations.RECOMMENDATIONS).read()
     ska = published.where(F.col("subreddit").startswith("ska"))
     assert rows_of(ska, "subreddit", "track_id") == [(f"ska{n}", f"ska{n}") for n in range(8)]
+
+
+def test_recommendations_do_not_depend_on_how_deep_each_pass_reads(spark, scratch, monkeypatch):
+    draw = random.Random(1)
+    rows = [
+        snapshot("p", 1, subreddit=f"s{community}", track_id=f"t{number}")
+        for community in range(30)
+        for number in draw.sample(range(24), draw.choice([2, 12]))
+    ]
+    recommender = recommendations.Recommender.fit(frame(spark, MASTER_ROW, rows), scratch)
+    popular = recommender.most_popular(3)
+    to_the_end = rows_of(recommender.recommend(popular, 3))
+    monkeypatch.setattr(recommendations, "_DEEPENING", 2)
+    assert rows_of(recommender.recommend(popular, 3)) == to_the_end
+
+
+def test_genres_are_right_for_tracks_that_were_tagged_later(spark, data_dir, warehouse, caplog):
+    with caplog.at_level(logging.INFO, "songtide"):
+        found = models.track_genre_model(spark, data_dir, warehouse=warehouse.root).toPandas()
+    assert sorted(found.track_id) == list(standardised(data_dir, FEATURES).index)
+    assert set(found.genre) <= set(found.label[found.split == "train"])
+    accuracy = (found.genre == found.label)[found.split == "test"].mean()
+    assert accuracy >= 0.9 and caplog.records[-1].args == pytest.approx((accuracy,))
+    sounds = DataSet(spark, data_dir).read("audio_features")
+    again = GenreModel.load(spark, warehouse.path("genre_model")).predict(sounds)
+    assert set(zip(found.track_id, found.genre)) <= set(rows_of(again, "id", "genre"))
+
+
+def test_a_tracks_label_is_the_tag_of_most_posts_before_the_test(spark):
+    posted = [
+        *[("p1", 1, "tie", "A - B [Ska]")] * 3,
+        ("p2", 1, "tie", "[new] A - B [ Dub\tStep ] [x]"),
+        *[(post_id, 2, "tie", "A - B [Rock]") for post_id in "xyz"],
+        ("p3", 2, "late", "A-B[Ska]"),
+        *[("p4", 1, "none", title) for title in ("[Ska] A - B", "A - B [ ] [Ska]", "A - B [Ska")],
+    ]
+    master = frame(
+        spark, MASTER_ROW, [snapshot(p, n, track_id=t, title=title) for p, n, t, title in posted]
+    )
+    sounds = [{"id": name, **dict.fromkeys(FEATURES, 0.5)} for name in ("tie", "late", "none")]
+    tracks = labelled_sounds(
+        master, frame(spark, AUDIO_FEATURES, [*sounds, {"id": "silent"}]), day(2)
+    )
+    predicted = GenreModel.fit(tracks.where("split = 'train'")).predict(tracks)
+    assert rows_of(predicted, "track_id", "split", "label", "genre") == [
+        ("late", "test", "ska", "dub step"),
+        ("none", "untagged", None, "dub step"),
+        ("tie", "train", "dub step", "dub step"),
+    ]
+    assert rows_of(GenreModel.fit(tracks.limit(0)).predict(tracks), "genre") == [(None,)] * 3
