@@ -3,28 +3,32 @@
 Words weigh by their inverse document frequency among the catalog's names. A song is a hit if the
 title holds a given share of the weight of its artist's name and of its own name, in any order.
 
-Such a title must hold one of the rarest words, the key words, of both names. A song is indexed only
-under those of its more distinctive name, and a 64-bit mask of the other name's turns most chance
-meetings away. Words like "the" or a prolific artist's name thus pair nothing up, and still no hit
-is lost.
+Such a title must hold one of the rarest words, the key words, of both names. A song is indexed
+under each pair of an artist's and a track's key word, and a title asks for the pairs of its words
+that are key words at all. Words like "the" or a prolific artist's name thus pair nothing up on
+their own, and still no hit is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtide.catalog.lookup import SONG, best_releases
 from songtide.functions.text import words
 from songtide.operators.joins import attach
-from songtide.operators.ranking import top_per_group
+from songtide.operators.ranking import first_per_group, top_per_group
 from songtide.sources.scratch import Scratch, materialise
 
 MIN_SHARE = 0.4
 
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
-_WORD_BIT = "shiftleft(1L, pmod(hash(word), 64))"
+
+# Tells whether a share of a name is enough for a hit.
+Rule = Callable[[Column], Column]
 
 
 def unfound_titles(master: DataFrame) -> DataFrame:
@@ -38,71 +42,93 @@ def search(
 ) -> DataFrame:
     """The best hits for each of the distinct ``title`` values; titles without one give no row.
 
-    ``coverage`` is the share of the song's weight that the title holds. ``relevance`` is the weight
-    held times that share, so it favours songs that explain much of the title and lack little.
+    ``relevance`` is the weight that the title holds times its share of the song's, so it favours
+    songs that explain much of the title and lack little. ``coverage`` is the share that the title
+    holds of the distinct words of both names.
     """
     if not 0 < min_share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
     order = [F.desc("relevance"), F.desc_nulls_last("popularity"), "track_id"]
     with Scratch(tracks.sparkSession) as scratch:
         queries = scratch.save(_queries(titles))
-        terms = scratch.save(_terms(scratch.save(best_releases(tracks)), min_share))
-        best = top_per_group(_hits(queries, terms, min_share), ["query"], order, count)
-        titled = best.join(queries, "query")
+        hits = _hits(queries, tracks, lambda share: share >= min_share, True, scratch)
+        titled = top_per_group(hits, ["query"], order, count).join(queries, "query")
         return materialise(titled.select("title", "place", "track_id", "relevance", "coverage"))
 
 
+def best_covered(titles: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The song of the highest ``coverage`` of which a ``title`` holds over half of each name.
+
+    This is stricter than ``search``, for matches that are stored without anyone looking at them.
+    """
+    order = [F.desc("coverage"), F.desc("relevance"), F.desc_nulls_last("popularity"), "track_id"]
+    with Scratch(tracks.sparkSession) as scratch:
+        queries = scratch.save(_queries(titles))
+        hits = _hits(queries, tracks, lambda share: share > 0.5, False, scratch)
+        titled = first_per_group(hits, ["query"], order).join(queries, "query")
+        return materialise(titled.select("title", "track_id", "coverage"))
+
+
 def _queries(titles: DataFrame) -> DataFrame:
-    return titles.withColumn("words", words("title")).selectExpr(
-        "monotonically_increasing_id() AS query",
-        "title",
-        "words",
-        f"aggregate(words, 0L, (mask, word) -> mask | {_WORD_BIT}) AS title_mask",
-    )
+    return titles.select(F.monotonically_increasing_id().alias("query"), "title")
+
 
+def _terms(songs: DataFrame, is_enough: Rule, by_rarity: bool) -> DataFrame:
+    """Each ``word`` of each song's two names, with its ``weight`` and its name's ``total``.
 
-def _terms(songs: DataFrame, min_share: float) -> DataFrame:
-    """Each ``word`` of each song's two names, with its ``weight`` and its name's ``total``."""
+    A word has a ``portion`` of 1 among the song's ``distinct_words``, or of a half in both names.
+    """
     names = songs.unpivot(["track_id", "popularity"], SONG, "field", "name")
     terms = names.withColumn("word", F.explode(words("name"))).drop("name")
-    rarity = F.round(_UNIT * F.log1p(songs.count() / F.count("*"))).cast("bigint")
-    vocabulary = terms.groupBy("word").agg(F.count("*").alias("uses"), rarity.alias("weight"))
-    song, name = Window.partitionBy("track_id"), Window.partitionBy("track_id", "field")
+    rarity = F.log1p(songs.count() / F.count("*")) if by_rarity else F.lit(1)
+    weight = F.round(_UNIT * rarity).cast("bigint").alias("weight")
+    vocabulary = terms.groupBy("word").agg(F.count("*").alias("uses"), weight)
+    name = Window.partitionBy("track_id", "field")
     with_commoner_words = F.sum("weight").over(name.orderBy(F.desc("uses"), "word"))
-    other_keys = F.expr(f"bit_or(IF(is_key AND NOT is_distinctive, {_WORD_BIT}, 0L))")
     return (
         attach(terms, vocabulary, ["word"], "inner")
         .repartition("track_id")
         .withColumn("total", F.sum("weight").over(name))
-        .withColumn("is_key", with_commoner_words / F.col("total") >= min_share)
-        .withColumn("reach", F.struct(F.expr("sum(IF(is_key, uses, 0))").over(name), "field"))
-        .withColumn("is_distinctive", F.col("reach") == F.min("reach").over(song))
-        .withColumn("other_mask", other_keys.over(song))
-        .drop("uses", "reach")
+        .withColumn("is_key", is_enough(with_commoner_words / F.col("total")))
+        .withColumn("portion", 1 / F.count("*").over(Window.partitionBy("track_id", "word")))
+        .withColumn("distinct_words", F.sum("portion").over(Window.partitionBy("track_id")))
+        .drop("uses")
     )
 
 
-def _hits(queries: DataFrame, terms: DataFrame, min_share: float) -> DataFrame:
+def _candidates(asked: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row for each pair of key words that a ``query`` and a ``track_id`` share."""
+
+    def key_pairs(key_words: DataFrame, owner: str) -> DataFrame:
+        lists = [F.expr(f"collect_list(IF(field = '{name}', word, NULL))") for name in SONG]
+        pairs = key_words.groupBy(owner).agg(*lists).toDF(owner, *SONG)
+        for name in SONG:
+            pairs = pairs.withColumn(name, F.explode(name))
+        return pairs
+
+    keys = terms.where("is_key")
+    known = attach(asked, keys.select("word", "field").distinct(), ["word"], "inner")
+    return key_pairs(known, "query").join(key_pairs(keys, "track_id"), SONG).drop(*SONG)
+
+
+def _hits(
+    queries: DataFrame, tracks: DataFrame, is_enough: Rule, by_rarity: bool, scratch: Scratch
+) -> DataFrame:
     """The songs that each ``query`` reaches through the index and holds enough of."""
-    asked = queries.select("query", "title_mask", F.explode("words").alias("word"))
-    reached = (
-        asked.join(terms.where("is_key AND is_distinctive"), "word")
-        .where("(title_mask & other_mask) != 0")
-        .select("query", "track_id")
-        .distinct()
-    )
+    terms = scratch.save(_terms(scratch.save(best_releases(tracks)), is_enough, by_rarity))
+    asked = queries.select("query", F.explode(words("title")).alias("word"))
     held = [F.expr(f"sum(weight) FILTER (WHERE field = '{field}')") for field in SONG]
     totals = [F.expr(f"max(total) FILTER (WHERE field = '{field}')") for field in SONG]
-    is_hit = (held[0] / totals[0] >= min_share) & (held[1] / totals[1] >= min_share)
-    coverage = sum(held) / sum(totals)
     return (
-        reached.join(terms, "track_id")
+        _candidates(asked, terms)
+        .distinct()
+        .join(terms, "track_id")
         .join(asked, ["query", "word"], "left_semi")
         .groupBy("query", "track_id", "popularity")
         .agg(
-            is_hit.alias("is_hit"),
-            coverage.alias("coverage"),
-            (sum(held) / _UNIT * coverage).alias("relevance"),
+            (is_enough(held[0] / totals[0]) & is_enough(held[1] / totals[1])).alias("is_hit"),
+            (F.sum("portion") / F.max("distinct_words")).alias("coverage"),
+            (sum(held) / _UNIT * (sum(held) / sum(totals))).alias("relevance"),
         )
         .where("is_hit")
     )

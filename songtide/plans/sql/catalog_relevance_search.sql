@@ -16,8 +16,7 @@ WITH songs AS (
     GROUP BY title
     HAVING NOT bool_or(is_found)
 ), hits AS (
-    SELECT title, track_id, sum(held) / sum(total) AS coverage,
-           sum(held) / 1e6 * coverage AS relevance
+    SELECT title, track_id, sum(held) / 1e6 * (sum(held) / sum(total)) AS relevance
     FROM (SELECT title, track_id, field, total, sum(weight) AS held
           FROM title_words JOIN terms USING (word)
           GROUP BY ALL)
@@ -29,6 +28,8 @@ SELECT title,
        row_number() OVER (
            PARTITION BY title ORDER BY relevance DESC, popularity DESC NULLS LAST, id
        )::INTEGER AS place,
-       track_id, relevance, coverage
+       track_id, relevance,
+       (SELECT avg((word IN (SELECT word FROM title_words WHERE title = hits.title))::INTEGER)
+        FROM (SELECT DISTINCT word FROM terms WHERE track_id = hits.track_id)) AS coverage
 FROM hits JOIN catalog_tracks ON id = track_id
 QUALIFY place <= 3
