@@ -13,25 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from songtide.functions.dates import Days, day_range
 from songtide.ingest import config, playlists, retention
 from songtide.ingest.daily import STAGES, DailyRun
+from songtide.ingest.logged_lookups import replay_lookups
 from songtide.ingest.posts import answer_post_tasks
-from songtide.ingest.tracks import answer_track_tasks
+from songtide.ingest.tracks import answer_track_tasks, finish_lookups
 from songtide.master import library, repairs
 from songtide.master.load import QUARANTINE, catch_up, load_slice
 from songtide.master.snapshots import MASTER
 from songtide.plans.index import all_plans, parse_arguments
 from songtide.session import build_session
 from songtide.sources.dataset import DataSet
-from songtide.sources.landing import ArchivedLanding, FolderLanding, Landing, Landings
+from songtide.sources.landing import (
+    ArchivedLanding,
+    CombinedLanding,
+    FolderLanding,
+    Landing,
+    Landings,
+)
 from songtide.sources.tables import Table, Warehouse
 from songtide.streaming import jobs, monitors
 
-_LANDING_HELP = "a template such as /data/%s/{folder}/*.tsv or, for reading, a .parquet archive"
+_STORE_PREFIX = "store:"
+_LANDING_HELP = (
+    "a template such as /data/%s/{folder}/*.tsv or, for reading, a .parquet archive or "
+    f"{_STORE_PREFIX}FOLDER for a file store"
+)
 
 _OPTIONS = {
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--warehouse": {"required": True, "help": "the folder of the tables that jobs write"},
     "--posts": {"required": True, "help": _LANDING_HELP % "posts"},
     "--tracks": {"required": True, "help": _LANDING_HELP % "tracks"},
+    "--done": {"help": "a track landing whose folders need no lookup"},
+    "--lookups": {"required": True, "help": "the template of a landing for the missing lookups"},
+    "--quoted": {"action": "store_true", "help": "honour quotes in the landings that are read"},
+    "--literal-folders": {"action": "store_true", "help": "do not undo %%XX in their folder names"},
+    "--store": {"help": "the file store's folder, if it is not in the warehouse"},
     "--table": {"default": MASTER.name, "help": "the master table's name in the warehouse"},
     "--config": {"help": "a JSON configuration file, in place of the table run_configs"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the run date"},
@@ -81,13 +97,23 @@ class Call:
 
     @property
     def landings(self) -> Landings:
-        return Landings(self.source(self.args.posts), self.source(self.args.tracks))
+        return Landings(self.source("posts"), self.source("tracks"))
 
-    def source(self, location: str) -> Landing:
-        """A landing to read from."""
+    @property
+    def store(self) -> Table:
+        if self.args.store:
+            return Table(self.spark, self.args.store, retention.FILE_STORE)
+        return self.warehouse.table(retention.FILE_STORE)
+
+    def source(self, name: str, location: str | None = None) -> Landing:
+        """The post or track landing to read from: at a location, or where its option says."""
+        location, quoted = location or getattr(self.args, name), self.args.quoted
+        if location.startswith(_STORE_PREFIX):
+            return ArchivedLanding(self.spark, location.removeprefix(_STORE_PREFIX), name, quoted)
         if location.endswith(".parquet"):
-            return ArchivedLanding(self.spark, location)
-        return self.target(location)
+            return ArchivedLanding(self.spark, location, quoted=quoted)
+        escaped = not self.args.literal_folders
+        return FolderLanding.from_template(self.spark, location, quoted=quoted, escaped=escaped)
 
     def target(self, template: str) -> FolderLanding:
         """A landing to write to."""
@@ -108,11 +134,17 @@ def ingest_posts(call: Call) -> None:
 
 def ingest_tracks(call: Call) -> None:
     """Answer the queued track tasks."""
-    posts, tracks = call.source(call.args.posts), call.target(call.args.tracks)
+    posts, tracks = call.source("posts"), call.target(call.args.tracks)
     messages = call.data.read("task_messages")
     answer_track_tasks(messages, posts, call.data.catalog(), tracks, call.warehouse)
 
 
+def replay_tracks(call: Call) -> None:
+    """Rebuild the track landing from the catalog service's logged responses."""
+    logs = call.data.read("search_responses"), call.data.read("detail_responses")
+    replay_lookups(call.master.read(), *logs, call.target(call.args.tracks))
+
+
 def import_master(call: Call) -> None:
     """Start a master table from the stored rows of a data set."""
     if call.master.exists():
@@ -133,6 +165,20 @@ def load_missing(call: Call) -> None:
     catch_up(call.landings, call.master, call.warehouse.table(QUARANTINE), call.days)
 
 
+def load_retained(call: Call) -> None:
+    """Expire the file store, and add what the master table lacks of the files that remain."""
+    tables = call.store, call.master, call.warehouse.table(QUARANTINE)
+    _deliver(call, retention.load_retained(*tables, call.args.now, call.args.max_age_days))
+
+
+def take_over(call: Call) -> None:
+    """Finish the lookups of landings that another writer left, and load them."""
+    old, lookups = call.landings, call.target(call.args.lookups)
+    finish_lookups(old, call.data.catalog(), lookups, call.days)
+    whole = Landings(old.posts, CombinedLanding(old.tracks, lookups))
+    load_slice(whole, call.master, call.warehouse.table(QUARANTINE), call.days)
+
+
 def daily(call: Call) -> None:
     """Run a day from its configuration to the master table."""
     DailyRun(
@@ -159,9 +205,8 @@ def update_library(call: Call) -> None:
 
 def expire(call: Call) -> None:
     """Take new landed files into the file store, and delete those that have grown too old."""
-    store = call.warehouse.table(retention.FILE_STORE)
-    retention.store_files(call.landings, store)
-    retention.expire_files(store, call.args.now, call.args.max_age_days)
+    retention.store_files(call.landings, call.store)
+    retention.expire_files(call.store, call.args.now, call.args.max_age_days)
 
 
 def repair_flags(call: Call) -> None:
@@ -189,6 +234,11 @@ def repair_matches(call: Call) -> None:
     repairs.rematch(call.master, call.data.catalog())
 
 
+def match_loosely(call: Call) -> None:
+    """Store matches for misspelt and loosely worded posts, each with its method and score."""
+    repairs.match_loosely(call.master, call.data.catalog())
+
+
 def stream_posts(call: Call) -> None:
     """Land posts as their task messages arrive."""
     messages, posts = call.data.stream("task_messages"), call.target(call.args.posts)
@@ -198,8 +248,9 @@ def stream_posts(call: Call) -> None:
 
 def stream_tracks(call: Call) -> None:
     """Look songs up as post files land."""
-    posts, tracks = call.source(call.args.posts), call.target(call.args.tracks)
-    query = jobs.ingest_tracks(posts, call.data, tracks, call.warehouse, call.args.every)
+    posts, tracks = call.source("posts"), call.target(call.args.tracks)
+    done = call.source("tracks", call.args.done) if call.args.done else None
+    query = jobs.ingest_tracks(posts, call.data, tracks, call.warehouse, call.args.every, done)
     query.awaitTermination()
 
 
@@ -225,7 +276,10 @@ def monitor(call: Call) -> None:
 def run(call: Call) -> None:
     """Run a report, or try out a job, without changing the data set."""
     plan = all_plans()[call.args.plan]
-    result = plan(call.spark, call.args.data, **parse_arguments(plan, call.args.settings))
+    _deliver(call, plan(call.spark, call.args.data, **parse_arguments(plan, call.args.settings)))
+
+
+def _deliver(call: Call, result: DataFrame) -> None:
     if call.args.output:
         result.write.parquet(call.args.output)
     else:
@@ -233,7 +287,8 @@ def run(call: Call) -> None:
 
 
 _MASTER = ("--warehouse", "--table")
-_LANDINGS = ("--posts", "--tracks")
+_LANDINGS = ("--posts", "--tracks", "--quoted", "--literal-folders")
+_EXPIRY = ("--store", "--now", "--max-age-days")
 _SLICE = ("--slice-start", "--slice-end")
 _RUN = ("--data", "--config", "--day")
 
@@ -242,19 +297,23 @@ COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
     queue_tasks: (*_RUN, "--warehouse"),
     ingest_posts: ("--data", "--posts", "--warehouse"),
     ingest_tracks: ("--data", *_LANDINGS, "--warehouse"),
+    replay_tracks: ("--data", "--tracks", *_MASTER),
     import_master: ("--data", *_MASTER),
     load: (*_LANDINGS, *_MASTER, *_SLICE, "--strict", "--register"),
     load_missing: (*_LANDINGS, *_MASTER, *_SLICE),
+    load_retained: (*_MASTER, *_EXPIRY, "--output"),
+    take_over: ("--data", *_LANDINGS, "--lookups", *_MASTER, *_SLICE),
     refresh_playlists: (*_RUN, "--warehouse"),
     update_library: (*_MASTER, *_SLICE),
-    expire: (*_LANDINGS, "--warehouse", "--now", "--max-age-days"),
+    expire: (*_LANDINGS, "--warehouse", *_EXPIRY),
     repair_flags: _MASTER,
     repair_duplicates: _MASTER,
     repair_quotes: _MASTER,
     repair_columns: ("--data", *_MASTER),
     repair_matches: ("--data", *_MASTER),
+    match_loosely: ("--data", *_MASTER),
     stream_posts: ("--data", "--posts", "--warehouse", "--every"),
-    stream_tracks: ("--data", *_LANDINGS, "--warehouse", "--every"),
+    stream_tracks: ("--data", *_LANDINGS, "--done", "--warehouse", "--every"),
     stream_master: (*_LANDINGS, *_MASTER, "--every"),
     monitor: ("--data", *_LANDINGS, "--warehouse", "--every"),
     run: ("plan", "settings", "--data", "--output"),

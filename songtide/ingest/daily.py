@@ -21,7 +21,7 @@ from songtide.master.load import QUARANTINE, load_slice
 from songtide.operators.joins import not_matching
 from songtide.schemas import FOLDER
 from songtide.sources.dataset import Catalog
-from songtide.sources.landing import FolderLanding, Landings, fits_folder_name
+from songtide.sources.landing import FolderLanding, Landings
 from songtide.sources.records import POSTS, TRACKS, read_rows
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Table, Warehouse
@@ -74,7 +74,7 @@ class DailyRun:
     def _check_landed(self, day: date) -> None:
         """Every task must have its post folder, and every post its track line."""
         post_files = self.posts.files([day])
-        tasks = tasks_in_force(self.configs, day, "sub").where(fits_folder_name())
+        tasks = tasks_in_force(self.configs, day, "sub")
         not_landed = not_matching(tasks, post_files, FOLDER)
         looked_up = read_rows(self.tracks.files([day]), TRACKS)
         not_looked_up = not_matching(read_rows(post_files, POSTS), looked_up, [*FOLDER, "post_id"])

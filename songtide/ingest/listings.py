@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import utc_date
 from songtide.functions.titles import title_names
+from songtide.operators.joins import attach
 from songtide.operators.projection import computed_once
 from songtide.operators.ranking import first_per_group, number_rows, top_per_group
 from songtide.schemas import FOLDER
@@ -59,4 +60,5 @@ def _listed_posts(listings: DataFrame, fetches: DataFrame) -> DataFrame:
         F.asc_nulls_last("upvote_ratio"),
     ]
     fetch = ["sub", "fetched_at"]
-    return first_per_group(listings, [*fetch, "post_id"], preference).join(fetches, fetch)
+    wanted = attach(listings, fetches, fetch, "inner")
+    return first_per_group(wanted, [*fetch, "post_id"], preference)

@@ -20,8 +20,6 @@ from songtide.sources.tables import Layout, Warehouse
 
 # A playlist lives in one bucket for good, so this must not change while a table exists.
 BUCKETS = 8
-# An update is one record. Only a list longer than this continues on further pages.
-TRACKS_PER_UPDATE = 100_000
 
 # A refreshed playlist also has a row with a null slot, which stands for it when it is empty.
 PLAYLISTS = Layout("playlists", {**PLAYLIST_TRACKS, "bucket": "int"}, partition="bucket")
@@ -32,7 +30,6 @@ PLAYLIST_UPDATES = Layout(
         "uri": "string",
         "sub": "string",
         "playlist": "string",
-        "page": "bigint",
         "track_ids": "array<string>",
     },
     partition="dt",
@@ -60,12 +57,14 @@ class PlaylistRefresh:
     day: date
 
     def apply(self, warehouse: Warehouse) -> None:
-        """Replace the playlists' entries, and record each one's new list as an update to send."""
+        """Replace the playlists' entries, and record each one's new list as an update to send.
+
+        An update is one record, which its playlist's ``post_count`` bounds.
+        """
         with Scratch(warehouse.spark) as scratch:
             entries = scratch.save(self._entries(self._playlists(scratch), scratch))
             entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "track_id"))
-            page = F.expr(f"(coalesce(slot, 1) - 1) div {TRACKS_PER_UPDATE} + 1 AS page")
-            updates = entries.groupBy("dt", "uri", "sub", "playlist", page).agg(
+            updates = entries.groupBy("dt", "uri", "sub", "playlist").agg(
                 F.sort_array(F.collect_list(entry))["track_id"].alias("track_ids")
             )
             warehouse.table(PLAYLIST_UPDATES).overwrite(updates)

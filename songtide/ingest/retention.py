@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.functions.dates import SECONDS_PER_DAY, utc_date
-from songtide.schemas import ARCHIVED_FILES
-from songtide.sources.landing import ArchivedLanding, Landings
+from songtide.master.audits import landing_completeness
+from songtide.master.load import catch_up
+from songtide.schemas import ARCHIVED_FILES, FOLDER
+from songtide.sources.landing import ArchivedLanding, Landings, with_folder
 from songtide.sources.tables import Layout, Table
 
 MAX_AGE_DAYS = 730
@@ -72,6 +74,34 @@ def retention_report(store: Table, now: datetime) -> DataFrame:
     )
 
 
+def load_retained(
+    store: Table, master: Table, quarantine: Table, now: datetime, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """Expire the store, and add to the master table what it lacks of the files that remain.
+
+    Returns an account of each folder that ever had a file: its files, the posts in those that
+    remain, and its rows in the table.
+    """
+    expire_files(store, now, max_age_days)
+    landings = stored_landings(store)
+    added = catch_up(landings, master, quarantine)
+    stored, folder = master.read(), [F.col("_meta_dt").alias("dt"), F.col("subreddit").alias("sub")]
+    files = with_folder(store.read()).where("dt IS NOT NULL").groupBy(*FOLDER)
+    account = files.agg(
+        F.expr("count_if(file_text IS NULL) AS files_deleted"),
+        F.count("file_text").alias("files_kept"),
+    )
+    for counts in (
+        landing_completeness(landings, stored).select(*FOLDER, "posts", "looked_up"),
+        stored.groupBy(*folder).agg(F.count("*").alias("master_rows")),
+        added.groupBy(*folder).agg(
+            F.count("*").alias("rows_added"), F.count_if("is_found").alias("found_added")
+        ),
+    ):
+        account = account.join(counts, FOLDER, "left")
+    return account.fillna(0)
+
+
 def _microseconds(days: int) -> int:
     return days * SECONDS_PER_DAY * 1_000_000
 

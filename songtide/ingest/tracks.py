@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from songtide.catalog.dimension import track_dimension
 from songtide.catalog.lookup import look_up
-from songtide.functions.dates import utc_date
+from songtide.functions.dates import Days, utc_date
 from songtide.ingest import messages
 from songtide.operators.joins import attach, matching, not_matching
 from songtide.schemas import FOLDER, TRACK_LINE
 from songtide.sources.dataset import Catalog
 from songtide.sources.landing import LINES_PER_FILE, FolderLanding, Landing, Landings, with_folder
-from songtide.sources.records import POSTS, parse_lines
+from songtide.sources.records import POSTS, TRACKS, parse_lines, read_rows
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import Layout, Warehouse, partition_values
 
@@ -60,27 +60,54 @@ def answer_track_tasks(
 
 
 def lost_tasks(deliveries: DataFrame, landings: Landings) -> DataFrame:
-    """A new track task for each post file that has no usable one and whose folder has no lookup.
+    """A new track task for each post file that has no usable one, and a post without a lookup.
 
     A message that is lost or garbled on its way would otherwise leave the posts unfound for good.
-    No file's text is read.
     """
     on_topic = deliveries.where(F.col("topic") == messages.TRACK_TOPIC)
     queued = messages.valid_tasks(messages.decode_once(on_topic), messages.TRACK_TOPIC)
-    files = landings.posts.files().selectExpr(*FOLDER, "file_path AS blob_path").dropna()
-    lost = not_matching(not_matching(files, landings.tracks.files(), FOLDER), queued, ["blob_path"])
+    files = _not_looked_up(landings).selectExpr(*FOLDER, "file_path AS blob_path").distinct()
+    lost = not_matching(files, queued, ["blob_path"])
     return lost.withColumn("payload", messages.track_task_payload(F.col("blob_path"), F.col("sub")))
 
 
 def land_tracks(post_files: DataFrame, catalog: Catalog, landing: FolderLanding) -> None:
     """Replace the track folders of these post files by one line per post, found or not."""
-    due = post_files.where("dt IS NOT NULL").withColumn("part", F.xxhash64("file_path"))
-    landing.land(_track_lines(post_files, catalog), TRACK_LINE, order="post_id", due=due)
+    posts = parse_lines(post_files, POSTS).where("reason IS NULL")
+    _land_lookups(posts, post_files.where("dt IS NOT NULL"), catalog, landing)
 
 
-def _track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each post's track details; if its repeated lines find several tracks, the smallest id's."""
-    posts = parse_lines(post_files, POSTS).where("reason IS NULL")
+def finish_lookups(
+    landings: Landings, catalog: Catalog, landing: FolderLanding, days: Days = None
+) -> None:
+    """Look up the landed posts that have no track line, and land them in a landing of their own."""
+    with Scratch(landing.spark) as scratch:
+        posts = scratch.save(_not_looked_up(landings, days))
+        _land_lookups(posts, posts.select(*FOLDER, "file_path").distinct(), catalog, landing)
+
+
+def as_track_lines(details: DataFrame) -> DataFrame:
+    """Flat track rows with the types that a landed line has."""
+    return details.withColumns(
+        {
+            "supporting_artists": F.array_join("supporting_artists", ", "),
+            "track_popularity": F.col("track_popularity").cast("double"),
+            "duration_ms": F.col("duration_ms").cast("double"),
+        }
+    )
+
+
+def _not_looked_up(landings: Landings, days: Days = None) -> DataFrame:
+    key = [*FOLDER, "post_id"]
+    posts = parse_lines(landings.posts.files(days), POSTS).where("reason IS NULL")
+    songs = posts.select(*key, "file_path", "line_no", "artist", "track")
+    return not_matching(songs, read_rows(landings.tracks.files(days), TRACKS), key)
+
+
+def _land_lookups(
+    posts: DataFrame, files: DataFrame, catalog: Catalog, landing: FolderLanding
+) -> None:
+    """Land each post's track; if its repeated lines find several, that of the smallest id."""
     # A large folder is spread over tasks as its post files were, and an overlong file further.
     part = F.expr(f"xxhash64(file_path) ^ (line_no div {LINES_PER_FILE})")
     found = (
@@ -88,14 +115,9 @@ def _track_lines(post_files: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy(*FOLDER, "post_id")
         .agg(F.min("track_id").alias("track_id"), F.min(part).alias("part"))
     )
-    details = track_dimension(catalog).withColumns(
-        {
-            "supporting_artists": F.array_join("supporting_artists", ", "),
-            "track_popularity": F.col("track_popularity").cast("double"),
-            "duration_ms": F.col("duration_ms").cast("double"),
-        }
-    )
-    return attach(found, details, ["track_id"])
+    lines = attach(found, as_track_lines(track_dimension(catalog)), ["track_id"])
+    due = files.withColumn("part", F.xxhash64("file_path"))
+    landing.land(lines, TRACK_LINE, order="post_id", due=due)
 
 
 def _report_missing(tasks: DataFrame, warehouse: Warehouse) -> None:

@@ -16,8 +16,11 @@ from songtide.sources.records import POSTS, TRACKS, parse_lines, read_rows, reje
 
 def landing_rejects(landings: Landings, days: Days = None) -> DataFrame:
     """The files and lines of both landings that cannot be read, with the reason."""
-    post_rejects = rejects(landings.posts.files(days), POSTS)
-    return post_rejects.unionByName(rejects(landings.tracks.files(days), TRACKS))
+    posts, tracks = (
+        rejects(landing.files(days), line_format, landing.hidden_files(days))
+        for landing, line_format in zip(landings, (POSTS, TRACKS))
+    )
+    return posts.unionByName(tracks)
 
 
 def validate_days(landings: Landings, days: Days = None) -> DataFrame:

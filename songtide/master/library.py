@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.sources.tables import Layout, Warehouse
+from songtide.sources.scratch import Scratch
+from songtide.sources.tables import Layout, Warehouse, partition_values
 
 # A track lives in one bucket for good, so this must not change while a library exists.
 BUCKETS = 8
@@ -45,20 +46,23 @@ def read_library(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_into_library(rows: DataFrame, warehouse: Warehouse) -> None:
-    """Merge master rows into the library, which is created by the first merge."""
+    """Merge master rows into the library. Only their own tracks are counted and written anew."""
     library, sightings = warehouse.table(LIBRARY), warehouse.table(SIGHTINGS)
-    library.recover()
     found = rows.where("track_id IS NOT NULL").withColumn(
         "bucket", F.pmod(F.xxhash64("track_id"), F.lit(BUCKETS)).cast("int")
     )
-    seen = _sightings(found).distinct()
-    sightings.append(seen.join(sightings.read(), list(SIGHTINGS.columns), "left_anti"))
-    counts = (
-        sightings.read()
-        .groupBy("track_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTED])
-    )
-    library.rewrite(_merged_entries(found, library.read()).join(counts, "track_id"))
+    with Scratch(warehouse.spark) as scratch:
+        entries = scratch.save(_combined(_single_days(found)))
+        buckets = partition_values(entries, "bucket")
+
+        def known() -> DataFrame:
+            return sightings.read(buckets).join(entries, "track_id", "left_semi")
+
+        seen = _sightings(found).distinct()
+        sightings.append(seen.join(known(), list(SIGHTINGS.columns), "left_anti"))
+        tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTED]
+        counts = known().groupBy("track_id").agg(*tallies)
+        library.upsert(entries.drop(*_COUNTED).join(counts, "track_id"), ["track_id"], _combined)
 
 
 def _sightings(found: DataFrame) -> DataFrame:
@@ -68,9 +72,9 @@ def _sightings(found: DataFrame) -> DataFrame:
     return members.unpivot(["track_id", "bucket"], list(_COUNTED), "kind", "member")
 
 
-def _merged_entries(found: DataFrame, entries: DataFrame) -> DataFrame:
-    """Treat each master row as the entry of a one-day library, and combine entries by track."""
-    single_days = found.selectExpr(
+def _single_days(found: DataFrame) -> DataFrame:
+    """Each master row as the entry of a library of that row alone."""
+    return found.selectExpr(
         "track_id",
         "bucket",
         "track_name",
@@ -79,19 +83,23 @@ def _merged_entries(found: DataFrame, entries: DataFrame) -> DataFrame:
         "_meta_dt AS last_dt",
         "subreddit AS first_community",
         "score AS best_score",
+        *[f"1L AS {kind}" for kind in _COUNTED],
     )
+
+
+def _combined(entries: DataFrame) -> DataFrame:
+    """One entry per track. Counts only ever grow, so the largest is the latest."""
     latest_names = F.expr(
         "min(struct(-unix_date(last_dt), track_name IS NULL, track_name, "
         "artist_name IS NULL, artist_name, last_dt))"
     )
     return (
-        single_days.unionByName(entries.select(*single_days.columns))
-        .groupBy("track_id")
+        entries.groupBy("track_id")
         .agg(
             latest_names.alias("latest"),
             F.min(F.struct("first_dt", "first_community")).alias("debut"),
-            F.max("best_score").alias("best_score"),
-            F.min("bucket").alias("bucket"),
+            *[F.max(name).alias(name) for name in ("best_score", "bucket", *_COUNTED)],
         )
         .select("*", "latest.track_name", "latest.artist_name", "latest.last_dt", "debut.*")
+        .drop("latest", "debut")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from songtide.functions.dates import Days, on_days
 from songtide.master.audits import validate_days
-from songtide.master.snapshots import InvalidRows, check_loadable, put_snapshots
+from songtide.master.snapshots import InvalidRows, put_snapshots
 from songtide.master.staging import stage
 from songtide.operators.joins import not_matching
 from songtide.schemas import MASTER_KEY
@@ -46,9 +46,8 @@ def load_slice(
         _refuse_failing_days(landings, days)
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
-        count = check_loadable(staged.rows)
-        quarantined = quarantine_lines(staged.set_aside, quarantine)
-        rewritten = put_snapshots(master, master.read_for_update(), staged.rows, count)
+        count, rewritten = put_snapshots(master, master.read_for_update(), staged.rows, days)
+        quarantined = quarantine_lines(staged.set_aside, quarantine, days)
     log.info("loaded %d rows into %s, rewriting %d days", count, master.path, len(rewritten))
     return LoadReport(count, quarantined, rewritten)
 
@@ -60,20 +59,16 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
         staged = stage(landings, days, scratch)
         stored_keys = stored.where(on_days("_meta_dt", days))
         missing = materialise(not_matching(staged.rows, stored_keys, MASTER_KEY))
-        count = check_loadable(missing)
-        quarantine_lines(staged.set_aside, quarantine)
-    rewritten = put_snapshots(master, stored, missing, count)
+        count, rewritten = put_snapshots(master, stored, missing)
+        quarantine_lines(staged.set_aside, quarantine, days)
     log.info("added %d late rows to %s, rewriting %d days", count, master.path, len(rewritten))
     return missing
 
 
-def quarantine_lines(lines: DataFrame, quarantine: Table) -> int:
-    """Keep lines in place of those quarantined earlier for their days; returns their number."""
-    with Scratch(quarantine.spark) as scratch:
-        lines = scratch.save(lines)
-        if count := lines.count():
-            quarantine.overwrite(lines)
-            log.warning("%d landed lines were set aside in %s", count, quarantine.path)
+def quarantine_lines(lines: DataFrame, quarantine: Table, days: Days = None) -> int:
+    """Keep a slice's lines in place of all that it had in quarantine; returns their number."""
+    if count := quarantine.replace(lines, days):
+        log.warning("%d landed lines were set aside in %s", count, quarantine.path)
     return count
 
 

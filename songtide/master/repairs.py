@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from songtide.catalog.dimension import track_dimension
 from songtide.catalog.lookup import SONG, best_releases, with_song
+from songtide.catalog.loose import WORDING, loose_matches
 from songtide.functions.dates import on_days
 from songtide.functions.numbers import whole_seconds
 from songtide.functions.text import is_file_quoted, unquote
@@ -22,10 +23,10 @@ from songtide.master.snapshots import corrected, flag_corrections, put_snapshots
 from songtide.master.staging import TRACK_COLUMNS, precedence
 from songtide.operators.joins import attach, matching
 from songtide.operators.ranking import first_per_group
-from songtide.schemas import MASTER_KEY, MASTER_ROW
+from songtide.schemas import LOOSE_MATCH, MASTER_FLAGS, MASTER_KEY, MASTER_ROW
 from songtide.sources.dataset import Catalog
 from songtide.sources.scratch import Scratch, materialise
-from songtide.sources.tables import Layout, Table, partition_values
+from songtide.sources.tables import FILE, Layout, Table, partition_values
 
 QUOTABLE_COLUMNS = ("title", "parsed_artist", "parsed_track", "track_name", "album_name")
 
@@ -40,15 +41,10 @@ _IS_INCOMPLETE = "track_id IS NOT NULL AND (liveness IS NULL OR track_duration_s
 _IS_UNFOUND = "NOT is_found AND parsed_artist IS NOT NULL AND parsed_track IS NOT NULL"
 
 
-def repairs_due(master: DataFrame) -> DataFrame:
-    """For each stored day, the numbers of rows that call for each of the repairs."""
+def repairs_due(master: DataFrame, catalog: Catalog) -> DataFrame:
+    """For each stored day, the rows that each repair would change; after it, its count is 0."""
     is_quoted = reduce(or_, [is_file_quoted(F.col(name)) for name in QUOTABLE_COLUMNS])
-    counts = {
-        "stored_rows": F.count("*"),
-        "quoted_rows": F.count_if(is_quoted),
-        "incomplete_rows": F.count_if(F.expr(_IS_INCOMPLETE)),
-        "unfound_rows": F.count_if(F.expr(_IS_UNFOUND)),
-    }
+    counts = {"stored_rows": F.count("*"), "quoted_rows": F.count_if(is_quoted)}
     days = (
         master.groupBy(*MASTER_KEY)
         .agg(*[count.alias(name) for name, count in counts.items()])
@@ -58,9 +54,18 @@ def repairs_due(master: DataFrame) -> DataFrame:
             F.expr("sum(stored_rows - 1) AS surplus_rows"),
         )
     )
-    misflagged = F.sum("rows_changed").alias("misflagged_rows")
-    flags = flag_corrections(master).groupBy("_meta_dt").agg(misflagged)
-    return days.join(flags, "_meta_dt", "left").fillna({"misflagged_rows": 0})
+    fillable = _filled(master.where(_IS_INCOMPLETE), catalog.features).where("was_filled")
+    unfound = with_song(master.where(_IS_UNFOUND), "parsed_artist", "parsed_track")
+    matchable = matching(unfound, best_releases(catalog.tracks), SONG)
+    misflagged = flag_corrections(master.withColumn(FILE, F.lit("any")))
+    due = {
+        "fillable_rows": fillable.groupBy("_meta_dt").count(),
+        "matchable_rows": matchable.groupBy("_meta_dt").count(),
+        "misflagged_rows": misflagged.groupBy("_meta_dt").sum("rows_changed"),
+    }
+    for name, rows in due.items():
+        days = days.join(rows.toDF("_meta_dt", name), "_meta_dt", "left")
+    return days.fillna(0)
 
 
 def repair_flags(master: Table) -> DataFrame:
@@ -69,7 +74,8 @@ def repair_flags(master: Table) -> DataFrame:
     corrections = materialise(flag_corrections(stored))
     if days := partition_values(corrections, "_meta_dt"):
         master.rewrite(corrected(stored.where(on_days("_meta_dt", days)), corrections))
-    return corrections.drop("is_incoming")
+    changed = F.sum("rows_changed").alias("rows_changed")
+    return corrections.groupBy(*MASTER_KEY, *MASTER_FLAGS).agg(changed)
 
 
 def remove_duplicates(master: Table, removed: Table) -> DataFrame:
@@ -83,18 +89,18 @@ def remove_duplicates(master: Table, removed: Table) -> DataFrame:
     with Scratch(master.spark) as scratch:
         versions = scratch.save(
             matching(stored, repeated, MASTER_KEY)
-            .groupBy(*MASTER_ROW)
+            .groupBy(*MASTER_ROW, *LOOSE_MATCH)
             .agg(copies)
-            .withColumn("row_hash", F.sha2(F.to_json(F.struct(*MASTER_ROW)), 256))
+            .withColumn("row_hash", F.sha2(F.to_json(F.struct(*MASTER_ROW, *LOOSE_MATCH)), 256))
         )
-        best = scratch.save(first_per_group(versions, MASTER_KEY, precedence()))
+        best = scratch.save(first_per_group(versions, MASTER_KEY, [*precedence(), "row_hash"]))
         surplus = (
             versions.join(best.selectExpr("row_hash", "1 AS kept"), "row_hash", "left")
             .withColumn("copies", F.expr("copies - coalesce(kept, 0)"))
             .withColumn("month", F.trunc("_meta_dt", "month"))
         )
         removed.insert_new(surplus.where("copies > 0"), ["row_hash"])
-        put_snapshots(master, stored, best.selectExpr(*MASTER_ROW), best.count())
+        put_snapshots(master, stored, best.drop("copies", "row_hash"))
     return repeated
 
 
@@ -103,27 +109,14 @@ def backfill_columns(master: Table, features: DataFrame) -> DataFrame:
 
     Returns the two values of every row that has a track, and whether one ``was_filled``.
     """
-    known = features.select(
-        F.col("id").alias("track_id"),
-        F.expr("nanvl(liveness, NULL) AS known_liveness"),
-        whole_seconds(F.col("duration_ms")).alias("known_seconds"),
-    )
-    was_filled = F.expr(
-        "(liveness IS NULL AND known_liveness IS NOT NULL) OR "
-        "(track_duration_seconds IS NULL AND known_seconds IS NOT NULL)"
-    )
-    values = {
-        "liveness": F.coalesce("liveness", "known_liveness"),
-        "track_duration_seconds": F.coalesce("track_duration_seconds", "known_seconds"),
-        "was_filled": was_filled,
-    }
 
     def fill(rows: DataFrame) -> DataFrame:
-        return rows.join(known, "track_id", "left").withColumns(values)
+        return _filled(rows, features)
 
     stored = master.read_for_update()
     found = stored.where("track_id IS NOT NULL")
-    account = materialise(fill(found).select(*MASTER_KEY, "track_id", *values))
+    columns = ["track_id", "liveness", "track_duration_seconds", "was_filled"]
+    account = materialise(fill(found).select(*MASTER_KEY, *columns))
     _update(master, stored, account.where("was_filled"), _IS_INCOMPLETE, fill)
     return account
 
@@ -132,22 +125,19 @@ def rematch(master: Table, catalog: Catalog) -> DataFrame:
     """Look up the parsed posts that were not found once more. Returns the newly matched rows."""
     stored = master.read_for_update()
     wanted = with_song(stored.where(_IS_UNFOUND), "parsed_artist", "parsed_track")
-    details = track_dimension(catalog).withColumn(
-        "track_duration_seconds", whole_seconds(F.col("duration_ms"))
-    )
-    songs = matching(best_releases(catalog.tracks), wanted, SONG).join(details, "track_id")
-    values = {name: F.expr(f"IF(hit IS NULL, {name}, hit.{name})") for name in TRACK_COLUMNS}
-    with Scratch(master.spark) as scratch:
-        hits = scratch.save(songs.select(*SONG, F.struct(*TRACK_COLUMNS).alias("hit")))
+    songs = matching(best_releases(catalog.tracks), wanted, SONG).select(*SONG, "track_id")
+    return _store_matches(master, stored, songs, SONG, catalog).selectExpr(*MASTER_ROW)
 
-        def match(rows: DataFrame) -> DataFrame:
-            looked_up = attach(with_song(rows, "parsed_artist", "parsed_track"), hits, SONG)
-            return looked_up.withColumns({**values, "is_found": F.col("hit").isNotNull()})
 
-        matched = match(stored.where(_IS_UNFOUND)).where("is_found")
-        account = materialise(matched.selectExpr(*MASTER_ROW))
-        _update(master, stored, account, _IS_UNFOUND, match)
-    return account
+def match_loosely(master: Table, catalog: Catalog) -> DataFrame:
+    """Match the parsed posts that were not found by spelling or else by their title's words.
+
+    Each match is stored with its ``match_method`` and ``match_score``, which stay with the row
+    until a load replaces it. Returns the newly matched rows.
+    """
+    stored = master.read_for_update()
+    matches = loose_matches(stored.where(_IS_UNFOUND), catalog.tracks)
+    return _store_matches(master, stored, matches, WORDING, catalog)
 
 
 def repair_quotes(master: Table) -> DataFrame:
@@ -169,6 +159,48 @@ def repair_quotes(master: Table) -> DataFrame:
     return account
 
 
+def _filled(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows with liveness and duration filled in, and whether either ``was_filled``."""
+    known = features.select(
+        F.col("id").alias("track_id"),
+        F.expr("nanvl(liveness, NULL) AS known_liveness"),
+        whole_seconds(F.col("duration_ms")).alias("known_seconds"),
+    )
+    was_filled = F.expr(
+        "(liveness IS NULL AND known_liveness IS NOT NULL) OR "
+        "(track_duration_seconds IS NULL AND known_seconds IS NOT NULL)"
+    )
+    values = {
+        "liveness": F.coalesce("liveness", "known_liveness"),
+        "track_duration_seconds": F.coalesce("track_duration_seconds", "known_seconds"),
+        "was_filled": was_filled,
+    }
+    return rows.join(known, "track_id", "left").withColumns(values)
+
+
+def _store_matches(
+    master: Table, stored: DataFrame, matches: DataFrame, keys: list[str], catalog: Catalog
+) -> DataFrame:
+    """Give the unfound rows the details of the track that ``matches`` has for their ``keys``."""
+    details = track_dimension(catalog).withColumn(
+        "track_duration_seconds", whole_seconds(F.col("duration_ms"))
+    )
+    columns = [*TRACK_COLUMNS, *(name for name in LOOSE_MATCH if name in matches.columns)]
+    values = {name: F.expr(f"IF(hit IS NULL, {name}, hit.{name})") for name in columns}
+    with Scratch(master.spark) as scratch:
+        detailed = attach(matches, details, ["track_id"], "inner")
+        hits = scratch.save(detailed.select(*keys, F.struct(*columns).alias("hit")))
+
+        def match(rows: DataFrame) -> DataFrame:
+            looked_up = attach(with_song(rows, "parsed_artist", "parsed_track"), hits, keys)
+            return looked_up.withColumns({**values, "is_found": F.col("hit").isNotNull()})
+
+        matched = match(stored.where(_IS_UNFOUND)).where("is_found")
+        account = materialise(matched.selectExpr(*MASTER_ROW, *LOOSE_MATCH))
+        _update(master, stored, account, _IS_UNFOUND, match)
+    return account
+
+
 def _update(
     master: Table,
     stored: DataFrame,
@@ -179,5 +211,5 @@ def _update(
     """Rewrite the days of the ``changed`` rows. Only rows that may change go through the join."""
     if days := partition_values(changed, "_meta_dt"):
         rows = stored.where(on_days("_meta_dt", days))
-        updated = change(rows.where(may_change)).selectExpr(*MASTER_ROW)
+        updated = change(rows.where(may_change)).selectExpr(*rows.columns)
         master.rewrite(rows.where(f"NOT ({may_change})").unionByName(updated))

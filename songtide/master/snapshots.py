@@ -2,93 +2,128 @@
 
 Pinned posts are listed every day, so the days that hold a loaded post are all the days there are.
 A change is therefore planned on the four key and flag columns, and only the days in which a row
-really differs are read in full and rewritten. For a daily load these are today and yesterday.
+really differs are rewritten. For a daily load these are today and yesterday, and for the same load
+again there are none.
+
+Copies of a row are counted up before they are shuffled. The plan is made for each file, so when it
+is applied they stay as spread out as they are stored.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songtide.functions.dates import on_days
-from songtide.operators.joins import attach, probably_matching
-from songtide.schemas import MASTER_FLAGS, MASTER_KEY, MASTER_REQUIRED, MASTER_ROW
+from songtide.functions.dates import Days, on_days
+from songtide.operators.joins import attach
+from songtide.schemas import LOOSE_MATCH, MASTER_FLAGS, MASTER_KEY, MASTER_REQUIRED, MASTER_ROW
 from songtide.sources.scratch import Scratch
-from songtide.sources.tables import Layout, Table, partition_values
+from songtide.sources.tables import FILE, Layout, Table
+
+MASTER = Layout(
+    "post_master",
+    MASTER_ROW,
+    partition="_meta_dt",
+    cluster=("subreddit", "post_id"),
+    annotations=LOOSE_MATCH,
+)
 
-MASTER = Layout("post_master", MASTER_ROW, partition="_meta_dt", cluster=("subreddit", "post_id"))
+# An incoming row lies in no file yet.
+_IS_INCOMING = f"{FILE} = ''"
 
 
 class InvalidRows(ValueError):
     """Rows were refused before anything was written."""
 
 
-def check_loadable(rows: DataFrame) -> int:
-    """Count the rows, and raise ``InvalidRows`` if a key repeats or a required value is null."""
-    lacks_value = " OR ".join(f"{name} IS NULL" for name in MASTER_REQUIRED)
-    keys, repeated, incomplete = (
-        rows.groupBy(*MASTER_KEY)
-        .agg(F.count("*").alias("copies"), F.expr(f"bool_or({lacks_value}) AS incomplete"))
-        .selectExpr("count(*)", "count_if(copies > 1)", "count_if(incomplete)")
-        .first()
-    )
-    if repeated or incomplete:
-        raise InvalidRows(f"{repeated} keys are repeated and {incomplete} lack a required value")
-    return keys
+class Change(NamedTuple):
+    """The number of rows that were put into the table, and the days that it took rewriting."""
+
+    rows: int
+    days: list[date]
 
 
-def flag_corrections(rows: DataFrame) -> DataFrame:
-    """The right flags of every key with a wrong or unset one, given its post's whole history.
+def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, compared: Days = ()) -> Change:
+    """Put saved rows in place of all stored rows with their keys, and set their posts' flags.
 
-    A key ``is_incoming`` if it has a row with unset flags. Repeats are counted up first, so the
-    window sees only a few rows per post and day.
+    ``stored`` is the table as read for an update. On the ``compared`` days, a row that equals the
+    stored one changes nothing. Other posts stay exactly as they are, even if their flags are wrong.
+    Raises ``InvalidRows`` if a key repeats or a required value is null.
     """
-    post = Window.partitionBy("post_id")
-    day = F.col("_meta_dt")
-    return (
-        rows.groupBy(*MASTER_KEY, F.struct(*MASTER_FLAGS).alias("stored"))
-        .agg(F.count("*").alias("copies"))
-        .withColumns(
-            {
-                "_meta_is_current": day == F.max(day).over(post),
-                "_meta_is_original": day == F.min(day).over(post),
-            }
-        )
-        .where(F.col("stored") != F.struct(*MASTER_FLAGS))
-        .groupBy(*MASTER_KEY, *MASTER_FLAGS)
-        .agg(
-            F.sum("copies").alias("rows_changed"),
-            F.expr("bool_or(stored._meta_is_current IS NULL) AS is_incoming"),
-        )
-    )
+    incoming = rows.withColumn(FILE, F.lit(""))
+    # If the ids are few enough to broadcast, Spark moves this join down to the scan.
+    history = _tallied(stored, compared).join(rows.select("post_id"), "post_id", "left_semi")
+    with Scratch(master.spark) as scratch:
+        plan = scratch.save(_planned(history.unionByName(_tallied(incoming, None))))
+        keys, repeated, incomplete, days = plan.selectExpr(
+            f"count_if({_IS_INCOMING})",
+            f"count_if({_IS_INCOMING} AND rows_changed > 1)",
+            f"count_if({_IS_INCOMING} AND is_incomplete)",
+            f"sort_array(collect_set(IF(is_replaced OR NOT {_IS_INCOMING}, _meta_dt, NULL)))",
+        ).first()
+        if repeated or incomplete:
+            raise InvalidRows(f"{repeated} keys repeat and {incomplete} lack a required value")
+        if days:
+            affected = stored.where(on_days("_meta_dt", days))
+            both = affected.unionByName(incoming, allowMissingColumns=True)
+            master.rewrite(corrected(both, plan))
+    return Change(keys, days)
+
 
+def flag_corrections(stored: DataFrame) -> DataFrame:
+    """The right flags and the ``rows_changed``, for each key and ``FILE`` with a wrong flag."""
+    return _planned(_tallied(stored, ()))
 
-def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows with their right flags, less the stored ones that an incoming row replaces."""
+
+def corrected(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with their right flags; of a key with an incoming row, that or the stored one."""
     right_flags = F.struct(*MASTER_FLAGS).alias("right_flags")
     flags = {flag: F.coalesce(f"right_flags.{flag}", flag) for flag in MASTER_FLAGS}
+    place = [*MASTER_KEY, FILE]
     return (
-        attach(rows, corrections.select(*MASTER_KEY, right_flags, "is_incoming"), MASTER_KEY)
-        .where("is_incoming IS NOT TRUE OR _meta_is_current IS NULL")
+        attach(rows, plan.select(*place, right_flags, "is_replaced"), place)
+        .where(f"coalesce(is_replaced, false) = ({_IS_INCOMING})")
         .withColumns(flags)
         .selectExpr(*rows.columns)
     )
 
 
-def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, count: int) -> list[date]:
-    """Put ``count`` rows in place of all stored rows with their keys, and set their posts' flags.
+def _tallied(rows: DataFrame, compared: Days) -> DataFrame:
+    """The ``copies`` of each key by file and flags and, on the compared days, by ``content``."""
+    values = ", ".join(name for name in MASTER_ROW if name not in MASTER_FLAGS)
+    lacks_value = " OR ".join(f"{name} IS NULL" for name in MASTER_REQUIRED)
+    content = f"IF({lacks_value}, 'incomplete', sha2(to_json(struct({values})), 256)) AS content"
+    known, is_compared = [*MASTER_KEY, FILE, *MASTER_FLAGS], on_days("_meta_dt", compared)
+    return (
+        rows.where(is_compared)
+        .selectExpr(*known, content)
+        .union(rows.where(~is_compared).selectExpr(*known, "'unread'"))
+        .groupBy(*known, "content")
+        .agg(F.count("*").alias("copies"))
+    )
+
 
-    ``stored`` is the table's present content. Other posts stay exactly as they are, even if their
-    flags are wrong. Returns the days that were rewritten.
-    """
-    incoming = rows.withColumns(dict.fromkeys(MASTER_FLAGS, F.lit(None).cast("boolean")))
-    candidates = probably_matching(stored, rows, ["post_id"], count)
-    history = candidates.join(rows.select("post_id"), "post_id", "left_semi").unionByName(incoming)
-    with Scratch(master.spark) as scratch:
-        corrections = scratch.save(flag_corrections(history))
-        if days := partition_values(corrections, "_meta_dt"):
-            affected = stored.where(on_days("_meta_dt", days))
-            master.rewrite(corrected(affected.unionByName(incoming), corrections))
-    return days
+def _planned(tallies: DataFrame) -> DataFrame:
+    """The incoming keys, and the stored ones that are replaced or get other flags."""
+    post, day = Window.partitionBy("post_id"), F.col("_meta_dt")
+    key = "OVER (PARTITION BY post_id, _meta_dt)"
+    is_reloaded = f"sum(copies) {key} = 2 AND min(content) {key} = max(content) {key}"
+    return (
+        tallies.withColumns(
+            {
+                "stored": F.struct(*MASTER_FLAGS),
+                "_meta_is_current": day == F.max(day).over(post),
+                "_meta_is_original": day == F.min(day).over(post),
+            }
+        )
+        .withColumn("is_replaced", F.expr(f"bool_or({_IS_INCOMING}) {key} AND NOT ({is_reloaded})"))
+        .where(f"is_replaced OR {_IS_INCOMING} OR stored != struct({', '.join(MASTER_FLAGS)})")
+        .groupBy(*MASTER_KEY, FILE, *MASTER_FLAGS, "is_replaced")
+        .agg(
+            F.sum("copies").alias("rows_changed"),
+            F.expr("bool_or(content = 'incomplete') AS is_incomplete"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from songtide.operators.joins import attach
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import FEATURES, MASTER_FLAGS, MASTER_KEY, MASTER_ROW
 from songtide.sources.landing import Landings
-from songtide.sources.records import POSTS, REJECT_COLUMNS, TRACKS, parse_lines, stray_files
+from songtide.sources.records import POSTS, REJECT_COLUMNS, TRACKS, parse_lines, unread_files
 from songtide.sources.scratch import Scratch
 
 # The master columns that come from the catalog, in table order.
@@ -31,6 +32,7 @@ TRACK_COLUMNS = (
     "track_duration_seconds",
 )
 
+_LINE = ["landing", "file_path", "line_no"]
 _LINE_KEY = ["_meta_dt", "subreddit", "post_id"]
 
 
@@ -57,15 +59,23 @@ def staged_rows(landings: Landings, days: Days) -> DataFrame:
 
 
 def stage(landings: Landings, days: Days, scratch: Scratch) -> StagedSlice:
-    """Save the slice's staged rows, and account for the lines that did not make it into them."""
-    post_files, track_files = landings.posts.files(days), landings.tracks.files(days)
-    posts, tracks = parse_lines(post_files, POSTS), parse_lines(track_files, TRACKS)
+    """Save the slice's staged rows, and account for the lines that did not make it into them.
+
+    The files are parsed once. A line's text is never shuffled unless its key is repeated.
+    """
+    parsed, set_aside = [], []
+    for landing, line_format in zip(landings, (POSTS, TRACKS)):
+        files = landing.files(days)
+        parsed.append(parse_lines(files, line_format))
+        may_stray = files.where(F.lit(days is None))
+        set_aside.append(unread_files(may_stray, line_format, landing.hidden_files(days)))
+    lines = scratch.save(DataFrame.unionByName(*parsed, allowMissingColumns=True))
+    posts, tracks = (lines.where(F.col("landing") == name) for name in landings._fields)
     winners = scratch.save(_winners(posts, tracks))
-    set_aside = _losers(posts.unionByName(tracks, allowMissingColumns=True), winners)
-    if days is None:
-        strays = stray_files(post_files, POSTS).unionByName(stray_files(track_files, TRACKS))
-        set_aside = set_aside.unionByName(strays)
-    return StagedSlice(winners.selectExpr(*MASTER_ROW), set_aside)
+    surplus = lines.join(scratch.save(_beaten(lines, winners)), _LINE, "left_semi")
+    for unused in (lines.where("reason IS NOT NULL"), surplus.fillna({"reason": "repeated_key"})):
+        set_aside.append(unused.select(*REJECT_COLUMNS))
+    return StagedSlice(winners.selectExpr(*MASTER_ROW), reduce(DataFrame.union, set_aside))
 
 
 def _winners(post_lines: DataFrame, track_lines: DataFrame) -> DataFrame:
@@ -116,8 +126,8 @@ def _best_tracks(track_lines: DataFrame) -> DataFrame:
     return first_per_group(tracks, _LINE_KEY, [*precedence(TRACK_COLUMNS), "track_line"])
 
 
-def _losers(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """The bad lines, and as ``repeated_key`` the good ones that another line of their key beat."""
+def _beaten(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Where the good lines are that another line of their key beat."""
     chosen = winners.selectExpr(
         "_meta_dt AS dt", "post_id", "subreddit AS chosen_sub", "post_line", "track_line"
     )
@@ -125,10 +135,5 @@ def _losers(lines: DataFrame, winners: DataFrame) -> DataFrame:
         "struct(file_path, line_no) != "
         "CASE WHEN landing = 'posts' THEN post_line WHEN sub = chosen_sub THEN track_line END"
     )
-    return (
-        lines.select(*REJECT_COLUMNS, "sub", "post_id")
-        .join(chosen, ["dt", "post_id"], "left")
-        .withColumn("reason", F.coalesce("reason", F.when(is_surplus, "repeated_key")))
-        .where("reason IS NOT NULL")
-        .select(*REJECT_COLUMNS)
-    )
+    judged = lines.where("reason IS NULL").join(chosen, ["dt", "post_id"])
+    return judged.where(is_surplus).select(*_LINE)

@@ -14,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEYS_PER_WORD = 8
-# About 256 MB as a broadcast table, which serves 67 million keys.
-_MAX_FILTER_WORDS = 2**23
-
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a lookup with few rows per key."""
@@ -35,23 +31,3 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``. Keys may be hot on both sides."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
-def probably_matching(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], other_rows: int
-) -> DataFrame:
-    """The ``matching`` rows and a few percent of the rest, found without shuffling ``rows``.
-
-    The keys of ``others`` are broadcast as a blocked Bloom filter, at a small fraction of their own
-    size. If even that would be too large, all rows pass.
-    """
-    words = other_rows // _KEYS_PER_WORD + 1
-    if words > _MAX_FILTER_WORDS:
-        return rows
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({hashed}, {words})")
-    # A shift uses only the lowest six bits of its distance.
-    mask = " | ".join(f"shiftleft(1L, int({hashed} >>> {start}))" for start in (40, 46, 52, 58))
-    bloom = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    is_covered = (word == F.col("_word")) & F.expr(f"(({mask}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), is_covered, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songtide.ingest import config, listings, messages, playlists, retention
 from songtide.ingest.daily import DailyRun
+from songtide.ingest.logged_lookups import replay_lookups
 from songtide.ingest.posts import answer_post_tasks
 from songtide.ingest.tracks import answer_track_tasks, lost_tasks
 from songtide.operators.joins import matching
@@ -57,6 +58,14 @@ def track_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(landing.files(), TRACKS)
 
 
+def lookup_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the track landing from the logged responses, and return what the files hold."""
+    data, landing = DataSet(spark, data_dir), Sandbox.create(spark).landing("tracks")
+    logs = data.read("search_responses"), data.read("detail_responses")
+    replay_lookups(data.read("post_master"), *logs, landing)
+    return read_rows(landing.files(), TRACKS)
+
+
 def lost_track_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track tasks to send again, for post files whose task never arrived in usable form."""
     data = DataSet(spark, data_dir)

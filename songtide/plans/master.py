@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songtide.functions.dates import day_range
+from songtide.ingest import retention
+from songtide.ingest.tracks import finish_lookups
 from songtide.master import audits, library, repairs
 from songtide.master.load import QUARANTINE, catch_up, load_slice, quarantine_lines
 from songtide.master.snapshots import MASTER
@@ -18,7 +20,7 @@ from songtide.plans.sandbox import Sandbox
 from songtide.schemas import MASTER_KEY
 from songtide.sources.dataset import DataSet
 from songtide.sources.drills import StoppedWrite, StoppingTable
-from songtide.sources.landing import Landings
+from songtide.sources.landing import CombinedLanding, Landings
 from songtide.sources.records import POSTS, read_rows
 from songtide.sources.scratch import Scratch
 
@@ -32,7 +34,7 @@ def master_staging(
     """The rows that a slice would load. Its bad and surplus lines go to the quarantine."""
     days = day_range(slice_start, slice_end)
     staged = stage(DataSet(spark, data_dir).landings(), days, Scratch(spark))
-    quarantine_lines(staged.set_aside, Sandbox.create(spark).table(QUARANTINE))
+    quarantine_lines(staged.set_aside, Sandbox.create(spark).table(QUARANTINE), days)
     return staged.rows
 
 
@@ -109,9 +111,34 @@ def master_catch_up(
     return _marked_histories(master.read(), marks, "was_added", False)
 
 
+def quoted_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish a quoting writer's lookups, load its landings, and return their posts' history."""
+    data, sandbox = DataSet(spark, data_dir), Sandbox.create(spark)
+    old, lookups = data.landings(quoted=True), sandbox.landing("tracks")
+    finish_lookups(old, data.catalog(), lookups)
+    whole = Landings(old.posts, CombinedLanding(old.tracks, lookups))
+    master = sandbox.copy_master(data)
+    load_slice(whole, master, sandbox.table(QUARANTINE))
+    return matching(master.read(), read_rows(old.posts.files(), POSTS), ["post_id"])
+
+
+def retained_landing_load(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = datetime(2024, 4, 14, 12, tzinfo=timezone.utc),
+    max_age_days: int = retention.MAX_AGE_DAYS,
+) -> DataFrame:
+    """Expire old files, catch up from those left in the same store, and account for each folder."""
+    data, sandbox = DataSet(spark, data_dir), Sandbox.create(spark)
+    store, master = sandbox.table(retention.FILE_STORE), sandbox.copy_master(data)
+    retention.store_files(data.landings(), store)
+    return retention.load_retained(store, master, sandbox.table(QUARANTINE), now, max_age_days)
+
+
 def master_repairs_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored day, how many rows call for each of the repairs."""
-    return repairs.repairs_due(DataSet(spark, data_dir).read("post_master"))
+    """For each stored day, how many rows each of the repairs would change."""
+    data = DataSet(spark, data_dir)
+    return repairs.repairs_due(data.read("post_master"), data.catalog())
 
 
 def master_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +167,14 @@ def master_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.rematch(Sandbox.create(spark).copy_master(data), data.catalog())
 
 
+def master_loose_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store matches for misspelt and loosely worded posts, and return them as stored."""
+    data = DataSet(spark, data_dir)
+    master = Sandbox.create(spark).copy_master(data)
+    repairs.match_loosely(master, data.catalog())
+    return master.read_annotated().where("match_method IS NOT NULL")
+
+
 def master_quote_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the file quoting that reached the table, and return the repaired values."""
     return repairs.repair_quotes(Sandbox.create(spark).copy_master(DataSet(spark, data_dir)))

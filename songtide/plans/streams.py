@@ -52,7 +52,7 @@ def stream_post_state(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox.create(spark)
     for inbox in replay(DataSet(spark, data_dir), "hot_listings"):
         monitors.watch_posts(inbox.stream("hot_listings"), sandbox).awaitTermination()
-    return sandbox.table(monitors.POST_STATE).read().drop("cohort")
+    return sandbox.table(monitors.POST_STATE).read().drop("bucket")
 
 
 def stream_landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,8 @@ MASTER_ROW = {
     "_meta_is_current": "boolean",
     "_meta_is_original": "boolean",
 }
+# How a row's track was found if not by the exact lookup, and how close the match is.
+LOOSE_MATCH = {"match_method": "string", "match_score": "double"}
 MASTER_KEY = ["post_id", "_meta_dt"]
 MASTER_FLAGS = ("_meta_is_current", "_meta_is_original")
 MASTER_REQUIRED = (

@@ -60,9 +60,9 @@ class DataSet:
         """The track catalog with its audio features."""
         return Catalog(self.read("catalog_tracks"), self.read("audio_features"))
 
-    def landings(self) -> Landings:
-        """The archives of the post and track landings."""
+    def landings(self, quoted: bool = False) -> Landings:
+        """The archives of the post and track landings, read with their writer's quoting or not."""
         return Landings(
-            ArchivedLanding(self.spark, self.path("post_files")),
-            ArchivedLanding(self.spark, self.path("track_files")),
+            ArchivedLanding(self.spark, self.path("post_files"), quoted=quoted),
+            ArchivedLanding(self.spark, self.path("track_files"), quoted=quoted),
         )

@@ -37,6 +37,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern, hidden ones too."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = locate(spark, folder)

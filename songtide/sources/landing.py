@@ -2,14 +2,19 @@
 
 A landing is either a live folder tree or an archive of one, with a Parquet row per file. Both give
 the same rows: ``file_path``, ``written_at``, ``file_text`` and the folder's ``dt`` and ``sub``,
-which are null for a stray file outside the layout.
+which are null for a stray file outside the layout. The files of a ``quoted`` landing, whose writer
+quoted fields with a quote, tab or line break, say so in a column of that name.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
-from os.path import commonprefix
-from typing import NamedTuple, Protocol
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from pyspark.sql.streaming import DataStreamReader
 from songtide.functions.dates import Days, on_days
 from songtide.functions.numbers import finite_or_null
 from songtide.functions.text import single_line
+from songtide.operators.joins import attach
 from songtide.schemas import ARCHIVED_FILES, FOLDER, Columns, ddl, no_rows
 from songtide.session import shuffle_partitions
 from songtide.sources import folders
@@ -31,6 +37,11 @@ LINES_PER_FILE = 50_000
 BYTES_PER_BATCH = 64 * 2**30
 
 _LONGEST_NAME = 255
+# The characters that Spark writes as %XX in a folder name.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+# A name that cannot be a folder's gets an alias, which this table in the landing's root explains.
+_ALIAS = r"\A~[0-9a-f]{64}\z"
+_ALIASES = "_aliases"
 _PROPER_PATH = r"/dt=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})/sub=([^/]+)/[^/]+\z"
 _BINARY_FILE = {
     "path": "string",
@@ -47,15 +58,25 @@ _VERBATIM_LINES = {
 }
 
 
-class Landing(Protocol):
+class Landing(ABC):
     """A source of landed files."""
 
+    @abstractmethod
     def files(self, days: Days = None) -> DataFrame:
         """The files in the folders of some days, or all files, stray ones included."""
 
+    @abstractmethod
     def arrivals(self) -> DataFrame:
         """The same rows as a stream, in which each file appears when it lands."""
 
+    def with_full_names(self, batch: DataFrame) -> DataFrame:
+        """A batch of ``arrivals`` with each folder's community, where ``sub`` is only an alias."""
+        return batch
+
+    def hidden_files(self, days: Days = None) -> list[str]:
+        """The files that Spark does not read, as their names start with an underscore or a dot."""
+        return []
+
 
 class Landings(NamedTuple):
     """The two landings that make up a master row."""
@@ -71,13 +92,8 @@ def with_folder(files: DataFrame) -> DataFrame:
     return files.withColumns({"dt": day, "sub": community})
 
 
-def fits_folder_name() -> Column:
-    """Whether ``sub`` is short enough to name a folder. A task for another lands nothing."""
-    return F.octet_length("sub") <= _LONGEST_NAME - len("sub=")
-
-
 @dataclass(frozen=True)
-class ArchivedLanding:
+class ArchivedLanding(Landing):
     """A landing packed into Parquet, which spares the file system millions of small files.
 
     With a ``name``, the archive is a file store. That holds several landings, and keeps expired
@@ -87,13 +103,16 @@ class ArchivedLanding:
     spark: SparkSession
     path: str
     name: str | None = None
+    quoted: bool = False
 
     def files(self, days: Days = None) -> DataFrame:
-        """The files of the slice. What their folder names have in common is sought in the scan."""
+        """The files of the slice.
+
+        A pass over the paths alone finds the range that each run of days lies in. By these the scan
+        skips the texts of other days, if the archive is sorted by path or written day by day.
+        """
         files = self._present(self.spark.read).where(on_days("dt", days))
-        if not days:
-            return files
-        return files.where(F.col("file_path").contains(commonprefix([f"/dt={d}/" for d in days])))
+        return files.where(_in_path_ranges(files, days)) if days else files
 
     def arrivals(self) -> DataFrame:
         """The files, as they are appended to the archive's folder."""
@@ -103,23 +122,53 @@ class ArchivedLanding:
         entries = reader.schema(ddl({**ARCHIVED_FILES, "landing": "string"})).parquet(self.path)
         if self.name:
             entries = entries.where(F.col("landing") == self.name).where("file_text IS NOT NULL")
-        return with_folder(entries.select(*ARCHIVED_FILES))
+        return _marked(with_folder(entries.select(*ARCHIVED_FILES)), self.quoted)
+
+
+@dataclass(frozen=True)
+class CombinedLanding(Landing):
+    """Two landings read as one, such as an old writer's and the one that continues it."""
+
+    first: Landing
+    second: Landing
+
+    def files(self, days: Days = None) -> DataFrame:
+        """The files of the slice in either landing."""
+        return self.first.files(days).unionByName(self.second.files(days), allowMissingColumns=True)
+
+    def arrivals(self) -> DataFrame:
+        """The files, as they land in either."""
+        return self.first.arrivals().unionByName(self.second.arrivals(), allowMissingColumns=True)
+
+    def with_full_names(self, batch: DataFrame) -> DataFrame:
+        """A batch with the communities that either landing has an alias for."""
+        return self.second.with_full_names(self.first.with_full_names(batch))
+
+    def hidden_files(self, days: Days = None) -> list[str]:
+        """The hidden files of both."""
+        return self.first.hidden_files(days) + self.second.hidden_files(days)
 
 
 @dataclass(frozen=True)
-class FolderLanding:
-    """A folder tree of text files."""
+class FolderLanding(Landing):
+    """A folder tree of text files. A file of no bytes holds no line, and is not listed.
+
+    Spark writes characters such as ':' and '/' in a folder name as %XX. The tree of a writer that
+    does not is read with ``escaped`` off, and cannot be written to.
+    """
 
     spark: SparkSession
     root: str
     ending: str = ".tsv"
+    quoted: bool = False
+    escaped: bool = True
 
     def __post_init__(self) -> None:
         if self.ending not in FILE_ENDINGS:
             raise ValueError(f"landed files must end in one of {FILE_ENDINGS}: {self.ending!r}")
 
     @classmethod
-    def from_template(cls, spark: SparkSession, template: str) -> FolderLanding:
+    def from_template(cls, spark: SparkSession, template: str, **dialect: bool) -> FolderLanding:
         """The landing for a template such as ``/data/posts/{folder}/*.tsv``.
 
         Only the ending of the file name counts. Every write gives its files new names, which is
@@ -129,7 +178,7 @@ class FolderLanding:
         if not placeholder or "/" in name:
             raise ValueError(f"expected ROOT/{FOLDER_PLACEHOLDER}/FILE, got {template!r}")
         _, dot, ending = name.rpartition(".")
-        return cls(spark, root, dot + ending)
+        return cls(spark, root, dot + ending, **dialect)
 
     def files(self, days: Days = None) -> DataFrame:
         """The files of the slice; the folders of other days are not even listed."""
@@ -142,7 +191,7 @@ class FolderLanding:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with folders.batched_listing(self.spark):
             found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
-        return self._described(found).where(on_days("dt", days))
+        return self.with_full_names(self._described(found).where(on_days("dt", days)))
 
     def arrivals(self) -> DataFrame:
         """The files, as they appear in the tree."""
@@ -151,20 +200,42 @@ class FolderLanding:
         reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
         return self._described(reader.load(self.root))
 
+    def with_full_names(self, batch: DataFrame) -> DataFrame:
+        """Rows with each folder's community, where ``sub`` is only an alias."""
+        aliases = f"{self.root}/{_ALIASES}/names"
+        if not folders.exists(self.spark, aliases):
+            return batch
+        names = self.spark.read.schema("sub string, full_name string").parquet(aliases).distinct()
+        named = attach(batch, names, ["sub"]).withColumn("sub", F.coalesce("full_name", "sub"))
+        return named.drop("full_name")
+
+    def hidden_files(self, days: Days = None) -> list[str]:
+        """The slice's files that have a landing's ending, but a name that Spark passes over."""
+        names = f"[_.]*{{{','.join(FILE_ENDINGS)}}}"
+        return [
+            path
+            for day in (["*"] if days is None else days)
+            for path in folders.matches(self.spark, f"{self.root}/dt={day}/sub=*/{names}")
+        ]
+
     def land(self, rows: DataFrame, columns: Columns, order: str, due: DataFrame) -> None:
         """Write rows as unquoted tab-separated files, replacing their folders and no others.
 
         Both DataFrames have ``dt``, ``sub`` and a number ``part``, by which a large folder is
-        spread over tasks. The parts in ``due`` get a file even without a row, so a folder can be
-        replaced by nothing but a header. ``order`` names the column that sorts the lines.
+        spread over tasks. ``due`` names every folder. Its parts get a file even without a row, so a
+        folder can be replaced by nothing but a header. ``order`` names the column that sorts lines.
         """
+        if self.quoted or not self.escaped:
+            raise ValueError(f"{self.root} is in another writer's dialect")
+        self._record_aliases(due)
         line = F.concat_ws("\t", *[_field(name, kind) for name, kind in columns.items()])
         # The writer opens a file for a null line, but leaves the line out.
         lines = rows.select(*FOLDER, "part", order, line.alias("line")).unionByName(
-            due.where(fits_folder_name()).select(*FOLDER, "part"), allowMissingColumns=True
+            due.select(*FOLDER, "part"), allowMissingColumns=True
         )
         (
-            lines.repartition(shuffle_partitions(self.spark), *FOLDER, "part")
+            lines.withColumn("sub", _folder_name())
+            .repartition(shuffle_partitions(self.spark), *FOLDER, "part")
             .sortWithinPartitions(*FOLDER, order)
             .select(*FOLDER, F.col("line").alias("\t".join(columns)))
             .write.mode("overwrite")
@@ -176,24 +247,52 @@ class FolderLanding:
 
     def restore(self, archive: Landing, days: Days = None) -> None:
         """Unpack an archive's folders into this tree, which must not exist yet."""
+        files = archive.files(days).where("dt IS NOT NULL")
         (
-            archive.files(days)
-            .where("dt IS NOT NULL")
+            files.withColumn("sub", _folder_name())
             .repartition(shuffle_partitions(self.spark), "file_path")
             .select(*FOLDER, "file_text")
             .write.partitionBy(*FOLDER)
             .option("maxRecordsPerFile", 1)
             .text(self.root)
         )
+        self._record_aliases(files)
+
+    def _record_aliases(self, landed: DataFrame) -> None:
+        names = landed.select(_folder_name().alias("sub"), F.col("sub").alias("full_name"))
+        if not (aliased := names.where("sub != full_name")).isEmpty():
+            aliased.distinct().write.mode("append").parquet(f"{self.root}/{_ALIASES}/names")
 
-    @staticmethod
-    def _described(found: DataFrame) -> DataFrame:
+    def _described(self, found: DataFrame) -> DataFrame:
         files = found.selectExpr(
             "path AS file_path", "modificationTime AS written_at", "string(content) AS file_text"
         )
-        # Spark writes characters such as ':' and '/' in a folder name as %XX, but leaves '+'.
         unescaped = F.expr("coalesce(try_url_decode(replace(sub, '+', '%2B')), sub)")
-        return with_folder(files).withColumn("sub", unescaped)
+        community = unescaped if self.escaped else F.col("sub")
+        return _marked(with_folder(files).withColumn("sub", community), self.quoted)
+
+
+def _marked(files: DataFrame, quoted: bool) -> DataFrame:
+    return files.withColumn("quoted", F.lit(True)) if quoted else files
+
+
+def _in_path_ranges(files: DataFrame, days: Collection[date]) -> Column:
+    """Whether a path lies between the first and the last of some run of consecutive days."""
+    run_of: dict[date, date] = {}
+    for day in sorted(days):
+        run_of[day] = run_of.get(day - timedelta(days=1), day)
+    ends: dict[date, list[str]] = {}
+    for day, *paths in files.groupBy("dt").agg(F.min("file_path"), F.max("file_path")).collect():
+        ends.setdefault(run_of[day], []).extend(paths)
+    ranges = [F.col("file_path").between(min(paths), max(paths)) for paths in ends.values()]
+    return reduce(or_, ranges, F.lit(False))
+
+
+def _folder_name() -> Column:
+    """``sub`` itself or, if it is too long, holds NUL or looks like an alias, its alias."""
+    length = len("sub=") + F.octet_length("sub") + 2 * F.regexp_count("sub", F.lit(_ESCAPED))
+    is_unfit = (length > _LONGEST_NAME) | F.col("sub").rlike(rf"\x00|{_ALIAS}")
+    return F.when(is_unfit, F.concat(F.lit("~"), F.sha2("sub", 256))).otherwise(F.col("sub"))
 
 
 def _field(name: str, kind: str) -> Column:

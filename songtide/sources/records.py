@@ -6,9 +6,10 @@ line nor say why it is bad, and it takes text such as ``1d`` or ``Infinity`` for
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from songtide.functions.numbers import finite_sql
 from songtide.functions.text import unquote
 from songtide.operators.projection import computed_once
 from songtide.schemas import POST_LINE, TRACK_LINE, Columns
+from songtide.sources.landing import with_folder
 
 REJECT_COLUMNS = {
     "landing": "string",
@@ -63,47 +65,52 @@ def parse_lines(files: DataFrame, line_format: LineFormat) -> DataFrame:
 
     ``reason`` is null on a good line. Quotes are ordinary characters, short lines are padded with
     nulls and extra fields are ignored.
+
+    In files that are marked as ``quoted``, a record can span lines and is numbered as one. It is
+    bad if it has text after a closing quote, and a quote that never closes takes the rest of its
+    file with it.
     """
     # Splitting at one fixed character is several times faster than at a pattern.
     text = F.replace(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    lines = _below_header(files, F.split(text, "\n"))
-    return _typed(lines, F.split("line_text", "\t"), line_format)
+    lines, fields, is_broken = F.split(text, "\n"), F.split("line_text", "\t"), F.lit(False)
+    if "quoted" in files.columns:
+        quoted = F.col("quoted")
+        records = F.regexp_extract_all("file_text", F.lit(_ANY_RECORD), 1)
+        lines = F.when(quoted, records).otherwise(lines)
+        is_broken = quoted & ~F.col("line_text").rlike(_SOUND_RECORD)
+        fields = F.when(quoted & ~F.col("is_broken"), _unquoted_fields()).otherwise(fields)
+    judged = _below_header(files, lines).withColumn("is_broken", is_broken)
+    return _typed(judged, fields, line_format)
 
 
 def read_rows(files: DataFrame, line_format: LineFormat) -> DataFrame:
     """The good lines as a table, led by their folder's ``dt`` and ``sub``; repeats are kept."""
-    return _good_rows(parse_lines(files, line_format), line_format)
+    good = parse_lines(files, line_format).where("reason IS NULL")
+    return good.selectExpr("dt", "sub", *line_format.columns)
 
 
 def read_quoted_rows(files: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Like ``read_rows``, for files whose writer quoted fields with a quote, tab or line break.
+    """Like ``read_rows``, for files whose writer quoted fields with a quote, tab or line break."""
+    return read_rows(files.withColumn("quoted", F.lit(True)), line_format)
 
-    A record with text after a closing quote is bad, and a quote that never closes takes the rest
-    of its file with it.
-    """
-    records = _below_header(files, F.regexp_extract_all("file_text", F.lit(_ANY_RECORD), 1))
-    sound = records.where(F.col("line_text").rlike(_SOUND_RECORD))
-    terminated = F.concat("line_text", F.lit("\t"))
-    written = F.regexp_extract_all(terminated, F.lit(rf"({_SOUND_FIELD})\t"), 1)
-    fields = F.transform(
-        written, lambda text: F.when(text.startswith('"'), unquote(text)).otherwise(text)
-    )
-    return _good_rows(_typed(sound, fields, line_format), line_format)
 
-
-def rejects(files: DataFrame, line_format: LineFormat) -> DataFrame:
-    """What ``read_rows`` leaves out, and why: bad lines, and files outside the folder layout."""
+def rejects(files: DataFrame, line_format: LineFormat, hidden: Sequence[str] = ()) -> DataFrame:
+    """What ``read_rows`` leaves out, and why: bad lines and ``unread_files``."""
     bad_lines = parse_lines(files, line_format).where("reason IS NOT NULL")
-    return bad_lines.select(*REJECT_COLUMNS).unionByName(stray_files(files, line_format))
+    return bad_lines.select(*REJECT_COLUMNS).unionByName(unread_files(files, line_format, hidden))
 
 
-def stray_files(files: DataFrame, line_format: LineFormat) -> DataFrame:
-    """One reject for each file whose path names no day and community."""
-    return files.where("dt IS NULL").selectExpr(
+def unread_files(files: DataFrame, line_format: LineFormat, hidden: Sequence[str]) -> DataFrame:
+    """One reject for each file whose path names no day and community, and for each hidden one."""
+    unread = files.where("dt IS NULL").selectExpr("file_path", "'bad_path' AS reason", "dt")
+    if hidden:
+        paths = with_folder(files.sparkSession.createDataFrame(pa.table({"file_path": hidden})))
+        unread = unread.union(paths.selectExpr("file_path", "'hidden_name'", "dt"))
+    return unread.selectExpr(
         f"'{line_format.landing}' AS landing",
         "file_path",
         "0L AS line_no",
-        "'bad_path' AS reason",
+        "reason",
         "string(NULL) AS line_text",
         "dt",
     )
@@ -112,13 +119,18 @@ def stray_files(files: DataFrame, line_format: LineFormat) -> DataFrame:
 def _below_header(files: DataFrame, lines: Column) -> DataFrame:
     return (
         files.where("dt IS NOT NULL")
-        .select("dt", "sub", "file_path", F.posexplode(lines).alias("line_index", "line_text"))
+        .select("*", F.posexplode(lines).alias("line_index", "line_text"))
+        .drop("file_text")
         .where("line_index > 0 AND line_text != ''")
     )
 
 
-def _good_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    return lines.where("reason IS NULL").selectExpr("dt", "sub", *line_format.columns)
+def _unquoted_fields() -> Column:
+    terminated = F.concat("line_text", F.lit("\t"))
+    written = F.regexp_extract_all(terminated, F.lit(rf"({_SOUND_FIELD})\t"), 1)
+    return F.transform(
+        written, lambda text: F.when(text.startswith('"'), unquote(text)).otherwise(text)
+    )
 
 
 def _typed(lines: DataFrame, fields: Column, line_format: LineFormat) -> DataFrame:
@@ -144,7 +156,8 @@ def _typed(lines: DataFrame, fields: Column, line_format: LineFormat) -> DataFra
         "file_path",
         "line_index + 1L AS line_no",
         "line_text",
-        f"CASE WHEN {' OR '.join(missing)} THEN 'missing_required' "
+        "CASE WHEN is_broken THEN 'bad_quoting' "
+        f"WHEN {' OR '.join(missing)} THEN 'missing_required' "
         f"WHEN {' OR '.join(unusable)} THEN 'bad_number' END AS reason",
         *[name if name in numbers else f"{text} AS {name}" for name, text in texts.items()],
     )

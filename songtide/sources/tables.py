@@ -7,21 +7,25 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from songtide.operators.joins import not_matching
+from songtide.operators.joins import matching, not_matching
 from songtide.schemas import Columns, ddl, no_rows
 from songtide.sources import folders
 from songtide.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The column that tells which file a stored row lies in.
+FILE = "_file"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark's readers skip names that start with an underscore.
 _PENDING = "_pending"
 _READY = "_READY"
@@ -35,12 +39,22 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and columns, its date or integer partition column and its sort order."""
+    """A table's name and columns, its date or integer partition column and its sort order.
+
+    ``annotations`` are further columns that only some jobs set. They are stored with the rows, and
+    are null where a job writes rows without them.
+    """
 
     name: str
     columns: Columns
     partition: str
     cluster: tuple[str, ...] = ()
+    annotations: Columns = field(default_factory=dict)
+
+    @property
+    def stored_columns(self) -> Columns:
+        """The columns and the annotations."""
+        return {**self.columns, **self.annotations}
 
 
 class Offer(NamedTuple):
@@ -64,20 +78,16 @@ class Table:
 
     def read(self, partitions: Collection[date | int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed."""
-        if partitions is not None:
-            paths = self._stored_folders(partitions)
-        else:
-            paths = [self.path] if self.exists() else []
-        if not paths:
-            return no_rows(self.spark, self.layout.columns)
-        reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        with folders.batched_listing(self.spark):
-            return reader.parquet(*paths).selectExpr(*self.layout.columns)
+        return self._scan(partitions).selectExpr(*self.layout.columns)
+
+    def read_annotated(self) -> DataFrame:
+        """All rows with their annotations."""
+        return self._scan().drop(FILE)
 
     def read_for_update(self) -> DataFrame:
-        """All rows, after finishing any rewrite that was stopped."""
+        """All rows with their annotations and ``FILE``, after finishing any stopped rewrite."""
         self.recover()
-        return self.read()
+        return self._scan()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
@@ -88,6 +98,18 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def replace(self, rows: DataFrame, partitions: Collection[date | int] | None) -> int:
+        """Make rows the whole content of some partitions, or of all; returns their number."""
+        with Scratch(self.spark) as scratch:
+            rows, offer = self._offered(rows, scratch)
+            if offer.rows:
+                self.overwrite(rows)
+        nothing = no_rows(self.spark, self.layout.columns).drop(self.layout.partition)
+        replaced = set(self._stored_folders(offer.partitions))
+        for folder in set(self._stored_folders(partitions)) - replaced:
+            nothing.write.mode("overwrite").parquet(folder)
+        return offer.rows
+
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were derived from them, safely against a stop.
 
@@ -99,7 +121,7 @@ class Table:
             self.overwrite(rows)
             return
         pending = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
-        rows.selectExpr(*self.layout.columns).write.parquet(pending)
+        self._as_stored(rows).write.parquet(pending)
         folders.mark(self.spark, f"{pending}/{_READY}")
         self._publish(pending)
         # The marker goes first, so that half-removed rows are never taken for a pending write.
@@ -117,25 +139,35 @@ class Table:
                 self._publish(pending)
                 folders.mark(self.spark, f"{pending}/{_PUBLISHED}")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put rows in place of the stored rows with their keys. A key never changes partition."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Put rows in place of the stored rows with their keys. A key never changes partition.
+
+        With ``combine``, what it makes of the rows and those stored ones together is put there.
+        """
         if not self.exists():
             self.overwrite(rows)
             return
         self.recover()
         with Scratch(self.spark) as scratch:
-            rows = scratch.save(rows.selectExpr(*self.layout.columns))
-            partitions = partition_values(rows, self.layout.partition)
-            if self._stored_folders(partitions):
-                self.rewrite(not_matching(self.read(partitions), rows, keys).unionByName(rows))
-            elif partitions:
+            rows, offer = self._offered(rows, scratch)
+            if self._stored_folders(offer.partitions):
+                stored = self.read(offer.partitions)
+                kept = not_matching(stored, rows, keys)
+                if combine:
+                    rows = combine(matching(stored, rows, keys).unionByName(rows))
+                self.rewrite(kept.unionByName(rows.selectExpr(*self.layout.columns)))
+            elif offer.rows:
                 self.overwrite(rows)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Offer:
         """Add the rows whose keys are not in their partition yet, so that a retry adds nothing."""
         with Scratch(self.spark) as scratch:
-            rows = scratch.save(rows.selectExpr(*self.layout.columns))
-            offer = Offer(*rows.agg(F.count("*"), F.collect_set(self.layout.partition)).first())
+            rows, offer = self._offered(rows, scratch)
             if offer.rows:
                 self.append(not_matching(rows, self.read(offer.partitions), keys))
         return offer
@@ -144,24 +176,50 @@ class Table:
         """Make the table and its present partitions known to the session's catalog, for SQL."""
         folders.make_folder(self.spark, self.path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.layout.columns)}) "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.layout.stored_columns)}) "
             f"USING parquet PARTITIONED BY ({self.layout.partition}) LOCATION :path",
             {"name": name, "path": folders.qualified(self.spark, self.path)},
         )
         self.spark.catalog.recoverPartitions(name)
 
-    def _stored_folders(self, partitions: Collection[date | int]) -> list[str]:
-        wanted = {f"{self.layout.partition}={value}" for value in partitions}
-        stored = folders.children(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in stored if name in wanted]
+    def _scan(self, partitions: Collection[date | int] | None = None) -> DataFrame:
+        columns = self.layout.stored_columns
+        if partitions is not None:
+            paths = self._stored_folders(partitions)
+        else:
+            paths = [self.path] if self.exists() else []
+        if not paths:
+            return no_rows(self.spark, {**columns, FILE: "string"})
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        with folders.batched_listing(self.spark):
+            return reader.parquet(*paths).selectExpr(*columns, f"_metadata.file_name AS {FILE}")
+
+    def _offered(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, Offer]:
+        rows = scratch.save(rows.selectExpr(*self.layout.columns))
+        counts = dict(rows.groupBy(self.layout.partition).count().collect())
+        return rows, Offer(sum(counts.values()), list(counts))
+
+    def _stored_folders(self, partitions: Collection[date | int | None] | None) -> list[str]:
+        prefix, children = f"{self.layout.partition}=", folders.children(self.spark, self.path)
+        names = [name for name in children if name.startswith(prefix)]
+        if partitions is not None:
+            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+            names = [name for name in names if name.removeprefix(prefix) in wanted]
+        return [f"{self.path}/{name}" for name in names]
 
     def _publish(self, pending: str) -> None:
-        self.overwrite(self.spark.read.schema(ddl(self.layout.columns)).parquet(pending))
+        self.overwrite(self.spark.read.schema(ddl(self.layout.stored_columns)).parquet(pending))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        annotations = [
+            name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in self.layout.annotations.items()
+        ]
+        return rows.selectExpr(*self.layout.columns, *annotations)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Spread a large partition over many files and keep a small one in few."""
-        layout = self.layout
-        rows = rows.selectExpr(*layout.columns)
+        layout, rows = self.layout, self._as_stored(rows)
         order = [layout.partition, *layout.cluster]
         if layout.cluster:
             # Many copies of one row stay as spread out as they come in.

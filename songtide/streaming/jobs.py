@@ -51,7 +51,7 @@ def ingest_tracks(
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            changed = scratch.save(batch.distinct())
+            changed = scratch.save(posts.with_full_names(batch.distinct()))
             days = partition_values(changed, "dt")
             if done is not None:
                 changed = scratch.save(not_matching(changed, done.files(days), FOLDER))
@@ -67,7 +67,11 @@ def ingest_tracks(
 def upsert_master(
     landings: Landings, master: Table, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Load each day that gets a file, however late. Posts do not wait for their tracks."""
+    """Load each day that gets a file, however late. Posts do not wait for their tracks.
+
+    A post's rivals may lie in any folder of its day, so the day is staged whole. Only the rows that
+    differ from the stored ones count as a change.
+    """
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         if days := partition_values(batch, "dt"):

@@ -1,8 +1,8 @@
 """Live tables on the task queues, the listings and the landings. No row is ever too late.
 
-Minima and maxima are streaming aggregations, whose state is as large as their result. Exact
-distinct counts would need every member in the state for good. Their members are kept in a table
-by day instead, of which a batch reads only the days that it touches.
+Only the landings' monitor keeps streaming state, of one row per folder. Posts and messages would
+stay in it for good. A batch of those is aggregated alone and merged into a table, of which it reads
+only the days or buckets that it touches.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from songtide.functions.titles import title_artist
 from songtide.ingest.messages import decode_once
 from songtide.operators.projection import computed_once
 from songtide.schemas import FOLDER
-from songtide.sources.landing import Landings
+from songtide.sources.landing import CombinedLanding, Landings
 from songtide.sources.tables import Layout, Warehouse
 from songtide.streaming.runner import start_stream
 
 # When the daily load starts, in UTC.
 LOAD_TIME = time(1, 30)
+# A post lives in one bucket for good, so their number must not change while a table exists.
+POST_BUCKETS = 16
 
 MESSAGE_DELIVERIES = Layout(
     "message_deliveries",
@@ -65,9 +67,9 @@ POST_STATE = Layout(
         "peak_score": "bigint",
         "last_rank": "bigint",
         "last_score": "bigint",
-        "cohort": "date",
+        "bucket": "int",
     },
-    partition="cohort",
+    partition="bucket",
 )
 LANDING_READINESS = Layout(
     "landing_readiness",
@@ -111,36 +113,25 @@ def watch_messages(
 
 
 def watch_posts(
-    listings: DataFrame, warehouse: Warehouse, every: str | None = None
+    listings: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = POST_BUCKETS
 ) -> StreamingQuery:
     """Keep each post's records and its place in the newest fetch.
 
-    A post is stored for good in the ``cohort`` of the day it was first reported on. Posts are
-    short-lived, so a batch rewrites few cohorts.
+    Every value is a minimum or a maximum, so a batch may be merged late or more than once.
     """
-    newest = F.struct(
-        -F.unix_micros("fetched_at"),
-        F.col("list_rank").alias("last_rank"),
-        highest_first(F.col("score")),
+    sightings = listings.selectExpr(
+        "post_id",
         "sub",
-        F.col("score").alias("last_score"),
-    )
-    states = listings.groupBy("post_id").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.min("list_rank").alias("best_rank"),
-        F.max("score").alias("peak_score"),
-        F.min(newest).alias("newest"),
+        *[f"fetched_at AS {name}" for name in ("first_seen", "last_seen")],
+        *[f"list_rank AS {name}" for name in ("best_rank", "last_rank")],
+        *[f"score AS {name}" for name in ("peak_score", "last_score")],
+        f"int(pmod(xxhash64(post_id), {buckets})) AS bucket",
     )
-    table = warehouse.table(POST_STATE)
 
-    def apply_batch(changed: DataFrame, _batch_no: int) -> None:
-        cohorts = table.read_for_update().select("post_id", "cohort")
-        cohort = F.coalesce("cohort", utc_date("first_seen"))
-        placed = changed.join(cohorts, "post_id", "left").withColumn("cohort", cohort)
-        table.upsert(placed.select("*", "newest.*"), ["post_id"])
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
+        warehouse.table(POST_STATE).upsert(_post_states(batch), ["post_id"], _post_states)
 
-    return start_stream(states, apply_batch, warehouse, POST_STATE.name, every)
+    return start_stream(sightings, apply_batch, warehouse, POST_STATE.name, every)
 
 
 def watch_landings(
@@ -165,7 +156,8 @@ def watch_landings(
     )
 
     def apply_batch(changed: DataFrame, _batch_no: int) -> None:
-        warehouse.table(LANDING_READINESS).upsert(changed, FOLDER)
+        named = CombinedLanding(*landings).with_full_names(changed)
+        warehouse.table(LANDING_READINESS).upsert(named, FOLDER)
 
     return start_stream(folders, apply_batch, warehouse, LANDING_READINESS.name, every)
 
@@ -198,6 +190,25 @@ def watch_artists(
     return start_stream(listings, apply_batch, warehouse, ARTIST_BUZZ.name, every)
 
 
+def _post_states(states: DataFrame) -> DataFrame:
+    """One state for each post, out of any number of them."""
+    newest = F.struct(
+        -F.unix_micros("last_seen"),
+        "last_rank",
+        highest_first(F.col("last_score")),
+        "sub",
+        "last_score",
+    )
+    merged = states.groupBy("post_id", "bucket").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("best_rank").alias("best_rank"),
+        F.max("peak_score").alias("peak_score"),
+        F.min(newest).alias("newest"),
+    )
+    return merged.select("*", "newest.*")
+
+
 def _hourly_health(ledger: DataFrame) -> DataFrame:
     hour = ["dt", "topic", "hour_start"]
     return (

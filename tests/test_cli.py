@@ -84,6 +84,19 @@ def test_the_stages_one_by_one(spark, songtide, warehouse, tmp_path):
     assert warehouse.table(config.POST_TASK_OUTBOX).read().count() == 1
 
 
+def test_a_file_store_feeds_loads_and_lookups(songtide, warehouse, tmp_path):
+    store, expiry = f"{tmp_path}/store", "--now 2024-04-03T00:00Z"
+    stored = f"--posts store:{store} --tracks store:{store}"
+    songtide(f"expire {expiry} --store {store} --posts {tmp_path}/data/post_files.parquet")
+    songtide(f"load-retained {expiry} --store {store}")
+    assert rows_of(warehouse.table(MASTER).read(), "post_id", "track_id") == [("late", None)]
+    lookups = f"{tmp_path}/lookups/{{folder}}/*.tsv"
+    songtide(f"take-over --quoted {stored} --lookups {lookups} --slice-start 2024-04-02")
+    assert rows_of(warehouse.table(MASTER).read(), "post_id", "track_id") == [("late", "t1")]
+    songtide(f"stream-tracks --posts {tmp_path}/data/post_files.parquet --done {lookups}")
+    assert not (tmp_path / "tracks").exists()
+
+
 def test_repairs_of_an_imported_table(songtide, warehouse):
     songtide("import-master")
     with pytest.raises(FileExistsError):

@@ -12,7 +12,9 @@ import pytest
 
 from songtide.ingest import config, messages, playlists, posts, retention, tracks
 from songtide.ingest.daily import STAGES, DailyRun, IncompleteLanding
+from songtide.master.load import QUARANTINE
 from songtide.master.snapshots import MASTER
+from songtide.plans.ingest import lookup_replay_job
 from songtide.schemas import LISTINGS, PLAYLIST_TRACKS, RUN_CONFIGS, TASK_MESSAGES
 from songtide.sources.dataset import DataSet
 from songtide.sources.records import POSTS, TRACKS, read_rows
@@ -28,6 +30,7 @@ from tests.builders import (
     post_task,
     rows_of,
     run_config,
+    snapshot,
     track,
     track_task,
 )
@@ -138,6 +141,47 @@ def test_track_tasks_for_one_folder_may_come_in_different_runs(spark, data, ware
     assert rows_of(missing, "message_id", "blob_path") == [(9, "nowhere")]
 
 
+def test_a_lost_task_is_found_in_a_folder_of_several_files(spark, tmp_path):
+    files = [landed(1, post_line(name), name=name) for name in ("done", "lost", "queued")]
+    folder = deliver(
+        tmp_path, post_files=[*files, landed(1)], track_files=[landed(1, "done\tNone")]
+    )
+    queue = frame(spark, TASK_MESSAGES, [track_task(1, files[2]["file_path"])])
+    lost = tracks.lost_tasks(queue, DataSet(spark, folder).landings())
+    [(path, payload)] = rows_of(lost, "blob_path", "payload")
+    assert path == files[1]["file_path"]
+    assert json.loads(base64.b64decode(payload)) == {messages.FILE_KEY: path, "subreddit": "rock"}
+
+
+def test_replayed_lookups_use_only_what_was_known_by_their_day(spark, warehouse, tmp_path):
+    def search(request_id, moment, *ids):
+        response = {"tracks": {"items": [{"id": track_id} for track_id in ids]}}
+        return request_id, moment, "track:One%20artist:Ana", json.dumps(response)
+
+    def details(batch_id, number, name, sound):
+        responses = {"tracks": [{"id": "t1", "name": name}]}, {"audio_features": [sound]}
+        return batch_id, at(number), "t1", *map(json.dumps, responses)
+
+    names = {"parsed_artist": "Ana", "parsed_track": "One"}
+    hits = [search(number, at(number, 2), "t1") for number in (1, 2, 4)]
+    folder = deliver(
+        tmp_path,
+        post_master=[snapshot("p", number, **names) for number in range(1, 6)],
+        search_responses=[*hits, search(7, at(1), "t0"), search(8, at(1, 3)), search(9, at(5))],
+        detail_responses=[
+            details(1, 2, "bare", None),
+            details(2, 3, "with\tsound", {"energy": 0.5}),
+            details(3, 4, "later", None),
+        ],
+    )
+    assert rows_of(lookup_replay_job(spark, folder), "dt", "track_id", "track_name") == [
+        (day(1), "t1", None),
+        (day(2), "t1", "bare"),
+        (day(4), "t1", "with sound"),
+        (day(5), None, None),
+    ]
+
+
 def test_the_daily_run_loads_only_complete_landings_and_resumes_anywhere(data, warehouse):
     master = warehouse.table(MASTER)
     landings = warehouse.landing("posts"), warehouse.landing("tracks")
@@ -164,7 +208,7 @@ def test_a_refresh_replaces_and_empties_only_configured_playlists(spark, data, w
     entries = playlists.stored_playlists(warehouse)
     assert rows_of(entries) == [("u1", 1, "t2"), ("u1", 2, "t1"), *stored[2:]]
     updates = warehouse.table(playlists.PLAYLIST_UPDATES).read()
-    assert rows_of(updates, "uri", "page", "track_ids") == [("u1", 1, ["t2", "t1"]), ("u2", 1, [])]
+    assert rows_of(updates, "uri", "track_ids") == [("u1", ["t2", "t1"]), ("u2", [])]
     assert refresh.changes(entries).isEmpty()
 
 
@@ -185,6 +229,16 @@ def test_files_expire_on_reaching_the_age_limit_and_stay_gone(data, warehouse):
     assert retention.stored_landings(store).tracks.files().isEmpty()
 
 
+def test_the_master_catches_up_from_the_files_that_remain(data, warehouse):
+    store, now = warehouse.table(retention.FILE_STORE), at(1) + timedelta(days=730)
+    master, quarantine = warehouse.table(MASTER), warehouse.table(QUARANTINE)
+    retention.store_files(data.landings(), store)
+    for added in (1, 0):
+        account = retention.load_retained(store, master, quarantine, now)
+        assert rows_of(account) == [(day(1), "rock", 2, 1, 1, 0, 1, added, 0)]
+    assert rows_of(master.read(), "post_id") == [("p2",)]
+
+
 def test_expiry_refuses_doubtful_arguments(warehouse):
     store = warehouse.table(retention.FILE_STORE)
     with pytest.raises(ValueError, match="time zone"):

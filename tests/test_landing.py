@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ def files(spark, *archived):
 
 def land(landing, *rows, due=()):
     lines = [(*row, 0, place) for place, row in enumerate(rows)]
-    folders = [{"dt": dt, "sub": sub, "part": 0} for dt, sub in due]
+    folders = [{"dt": dt, "sub": sub, "part": 0} for dt, sub in {*due, *(row[:2] for row in rows)}]
     spark = landing.spark
     landing.land(
         frame(spark, LINE_COLUMNS, lines), POST_LINE, "place", frame(spark, LINE_COLUMNS, folders)
@@ -120,6 +121,34 @@ def test_text_and_community_names_come_back_exactly(warehouse):
     assert rows_of(read_rows(landing.files(), POSTS)) == sorted(rows)
 
 
+def test_names_that_cannot_be_folders_land_and_come_back(warehouse):
+    long = "a" * 260
+    subs = [long, ":" * 90, "語" * 84, "b" * 251, "nul\x00", "~" + sha256(long.encode()).hexdigest()]
+    landing = warehouse.landing("posts")
+    land(landing, *[post("old", sub=sub) for sub in subs])
+    land(landing, post("new", sub=long), due=[(day(1), "?" * 90)])
+    expected = sorted([(long, "new"), *[(sub, "old") for sub in subs[1:]]])
+    for tree in (landing, warehouse.restore(landing, "copy")):
+        assert rows_of(read_rows(tree.files(), POSTS), "sub", "post_id") == expected
+        assert {row.sub for row in tree.files([day(1)]).collect()} == {*subs, "?" * 90}
+
+
+def test_another_writers_tree_is_taken_literally_and_its_hidden_files_reported(spark, tmp_path):
+    folder = tmp_path / "dt=2024-04-01" / "sub=a%20b"
+    folder.mkdir(parents=True)
+    for name in ("data.tsv", "_more.tsv", ".more.txt", "_SUCCESS"):
+        (folder / name).write_text(f"header\n{post_line(name)}\n")
+    landing = FolderLanding(spark, str(tmp_path), escaped=False)
+    assert rows_of(read_rows(landing.files(), POSTS), "sub", "post_id") == [("a%20b", "data.tsv")]
+    unread = rejects(landing.files(), POSTS, landing.hidden_files([day(1)]))
+    assert [(Path(path).name, why) for path, why in rows_of(unread, "file_path", "reason")] == [
+        (".more.txt", "hidden_name"),
+        ("_more.tsv", "hidden_name"),
+    ]
+    with pytest.raises(ValueError, match="dialect"):
+        land(landing, post("p"))
+
+
 def test_a_landed_file_is_plain_tab_separated_text_in_listing_order(warehouse):
     landing = warehouse.landing("posts")
     land(landing, post("z", title='"a"\tb'), post("a"))

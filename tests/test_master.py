@@ -5,13 +5,15 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from songtide.ingest.tracks import finish_lookups
 from songtide.master import library, repairs
 from songtide.master.load import QUARANTINE, catch_up, load_slice
-from songtide.master.snapshots import MASTER, InvalidRows, check_loadable
+from songtide.master.snapshots import MASTER, InvalidRows, put_snapshots
 from songtide.plans import sql
 from songtide.schemas import MASTER_ROW
 from songtide.sources.dataset import DataSet
 from songtide.sources.drills import StoppedWrite, StoppingTable
+from songtide.sources.landing import CombinedLanding, Landings
 from tests.builders import (
     data_files,
     day,
@@ -90,6 +92,49 @@ def test_a_load_replaces_keys_not_days(stored, archive, quarantine):
         assert history(master) == [("again", 1, 7, "co"), ("gone", 1, 1, ""), ("gone", 1, 1, "")]
 
 
+def test_an_identical_reload_rewrites_only_wrong_flags(stored, archive, quarantine):
+    master = stored(snapshot("p", 1, "co"))
+    landings = archive(landed(2, post_line("p")), track_files=[landed(2, "p\tt1\tOne")])
+    assert load_slice(landings, master, quarantine, [day(2)]).days_rewritten == [day(1), day(2)]
+    files = data_files(master.path)
+    assert load_slice(landings, master, quarantine).rows_loaded == 1
+    assert data_files(master.path) == files
+    stored(snapshot("p", 0))
+    assert load_slice(landings, master, quarantine, [day(2)]).days_rewritten == [day(0), day(1)]
+    assert [flags for *_, flags in history(master)] == ["o", "", "c"]
+
+
+def test_a_clean_reload_empties_only_its_own_days_quarantine(warehouse, archive, quarantine):
+    master = warehouse.table(MASTER)
+    load_slice(archive(landed(1, "cut\toff"), landed(2, "cut\toff")), master, quarantine)
+    load_slice(archive(landed(1, post_line("p")), name="again"), master, quarantine, [day(1)])
+    assert rows_of(quarantine.read(), "dt") == [(day(2),)]
+
+
+def test_a_quoted_landing_is_taken_over_intact(spark, warehouse, quarantine, tmp_path):
+    quoted = 'p1\t"a\t""b""\r\nc"\trock\t1\t0.5\tAna\t"12"" Mix"'
+    posts = landed(1, quoted, post_line("p2"), 'p3\t"a"b\trock\t1\t0.5', post_line("p4"))
+    folder = deliver(
+        tmp_path,
+        post_files=[posts],
+        track_files=[landed(1, "p2\tNone", 'p4\told\t"two\nlines"')],
+        catalog_tracks=[track("t1", '12" Mix', "Ana"), track("t2", "One", "Ana")],
+        audio_features=[],
+    )
+    data, master = DataSet(spark, folder), warehouse.table(MASTER)
+    old, lookups = data.landings(quoted=True), warehouse.landing("new")
+    for rewritten in ([day(1)], []):
+        finish_lookups(old, data.catalog(), lookups)
+        whole = Landings(old.posts, CombinedLanding(old.tracks, lookups))
+        assert load_slice(whole, master, quarantine).days_rewritten == rewritten
+    assert rows_of(master.read(), "post_id", "title", "track_id", "track_name") == [
+        ("p1", 'a\t"b"\r\nc', "t1", '12" Mix'),
+        ("p2", "Ana - One", None, None),
+        ("p4", "Ana - One", "old", "two\nlines"),
+    ]
+    assert rows_of(quarantine.read(), "line_no", "reason") == [(4, "bad_quoting")]
+
+
 def test_days_may_be_loaded_in_any_order(stored, archive, quarantine):
     landings = archive(*[landed(number, post_line("p", number)) for number in (1, 2, 4)])
     at_once, by_day = (stored(snapshot("p", 3, "co"), name=name) for name in "ab")
@@ -133,9 +178,11 @@ def test_a_strict_load_stops_before_any_write(warehouse, archive, quarantine):
 
 
 @pytest.mark.parametrize("other", [snapshot("p", 1), snapshot("q", 1, title=None)])
-def test_repeated_keys_and_missing_values_are_refused(spark, other):
+def test_repeated_keys_and_missing_values_are_refused(spark, warehouse, other):
+    master, rows = warehouse.table(MASTER), frame(spark, MASTER_ROW, [snapshot("p", 1), other])
     with pytest.raises(InvalidRows):
-        check_loadable(frame(spark, MASTER_ROW, [snapshot("p", 1), other]))
+        put_snapshots(master, master.read_for_update(), rows)
+    assert not master.exists()
 
 
 def test_a_stopped_load_is_finished_by_the_next_job(stored, archive, quarantine):
@@ -219,6 +266,61 @@ def test_rematch_changes_only_unfound_rows(spark, stored, tmp_path):
     assert repairs.rematch(master, catalog).isEmpty()
 
 
+def test_loose_matches_keep_their_method_and_score(spark, stored, archive, quarantine, tmp_path):
+    tracks = [track("t1", "Harbour Lights Again", "Owls"), track("t2", "Night Owls", "The Owls")]
+    catalog = DataSet(spark, deliver(tmp_path, catalog_tracks=tracks, audio_features=[])).catalog()
+    odd_names = {"parsed_artist": "x", "parsed_track": "y"}
+    master = stored(
+        snapshot(
+            "a", 1, title="the night owls", parsed_artist="owl", parsed_track="harbor lights again"
+        ),
+        snapshot("b", 1, title="OWLS: harbour lights", **odd_names),
+        snapshot("c", 1, title="owls at night", **odd_names),
+        snapshot("d", 1, title="the night owls"),
+    )
+    assert repairs.match_loosely(master, catalog).count() == 2
+    assert repairs.match_loosely(master, catalog).isEmpty()
+    load_slice(archive(landed(2, post_line("a"))), master, quarantine)
+    annotated = master.read_annotated()
+    assert rows_of(annotated, "post_id", "track_id", "match_method", "match_score") == [
+        ("a", "t1", "fuzzy", 2.0),
+        ("a", None, None, None),
+        ("b", "t1", "search", 0.75),
+        ("c", None, None, None),
+        ("d", None, None, None),
+    ]
+
+
+def test_each_repair_brings_its_due_count_to_zero(spark, stored, warehouse, tmp_path):
+    sounds = [{"id": "t1", "liveness": 0.9}]
+    folder = deliver(tmp_path, catalog_tracks=[track("t1", "One", "Ana")], audio_features=sounds)
+    catalog = DataSet(spark, folder).catalog()
+    master = stored(
+        *[snapshot("twice", 1, "co", title='"12"" Mix"')] * 2,
+        *[snapshot(track_id, 1, "co", track_id=track_id) for track_id in ("t1", "unmeasured")],
+        *[snapshot(name, 1, parsed_artist="Ana", parsed_track=name) for name in ("One", "Unknown")],
+    )
+    assert rows_of(repairs.repairs_due(master.read(), catalog)) == [(day(1), 6, 2, 1, 1, 1, 2)]
+    repairs.repair_quotes(master)
+    repairs.remove_duplicates(master, warehouse.table(repairs.REMOVED_ROWS))
+    repairs.backfill_columns(master, catalog.features)
+    repairs.rematch(master, catalog)
+    repairs.repair_flags(master)
+    assert rows_of(repairs.repairs_due(master.read(), catalog)) == [(day(1), 5, 0, 0, 0, 0, 0)]
+
+
+def test_a_merge_rewrites_only_the_bucket_of_its_track(spark, warehouse):
+    rows = [snapshot(f"p{number}", 1, track_id=f"t{number}") for number in range(100)]
+    library.merge_into_library(frame(spark, MASTER_ROW, rows), warehouse)
+    before = data_files(warehouse.root)
+    library.merge_into_library(
+        frame(spark, MASTER_ROW, [snapshot("p7", 2, track_id="t7")]), warehouse
+    )
+    assert len(before - data_files(warehouse.root)) == 1
+    entries = library.read_library(warehouse).where("days_listed > 1")
+    assert rows_of(entries, "track_id", "posts", "last_dt") == [("t7", 1, day(2))]
+
+
 def test_quote_repair_is_stored(stored):
     master = stored(snapshot("a", 1, title='"12"" Mix"'), snapshot("b", 1, title='"Quoted"'))
     assert rows_of(repairs.repair_quotes(master), "post_id", "values_fixed") == [("a", 1)]

@@ -54,15 +54,6 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert max(task[1] for task in tasks) < 10_000
 
 
-def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
-    rows = spark.range(200_000).selectExpr("id", "hex(id) AS key")
-    others = rows.where("id < 10000")
-    passed = joins.probably_matching(rows, others, ["key"], 10_000)
-    assert passed.where("id < 10000").count() == 10_000
-    assert passed.where("id >= 10000").count() < 0.05 * 190_000
-    assert joins.probably_matching(rows, others, ["key"], 10**9) is rows
-
-
 def test_a_hot_group_is_ordered_across_tasks(spark, scratch):
     draw = random.Random(1)
     pairs = [(draw.choice(["hot", f"g{value % 50}"]), value) for value in range(-1500, 1500)]

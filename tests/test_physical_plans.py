@@ -11,7 +11,7 @@ from songtide.functions.dates import during
 from songtide.plans.index import all_plans
 from songtide.sources.dataset import DataSet
 from songtide.sources.records import TRACKS, read_rows
-from tests.builders import day
+from tests.builders import day, deliver, landed
 
 
 @pytest.fixture
@@ -66,13 +66,14 @@ def test_a_day_of_listings_is_filtered_in_the_scan(spark, odd_dir, explain):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at.*LessThan\(fetched_at", plan)
 
 
-def test_a_day_of_an_archive_is_sought_in_the_scan(spark, odd_dir, explain):
-    plan = explain(DataSet(spark, odd_dir).landings().posts.files([day(1)]))
-    assert "StringContains(file_path,/dt=2024-04-01/)" in plan
-
-
-def test_finding_lost_tasks_reads_no_file_text(spark, odd_dir, explain):
-    assert "file_text" not in explain(all_plans()["lost_track_tasks"](spark, odd_dir))
+def test_a_slice_of_a_sorted_archive_skips_the_texts_of_other_days(spark, tmp_path):
+    for number in range(-10, 20):
+        deliver(tmp_path, post_files=[landed(number, sub=f"s{n}") for n in range(5)])
+    days = [day(0), day(1), day(7), day(25)]
+    files = DataSet(spark, str(tmp_path)).landings().posts.files(days)
+    assert len(files.collect()) == 15
+    scan = files._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 15
 
 
 def test_lines_and_documents_are_parsed_once(spark, odd_dir, explain):

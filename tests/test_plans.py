@@ -22,7 +22,7 @@ def comparisons(request, spark, data_dir, odd_dir):
         assert_matches(all_plans()[name](spark, folder), sql.statement(name), folder)
 
     selected = request.session.items
-    cases = [item.callspec.params for item in selected if item.module is request.module]
+    cases = [item.callspec.params for item in selected if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -32,3 +32,8 @@ def comparisons(request, spark, data_dir, odd_dir):
 @pytest.mark.parametrize("name", EXACT)
 def test_plan_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
+
+
+def test_a_retained_load_counts_the_files_of_every_folder(spark, odd_dir):
+    account = all_plans()["retained_landing_load"](spark, odd_dir)
+    assert_matches(account.select(account.columns[:4]), sql.statement("retained_files"), odd_dir)

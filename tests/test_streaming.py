@@ -18,6 +18,7 @@ from songtide.sources.records import POSTS, TRACKS, read_rows
 from songtide.streaming import jobs, monitors
 from tests.builders import (
     at,
+    data_files,
     day,
     deliver,
     input_rows,
@@ -135,3 +136,29 @@ def test_the_three_streams_chain_through_live_folders(inbox, warehouse, tmp_path
         # The replayed batches will name files that have been replaced by then.
         forget_last_commit(warehouse, "ingest_tracks")
         forget_last_commit(warehouse, "upsert_master")
+
+
+def test_no_community_name_stops_the_streams(inbox, warehouse, tmp_path):
+    long, escaped = "a" * 260, ":" * 90
+    tasks = [post_task(1, at(1), 1, long), post_task(2, at(1), 1, escaped)]
+    deliver(tmp_path, task_messages=tasks, hot_listings=[listed("p", 1, sub=long)])
+    landings = Landings(warehouse.landing("posts"), warehouse.landing("tracks"))
+    messages = inbox.stream("task_messages")
+    jobs.ingest_posts(messages, inbox, landings.posts, warehouse).awaitTermination()
+    jobs.ingest_tracks(landings.posts, inbox, landings.tracks, warehouse).awaitTermination()
+    monitors.watch_landings(landings, warehouse).awaitTermination()
+    assert rows_of(read_rows(landings.tracks.files(), TRACKS), "sub", "track_id") == [(long, "t1")]
+    readiness = warehouse.table(monitors.LANDING_READINESS).read()
+    assert rows_of(readiness, "sub", "status") == [(escaped, "late"), (long, "late")]
+
+
+def test_a_small_batch_touches_only_the_bucket_of_its_post(inbox, warehouse, tmp_path):
+    table = warehouse.table(monitors.POST_STATE)
+    monitors.watch_posts(inbox.stream("hot_listings"), warehouse).awaitTermination()
+    before = data_files(table.path)
+    deliver(tmp_path, hot_listings=[listed("p1", 9, fetched_at=at(2))])
+    stream = monitors.watch_posts(inbox.stream("hot_listings"), warehouse)
+    stream.awaitTermination()
+    assert not stream.lastProgress["stateOperators"]
+    assert len(before) > len(before - data_files(table.path)) == 1
+    assert rows_of(table.read(), "best_rank", "last_rank") == [(1, 9), (2, 2), (3, 3)]
