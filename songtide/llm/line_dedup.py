@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from songtide.llm.buckets import in_shared_buckets, linked_groups, with_both
 from songtide.llm.components import with_component
 from songtide.llm.corpus import identified
-from songtide.llm.hamming import BlockTables, distance
+from songtide.llm.hamming import BITS, BlockTables, distance
 from songtide.operators.joins import attach, matching
 from songtide.operators.projection import computed_once
 from songtide.sources.scratch import Scratch, materialise
@@ -21,11 +21,12 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{206F}]+"
 # The hash of its text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "line"]
-# 128 bits that stand for a normalised line.
-_LINE = ["fingerprint", "digest"]
-_LANE_BITS = 32
-_UPPER_LANE = 1 << _LANE_BITS
-_PIECE_CHARACTERS = 1000
+# Two hashes and its length stand for a normalised line.
+_LINE = ["digest", "fingerprint", "length"]
+# A double holds two whole sums below this, and adding doubles needs no check for overflow.
+_LANE = 2**26
+_PIECE_CHARACTERS = 400
+_SYMBOLS = 256
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,9 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
 
         def confirm(pairs: DataFrame) -> DataFrame:
             apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
-            close = scratch.save(pairs.where(apart <= setup.max_distance).distinct())
+            lengths = F.col("a.length"), F.col("b.length")
+            may_fit = F.abs(lengths[0] - lengths[1]) <= _most_edits(lengths, setup.min_similarity)
+            close = scratch.save(pairs.where((apart <= setup.max_distance) & may_fit).distinct())
             wanted = matching(lines, close.selectExpr("explode(array(a, b)) AS node"), ["node"])
             compared = with_both(close, scratch.save(_normalised_lines(wanted, docs)), "text")
             is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
@@ -89,18 +92,12 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Spark's edit distance is quadratic, so two upper bounds are tried first: replacing the words
-    that differ, and editing long texts piece by piece. The answer is exact either way.
+    Spark's edit distance is quadratic, so two upper bounds are tried first: editing whole words,
+    and editing long texts piece by piece. The answer is exact either way.
     """
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9)
-    pieces = F.ceil(longer / _PIECE_CHARACTERS)
-
-    def total(costs: Column) -> Column:
-        return F.aggregate(costs, F.lit(0), lambda so_far, cost: so_far + cost)
-
-    def word_cost(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+    lengths = F.length(left), F.length(right)
+    allowed = _most_edits(lengths, min_similarity)
+    pieces = F.ceil(F.greatest(*lengths) / _PIECE_CHARACTERS)
 
     def piece(text: Column, number: Column) -> Column:
         size = F.ceil(F.length(text) / pieces)
@@ -109,16 +106,43 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     def piece_cost(number: Column) -> Column:
         return F.levenshtein(piece(left, number), piece(right, number))
 
-    by_words = total(F.zip_with(F.split(left, " "), F.split(right, " "), word_cost))
-    by_pieces = total(F.transform(F.sequence(F.lit(0), pieces - 1), piece_cost))
+    # As the one element of an array, the texts are split only once.
+    words = F.array(F.array(F.split(left, " "), F.split(right, " ")))
+    by_words = F.transform(words, lambda both: _cost_by_words(both[0], both[1]))[0]
+    by_pieces = _total(F.transform(F.sequence(F.lit(0), pieces - 1), piece_cost))
+    # Given a limit, Spark computes only a band around the diagonal, and -1 for too many edits.
+    edits = F.call_function("levenshtein", left, right, allowed.cast("int"))
     return (
-        F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
+        F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
         .when(by_words <= allowed, True)
-        .when(by_pieces <= allowed, True)
-        .otherwise((pieces > 1) & (F.levenshtein(left, right) <= allowed))
+        .when((pieces > 1) & (by_pieces <= allowed), True)
+        .otherwise(edits >= 0)
     )
 
 
+def _most_edits(lengths: tuple[Column, Column], min_similarity: float) -> Column:
+    return F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9)
+
+
+def _cost_by_words(left: Column, right: Column) -> Column:
+    """The fewest edits of whole words, priced as if they hit the longest words of both texts.
+
+    Each word is spelt as one character, so this is null for more words than Latin-1 has characters.
+    """
+
+    def spelt(words: Column) -> Column:
+        symbols = F.transform(words, lambda word: F.char(F.array_position(left, word)))
+        return F.concat_ws("", symbols)
+
+    costs = F.sort_array(F.transform(F.concat(left, right), lambda word: F.length(word)), asc=False)
+    dearest = F.slice(costs, 1, F.levenshtein(spelt(left), spelt(right)))
+    return F.when(F.size(left) < _SYMBOLS, _total(F.transform(dearest, lambda length: length + 1)))
+
+
+def _total(costs: Column) -> Column:
+    return F.aggregate(costs, F.lit(0), lambda so_far, cost: so_far + cost)
+
+
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
@@ -137,27 +161,26 @@ def _as_nodes(lines: DataFrame) -> DataFrame:
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Let each word vote with its length in bytes; one sum holds the votes for two bits."""
+    """Let each distinct word vote with its length in bytes; one sum holds the votes for two bits.
+
+    If repeats voted too, the commonest words would make all long lines of a language look alike.
+    """
+    docs = computed_once(docs.drop("variant"), variant=F.xxhash64("text"))
     lines = docs.select(*_DOCUMENT, F.posexplode(_lines("text")).alias("line", "raw"))
     split = lines.select(*_PLACE, _words(F.col("raw")).alias("words"))
-    digested = split.withColumn("digest", F.xxhash64(_joined(F.col("words"))))
-    words = digested.select(*_PLACE, "digest", F.explode_outer("words").alias("word"))
-    hashed = words.selectExpr("*", "xxhash64(word) AS hash", "bigint(octet_length(word)) AS weight")
-    tallies = [
-        F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_UPPER_LANE + 1}L) * weight)")
-        for bit in reversed(range(_LANE_BITS))
+    normalised, known = _joined(F.col("words")), [*_PLACE, "digest", "length"]
+    digested = computed_once(split, digest=F.xxhash64(normalised), length=F.length(normalised))
+    words = digested.select(*known, F.explode(F.array_distinct("words")).alias("word"))
+    hashed = words.selectExpr("*", "xxhash64(word) AS hash", "double(octet_length(word)) AS weight")
+    lanes = [
+        f"shiftrightunsigned(hash, {bit}) & 1 | shiftrightunsigned(hash, {bit + 6}) & {_LANE}"
+        for bit in reversed(range(BITS // 2))
     ]
-    votes = hashed.groupBy(*_PLACE, "digest").agg(
-        F.sum("weight").alias("total"), F.array(*tallies).alias("tallies")
-    )
-
-    def with_two_more(bits: Column, tally: Column) -> Column:
-        lower = (tally.bitwiseAND(_UPPER_LANE - 1) * 2 > F.col("total")).cast("long")
-        upper = (F.shiftright(tally, _LANE_BITS) * 2 > F.col("total")).cast("long")
-        return F.shiftleft(bits, 1).bitwiseOR(upper * _UPPER_LANE + lower)
-
-    fingerprint = F.aggregate("tallies", F.lit(0).cast("long"), with_two_more).alias("fingerprint")
-    return votes.where("total > 0").select(*_PLACE, fingerprint, "digest")
+    tallies = F.array(*[F.expr(f"sum(({both}) * weight)") for both in lanes]).alias("tallies")
+    voted = hashed.groupBy(*known).agg(F.expr("sum(weight) / 2 AS half"), tallies)
+    bits = f"IF(both % {_LANE}D > half, 1L, 0L) | IF(floor(both / {_LANE}D) > half, {2**32}L, 0L)"
+    fingerprint = f"aggregate(tallies, 0L, (bits, both) -> shiftleft(bits, 1) | {bits})"
+    return voted.where("half > 0").selectExpr(*known, f"{fingerprint} AS fingerprint")
 
 
 def _normalised_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:

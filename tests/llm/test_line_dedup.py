@@ -32,7 +32,7 @@ def expected_documents(spark, rows, setup=FuzzyLines()):
     vocabulary = frame(spark, {"word": "string"}, zip(set().union(*words.values())))
     hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
     prints = {
-        at: majority([(hashes[w], len(w.encode())) for w in own]) for at, own in words.items()
+        at: majority([(hashes[w], len(w.encode())) for w in set(own)]) for at, own in words.items()
     }
 
     def are_linked(one, other):
