@@ -46,7 +46,8 @@ def load_slice(
         _refuse_failing_days(landings, days)
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
-        count, rewritten = put_snapshots(master, master.read_for_update(), staged.rows, days)
+        stored = master.read_for_update(with_file=True)
+        count, rewritten = put_snapshots(master, stored, staged.rows, days)
         quarantined = quarantine_lines(staged.set_aside, quarantine, days)
     log.info("loaded %d rows into %s, rewriting %d days", count, master.path, len(rewritten))
     return LoadReport(count, quarantined, rewritten)
@@ -54,7 +55,7 @@ def load_slice(
 
 def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days = None) -> DataFrame:
     """Add the landed rows whose keys the master lacks, replacing nothing. Returns those rows."""
-    stored = master.read_for_update()
+    stored = master.read_for_update(with_file=True)
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
         stored_keys = stored.where(on_days("_meta_dt", days))

@@ -7,7 +7,7 @@ change. Running it again finds nothing more to do.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,7 @@ def repairs_due(master: DataFrame, catalog: Catalog) -> DataFrame:
 
 def repair_flags(master: Table) -> DataFrame:
     """Set the flags of all posts. Returns the corrected keys with their right flags."""
-    stored = master.read_for_update()
+    stored = master.read_for_update(with_file=True)
     corrections = materialise(flag_corrections(stored))
     if days := partition_values(corrections, "_meta_dt"):
         master.rewrite(corrected(stored.where(on_days("_meta_dt", days)), corrections))
@@ -83,7 +83,7 @@ def remove_duplicates(master: Table, removed: Table) -> DataFrame:
 
     The other rows are kept in ``removed``. Returns the repeated keys with their ``copies``.
     """
-    stored = master.read_for_update()
+    stored = master.read_for_update(with_file=True)
     copies = F.count("*").alias("copies")
     repeated = materialise(stored.groupBy(*MASTER_KEY).agg(copies).where("copies > 1"))
     with Scratch(master.spark) as scratch:
@@ -109,10 +109,7 @@ def backfill_columns(master: Table, features: DataFrame) -> DataFrame:
 
     Returns the two values of every row that has a track, and whether one ``was_filled``.
     """
-
-    def fill(rows: DataFrame) -> DataFrame:
-        return _filled(rows, features)
-
+    fill = partial(_filled, features=features)
     stored = master.read_for_update()
     found = stored.where("track_id IS NOT NULL")
     columns = ["track_id", "liveness", "track_duration_seconds", "was_filled"]

@@ -49,7 +49,7 @@ class Change(NamedTuple):
 def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, compared: Days = ()) -> Change:
     """Put saved rows in place of all stored rows with their keys, and set their posts' flags.
 
-    ``stored`` is the table as read for an update. On the ``compared`` days, a row that equals the
+    ``stored`` is the table with each row's file. On the ``compared`` days, a row that equals the
     stored one changes nothing. Other posts stay exactly as they are, even if their flags are wrong.
     Raises ``InvalidRows`` if a key repeats or a required value is null.
     """

@@ -84,10 +84,10 @@ class Table:
         """All rows with their annotations."""
         return self._scan().drop(FILE)
 
-    def read_for_update(self) -> DataFrame:
-        """All rows with their annotations and ``FILE``, after finishing any stopped rewrite."""
+    def read_for_update(self, with_file: bool = False) -> DataFrame:
+        """All annotated rows, and their ``FILE`` if asked, after finishing any stopped rewrite."""
         self.recover()
-        return self._scan()
+        return self._scan() if with_file else self.read_annotated()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""

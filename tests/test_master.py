@@ -181,7 +181,7 @@ def test_a_strict_load_stops_before_any_write(warehouse, archive, quarantine):
 def test_repeated_keys_and_missing_values_are_refused(spark, warehouse, other):
     master, rows = warehouse.table(MASTER), frame(spark, MASTER_ROW, [snapshot("p", 1), other])
     with pytest.raises(InvalidRows):
-        put_snapshots(master, master.read_for_update(), rows)
+        put_snapshots(master, master.read_for_update(with_file=True), rows)
     assert not master.exists()
 
 
