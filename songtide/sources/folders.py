@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from songtide.session import default_setting, shuffle_partitions
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+_FOLDERS_WITHOUT_A_JOB = 100
 
 
 def locate(spark: SparkSession, path: str):
@@ -55,9 +57,15 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let readers list folders in as many tasks as a shuffle has, unless the session has a number.
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers list few folders directly, and many in as many tasks as a shuffle has.
 
-    Spark's default is a task for each folder, which takes far longer to start than to run.
+    Spark's default is a task for each folder, which takes far longer to start than to run. The
+    session's own settings go first.
     """
-    return default_setting(spark, _LISTING_TASKS, shuffle_partitions(spark))
+    with (
+        default_setting(spark, f"{_LISTING}.threshold", _FOLDERS_WITHOUT_A_JOB),
+        default_setting(spark, f"{_LISTING}.parallelism", shuffle_partitions(spark)),
+    ):
+        yield
