@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ _LINE = ["digest", "fingerprint", "length"]
 # A double holds two whole sums below this, and adding doubles needs no check for overflow.
 _LANE = 2**26
 _PIECE_CHARACTERS = 400
-_SYMBOLS = 256
+# Each word of a piece is spelt as one character, and up to this many take one byte each.
+_PIECE_WORDS = 127
 
 
 @dataclass(frozen=True)
@@ -60,75 +63,71 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
     docs = identified(docs).withColumn("variant", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
         occurrences = scratch.save(_fingerprinted_lines(docs))
-        lines = scratch.save(
-            occurrences.groupBy(*_LINE).agg(
-                F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses")
-            )
-        )
+        lines = scratch.save(occurrences.groupBy(*_LINE).agg(F.count("*").alias("uses")))
         entries = lines.select(setup.tables.buckets(F.col("fingerprint")), *_LINE)
-        members = scratch.save(_as_nodes(in_shared_buckets(entries)))
-        lines = _as_nodes(lines)
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
-            lengths = F.col("a.length"), F.col("b.length")
-            may_fit = F.abs(lengths[0] - lengths[1]) <= _most_edits(lengths, setup.min_similarity)
-            close = scratch.save(pairs.where((apart <= setup.max_distance) & may_fit).distinct())
-            wanted = matching(lines, close.selectExpr("explode(array(a, b)) AS node"), ["node"])
-            compared = with_both(close, scratch.save(_normalised_lines(wanted, docs)), "text")
-            is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
-            return compared.where(is_similar).select("a", "b")
-
-        keepers = _keepers(lines, linked_groups(members, confirm, scratch))
-        repeats = attach(_as_nodes(occurrences), keepers.hint("shuffle_hash"), ["node"], "inner")
-        removed = materialise(
-            repeats.where(F.struct(*_PLACE) != F.col("keeper"))
-            .groupBy(*_DOCUMENT)
-            .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
-        )
+        members = scratch.save(in_shared_buckets(entries))
+        texts = scratch.save(_normalised_lines(matching(occurrences, members, _LINE), docs))
+        confirm = partial(_linked_pairs, texts=texts, setup=setup, scratch=scratch)
+        components = linked_groups(_as_nodes(members), confirm, scratch)
+        removed = materialise(_later_occurrences(occurrences, lines, components, scratch))
     return _without_lines(docs, removed)
 
 
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Spark's edit distance is quadratic, so two upper bounds are tried first: editing whole words,
-    and editing long texts piece by piece. The answer is exact either way.
+    Spark's edit distance is quadratic, so upper bounds are tried first, the cheapest foremost:
+    replacing words where they stand, editing whole words piece by piece, and editing characters
+    piece by piece. The answer is exact either way.
     """
     lengths = F.length(left), F.length(right)
     allowed = _most_edits(lengths, min_similarity)
-    pieces = F.ceil(F.greatest(*lengths) / _PIECE_CHARACTERS)
 
-    def piece(text: Column, number: Column) -> Column:
-        size = F.ceil(F.length(text) / pieces)
-        return F.substring(text, (number * size + 1).cast("int"), size.cast("int"))
-
-    def piece_cost(number: Column) -> Column:
-        return F.levenshtein(piece(left, number), piece(right, number))
+    def fits_by_words(both: Column) -> Column:
+        in_place = _cost_in_place(both[0], both[1])
+        by_words = _piecewise(both[0], both[1], _cost_by_words, _PIECE_WORDS, F.size, F.slice)
+        return F.when(in_place <= allowed, True).otherwise(by_words <= allowed)
 
     # As the one element of an array, the texts are split only once.
     words = F.array(F.array(F.split(left, " "), F.split(right, " ")))
-    by_words = F.transform(words, lambda both: _cost_by_words(both[0], both[1]))[0]
-    by_pieces = _total(F.transform(F.sequence(F.lit(0), pieces - 1), piece_cost))
+    by_pieces = _piecewise(left, right, F.levenshtein, _PIECE_CHARACTERS, F.length, F.substring)
     # Given a limit, Spark computes only a band around the diagonal, and -1 for too many edits.
     edits = F.call_function("levenshtein", left, right, allowed.cast("int"))
     return (
         F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
-        .when(by_words <= allowed, True)
-        .when((pieces > 1) & (by_pieces <= allowed), True)
+        .when(F.exists(words, fits_by_words), True)
+        .when((F.greatest(*lengths) > _PIECE_CHARACTERS) & (by_pieces <= allowed), True)
         .otherwise(edits >= 0)
     )
 
 
+def _linked_pairs(
+    pairs: DataFrame, texts: DataFrame, setup: FuzzyLines, scratch: Scratch
+) -> DataFrame:
+    """Sift pairs by fingerprint and length, and compare the texts of those that remain."""
+    apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
+    lengths = F.col("a.length"), F.col("b.length")
+    may_fit = F.abs(lengths[0] - lengths[1]) <= _most_edits(lengths, setup.min_similarity)
+    close = scratch.save(pairs.where((apart <= setup.max_distance) & may_fit).distinct())
+    is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
+    return with_both(close, texts, "text").where(is_similar).select("a", "b")
+
+
 def _most_edits(lengths: tuple[Column, Column], min_similarity: float) -> Column:
     return F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9)
 
 
-def _cost_by_words(left: Column, right: Column) -> Column:
-    """The fewest edits of whole words, priced as if they hit the longest words of both texts.
+def _cost_in_place(left: Column, right: Column) -> Column:
+    """The edits that replace each word by the one at the same position, with its blank."""
 
-    Each word is spelt as one character, so this is null for more words than Latin-1 has characters.
-    """
+    def cost(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    return _total(F.zip_with(left, right, cost))
+
+
+def _cost_by_words(left: Column, right: Column) -> Column:
+    """The fewest edits of whole words, priced as if they hit the longest words of both texts."""
 
     def spelt(words: Column) -> Column:
         symbols = F.transform(words, lambda word: F.char(F.array_position(left, word)))
@@ -136,7 +135,21 @@ def _cost_by_words(left: Column, right: Column) -> Column:
 
     costs = F.sort_array(F.transform(F.concat(left, right), lambda word: F.length(word)), asc=False)
     dearest = F.slice(costs, 1, F.levenshtein(spelt(left), spelt(right)))
-    return F.when(F.size(left) < _SYMBOLS, _total(F.transform(dearest, lambda length: length + 1)))
+    return _total(F.transform(dearest, lambda length: length + 1))
+
+
+def _piecewise(
+    left: Column, right: Column, cost: Callable, longest: int, size_of: Callable, cut: Callable
+) -> Column:
+    """Cut both sides into equally many pieces of at most ``longest``, and add up their costs."""
+    pieces = F.greatest(F.ceil(F.greatest(size_of(left), size_of(right)) / longest), F.lit(1))
+
+    def pieces_of(whole: Column) -> Column:
+        size = F.ceil(size_of(whole) / pieces).cast("int")
+        numbers = F.sequence(F.lit(0), pieces.cast("int") - 1)
+        return F.transform(numbers, lambda number: cut(whole, number * size + 1, size))
+
+    return _total(F.zip_with(pieces_of(left), pieces_of(right), lambda a, b: cost(a, b)))
 
 
 def _total(costs: Column) -> Column:
@@ -183,10 +196,13 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     return voted.where("half > 0").selectExpr(*known, f"{fingerprint} AS fingerprint")
 
 
-def _normalised_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _normalised_lines(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the ``text`` of some lines from the documents in which they occur first."""
-    wanted = lines.groupBy("first.doc_id", "first.variant").agg(
-        F.collect_list(F.struct("first.line", "node")).alias("wanted")
+    firsts = occurrences.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    wanted = (
+        _as_nodes(firsts)
+        .groupBy("first.doc_id", "first.variant")
+        .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted"))
     )
     found = docs.join(wanted.hint("shuffle_hash"), _DOCUMENT)
     split = computed_once(found.select("text", "wanted"), lines=_lines("text"))
@@ -195,13 +211,21 @@ def _normalised_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return picked.select("node", text.alias("text")).distinct()
 
 
-def _keepers(lines: DataFrame, components: DataFrame) -> DataFrame:
-    """The occurrence that stays, for each line that is repeated or linked."""
-    linked = components.selectExpr("explode(array(node, component)) AS node")
-    involved = lines.where("uses > 1").union(matching(lines.where("uses = 1"), linked, ["node"]))
-    labelled = with_component(involved, components)
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
-    return attach(labelled, firsts, ["component"], "inner").select("node", "keeper")
+def _later_occurrences(
+    occurrences: DataFrame, lines: DataFrame, components: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Each document's ``removed_lines``: all but the first occurrence of each group of lines."""
+    linked = components.selectExpr("inline(array(node, component))")
+    involved = matching(occurrences, lines.where("uses > 1").select(*_LINE).union(linked), _LINE)
+    labelled = with_component(_as_nodes(involved), components)
+    grouped = scratch.save(labelled.select("component.*", *_PLACE))
+    keepers = grouped.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("keeper"))
+    return (
+        attach(grouped, keepers.hint("shuffle_hash"), _LINE, "inner")
+        .where(F.struct(*_PLACE) != F.col("keeper"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    )
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
