@@ -27,6 +27,8 @@ _PLACE = [*_DOCUMENT, "line"]
 _LINE = ["digest", "fingerprint", "length"]
 # A double holds two whole sums below this, and adding doubles needs no check for overflow.
 _LANE = 2**26
+# Updating a sum costs far more than working out a vote, so this many words vote in one row.
+_VOTERS = 4
 _PIECE_CHARACTERS = 400
 # Each word of a piece is spelt as one character, and up to this many take one byte each.
 _PIECE_WORDS = 127
@@ -183,14 +185,22 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     split = lines.select(*_PLACE, _words(F.col("raw")).alias("words"))
     normalised, known = _joined(F.col("words")), [*_PLACE, "digest", "length"]
     digested = computed_once(split, digest=F.xxhash64(normalised), length=F.length(normalised))
-    words = digested.select(*known, F.explode(F.array_distinct("words")).alias("word"))
-    hashed = words.selectExpr("*", "xxhash64(word) AS hash", "double(octet_length(word)) AS weight")
-    lanes = [
-        f"shiftrightunsigned(hash, {bit}) & 1 | shiftrightunsigned(hash, {bit + 6}) & {_LANE}"
-        for bit in reversed(range(BITS // 2))
-    ]
-    tallies = F.array(*[F.expr(f"sum(({both}) * weight)") for both in lanes]).alias("tallies")
-    voted = hashed.groupBy(*known).agg(F.expr("sum(weight) / 2 AS half"), tallies)
+    distinct = digested.select(*known, F.array_distinct("words").alias("words"))
+    starts = f"explode(sequence(0, size(words) - 1, {_VOTERS})) AS start"
+    voters = range(_VOTERS)
+    hashed = distinct.selectExpr("*", starts).selectExpr(
+        *known,
+        *[f"xxhash64(get(words, start + {n})) AS hash{n}" for n in voters],
+        *[f"double(ifnull(octet_length(get(words, start + {n})), 0)) AS weight{n}" for n in voters],
+    )
+
+    def tally(bit: int) -> Column:
+        lanes = [f"(hash{n} >> {bit}) & 1 | (hash{n} >> {bit + 6}) & {_LANE}" for n in voters]
+        return F.sum(F.expr(" + ".join(f"({lanes[n]}) * weight{n}" for n in voters)))
+
+    half = F.sum(F.expr(" + ".join(f"weight{n}" for n in voters))) / 2
+    tallies = F.array(*map(tally, reversed(range(BITS // 2))))
+    voted = hashed.groupBy(*known).agg(half.alias("half"), tallies.alias("tallies"))
     bits = f"IF(both % {_LANE}D > half, 1L, 0L) | IF(floor(both / {_LANE}D) > half, {2**32}L, 0L)"
     fingerprint = f"aggregate(tallies, 0L, (bits, both) -> shiftleft(bits, 1) | {bits})"
     return voted.where("half > 0").selectExpr(*known, f"{fingerprint} AS fingerprint")
