@@ -15,6 +15,7 @@ from songtide.llm.corpus import identified
 from songtide.llm.hamming import BITS, BlockTables, distance
 from songtide.operators.joins import attach, matching
 from songtide.operators.projection import computed_once
+from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch, materialise
 
 # ASCII controls, blanks and punctuation, the same of Latin-1, and Unicode's general punctuation.
@@ -30,6 +31,7 @@ _LANE = 2**26
 # Updating a sum costs far more than working out a vote, so this many words vote in one row.
 _VOTERS = 4
 _PIECE_CHARACTERS = 400
+_LONG_CHARACTERS = 4 * _PIECE_CHARACTERS
 # Each word of a piece is spelt as one character, and up to this many take one byte each.
 _PIECE_WORDS = 127
 
@@ -78,29 +80,34 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Spark's edit distance is quadratic, so upper bounds are tried first, the cheapest foremost:
-    replacing words where they stand, editing whole words piece by piece, and editing characters
-    piece by piece. The answer is exact either way.
+    Spark's edit distance is quadratic. So the words that both texts start or end with are cut off,
+    and upper bounds are tried on the rest, the cheapest first: replacing words where they stand,
+    editing whole words, and editing long texts piece by piece. The answer is exact either way.
     """
     lengths = F.length(left), F.length(right)
     allowed = _most_edits(lengths, min_similarity)
 
-    def fits_by_words(both: Column) -> Column:
-        in_place = _cost_in_place(both[0], both[1])
+    def characters_fit(both: Column) -> Column:
+        one, other = both[0], both[1]
+        by_pieces = _piecewise(one, other, F.levenshtein, _PIECE_CHARACTERS, F.length, F.substring)
+        # Given a limit, Spark computes only a band around the diagonal, and -1 for too many edits.
+        edits = F.call_function("levenshtein", one, other, allowed.cast("int"))
+        is_long = F.length(one) > _LONG_CHARACTERS
+        return F.when(is_long & (by_pieces <= allowed), True).otherwise(edits >= 0)
+
+    def words_fit(both: Column) -> Column:
         by_words = _piecewise(both[0], both[1], _cost_by_words, _PIECE_WORDS, F.size, F.slice)
-        return F.when(in_place <= allowed, True).otherwise(by_words <= allowed)
+        texts = F.transform(both, lambda words: F.concat_ws(" ", words, F.lit("")))
+        return (
+            F.when(_cost_in_place(both[0], both[1]) <= allowed, True)
+            .when(by_words <= allowed, True)
+            .otherwise(_with_value(texts, characters_fit))
+        )
 
-    # As the one element of an array, the texts are split only once.
-    words = F.array(F.array(F.split(left, " "), F.split(right, " ")))
-    by_pieces = _piecewise(left, right, F.levenshtein, _PIECE_CHARACTERS, F.length, F.substring)
-    # Given a limit, Spark computes only a band around the diagonal, and -1 for too many edits.
-    edits = F.call_function("levenshtein", left, right, allowed.cast("int"))
-    return (
-        F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
-        .when(F.exists(words, fits_by_words), True)
-        .when((F.greatest(*lengths) > _PIECE_CHARACTERS) & (by_pieces <= allowed), True)
-        .otherwise(edits >= 0)
-    )
+    words = F.array(F.split(left, " "), F.split(right, " "))
+    middles = _with_value(_with_value(words, _trim_and_turn), _trim_and_turn)
+    may_fit = F.abs(lengths[0] - lengths[1]) <= allowed
+    return F.when(may_fit, _with_value(middles, words_fit)).otherwise(False)
 
 
 def _linked_pairs(
@@ -112,13 +119,29 @@ def _linked_pairs(
     may_fit = F.abs(lengths[0] - lengths[1]) <= _most_edits(lengths, setup.min_similarity)
     close = scratch.save(pairs.where((apart <= setup.max_distance) & may_fit).distinct())
     is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
-    return with_both(close, texts, "text").where(is_similar).select("a", "b")
+    spread = close.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
+    return with_both(spread, texts, "text").where(is_similar).select("a", "b")
 
 
 def _most_edits(lengths: tuple[Column, Column], min_similarity: float) -> Column:
     return F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9)
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _trim_and_turn(both: Column) -> Column:
+    """Cut the common start off two lists of words, and reverse what is left."""
+    same = F.zip_with(both[0], both[1], lambda one, other: one.eqNullSafe(other))
+
+    def rests(start: Column) -> Column:
+        return F.transform(both, lambda words: F.reverse(F.slice(words, start, F.size(words))))
+
+    return _with_value(F.array_position(F.array_append(same, False), False).cast("int"), rests)
+
+
 def _cost_in_place(left: Column, right: Column) -> Column:
     """The edits that replace each word by the one at the same position, with its blank."""
 

@@ -106,5 +106,18 @@ def test_the_shortcuts_to_edit_similarity_are_exact(spark):
     assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
 
 
+def test_cutting_common_ends_keeps_the_edit_distance(spark):
+    draw = random.Random(1)
+
+    def few_words(most):
+        return draw.choices(["a", "b", "ab", "aé"], k=draw.randint(0, most))
+
+    ends = [(few_words(4), few_words(4)) for _ in range(400)]
+    pairs = [tuple(" ".join(start + few_words(3) + end) for _ in "ab") for start, end in ends]
+    texts = frame(spark, {"one": "string", "other": "string"}, pairs)
+    found = texts.select(edit_similar(F.col("one"), F.col("other"), 0.8)).collect()
+    assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
