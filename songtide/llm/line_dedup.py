@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songtide.llm.buckets import in_shared_buckets, linked_groups, with_both
+from songtide.llm.buckets import linked_groups, with_both
 from songtide.llm.components import with_component
 from songtide.llm.corpus import identified
 from songtide.llm.hamming import BITS, BlockTables, distance
@@ -68,8 +68,7 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         occurrences = scratch.save(_fingerprinted_lines(docs))
         lines = scratch.save(occurrences.groupBy(*_LINE).agg(F.count("*").alias("uses")))
-        entries = lines.select(setup.tables.buckets(F.col("fingerprint")), *_LINE)
-        members = scratch.save(in_shared_buckets(entries))
+        members = scratch.save(_bucket_members(lines, setup, scratch))
         texts = scratch.save(_normalised_lines(matching(occurrences, members, _LINE), docs))
         confirm = partial(_linked_pairs, texts=texts, setup=setup, scratch=scratch)
         components = linked_groups(_as_nodes(members), confirm, scratch)
@@ -110,6 +109,21 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     return F.when(may_fit, _with_value(middles, words_fit)).otherwise(False)
 
 
+def _bucket_members(lines: DataFrame, setup: FuzzyLines, scratch: Scratch) -> DataFrame:
+    """Each line with every ``bucket`` in which it may have a link.
+
+    Most shared buckets hold two lines that met by chance. The exclusive or of their fingerprints
+    shows that they are too far apart, before any pair is made or any text is fetched.
+    """
+    entries = lines.select(setup.tables.buckets(F.col("fingerprint")), *_LINE)
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.bit_count(F.bit_xor("fingerprint")).alias("apart")
+    )
+    may_link = f"members > 2 OR members = 2 AND apart <= {setup.max_distance}"
+    promising = scratch.save(buckets.where(may_link).select("bucket"))
+    return entries.join(promising.hint("shuffle_hash"), "bucket", "left_semi")
+
+
 def _linked_pairs(
     pairs: DataFrame, texts: DataFrame, setup: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
