@@ -19,7 +19,9 @@ from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch, materialise
 
 # ASCII controls, blanks and punctuation, the same of Latin-1, and Unicode's general punctuation.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{206F}]+"
+# Java looks single characters of a class up in a table, but tries its ranges one after the other.
+_LATIN_SEPARATORS = [rf"\x{code:02X}" for code in range(0xC0) if not bytes([code]).isalnum()]
+SEPARATOR = rf"[{''.join(_LATIN_SEPARATORS)}\u2000-\u206F]"
 
 # The hash of its text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "variant"]
@@ -199,13 +201,9 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: Column) -> Column:
-    """A line's normalised words, with an empty one at an end that has separators."""
-    return F.split(F.lower(line), SEPARATORS)
-
-
-def _joined(words: Column) -> Column:
-    return F.trim(F.concat_ws(" ", words))
+def _normalised(line: Column) -> Column:
+    """A line's words in lower case, between single blanks. A lone blank needs no replacing."""
+    return F.trim(F.regexp_replace(F.lower(line), f"{SEPARATOR}(?:{SEPARATOR}+|(?<! ))", " "))
 
 
 def _as_nodes(lines: DataFrame) -> DataFrame:
@@ -219,10 +217,10 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """
     docs = computed_once(docs.drop("variant"), variant=F.xxhash64("text"))
     lines = docs.select(*_DOCUMENT, F.posexplode(_lines("text")).alias("line", "raw"))
-    split = lines.select(*_PLACE, _words(F.col("raw")).alias("words"))
-    normalised, known = _joined(F.col("words")), [*_PLACE, "digest", "length"]
-    digested = computed_once(split, digest=F.xxhash64(normalised), length=F.length(normalised))
-    distinct = digested.select(*known, F.array_distinct("words").alias("words"))
+    normalised = lines.select(*_PLACE, _normalised(F.col("raw")).alias("text"))
+    digested = computed_once(normalised, digest=F.xxhash64("text"), length=F.length("text"))
+    known = [*_PLACE, "digest", "length"]
+    distinct = digested.select(*known, F.array_distinct(F.split("text", " ")).alias("words"))
     starts = f"explode(sequence(0, size(words) - 1, {_VOTERS})) AS start"
     voters = range(_VOTERS)
     hashed = distinct.selectExpr("*", starts).selectExpr(
@@ -254,7 +252,7 @@ def _normalised_lines(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     found = docs.join(wanted.hint("shuffle_hash"), _DOCUMENT)
     split = computed_once(found.select("text", "wanted"), lines=_lines("text"))
     picked = split.select("lines", F.inline("wanted"))
-    text = _joined(_words(F.get("lines", "line")))
+    text = _normalised(F.get("lines", "line"))
     return picked.select("node", text.alias("text")).distinct()
 
 

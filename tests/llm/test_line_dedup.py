@@ -82,6 +82,18 @@ def test_first_occurrences_stay_and_odd_rows_are_defined(spark, only_native_plan
     ]
 
 
+def test_any_run_of_separators_parts_words_and_nothing_else_does(spark):
+    separators = "\x00\t /:@[_`{\x7f\xa0\xbf\u2000\u206f"
+    runs = [run for mark in separators for run in (mark, f" {mark}", f"{mark} ", mark * 3)]
+    copies = "\n".join(f"{run}a{run}b{run}" for run in runs)
+    others = "\n".join(f"a{mark}b" for mark in "09AZ\xc0\u1ffe\u2070")
+    assert rows_of(dedup_lines(documents(spark, [(1, "a b"), (2, copies), (3, others)]))) == [
+        (1, "a b", 1, []),
+        (2, "", len(runs), list(range(len(runs)))),
+        (3, others, 7, []),
+    ]
+
+
 def test_crowds_of_near_copies_give_the_groups_of_all_pairs(spark):
     draw = random.Random(1)
     bases = [prose(draw, size) for size in (6, 20, 60, 60, 120)]
