@@ -28,8 +28,9 @@ _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "line"]
 # Two hashes and its length stand for a normalised line.
 _LINE = ["digest", "fingerprint", "length"]
-# A double holds two whole sums below this, and adding doubles needs no check for overflow.
-_LANE = 2**26
+# A double holds two whole sums of this width, and adding doubles needs no check for overflow.
+_LANE_BITS = 26
+_LANE = 2**_LANE_BITS
 # Updating a sum costs far more than working out a vote, so this many words vote in one row.
 _VOTERS = 4
 _PIECE_CHARACTERS = 400
@@ -234,11 +235,28 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
         return F.sum(F.expr(" + ".join(f"({lanes[n]}) * weight{n}" for n in voters)))
 
     half = F.sum(F.expr(" + ".join(f"weight{n}" for n in voters))) / 2
-    tallies = F.array(*map(tally, reversed(range(BITS // 2))))
-    voted = hashed.groupBy(*known).agg(half.alias("half"), tallies.alias("tallies"))
-    bits = f"IF(both % {_LANE}D > half, 1L, 0L) | IF(floor(both / {_LANE}D) > half, {2**32}L, 0L)"
-    fingerprint = f"aggregate(tallies, 0L, (bits, both) -> shiftleft(bits, 1) | {bits})"
-    return voted.where("half > 0").selectExpr(*known, f"{fingerprint} AS fingerprint")
+    tallies = [tally(bit).alias(f"tally{bit}") for bit in range(BITS // 2)]
+    voted = hashed.groupBy(*known).agg(half.alias("half"), *tallies)
+    return _with_majority(voted.where("half > 0")).select(*known, "fingerprint")
+
+
+def _with_majority(voted: DataFrame) -> DataFrame:
+    """Add the ``fingerprint`` of the bits that got more than ``half`` of the votes.
+
+    Both lanes of a tally are lifted so far that just a majority reaches their top bit. That keeps
+    the generated code small enough for the JVM to compile, which 64 comparisons do not.
+    """
+
+    def quarters(first: int) -> Column:
+        """Sixteen bits from ``first`` on in the low lane, and those 32 further in the high one."""
+        lifted = [f"ifnull(floor(tally{first + n} + lift), 0)" for n in range(16)]
+        bits = [f"({lifted[n]} >> {_LANE_BITS - 1 - n}) & {(_LANE + 1) << n}L" for n in range(16)]
+        return F.expr(" | ".join(bits))
+
+    lift = (_LANE / 2 - 1 - F.floor("half")) * (_LANE + 1)
+    packed = voted.withColumn("lift", lift).withColumns({"even": quarters(0), "odd": quarters(16)})
+    even, odd = (f"({name} & 65535 | ({name} >> {_LANE_BITS} << 32))" for name in ("even", "odd"))
+    return packed.withColumn("fingerprint", F.expr(f"{even} | ({odd} << 16)"))
 
 
 def _normalised_lines(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
