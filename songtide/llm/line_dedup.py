@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.llm.buckets import linked_groups, with_both
-from songtide.llm.components import with_component
+from songtide.llm.components import connected_components, with_component
 from songtide.llm.corpus import identified
 from songtide.llm.hamming import BITS, BlockTables, distance
-from songtide.operators.joins import attach, matching
+from songtide.llm.probing import close_fingerprints
+from songtide.operators.joins import attach, matching, not_matching
 from songtide.operators.projection import computed_once
 from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch, materialise
@@ -37,17 +38,19 @@ _PIECE_CHARACTERS = 400
 _LONG_CHARACTERS = 4 * _PIECE_CHARACTERS
 # Each word of a piece is spelt as one character, and up to this many take one byte each.
 _PIECE_WORDS = 127
+# Up to this many fingerprints, pairing a group with itself costs less than tiles of its own.
+_SMALL_GROUP = 32
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
     """When two different normalised lines are linked.
 
-    They are compared if their SimHashes meet in one of the ``tables``, as all within its radius
-    do, and differ in at most ``max_distance`` bits. They are linked if one minus their edit
-    distance over the longer one's length is at least ``min_similarity``. One changed word moves the
-    SimHash of a short line further than that of a long one, so short near copies are found less
-    often.
+    They are linked if their SimHashes differ in at most ``max_distance`` bits, and one minus their
+    edit distance over the longer one's length is at least ``min_similarity``. All such pairs end in
+    one group. The ``tables`` only connect crowds of near copies early, and do not change the
+    result. One changed word moves the SimHash of a short line further than that of a long one, so
+    short near copies lie beyond ``max_distance`` more often.
     """
 
     tables: BlockTables = BlockTables(radius=3, blocks=5)
@@ -75,6 +78,7 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
         texts = scratch.save(_normalised_lines(matching(occurrences, members, _LINE), docs))
         confirm = partial(_linked_pairs, texts=texts, setup=setup, scratch=scratch)
         components = linked_groups(_as_nodes(members), confirm, scratch)
+        components = _completed(components, lines, occurrences, docs, setup, scratch)
         removed = materialise(_later_occurrences(occurrences, lines, components, scratch))
     return _without_lines(docs, removed)
 
@@ -127,14 +131,71 @@ def _bucket_members(lines: DataFrame, setup: FuzzyLines, scratch: Scratch) -> Da
     return entries.join(promising.hint("shuffle_hash"), "bucket", "left_semi")
 
 
-def _linked_pairs(
-    pairs: DataFrame, texts: DataFrame, setup: FuzzyLines, scratch: Scratch
+def _completed(
+    components: DataFrame,
+    lines: DataFrame,
+    occurrences: DataFrame,
+    docs: DataFrame,
+    setup: FuzzyLines,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Sift pairs by fingerprint and length, and compare the texts of those that remain."""
+    """Merge the components along all links within ``max_distance``, met in a table or not.
+
+    Each component first tries only its closest pair. That joins stragglers to their crowd, after
+    which their many other pairs with it need no edit distance.
+    """
+    pairs = scratch.save(_pairs_across(components, lines, setup, scratch))
+    if pairs.isEmpty():
+        return components
+    ends = pairs.selectExpr("inline(array(a, b))")
+    texts = scratch.save(_normalised_lines(matching(occurrences, ends, _LINE), docs))
+
+    def merged(known: DataFrame, tried: DataFrame) -> DataFrame:
+        links = scratch.save(_linked_pairs(tried.select("a", "b"), texts, setup, scratch))
+        return known if links.isEmpty() else connected_components(links.union(known), scratch)
+
+    apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
+    sides = pairs.withColumn("side", F.explode(F.array("a_component", "b_component")))
+    closest = sides.groupBy("side").agg(F.min(F.struct(apart, "a", "b")).alias("pair"))
+    closest = scratch.save(closest.select("pair.a", "pair.b"))
+    components = merged(components, closest)
+    labels = with_component(texts.select("node"), components)
+    rest = with_both(pairs.select("a", "b"), labels, "component")
+    rest = rest.where("a_component != b_component")
+    return merged(components, not_matching(rest, closest, ["a", "b"]))
+
+
+def _pairs_across(
+    components: DataFrame, lines: DataFrame, setup: FuzzyLines, scratch: Scratch
+) -> DataFrame:
+    """All pairs ``a``, ``b`` that may link an ``a_component`` to another ``b_component``."""
+    nodes = with_component(_as_nodes(lines.select(*_LINE)), components)
+    nodes = scratch.save(nodes.select("node.fingerprint", "node", "component"))
+    sole = F.expr("if(min(component.digest) = max(component.digest), min(component.digest), NULL)")
+    owned = scratch.save(nodes.groupBy("fingerprint").agg(sole.alias("owner")))
+    crowds = owned.groupBy("owner").count().where(F.col("count") > _SMALL_GROUP)
+    points = attach(owned, crowds.selectExpr("owner", "owner AS crowd"), ["owner"])
+    pairs = close_fingerprints(scratch.save(points.drop("owner")), setup.max_distance, scratch)
+    for end in "ab":
+        found = nodes.selectExpr("fingerprint", f"node AS {end}", f"component AS {end}_component")
+        pairs = attach(pairs.withColumnRenamed(end, "fingerprint"), found, ["fingerprint"], "inner")
+        pairs = pairs.drop("fingerprint")
+    return pairs.where(F.expr("a_component != b_component") & _may_link(setup))
+
+
+def _may_link(setup: FuzzyLines) -> Column:
+    """Whether the fingerprints and lengths of the lines ``a`` and ``b`` allow a link."""
     apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
     lengths = F.col("a.length"), F.col("b.length")
     may_fit = F.abs(lengths[0] - lengths[1]) <= _most_edits(lengths, setup.min_similarity)
-    close = scratch.save(pairs.where((apart <= setup.max_distance) & may_fit).distinct())
+    return (apart <= setup.max_distance) & may_fit
+
+
+def _linked_pairs(
+    pairs: DataFrame, texts: DataFrame, setup: FuzzyLines, scratch: Scratch
+) -> DataFrame:
+    """Sift pairs by fingerprint and length, and compare the texts of those that remain."""
+    close = scratch.save(pairs.where(_may_link(setup)).distinct())
     is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
     spread = close.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     return with_both(spread, texts, "text").where(is_similar).select("a", "b")

@@ -38,7 +38,6 @@ def expected_documents(spark, rows, setup=FuzzyLines()):
     def are_linked(one, other):
         return words[one] == words[other] or (
             bits_apart(prints[one], prints[other]) <= setup.max_distance
-            and any(not (prints[one] ^ prints[other]) & mask for mask in setup.tables.masks())
             and is_similar(" ".join(words[one]), " ".join(words[other]))
         )
 
@@ -106,6 +105,18 @@ def test_crowds_of_near_copies_give_the_groups_of_all_pairs(spark):
     assert sum(len(row[3]) for row in found) > len(lines) - len(set(map(tuple, lines))) + 30
 
 
+def test_lightly_edited_lines_are_recalled_against_edit_similarity_alone(spark, only_native_plans):
+    draw = random.Random(1)
+    bases = [prose(draw, size) for size in (30, 60, 120) for _ in range(40)]
+    pairs = [(" ".join(own), " ".join(edited(draw, own, len(own) // 30))) for own in bases]
+    assert all(is_similar(*pair) for pair in pairs)
+    rows = list(enumerate(map("\n".join, pairs)))
+    found = rows_of(dedup_lines(documents(spark, rows)))
+    for first in range(0, len(found), 40):
+        assert sum(row[3] == [1] for row in found[first : first + 40]) >= 0.9 * 40
+    assert found == expected_documents(spark, rows)
+
+
 def test_the_shortcuts_to_edit_similarity_are_exact(spark):
     draw = random.Random(1)
     pairs = [("abcde", "abcdx"), ("abcd", "abcx"), ("ab cd efgh", "abc defgh"), ("a", "a b")]
