@@ -2,8 +2,9 @@
 
 A target and a background n-gram model have the same vocabulary, order and smoothing. Their counts
 are exact, cover all documents and never meet in one place. Each chunk of a few megabytes sends its
-distinct n-grams to the shards that own them, and gets their totals back. An n-gram therefore
-travels once per chunk however frequent it is, and the number of shards follows the corpus.
+distinct terms to the shards that own them and gets their ids back, and then does the same for the
+totals of its n-grams. A term or n-gram therefore travels once per chunk however frequent it is, and
+the number of shards follows the corpus.
 """
 
 from __future__ import annotations
@@ -21,15 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.llm.corpus import identified
-from songtide.llm.terms import WORDS_AND_MARKS, Terms, chunks, owners, scramble, split_terms
+from songtide.llm.terms import WORDS_AND_MARKS, chunks, owners, scramble, split_terms
 from songtide.sources.scratch import Scratch, materialise
 
-# An n-gram is the ids of its tokens side by side in one number. No id is 0.
-_ID_BITS = 21
+# No id is 0, so n-grams of different orders differ.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_KEY_BITS = 63
 _TOKENS_PER_SHARD = 1_000_000
 
 _CHUNKS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens binary"
+_IDS = "shard long, chunk long, ids binary, known long"
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
 
 
@@ -37,21 +39,19 @@ _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy
 class NgramModel:
     """The shape of both models.
 
-    The vocabulary is the ``vocabulary_size`` most frequent terms that the corpus uses ``min_count``
-    times or more; any other term is the unknown token. Each order is smoothed by ``prior``
+    The vocabulary is all the terms that the corpus uses ``min_count`` times or more, however many
+    they are; any other term is the unknown token. Each order is smoothed by ``prior``
     pseudo-counts, which are shared out by the order below, down to the uniform distribution. The
     background's counts are scaled down to the target's size, so that neither model is the sharper.
     """
 
     order: int = 2
-    vocabulary_size: int = 250_000
     min_count: int = 2
     prior: float = 500.0
 
     def __post_init__(self) -> None:
-        fits = 1 <= self.order <= 3 and 0 <= self.vocabulary_size <= 2**_ID_BITS - _FIRST_WORD
-        if not fits or self.prior <= 0:
-            raise ValueError("need an order of 1 to 3, up to two million terms and a prior above 0")
+        if not 1 <= self.order <= 3 or self.prior <= 0:
+            raise ValueError("need an order of 1 to 3 and a prior above 0")
 
 
 def cross_entropy_difference(
@@ -68,16 +68,13 @@ def cross_entropy_difference(
     and one for its end, which is all that an empty text has. An empty target is a uniform model.
     """
     docs = identified(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(docs, model)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    outcomes = len(vocabulary) + _FIRST_WORD - 1
     with Scratch(docs.sparkSession) as scratch:
-        encoded = docs.mapInArrow(lambda batches: _encode(shared.value, batches), _CHUNKS)
-        encoded = scratch.save(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+        encoded, known, id_bits = _encoded(docs, model.min_count, scratch)
+        outcomes = known + _FIRST_WORD - 1
         documents, tokens = _corpus_sizes(encoded)
         shards = int(tokens[1]) * max(1, model.order - 1) // _TOKENS_PER_SHARD + 1
         requests = encoded.mapInArrow(
-            lambda batches: _requests(model, shards, batches),
+            lambda batches: _requests(model, id_bits, shards, batches),
             "shard long, chunk long, ngrams binary, counts binary",
         )
         answers = requests.groupBy("shard").applyInArrow(
@@ -85,48 +82,98 @@ def cross_entropy_difference(
         )
 
         def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-            return _score(model, outcomes, documents, tokens, shards, chunk, totals)
+            return _score(model, id_bits, outcomes, documents, tokens, shards, chunk, totals)
 
         together = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         difference = F.col("target_entropy") - F.col("background_entropy")
         return materialise(together.applyInArrow(score, _SCORES).withColumn("score", difference))
 
 
-def _vocabulary(docs: DataFrame, model: NgramModel) -> np.ndarray:
-    """The hashes of the vocabulary's terms, most frequent first."""
+def _encoded(docs: DataFrame, min_count: int, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """The chunks with ids as their tokens, the size of the vocabulary, and the bits of an id."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            terms = _terms(chunk)
-            uses = np.bincount(terms.codes, minlength=len(terms.hashes))
-            yield pa.record_batch({"term": terms.hashes.view(np.int64), "uses": uses})
+    def number(requests: pa.Table) -> pa.Table:
+        return _number_terms(min_count, shards, requests)
 
-    counted = docs.select("text").mapInArrow(count, "term long, uses long")
-    totals = counted.groupBy("term").agg(F.sum("uses").alias("uses"))
-    frequent = totals.where(F.col("uses") >= model.min_count).orderBy(F.desc("uses"), "term")
-    return frequent.limit(model.vocabulary_size).toArrow()["term"].to_numpy().view(np.uint64)
+    def encode(chunk: pa.Table, ids: pa.Table) -> pa.Table:
+        return _encode(shards, chunk, ids)
 
-
-def _terms(chunk: pa.RecordBatch) -> Terms:
-    return split_terms(pc.ascii_lower(chunk["text"]), WORDS_AND_MARKS)
+    with Scratch(docs.sparkSession) as interim:
+        split = docs.mapInArrow(_split, f"{_CHUNKS}, n_terms long, terms binary, uses binary")
+        split = interim.save(split.withColumn("chunk", F.monotonically_increasing_id()))
+        shards = (split.agg(F.sum("n_terms")).first()[0] or 0) // _TOKENS_PER_SHARD + 1
+        requests = split.select("chunk", "terms", "uses").mapInArrow(
+            lambda batches: _term_requests(shards, batches),
+            "shard long, chunk long, terms binary, uses binary",
+        )
+        answers = interim.save(requests.groupBy("shard").applyInArrow(number, _IDS))
+        by_shard = answers.groupBy("shard").agg(F.max("known").alias("known"))
+        known, most = (size or 0 for size in by_shard.agg(F.sum("known"), F.max("known")).first())
+        texts = split.drop("n_terms", "uses")
+        together = texts.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        encoded = scratch.save(together.applyInArrow(encode, f"{_CHUNKS}, chunk long"))
+    return encoded, known, (_FIRST_WORD + most * shards).bit_length()
 
 
-def _encode(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(vocabulary)
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks whose tokens are places among their own ``terms``, from 1; 0 ends a document."""
     for chunk in chunks(batches, "text"):
-        terms = _terms(chunk)
-        places = index.get_indexer(terms.hashes)
-        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)[terms.codes]
+        terms = split_terms(pc.ascii_lower(chunk["text"]), WORDS_AND_MARKS)
         yield pa.record_batch(
             {
                 "doc_ids": [chunk["doc_id"].to_numpy()],
                 "in_target": [chunk["in_target"].to_pylist()],
                 "lengths": [np.diff(terms.borders) + 1],
-                "tokens": [_pack(np.insert(ids, terms.borders[1:], _BOUNDARY))],
+                "tokens": [_pack(np.insert(terms.codes + 1, terms.borders[1:], 0))],
+                "n_terms": [len(terms.hashes)],
+                "terms": [_pack(terms.hashes.view(np.int64))],
+                "uses": [_pack(np.bincount(terms.codes, minlength=len(terms.hashes)))],
             }
         )
 
 
+def _term_requests(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (row for batch in batches for row in batch.to_pylist()):
+        terms, uses = _unpack(chunk["terms"]), _unpack(chunk["uses"])
+        requests = [
+            {
+                "shard": shard,
+                "chunk": chunk["chunk"],
+                "terms": _pack(terms[places]),
+                "uses": _pack(uses[places]),
+            }
+            for shard, places in _by_shard(terms, shards)
+        ]
+        if requests:
+            yield pa.RecordBatch.from_pylist(requests)
+
+
+def _number_terms(min_count: int, shards: int, requests: pa.Table) -> pa.Table:
+    """Answer each of a shard's requests with the ``ids``, and say how many terms are ``known``.
+
+    Shards take turns in the ids, each with its commonest terms first, since small ids pack well.
+    """
+    terms = [_unpack(packed) for packed in requests["terms"].to_pylist()]
+    codes = pd.factorize(np.concatenate(terms), sort=True)[0]
+    totals = np.bincount(codes, np.concatenate(list(map(_unpack, requests["uses"].to_pylist()))))
+    known = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals >= min_count)]
+    ids = np.full(len(totals), _UNKNOWN)
+    ids[known] = _FIRST_WORD + requests["shard"][0].as_py() + shards * np.arange(len(known))
+    answers = np.split(ids[codes], np.cumsum([len(asked) for asked in terms[:-1]], dtype=int))
+    numbered = requests.select(["shard", "chunk"]).append_column("ids", [list(map(_pack, answers))])
+    return numbered.append_column("known", [[len(known)] * len(answers)])
+
+
+def _encode(shards: int, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    terms, places = (_unpack(chunk[name][0].as_py()) for name in ("terms", "tokens"))
+    answer_of = dict(zip(answers["shard"].to_pylist(), answers["ids"].to_pylist()))
+    ids = np.full(len(terms) + 1, _BOUNDARY)
+    for shard, owned in _by_shard(terms, shards):
+        ids[owned + 1] = _unpack(answer_of[shard])
+    kept = chunk.drop_columns("terms")
+    return kept.set_column(kept.column_names.index("tokens"), "tokens", [[_pack(ids[places])]])
+
+
 def _corpus_sizes(encoded: DataFrame) -> np.ndarray:
     """The numbers of documents and of tokens, each for the target and for the background."""
     sizes = encoded.selectExpr("inline(arrays_zip(in_target, lengths))").selectExpr(
@@ -135,18 +182,26 @@ def _corpus_sizes(encoded: DataFrame) -> np.ndarray:
     return np.array([size or 0 for size in sizes.first()]).reshape(2, 2)
 
 
-def _ngrams(chunk: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(chunk: dict, order: int, id_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """For each order, the n-gram that ends at each token; and the borders of the documents."""
     tokens, borders = _unpack(chunk["tokens"]), np.cumsum([0, *chunk["lengths"]])
-    ngrams, padding = [tokens], _BOUNDARY
-    for _ in range(1, order):
+    boundary = np.array([_BOUNDARY])
+    ngrams, padding = [tokens], boundary
+    for size in range(2, order + 1):
         contexts = np.roll(ngrams[-1], 1)
         contexts[borders[:-1]] = padding
-        ngrams.append(contexts << _ID_BITS | tokens)
-        padding = padding << _ID_BITS | _BOUNDARY
+        ngrams.append(_extended(contexts, tokens, size, id_bits))
+        padding = _extended(padding, boundary, size, id_bits)
     return np.array(ngrams), borders
 
 
+def _extended(contexts: np.ndarray, tokens: np.ndarray, size: int, id_bits: int) -> np.ndarray:
+    """N-grams of ``size`` ids: side by side in one number if they fit, and else a 64-bit hash."""
+    if size * id_bits <= _KEY_BITS:
+        return contexts << id_bits | tokens
+    return scramble(contexts.view(np.uint64)).view(np.int64) ^ tokens
+
+
 def _by_shard(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that owns some of the n-grams, with their places in ascending order."""
     owner = (scramble(ngrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
@@ -157,10 +212,10 @@ def _by_shard(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray
 
 
 def _requests(
-    model: NgramModel, shards: int, batches: Iterable[pa.RecordBatch]
+    model: NgramModel, id_bits: int, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in (row for batch in batches for row in batch.to_pylist()):
-        ngrams, _ = _ngrams(chunk, model.order)
+        ngrams, _ = _ngrams(chunk, model.order, id_bits)
         distinct, background = np.unique(ngrams, return_counts=True)
         in_target = np.repeat(chunk["in_target"], chunk["lengths"])
         learned, uses = np.unique(ngrams[:, in_target], return_counts=True)
@@ -191,6 +246,7 @@ def _answer(requests: pa.Table) -> pa.Table:
 
 def _score(
     model: NgramModel,
+    id_bits: int,
     outcomes: int,
     documents: np.ndarray,
     tokens: np.ndarray,
@@ -200,7 +256,7 @@ def _score(
 ) -> pa.Table:
     """Score one chunk. Arrays of two rows hold the target's values, then the background's."""
     (chunk,) = encoded.to_pylist()
-    ngrams, borders = _ngrams(chunk, model.order)
+    ngrams, borders = _ngrams(chunk, model.order, id_bits)
     codes, distinct = pd.factorize(ngrams.ravel(), sort=True)
     answer_of = dict(zip(answers["shard"].to_pylist(), answers["counts"].to_pylist()))
     totals = np.empty((2, len(distinct)), np.int64)

@@ -66,6 +66,31 @@ def test_scores_are_those_of_models_without_the_document(spark, monkeypatch, ord
     assert np.allclose(rows_of(found), expected_scores(rows, range(targets), model))
 
 
+def test_every_repeated_term_of_a_large_vocabulary_keeps_its_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_TOKENS_PER_SHARD", 100_000)
+    common = " ".join(f"w{number}" for number in range(260_000))
+    rows = list(enumerate(["rare words", "rare words too", f"{common} {common} {common}"]))
+    model = NgramModel(prior=3.0)
+    found = cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 2, model)
+    assert np.allclose(rows_of(found), expected_scores(rows, range(2), model))
+
+
+def test_ngrams_too_wide_for_one_number_are_still_told_apart():
+    tokens = np.random.default_rng(1).integers(1, 9, 3_000)
+    tokens[tokens > 4] <<= 32
+    chunk = {"tokens": cross_entropy._pack(tokens), "lengths": [len(tokens)]}
+    keys = cross_entropy._ngrams(chunk, 3, 36)[0].ravel()
+    padded = [1, 1, *tokens]
+    grams = [tuple(padded[at + 3 - n : at + 3]) for n in (1, 2, 3) for at in range(len(tokens))]
+    assert len(set(keys)) == len(set(grams)) == len(set(zip(keys, grams)))
+
+
+def test_documents_without_any_term(spark):
+    rows = [(0, ""), (1, None), (2, " ")]
+    found = cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 2)
+    assert np.allclose(rows_of(found), expected_scores(rows, range(2), NgramModel()))
+
+
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, data_dir):
     quality = {row["doc_id"]: row["quality"] for row in input_rows(data_dir, "labels")}
     learned = [doc_id for doc_id, good in quality.items() if good][::2]
