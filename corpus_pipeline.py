@@ -17,7 +17,7 @@ from songtide.llm.corpus import read_table
 from songtide.llm.exact_dedup import exact_duplicates
 from songtide.llm.importance import select_like_labelled
 from songtide.llm.minhash import near_duplicates
-from songtide.llm.queries import packing_layout, training_mix
+from songtide.llm.queries import packed_tokens, training_mix
 from songtide.llm.selection import keep_documents, keep_texts, repeat_documents
 from songtide.sources.scratch import Scratch, materialise
 
@@ -43,8 +43,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated ones too, in a sequence of 1,024 tokens."""
-    return packing_layout(docs)
+    """Place every piece of every row, repeated ones too, in a sequence of 1,024 tokens.
+
+    Each piece comes with its ``token_ids``, its ``sequence_id`` and its ``offset`` there.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -64,10 +64,18 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_layout`` with each piece's ``token_ids``, which fill the sequences."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from songtide.llm.packing import assemble_sequences
+from songtide.llm.queries import END_OF_DOCUMENT
 from tests.llm.builders import ODD_TEXTS, assert_gapless, documents, edited, prose, table
 
 JUNK = range(100, 110)
@@ -47,6 +51,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, scratch, tmp_p
     assert_gapless(pieces, 1024)
 
 
+def test_the_sequences_hold_the_tokens_of_every_document(spark, tokenizer_path, tmp_path):
+    draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path)
+    rows = list(enumerate(" ".join(prose(draw, size)) for size in (0, 5, 40, 200, 1_500)))
+    packed = corpus_pipeline.STAGES[-1][1](spark, documents(spark, rows), str(tmp_path))
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "token_ids").collect())
+    found = {doc_id: [] for doc_id, _ in rows}
+    for piece in packed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    assert found == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for doc_id, text in rows
+    }
+
+
 def test_no_documents(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
