@@ -1,11 +1,12 @@
 """Genres from sound, learned from the tags that posters put after a song's name.
 
 The model is linear discriminant analysis: each genre is a normal distribution around its own mean,
-and all have the same covariance. One scan sums up what that takes, whatever the number of tracks.
+and all have the same covariance. Spark sums up what that takes, whatever the number of tracks.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -24,8 +25,6 @@ from songtide.schemas import FEATURES
 
 log = logging.getLogger(__name__)
 
-MAX_GENRES = 100
-
 # Keeps the covariance invertible when a feature is constant within every genre.
 _RIDGE = 1e-3
 # Further decimals depend on the order in which a cluster happened to add up partial sums.
@@ -60,23 +59,23 @@ class GenreModel:
     weights: list[list[float]]
 
     @classmethod
-    def fit(cls, tracks: DataFrame, max_genres: int = MAX_GENRES) -> GenreModel:
-        """Learn from labelled tracks. Tags are free text, so the genres are the most used ones."""
+    def fit(cls, tracks: DataFrame) -> GenreModel:
+        """Learn from labelled tracks. Every tag is a genre, and the most used come first."""
         scaling, upper = Scaling.fit(tracks, FEATURES), np.triu_indices(len(FEATURES))
         products = [F.avg(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i, j in zip(*upper)]
+        standardised = tracks.selectExpr("label", *scaling.expressions())
         summaries = (
-            tracks.selectExpr("label", *scaling.expressions())
-            .groupBy("label")
-            .agg(F.count("*").alias("tracks"), F.array(*map(F.avg, FEATURES)), F.array(*products))
+            standardised.groupBy("label")
+            .agg(F.count("*").alias("tracks"), F.array(*map(F.avg, FEATURES)))
             .orderBy(F.desc("tracks"), "label")
-            .take(max_genres)
+            .collect()
         )
         if not summaries:
             return cls(scaling, [], [])
         genres, *columns = zip(*summaries)
-        counts, means, moments = map(np.array, columns)
+        counts, means = map(np.array, columns)
         shares, covariance = counts / counts.sum(), np.zeros((len(FEATURES), len(FEATURES)))
-        covariance[upper] = covariance.T[upper] = shares @ moments
+        covariance[upper] = covariance.T[upper] = standardised.agg(F.array(*products)).first()[0]
         covariance += _RIDGE * np.eye(len(FEATURES)) - (means.T * shares) @ means
         slopes = np.linalg.solve(covariance, means.T).T
         constants = np.log(shares) - (slopes * means).sum(axis=1) / 2
@@ -101,7 +100,7 @@ class GenreModel:
         scored = computed_once(tracks, point=point).withColumn("weights", weights)
         scored = computed_once(scored, scores=F.expr(f"transform(weights, own -> {score})"))
         best = F.expr("int(array_position(scores, array_max(scores))) - 1")
-        genre = F.get(F.lit(self.genres).cast("array<string>"), best)
+        genre = F.get(F.from_json(F.lit(json.dumps(self.genres)), "array<string>"), best)
         return scored.select(*tracks.columns, genre.alias("genre"))
 
 

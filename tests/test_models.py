@@ -264,3 +264,12 @@ def test_a_tracks_label_is_the_tag_of_most_posts_before_the_test(spark):
         ("tie", "train", "dub step", "dub step"),
     ]
     assert rows_of(GenreModel.fit(tracks.limit(0)).predict(tracks), "genre") == [(None,)] * 3
+
+
+def test_every_tag_is_learned_however_many_there_are(spark):
+    centres = np.random.default_rng(1).random((300, len(FEATURES))).tolist()
+    rows = [(f'tag "{n}" é', *own) for n, own in enumerate(centres) for _ in range(1 + n % 3)]
+    tracks = frame(spark, {"label": "string", **dict.fromkeys(FEATURES, "double")}, rows)
+    model = GenreModel.fit(tracks)
+    assert len(model.genres) == len(centres)
+    assert model.predict(tracks).where("genre IS DISTINCT FROM label").isEmpty()
