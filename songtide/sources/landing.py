@@ -27,6 +27,7 @@ from songtide.operators.joins import attach
 from songtide.schemas import ARCHIVED_FILES, FOLDER, Columns, ddl, no_rows
 from songtide.session import shuffle_partitions
 from songtide.sources import folders
+from songtide.sources.unpacking import ESCAPED, unpack
 
 FOLDER_PLACEHOLDER = "{folder}"
 # The file endings that a landing may use. The content is tab-separated with all of them.
@@ -37,8 +38,6 @@ LINES_PER_FILE = 50_000
 BYTES_PER_BATCH = 64 * 2**30
 
 _LONGEST_NAME = 255
-# The characters that Spark writes as %XX in a folder name.
-_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # A name that cannot be a folder's gets an alias, which this table in the landing's root explains.
 _ALIAS = r"\A~[0-9a-f]{64}\z"
 _ALIASES = "_aliases"
@@ -191,6 +190,9 @@ class FolderLanding(Landing):
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with folders.batched_listing(self.spark):
             found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
+        # Spark reckons 4 MB for every file, and would start a task for each handful of small ones.
+        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        found = found.coalesce(tasks)
         return self.with_full_names(self._described(found).where(on_days("dt", days)))
 
     def arrivals(self) -> DataFrame:
@@ -248,14 +250,7 @@ class FolderLanding(Landing):
     def restore(self, archive: Landing, days: Days = None) -> None:
         """Unpack an archive's folders into this tree, which must not exist yet."""
         files = archive.files(days).where("dt IS NOT NULL")
-        (
-            files.withColumn("sub", _folder_name())
-            .repartition(shuffle_partitions(self.spark), "file_path")
-            .select(*FOLDER, "file_text")
-            .write.partitionBy(*FOLDER)
-            .option("maxRecordsPerFile", 1)
-            .text(self.root)
-        )
+        unpack(files.withColumn("sub", _folder_name()), self.root)
         self._record_aliases(files)
 
     def _record_aliases(self, landed: DataFrame) -> None:
@@ -290,7 +285,7 @@ def _in_path_ranges(files: DataFrame, days: Collection[date]) -> Column:
 
 def _folder_name() -> Column:
     """``sub`` itself or, if it is too long, holds NUL or looks like an alias, its alias."""
-    length = len("sub=") + F.octet_length("sub") + 2 * F.regexp_count("sub", F.lit(_ESCAPED))
+    length = len("sub=") + F.octet_length("sub") + 2 * F.regexp_count("sub", F.lit(ESCAPED))
     is_unfit = (length > _LONGEST_NAME) | F.col("sub").rlike(rf"\x00|{_ALIAS}")
     return F.when(is_unfit, F.concat(F.lit("~"), F.sha2("sub", 256))).otherwise(F.col("sub"))
 
