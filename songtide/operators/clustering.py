@@ -3,7 +3,8 @@
 Both operators take ``edges`` that list each link in both directions, as ``node``, ``other`` and
 ``weight``. They merge nodes level by level, so the graph shrinks geometrically and a chain of any
 length takes a logarithmic number of levels. A hub's edges are only ever aggregated or joined to a
-lookup, never brought together.
+lookup, never brought together. Lookups have a row per node and are new at every step, so they are
+not broadcast: that would take the graph through the driver again and again.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def modular_clusters(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, flo
     Every node needs a loop, if only of weight 0. Weights are whole numbers and all arithmetic is
     exact, which makes the outcome repeatable.
     """
-    edges = scratch.save(edges)
+    edges = scratch.save(_with_degrees(edges))
     total = edges.agg(F.sum("weight")).first()[0] or 1
     division = _Division(edges, _singles(edges), total, scratch)
     while True:
@@ -57,7 +58,7 @@ def modular_clusters(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, flo
             levels.append(coarser.improved())
         division, clusters = levels[0], _composed([level.clusters() for level in levels])
         if len(levels) > 1:
-            placed = division.nodes.select("node", "degree").join(clusters, "node")
+            placed = _looked_up(division.nodes.select("node", "degree"), clusters, "node")
             division = division.rearranged(scratch.save(placed))
         elif division.keenest is None:
             return clusters, float(division.quality) / total**2
@@ -72,21 +73,26 @@ class _Division:
 
     def __init__(self, edges: DataFrame, placed: DataFrame, total: int, scratch: Scratch, turn=0):
         self._edges, self._total, self._scratch, self._turn = edges, total, scratch, turn
-        volumes = placed.groupBy("cluster").sum("degree").toDF("target", "pull")
-        targets = placed.selectExpr("node AS other", "cluster AS target")
-        ends = attach(attach(edges, placed, ["node"]), targets, ["other"])
-        ties = ends.groupBy(*placed.columns, "target").agg(
-            F.sum("weight").alias("weight"), F.expr("sum(IF(node = other, 0, weight)) AS outward")
+        volumes = placed.groupBy("cluster").agg(F.sum("degree").alias("pull"))
+        targets = _looked_up(placed, volumes, "cluster").selectExpr(
+            "node AS other", "cluster AS target", "pull"
         )
-        is_home = "target = cluster"
-        merit = f"outward * {total}BD - degree * 1BD * (pull - IF({is_home}, degree, 0))"
+        # A node's loop tells which cluster is its own, so the edges are joined at one end only.
+        ends = _looked_up(edges, targets, "other")
+        ties = ends.groupBy("node", "degree", "target", "pull").agg(
+            F.sum("weight").alias("weight"),
+            F.expr("sum(IF(node = other, 0, weight)) AS outward"),
+            F.expr("bool_or(node = other) AS is_home"),
+        )
+        merit = f"outward * {total}BD - degree * 1BD * (pull - IF(is_home, degree, 0))"
         offer = f"struct({merit} AS merit, {self._lot('target')} AS lot, target, pull, weight)"
-        offers = attach(ties, volumes, ["target"]).groupBy(*placed.columns)
-        compared = offers.agg(
-            F.expr(f"max({offer}) FILTER (WHERE {is_home}) AS home"),
-            F.expr(f"max({offer}) FILTER (WHERE NOT {is_home}) AS best"),
+        compared = ties.groupBy("node", "degree").agg(
+            F.expr(f"max({offer}) FILTER (WHERE is_home) AS home"),
+            F.expr(f"max({offer}) FILTER (WHERE NOT is_home) AS best"),
+        )
+        self.nodes = scratch.save(
+            compared.selectExpr("*", "home.target AS cluster", "best.merit - home.merit AS gain")
         )
-        self.nodes = scratch.save(compared.withColumn("gain", F.expr("best.merit - home.merit")))
         self.quality, self.keenest = self.nodes.selectExpr(
             f"coalesce(sum(home.weight * {total}BD - degree * 1BD * home.pull), 0)",
             "max(IF(gain > 0, struct(gain, node), NULL)).node",
@@ -99,7 +105,7 @@ class _Division:
         return _Division(self._edges, placed, self._total, self._scratch, self._turn + 1)
 
     def contracted(self) -> _Division:
-        edges = self._scratch.save(_contracted(self._edges, self.clusters()))
+        edges = self._scratch.save(_with_degrees(_contracted(self._edges, self.clusters())))
         return _Division(edges, _singles(edges), self._total, self._scratch, self._turn + 1)
 
     def improved(self) -> _Division:
@@ -127,15 +133,22 @@ class _Division:
         return f"xxhash64({', '.join(columns)}, '{self._turn}')"
 
 
+def _looked_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    return attach(rows, lookup.hint("shuffle_hash"), [key])
+
+
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    return _looked_up(edges, edges.groupBy("node").agg(F.sum("weight").alias("degree")), "node")
+
+
 def _singles(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("cluster", F.col("node"))
+    return edges.where("node = other").selectExpr("node", "degree", "node AS cluster")
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The graph of the clusters. A node without a move stays as it is."""
     for end in ("node", "other"):
-        moved = attach(edges, moves.toDF(end, "cluster"), [end])
+        moved = _looked_up(edges, moves.toDF(end, "cluster"), end)
         edges = moved.withColumn(end, F.coalesce("cluster", end)).drop("cluster")
     return edges.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
@@ -144,6 +157,6 @@ def _composed(levels: Sequence[DataFrame]) -> DataFrame:
     """Where each node ends up after the moves of all levels, worked out from the smallest level."""
     ends = levels[-1]
     for moves in reversed(levels[:-1]):
-        onward = attach(moves, ends.toDF("cluster", "end"), ["cluster"])
+        onward = _looked_up(moves, ends.toDF("cluster", "end"), "cluster")
         ends = onward.selectExpr("node", "coalesce(end, cluster) AS cluster")
     return ends
