@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtide.functions.dates import Days, on_days
-from songtide.operators.joins import attach
+from songtide.operators.joins import attach, sift
 from songtide.schemas import LOOSE_MATCH, MASTER_FLAGS, MASTER_KEY, MASTER_REQUIRED, MASTER_ROW
 from songtide.sources.scratch import Scratch
 from songtide.sources.tables import FILE, Layout, Table
@@ -33,6 +33,7 @@ MASTER = Layout(
 
 # An incoming row lies in no file yet.
 _IS_INCOMING = f"{FILE} = ''"
+_PLACE = [*MASTER_KEY, FILE]
 
 
 class InvalidRows(ValueError):
@@ -54,8 +55,8 @@ def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, compared: D
     Raises ``InvalidRows`` if a key repeats or a required value is null.
     """
     incoming = rows.withColumn(FILE, F.lit(""))
-    # If the ids are few enough to broadcast, Spark moves this join down to the scan.
-    history = _tallied(stored, compared).join(rows.select("post_id"), "post_id", "left_semi")
+    related = sift(stored, rows, ["post_id"]).candidates
+    history = _tallied(related, compared).join(rows.select("post_id"), "post_id", "left_semi")
     with Scratch(master.spark) as scratch:
         plan = scratch.save(_planned(history.unionByName(_tallied(incoming, None))))
         keys, repeated, incomplete, days = plan.selectExpr(
@@ -67,9 +68,9 @@ def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, compared: D
         if repeated or incomplete:
             raise InvalidRows(f"{repeated} keys repeat and {incomplete} lack a required value")
         if days:
-            affected = stored.where(on_days("_meta_dt", days))
+            affected, kept = sift(stored.where(on_days("_meta_dt", days)), plan, _PLACE)
             both = affected.unionByName(incoming, allowMissingColumns=True)
-            master.rewrite(corrected(both, plan))
+            master.rewrite(corrected(both, plan), kept)
     return Change(keys, days)
 
 
@@ -82,9 +83,8 @@ def corrected(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows with their right flags; of a key with an incoming row, that or the stored one."""
     right_flags = F.struct(*MASTER_FLAGS).alias("right_flags")
     flags = {flag: F.coalesce(f"right_flags.{flag}", flag) for flag in MASTER_FLAGS}
-    place = [*MASTER_KEY, FILE]
     return (
-        attach(rows, plan.select(*place, right_flags, "is_replaced"), place)
+        attach(rows, plan.select(*_PLACE, right_flags, "is_replaced"), _PLACE)
         .where(f"coalesce(is_replaced, false) = ({_IS_INCOMING})")
         .withColumns(flags)
         .selectExpr(*rows.columns)

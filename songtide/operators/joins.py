@@ -10,10 +10,21 @@ small, and as in any equi-join, null keys match nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most so many words of 64 bits, however many keys are put in.
+_SIEVE_WORDS = 2**20
+
+
+class Sifted(NamedTuple):
+    """The rows that may have a partner in a join, and the rest, which certainly have none."""
+
+    candidates: DataFrame
+    rest: DataFrame
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a lookup with few rows per key."""
@@ -31,3 +42,19 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``. Keys may be hot on both sides."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Sifted:
+    """Split rows without a shuffle, so that a join with ``others`` has only candidates to move.
+
+    Each key of ``others`` sets one bit in a broadcast sieve of bounded size. The fuller it is, the
+    more rows are candidates in vain; a row with a partner always is one. Both sides must have keys
+    of the same types.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 6), {_SIEVE_WORDS})")
+    bit = f"shiftleft(1L, int({digest} & 63))"
+    sieve = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.expr(f"(coalesce(_bits, 0L) & {bit}) != 0")
+    return Sifted(*[marked.where(test).drop("_word", "_bits") for test in (passes, ~passes)])

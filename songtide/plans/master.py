@@ -15,14 +15,14 @@ from songtide.master import audits, library, repairs
 from songtide.master.load import QUARANTINE, catch_up, load_slice, quarantine_lines
 from songtide.master.snapshots import MASTER
 from songtide.master.staging import stage, staged_rows
-from songtide.operators.joins import attach, matching
+from songtide.operators.joins import attach, matching, sift
 from songtide.plans.sandbox import Sandbox
 from songtide.schemas import MASTER_KEY
 from songtide.sources.dataset import DataSet
 from songtide.sources.drills import StoppedWrite, StoppingTable
 from songtide.sources.landing import CombinedLanding, Landings
 from songtide.sources.records import POSTS, read_rows
-from songtide.sources.scratch import Scratch
+from songtide.sources.scratch import Scratch, materialise
 
 
 def master_staging(
@@ -119,7 +119,8 @@ def quoted_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = Landings(old.posts, CombinedLanding(old.tracks, lookups))
     master = sandbox.copy_master(data)
     load_slice(whole, master, sandbox.table(QUARANTINE))
-    return matching(master.read(), read_rows(old.posts.files(), POSTS), ["post_id"])
+    landed = materialise(read_rows(old.posts.files(), POSTS).select("post_id"))
+    return matching(sift(master.read(), landed, ["post_id"]).candidates, landed, ["post_id"])
 
 
 def retained_landing_load(

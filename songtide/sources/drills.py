@@ -20,9 +20,9 @@ class StoppingTable(Table):
         """The same stored table, with writes that stop."""
         return cls(table.spark, table.path, table.layout)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, is_spread: bool = False) -> None:
         """Replace the first partition that occurs in ``rows``, and raise ``StoppedWrite``."""
         partition = F.col(self.layout.partition)
         first = rows.agg(F.min(partition)).first()[0]
-        super().overwrite(rows.where(partition == first))
+        super().overwrite(rows.where(partition == first), is_spread)
         raise StoppedWrite(f"{self.path} was written up to partition {first}")

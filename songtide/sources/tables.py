@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from songtide.operators.joins import matching, not_matching
 from songtide.schemas import Columns, ddl, no_rows
+from songtide.session import default_setting
 from songtide.sources import folders
 from songtide.sources.scratch import Scratch
 
@@ -30,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_COMPRESSION = "zstd"
+# Rows take several times their stored size in memory, where a rewriting task sorts them.
+_REWRITTEN_PER_TASK = "32m"
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -93,9 +97,12 @@ class Table:
         """Add rows without touching the stored ones."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which must not come from this table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def overwrite(self, rows: DataFrame, is_spread: bool = False) -> None:
+        """Replace the partitions that occur in ``rows``, which must not come from this table.
+
+        Rows that already lie in tasks as they should in files say so with ``is_spread``.
+        """
+        writer = self._writer(rows, is_spread).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[date | int] | None) -> int:
@@ -110,20 +117,27 @@ class Table:
             nothing.write.mode("overwrite").parquet(folder)
         return offer.rows
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Replace partitions by rows that were derived from them, safely against a stop.
 
         Spark swaps partitions one after another, so a stop can leave some old, some new and one
         missing, and then the rows could not be derived again. They are therefore saved beside the
         table first, from where ``recover`` can finish the swap.
+
+        The partitions' other rows may be given as ``kept``, straight from a scan. They are written
+        back without a shuffle, and ``rows`` into sorted files beside theirs.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         pending = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
-        self._as_stored(rows).write.parquet(pending)
-        folders.mark(self.spark, f"{pending}/{_READY}")
-        self._publish(pending)
+        rows = self._as_stored(rows)
+        if kept is not None:
+            rows = self._as_stored(kept).union(self._spread(rows))
+        with default_setting(self.spark, "spark.sql.files.maxPartitionBytes", _REWRITTEN_PER_TASK):
+            rows.write.parquet(pending, compression=_COMPRESSION)
+            folders.mark(self.spark, f"{pending}/{_READY}")
+            self._publish(pending, is_spread=kept is not None)
         # The marker goes first, so that half-removed rows are never taken for a pending write.
         file_system, own_marker = folders.locate(self.spark, f"{pending}/{_READY}")
         file_system.delete(own_marker, False)
@@ -207,8 +221,9 @@ class Table:
             names = [name for name in names if name.removeprefix(prefix) in wanted]
         return [f"{self.path}/{name}" for name in names]
 
-    def _publish(self, pending: str) -> None:
-        self.overwrite(self.spark.read.schema(ddl(self.layout.stored_columns)).parquet(pending))
+    def _publish(self, pending: str, is_spread: bool = False) -> None:
+        rows = self.spark.read.schema(ddl(self.layout.stored_columns)).parquet(pending)
+        self.overwrite(rows, is_spread)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         annotations = [
@@ -217,17 +232,21 @@ class Table:
         ]
         return rows.selectExpr(*self.layout.columns, *annotations)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Spread a large partition over many files and keep a small one in few."""
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Spread a large partition over many tasks and keep a small one in few."""
+        layout = self.layout
+        if not layout.cluster:
+            return rows.hint("rebalance", layout.partition)
+        # Many copies of one row stay as spread out as they come in.
+        traced = rows.withColumn("_origin", F.spark_partition_id())
+        order = [layout.partition, *layout.cluster, "_origin"]
+        return traced.repartitionByRange(*order).drop("_origin")
+
+    def _writer(self, rows: DataFrame, is_spread: bool = False) -> DataFrameWriter:
         layout, rows = self.layout, self._as_stored(rows)
-        order = [layout.partition, *layout.cluster]
-        if layout.cluster:
-            # Many copies of one row stay as spread out as they come in.
-            traced = rows.withColumn("_origin", F.spark_partition_id())
-            spread = traced.repartitionByRange(*order, "_origin").drop("_origin")
-        else:
-            spread = rows.hint("rebalance", layout.partition)
-        return spread.sortWithinPartitions(*order).write.partitionBy(layout.partition)
+        spread = rows if is_spread else self._spread(rows)
+        writer = spread.sortWithinPartitions(layout.partition, *layout.cluster).write
+        return writer.partitionBy(layout.partition).option("compression", _COMPRESSION)
 
 
 @dataclass(frozen=True)
