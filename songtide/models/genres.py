@@ -6,13 +6,13 @@ and all have the same covariance. Spark sums up what that takes, whatever the nu
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songtide.functions.numbers import all_finite
@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 _RIDGE = 1e-3
 # Further decimals depend on the order in which a cluster happened to add up partial sums.
 _DECIMALS = 6
+# So many scores are worked out at a time, which fit a processor's cache.
+_SCORES_PER_BLOCK = 2**16
+# A lead below this share of the terms' size may be an effect of rounding.
+_CLOSE_CALL = 1e-12
 
 
 def labelled_sounds(master: DataFrame, sounds: DataFrame, test_from: date) -> DataFrame:
@@ -94,14 +98,38 @@ class GenreModel:
 
     def predict(self, tracks: DataFrame) -> DataFrame:
         """Add each fully measured track's likeliest ``genre``; null if none was learned."""
-        point = F.array(*map(F.expr, self.scaling.expressions()), F.lit(1.0))
-        weights = F.from_json(F.lit(str(self.weights)), "array<array<double>>")
-        score = "aggregate(zip_with(own, point, (w, x) -> w * x), 0D, (sum, term) -> sum + term)"
-        scored = computed_once(tracks, point=point).withColumn("weights", weights)
-        scored = computed_once(scored, scores=F.expr(f"transform(weights, own -> {score})"))
-        best = F.expr("int(array_position(scores, array_max(scores))) - 1")
-        genre = F.get(F.from_json(F.lit(json.dumps(self.genres)), "array<string>"), best)
-        return scored.select(*tracks.columns, genre.alias("genre"))
+        if not self.genres:
+            return tracks.withColumn("genre", F.lit(None).cast("string"))
+        features = [F.expr(feature) for feature in self.scaling.expressions()]
+        is_measured = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
+        genre = self._likeliest(tracks.sparkSession, F.struct(*features))
+        return tracks.withColumn("genre", F.when(is_measured, genre))
+
+    def _likeliest(self, spark: SparkSession, features: Column) -> Column:
+        """The genre of the highest score, and the first of equal ones, by matrix products."""
+        weights, genres = np.array(self.weights).T.copy(), np.array(self.genres, object)
+        shared = spark.sparkContext.broadcast((weights, genres))
+
+        @F.pandas_udf("string")
+        def likeliest(batch: pd.DataFrame) -> pd.Series:
+            weights, genres = shared.value
+            points = np.column_stack([batch.to_numpy(float), np.ones(len(batch))])
+            margins = _CLOSE_CALL * (np.abs(points) @ np.abs(weights).max(axis=1))
+            best, step = np.zeros(len(points), int), max(_SCORES_PER_BLOCK // len(genres), 8)
+            for start in range(0, len(points), step):
+                block = slice(start, start + step)
+                scores = points[block] @ weights
+                rows, chosen = np.arange(len(scores)), scores.argmax(axis=1)
+                highest = scores[rows, chosen]
+                scores[rows, chosen] = -np.inf
+                # How a matrix product rounds depends on the block, so these are added up in order.
+                if (is_close := ~(highest - scores.max(axis=1) > margins[block])).any():
+                    terms = map(np.outer, points[block][is_close].T, weights)
+                    chosen[is_close] = sum(terms).argmax(axis=1)
+                best[block] = chosen
+            return pd.Series(genres[best])
+
+        return likeliest(features)
 
 
 def genre_accuracy(predictions: DataFrame) -> float | None:
