@@ -21,7 +21,7 @@ from songtide.functions.numbers import whole_seconds
 from songtide.functions.text import is_file_quoted, unquote
 from songtide.master.snapshots import corrected, flag_corrections, put_snapshots
 from songtide.master.staging import TRACK_COLUMNS, precedence
-from songtide.operators.joins import attach, matching
+from songtide.operators.joins import attach, matching, sift
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import LOOSE_MATCH, MASTER_FLAGS, MASTER_KEY, MASTER_ROW
 from songtide.sources.dataset import Catalog
@@ -179,22 +179,29 @@ def _store_matches(
     master: Table, stored: DataFrame, matches: DataFrame, keys: list[str], catalog: Catalog
 ) -> DataFrame:
     """Give the unfound rows the details of the track that ``matches`` has for their ``keys``."""
-    details = track_dimension(catalog).withColumn(
-        "track_duration_seconds", whole_seconds(F.col("duration_ms"))
-    )
     columns = [*TRACK_COLUMNS, *(name for name in LOOSE_MATCH if name in matches.columns)]
     values = {name: F.expr(f"IF(hit IS NULL, {name}, hit.{name})") for name in columns}
     with Scratch(master.spark) as scratch:
+        matches = scratch.save(matches)
+        ids = matches.selectExpr("track_id AS id")
+        needed = Catalog(*[sift(table, ids, ["id"]).candidates for table in catalog])
+        details = track_dimension(needed).withColumn(
+            "track_duration_seconds", whole_seconds(F.col("duration_ms"))
+        )
         detailed = attach(matches, details, ["track_id"], "inner")
         hits = scratch.save(detailed.select(*keys, F.struct(*columns).alias("hit")))
-
-        def match(rows: DataFrame) -> DataFrame:
-            looked_up = attach(with_song(rows, "parsed_artist", "parsed_track"), hits, keys)
-            return looked_up.withColumns({**values, "is_found": F.col("hit").isNotNull()})
-
-        matched = match(stored.where(_IS_UNFOUND)).where("is_found")
-        account = materialise(matched.selectExpr(*MASTER_ROW, *LOOSE_MATCH))
-        _update(master, stored, account, _IS_UNFOUND, match)
+        unfound = with_song(stored.where(_IS_UNFOUND), "parsed_artist", "parsed_track")
+        candidates, unmatched = sift(unfound, hits, keys)
+        looked_up = scratch.save(
+            attach(candidates, hits, keys)
+            .withColumns({**values, "is_found": F.col("hit").isNotNull()})
+            .selectExpr(*stored.columns)
+        )
+        account = materialise(looked_up.where("is_found"))
+        if days := partition_values(account, "_meta_dt"):
+            kept = stored.where(f"NOT ({_IS_UNFOUND})").union(unmatched.select(*stored.columns))
+            is_rewritten = on_days("_meta_dt", days)
+            master.rewrite(looked_up.where(is_rewritten), kept.where(is_rewritten))
     return account
 
 

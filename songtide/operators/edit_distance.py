@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songtide.operators.joins import attach
+from songtide.operators.joins import attach, sift
 from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch
 
@@ -37,6 +37,9 @@ def near_pairs(
     while True:
         entries = _cut(entries, max_edits, shifted=False)
         probes = _cut(probes, max_edits, shifted=True)
+        # Most buckets have texts of one side only, which need not be shuffled to meet nothing.
+        probes = scratch.save(sift(probes, entries, ["bucket"]).candidates)
+        entries = scratch.save(sift(entries, probes, ["bucket"]).candidates)
         crowded = scratch.save(_crowded(entries, crowd).where(F.col("span") > max_edits))
         sparse = entries.join(crowded, "bucket", "left_anti").drop("rest", "size")
         pairs.append(probes.join(sparse, "bucket").drop(*_STATE))
