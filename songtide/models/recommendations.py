@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songtide.operators.joins import attach, matching, not_matching
@@ -47,6 +47,8 @@ RECOMMENDATIONS = Layout(
 )
 
 _LISTING = ["subreddit", "track_id"]
+# Until the lists are drawn up, a track goes by its rank, which is far shorter than its id.
+_CHARTED = ["rank", "fans"]
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class Recommender:
             .where("step > 0")
         )
         best = top_per_group(free, ["subreddit"], ["rank"], count)
-        return self.scratch.save(best.join(self.chart, "rank").select(*_LISTING, "fans"))
+        return self.scratch.save(best.join(self.chart, "rank").select(*_LISTING, *_CHARTED))
 
     def recommend(self, popular: DataFrame, count: int) -> DataFrame:
         """Each community's unlisted tracks of the highest ``affinity``.
@@ -103,8 +105,9 @@ class Recommender:
         for passes in itertools.count(1):
             seats = seats.withColumn("depth", (F.col("size") + count) * _DEEPENING**passes)
             unread = seats.withColumn("spot", F.col("depth") + 1).join(tastes, ["circle", "spot"])
-            unread = self.scratch.save(unread.drop("track_id", "spot"))
-            rated = self._shares(seats, unread, tastes, popular).join(self.chart, "track_id")
+            unread = self.scratch.save(unread.drop(*_CHARTED, "spot"))
+            met = _contenders(self._met(seats, tastes, popular), unread, trust, affinity, count)
+            rated = _full_shares(self.scratch.save(met), unread, tastes).join(self.chart, "rank")
             rated = attach(rated, trust, ["subreddit"]).withColumn("affinity", affinity)
             best = top_per_group(rated, ["subreddit"], [F.desc("affinity"), "track_id"], count)
             best = self.scratch.save(best.select("subreddit", "place", "track_id", "affinity"))
@@ -121,28 +124,22 @@ class Recommender:
                 return reduce(DataFrame.union, settled)
             seats, popular = (matching(rows, unsure, ["subreddit"]) for rows in (seats, popular))
 
-    def _shares(
-        self, seats: DataFrame, unread: DataFrame, tastes: DataFrame, popular: DataFrame
-    ) -> DataFrame:
-        """The full ``share`` among its peers of each unlisted track that a community has met."""
+    def _met(self, seats: DataFrame, tastes: DataFrame, popular: DataFrame) -> DataFrame:
+        """The unlisted tracks that a community has met, with their ``share`` in what it read."""
         # Joining on a spot's binary length too keeps a shallow reader away from a long taste.
         spans = seats.selectExpr("*", "explode(sequence(1, length(bin(depth)))) AS bits")
         read = spans.join(tastes.withColumn("bits", F.length(F.bin("spot"))), ["circle", "bits"])
-        met = self.scratch.save(
+        columns = ["subreddit", *_CHARTED]
+        return self.scratch.save(
             read.where("spot <= depth")
-            .selectExpr(*_LISTING, "peers * weight AS share")
-            .union(popular.selectExpr(*_LISTING, "0L"))
-            .groupBy(*_LISTING)
-            .agg(F.sum("share").alias("share"))
-            .join(self.listings, _LISTING, "left_anti")
+            .selectExpr(*columns, "peers * weight AS share", "false AS is_listed")
+            .union(popular.selectExpr(*columns, "0L", "false"))
+            .union(matching(self.listings, seats, ["subreddit"]).selectExpr(*columns, "0L", "true"))
+            .groupBy(*columns)
+            .agg(F.sum("share").alias("share"), F.bool_or("is_listed").alias("is_listed"))
+            .where("NOT is_listed")
+            .drop("is_listed")
         )
-        further_down = (
-            met.join(unread.drop("peers"), "subreddit")
-            .join(tastes, ["circle", "track_id"])
-            .where("spot > depth")
-            .selectExpr(*_LISTING, "peers * weight")
-        )
-        return met.union(further_down).groupBy(*_LISTING).agg(F.sum("share").alias("share"))
 
     def _seats(self) -> DataFrame:
         """Each community's circles, with the ``weight`` that one peer's listing has there."""
@@ -164,12 +161,45 @@ class Recommender:
         listed = (
             self.listings.where("fans > 1")
             .join(seats, "subreddit")
-            .groupBy("circle", "track_id", "rank")
+            .groupBy("circle", *_CHARTED)
             .agg(F.count("*").alias("peers"))
         )
         order = [F.desc("peers"), "rank"]
-        tastes = number_rows(listed, ["circle"], order, "spot", self.scratch)
-        return self.scratch.save(tastes.drop("rank"))
+        return self.scratch.save(number_rows(listed, ["circle"], order, "spot", self.scratch))
+
+
+def _contenders(
+    met: DataFrame, unread: DataFrame, trust: DataFrame, affinity: Column, count: int
+) -> DataFrame:
+    """The tracks that would make a list if the unread tastes gave them the most that they can.
+
+    Reading on only adds to a share, so the last place so far is a bar that can only rise.
+    """
+    rated = attach(met, trust, ["subreddit"]).select("subreddit", affinity.alias("affinity"))
+    limits = (
+        top_per_group(rated, ["subreddit"], [F.desc("affinity")], count)
+        .groupBy("subreddit")
+        .agg(F.min("affinity").alias("bar"))
+        .join(trust, "subreddit")
+    )
+    slack = unread.groupBy("subreddit").agg(F.expr("sum(peers * weight) AS slack"))
+    return (
+        attach(met, limits.join(slack, "subreddit", "left"), ["subreddit"])
+        .withColumns({"so_far": F.col("share"), "share": F.expr("share + coalesce(slack, 0)")})
+        .where(affinity >= F.col("bar"))
+        .selectExpr("subreddit", "rank", "so_far AS share")
+    )
+
+
+def _full_shares(met: DataFrame, unread: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The tracks with their ``share`` among all of a community's peers."""
+    further_down = (
+        met.join(unread.drop("peers"), "subreddit")
+        .join(tastes, ["circle", "rank"])
+        .where("spot > depth")
+        .selectExpr("subreddit", "rank", "peers * weight")
+    )
+    return met.union(further_down).groupBy("subreddit", "rank").agg(F.sum("share").alias("share"))
 
 
 def publish_recommendations(
