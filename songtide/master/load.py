@@ -12,7 +12,7 @@ from songtide.functions.dates import Days, on_days
 from songtide.master.audits import validate_days
 from songtide.master.snapshots import InvalidRows, put_snapshots
 from songtide.master.staging import stage
-from songtide.operators.joins import not_matching
+from songtide.operators.joins import not_matching, sift
 from songtide.schemas import MASTER_KEY
 from songtide.sources.landing import Landings
 from songtide.sources.records import REJECT_COLUMNS
@@ -58,7 +58,8 @@ def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days =
     stored = master.read_for_update(with_file=True)
     with Scratch(master.spark) as scratch:
         staged = stage(landings, days, scratch)
-        stored_keys = stored.where(on_days("_meta_dt", days))
+        in_slice = stored.where(on_days("_meta_dt", days))
+        stored_keys = sift(in_slice, staged.rows, MASTER_KEY).candidates
         missing = materialise(not_matching(staged.rows, stored_keys, MASTER_KEY))
         count, rewritten = put_snapshots(master, stored, missing)
         quarantine_lines(staged.set_aside, quarantine, days)
