@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from songtide.llm.configurations import Configuration, plan_sequences
 from songtide.operators.ranking import number_rows
+from songtide.session import default_setting
 from songtide.sources.scratch import Scratch, materialise
 
 _RUN_COLUMNS = ["length", "first_place", "end_place", "times", "first_sequence", "first_offset"]
+# So many neighbouring pieces fetch their places together, as repeats compress well side by side.
+_BUNDLE = 32
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -23,10 +26,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     length, or none, is an error. Other columns are carried along. Only the histogram of lengths
     leaves the executors. The plan made from it says where the n-th piece of each length goes, in
     the order of id and number. Repeated rows are all packed.
+
+    Only these keys are sorted. The carried columns are saved once and joined to their places.
     """
     carried = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("item")
+    length, row = F.col("length").cast("long"), F.monotonically_increasing_id()
+    with default_setting(pieces.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        items = materialise(pieces.select(length.alias("length"), carried, row.alias("row")))
+    items = items.withColumn("bundle", F.expr(f"row DIV {_BUNDLE}"))
     with Scratch(pieces.sparkSession) as scratch:
-        items = scratch.save(pieces.select(F.col("length").cast("long").alias("length"), carried))
         fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
         histogram = np.zeros(capacity + 1, np.int64)
         for length, count in items.groupBy(fitting).count().collect():
@@ -34,16 +42,24 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         if histogram[0]:
             raise ValueError(f"{histogram[0]} pieces have no length between 1 and {capacity}")
         runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram)))
-        numbered = number_rows(items, ["length"], ["item.doc_id", "item.piece"], "place", scratch)
+        keys = items.select("length", "item.doc_id", "item.piece", "row", "bundle")
+        numbered = number_rows(keys, ["length"], ["doc_id", "piece", "row"], "place", scratch)
         # The plan has a few dozen configurations for each length at most.
         placed = numbered.join(F.broadcast(runs), "length")
-        return materialise(
-            placed.where("place >= first_place AND place < end_place").selectExpr(
-                "item.*",
-                "first_sequence + (place - first_place) DIV times AS sequence_id",
-                "first_offset + (place - first_place) % times * length AS offset",
-            )
+        spot = F.struct(
+            "row",
+            F.expr("first_sequence + (place - first_place) DIV times AS sequence_id"),
+            F.expr("first_offset + (place - first_place) % times * length AS offset"),
+        )
+        spots = materialise(
+            placed.where("place >= first_place AND place < end_place")
+            .groupBy("bundle")
+            .agg(F.sort_array(F.collect_list(spot)).alias("spots"))
         )
+    own = f"spots[int(row % {_BUNDLE})]"
+    return items.join(spots.hint("shuffle_hash"), "bundle").selectExpr(
+        "item.*", f"{own}.sequence_id AS sequence_id", f"{own}.offset AS offset"
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from songtide.llm.configurations import best_configurations, plan_sequences, sol
 from songtide.llm.packing import assemble_sequences, pack_pieces
 from songtide.llm.tokens import token_pieces
 from tests.builders import rows_of
+from tests.costs import measured
 from tests.llm.builders import ODD_TEXTS, assert_gapless, documents, prose, table
 
 PIECES = {"doc_id": "int64", "piece": "int32", "length": "int64"}
@@ -121,3 +122,14 @@ def test_pricing_finds_the_best_configuration_around_each_length():
     for length, configuration in zip((2, 3, 5, 7), best_configurations(prices), strict=True):
         assert length in configuration and sum(configuration) <= 9
         assert math.isclose(prices[list(configuration)].sum(), prices[length] + best(9 - length))
+
+
+def test_carried_columns_are_saved_once_and_stay_with_their_pieces(spark):
+    draw = random.Random(1)
+    rows = [(number // 2, 0, 1 + number % 7, draw.randbytes(4000)) for number in range(1000)]
+    pieces = table(spark, {**PIECES, "token_ids": "binary"}, rows)
+    with measured(spark) as cost:
+        packed = pack_pieces(pieces, 16).collect()
+    assert sorted((*piece[:3], bytes(piece.token_ids)) for piece in packed) == sorted(rows)
+    assert_gapless(packed, 16)
+    assert cost.written < 1.5 * 4000 * len(rows)
