@@ -25,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system names it, unless only Hadoop can reach it."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)

@@ -28,6 +28,7 @@ from songtide.schemas import ARCHIVED_FILES, FOLDER, Columns, ddl, no_rows
 from songtide.session import shuffle_partitions
 from songtide.sources import folders
 from songtide.sources.unpacking import ESCAPED, unpack
+from songtide.sources.walking import read_tree
 
 FOLDER_PLACEHOLDER = "{folder}"
 # The file endings that a landing may use. The content is tab-separated with all of them.
@@ -187,12 +188,15 @@ class FolderLanding(Landing):
         else:
             wanted = {f"dt={day}" for day in days}
             paths = [f"{self.root}/{name}" for name in present if name in wanted]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with folders.batched_listing(self.spark):
-            found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
         # Spark reckons 4 MB for every file, and would start a task for each handful of small ones.
         tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        found = found.coalesce(tasks)
+        if days is None and paths and (mounted := folders.mounted(self.spark, self.root)):
+            found = read_tree(self.spark, mounted, tasks)
+        else:
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            with folders.batched_listing(self.spark):
+                found = reader.load(paths) if paths else no_rows(self.spark, _BINARY_FILE)
+            found = found.coalesce(tasks)
         return self.with_full_names(self._described(found).where(on_days("dt", days)))
 
     def arrivals(self) -> DataFrame:
