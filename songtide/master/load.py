@@ -44,7 +44,7 @@ def load_slice(
     """
     if strict:
         _refuse_failing_days(landings, days)
-    with Scratch(master.spark) as scratch:
+    with Scratch(master.spark, compression="zstd") as scratch:
         staged = stage(landings, days, scratch)
         stored = master.read_for_update(with_file=True)
         count, rewritten = put_snapshots(master, stored, staged.rows, days)
@@ -56,7 +56,7 @@ def load_slice(
 def catch_up(landings: Landings, master: Table, quarantine: Table, days: Days = None) -> DataFrame:
     """Add the landed rows whose keys the master lacks, replacing nothing. Returns those rows."""
     stored = master.read_for_update(with_file=True)
-    with Scratch(master.spark) as scratch:
+    with Scratch(master.spark, compression="zstd") as scratch:
         staged = stage(landings, days, scratch)
         in_slice = stored.where(on_days("_meta_dt", days))
         stored_keys = sift(in_slice, staged.rows, MASTER_KEY).candidates

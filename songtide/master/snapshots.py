@@ -69,7 +69,8 @@ def put_snapshots(master: Table, stored: DataFrame, rows: DataFrame, compared: D
             raise InvalidRows(f"{repeated} keys repeat and {incomplete} lack a required value")
         if days:
             affected, kept = sift(stored.where(on_days("_meta_dt", days)), plan, _PLACE)
-            both = affected.unionByName(incoming, allowMissingColumns=True)
+            new = sift(incoming, plan.where("is_replaced"), MASTER_KEY).candidates
+            both = affected.unionByName(new, allowMissingColumns=True)
             master.rewrite(corrected(both, plan), kept)
     return Change(keys, days)
 

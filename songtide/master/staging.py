@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from songtide.functions.dates import Days
 from songtide.functions.numbers import nearest_integer, whole_seconds
-from songtide.operators.joins import attach
+from songtide.operators.joins import attach, sift
 from songtide.operators.ranking import first_per_group
 from songtide.schemas import FEATURES, MASTER_FLAGS, MASTER_KEY, MASTER_ROW
 from songtide.sources.landing import Landings
@@ -32,7 +32,7 @@ TRACK_COLUMNS = (
     "track_duration_seconds",
 )
 
-_LINE = ["landing", "file_path", "line_no"]
+_LANDED_KEY = ["dt", "post_id"]
 _LINE_KEY = ["_meta_dt", "subreddit", "post_id"]
 
 
@@ -61,7 +61,8 @@ def staged_rows(landings: Landings, days: Days) -> DataFrame:
 def stage(landings: Landings, days: Days, scratch: Scratch) -> StagedSlice:
     """Save the slice's staged rows, and account for the lines that did not make it into them.
 
-    The files are parsed once. A line's text is never shuffled unless its key is repeated.
+    The files are parsed once. Only lines whose key may be repeated are ranked and have their text
+    shuffled. The values of all others move once, to join posts and tracks.
     """
     parsed, set_aside = [], []
     for landing, line_format in zip(landings, (POSTS, TRACKS)):
@@ -70,12 +71,22 @@ def stage(landings: Landings, days: Days, scratch: Scratch) -> StagedSlice:
         may_stray = files.where(F.lit(days is None))
         set_aside.append(unread_files(may_stray, line_format, landing.hidden_files(days)))
     lines = scratch.save(DataFrame.unionByName(*parsed, allowMissingColumns=True))
-    posts, tracks = (lines.where(F.col("landing") == name) for name in landings._fields)
-    winners = scratch.save(_winners(posts, tracks))
-    surplus = lines.join(scratch.save(_beaten(lines, winners)), _LINE, "left_semi")
+    good = lines.where("reason IS NULL")
+    repeated = scratch.save(good.groupBy("landing", *_LANDED_KEY).count().where("count > 1"))
+    contested, sole = sift(good, repeated, _LANDED_KEY)
+    contested = scratch.save(contested)
+    winners = scratch.save(_winners(*_by_landing(contested)))
+    posts, tracks = _by_landing(sole)
+    unrivalled = _with_tracks(posts, _track_values(tracks))
+    rows = scratch.save(unrivalled.selectExpr(*MASTER_ROW).union(winners.selectExpr(*MASTER_ROW)))
+    surplus = _beaten(contested, winners)
     for unused in (lines.where("reason IS NOT NULL"), surplus.fillna({"reason": "repeated_key"})):
         set_aside.append(unused.select(*REJECT_COLUMNS))
-    return StagedSlice(winners.selectExpr(*MASTER_ROW), reduce(DataFrame.union, set_aside))
+    return StagedSlice(rows, reduce(DataFrame.union, set_aside))
+
+
+def _by_landing(lines: DataFrame) -> list[DataFrame]:
+    return [lines.where(F.col("landing") == name) for name in Landings._fields]
 
 
 def _winners(post_lines: DataFrame, track_lines: DataFrame) -> DataFrame:
@@ -84,6 +95,12 @@ def _winners(post_lines: DataFrame, track_lines: DataFrame) -> DataFrame:
     Which track line wins does not depend on the post line. Track lines are therefore reduced
     first, and the repeats on the two sides never multiply.
     """
+    order = [*precedence(TRACK_COLUMNS), "track_line"]
+    rows = _with_tracks(post_lines, first_per_group(_track_values(track_lines), _LINE_KEY, order))
+    return first_per_group(rows, MASTER_KEY, [*precedence(), "post_line"])
+
+
+def _with_tracks(post_lines: DataFrame, tracks: DataFrame) -> DataFrame:
     posts = post_lines.where("reason IS NULL").selectExpr(
         "dt AS _meta_dt",
         "sub AS subreddit",
@@ -97,22 +114,21 @@ def _winners(post_lines: DataFrame, track_lines: DataFrame) -> DataFrame:
         *[f"false AS {flag}" for flag in MASTER_FLAGS],
         "struct(file_path, line_no) AS post_line",
     )
-    rows = attach(posts, _best_tracks(track_lines), _LINE_KEY).withColumns(
+    return attach(posts, tracks, _LINE_KEY).withColumns(
         {
             "is_found": F.col("track_id").isNotNull(),
             "supporting_artists": F.coalesce("supporting_artists", F.array()),
         }
     )
-    return first_per_group(rows, MASTER_KEY, [*precedence(), "post_line"])
 
 
-def _best_tracks(track_lines: DataFrame) -> DataFrame:
+def _track_values(track_lines: DataFrame) -> DataFrame:
     converted = {
         "track_popularity": nearest_integer(F.col("track_popularity")),
         "track_duration_seconds": whole_seconds(F.col("duration_ms")),
         "supporting_artists": F.coalesce(F.split("supporting_artists", ", "), F.array()),
     }
-    tracks = (
+    return (
         track_lines.where("reason IS NULL")
         .withColumns(converted)
         .selectExpr(
@@ -123,11 +139,10 @@ def _best_tracks(track_lines: DataFrame) -> DataFrame:
             "struct(file_path, line_no) AS track_line",
         )
     )
-    return first_per_group(tracks, _LINE_KEY, [*precedence(TRACK_COLUMNS), "track_line"])
 
 
 def _beaten(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Where the good lines are that another line of their key beat."""
+    """The good lines that another line of their key beat."""
     chosen = winners.selectExpr(
         "_meta_dt AS dt", "post_id", "subreddit AS chosen_sub", "post_line", "track_line"
     )
@@ -135,5 +150,4 @@ def _beaten(lines: DataFrame, winners: DataFrame) -> DataFrame:
         "struct(file_path, line_no) != "
         "CASE WHEN landing = 'posts' THEN post_line WHEN sub = chosen_sub THEN track_line END"
     )
-    judged = lines.where("reason IS NULL").join(chosen, ["dt", "post_id"])
-    return judged.where(is_surplus).select(*_LINE)
+    return lines.join(chosen, _LANDED_KEY).where(is_surplus)

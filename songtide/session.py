@@ -48,3 +48,22 @@ def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         yield
     finally:
         spark.conf.unset(key)
+
+
+@contextmanager
+def small_scans(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let a task read at most ``size`` bytes of files for the time of a block."""
+    key = "spark.sql.files.maxPartitionBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(spark.conf.get(key)) <= size:
+        yield
+        return
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)

@@ -50,10 +50,12 @@ class Scratch:
     """A new folder for intermediate tables.
 
     It is removed when its ``with`` block ends or, if it is used without one, with the application.
+    Its tables have the session's ``compression`` unless another is named.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self._spark = spark
+        self._compression = compression
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
@@ -69,7 +71,8 @@ class Scratch:
         name = name or uuid.uuid4().hex
         # Nothing reads the shuffles of a finished write, but they would stay until a collection.
         with default_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-            rows.write.options(**_NO_SUCCESS_MARKER).parquet(f"{self._folder}/{name}")
+            writer = rows.write.options(**_NO_SUCCESS_MARKER)
+            writer.parquet(f"{self._folder}/{name}", compression=self._compression)
         return self.read([name], rows.schema)
 
     def read(self, names: Iterable[str], schema: StructType) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from songtide.operators.joins import matching, not_matching
 from songtide.schemas import Columns, ddl, no_rows
-from songtide.session import default_setting
+from songtide.session import small_scans
 from songtide.sources import folders
 from songtide.sources.scratch import Scratch
 
@@ -32,8 +32,9 @@ _PENDING = "_pending"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _COMPRESSION = "zstd"
-# Rows take several times their stored size in memory, where a rewriting task sorts them.
-_REWRITTEN_PER_TASK = "32m"
+# Rows take several times their stored size in memory, where a writing task sorts them.
+_BYTES_PER_SORT = 16 * 2**20
+_ROWS_PER_SORT = 250_000
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -134,8 +135,9 @@ class Table:
         rows = self._as_stored(rows)
         if kept is not None:
             rows = self._as_stored(kept).union(self._spread(rows))
-        with default_setting(self.spark, "spark.sql.files.maxPartitionBytes", _REWRITTEN_PER_TASK):
-            rows.write.parquet(pending, compression=_COMPRESSION)
+        with small_scans(self.spark, _BYTES_PER_SORT):
+            writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_SORT)
+            writer.parquet(pending, compression=_COMPRESSION)
             folders.mark(self.spark, f"{pending}/{_READY}")
             self._publish(pending, is_spread=kept is not None)
         # The marker goes first, so that half-removed rows are never taken for a pending write.
