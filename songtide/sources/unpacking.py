@@ -27,9 +27,9 @@ def unpack(files: DataFrame, root: str) -> None:
     spark = files.sparkSession
     if folders.exists(spark, root):
         raise FileExistsError(f"{root} already exists")
-    spread = files.repartition(shuffle_partitions(spark), "file_path")
-    scheme, _, path = folders.qualified(spark, root).partition(":")
-    if scheme == "file":
+    # A folder takes one new entry at a time, so tasks that shared their days would only queue.
+    spread = files.repartitionByRange(shuffle_partitions(spark), *FOLDER, "file_path")
+    if path := folders.mounted(spark, root):
         folders.make_folder(spark, root)
         _write_mounted(spread.sortWithinPartitions("file_path", "file_text"), path)
     else:
@@ -38,20 +38,21 @@ def unpack(files: DataFrame, root: str) -> None:
 
 
 def _write_mounted(files: DataFrame, root: str) -> None:
-    """A file appears whole and is named after its place, so a repeated task replaces its own."""
+    """A file is named after its place and never cut short, so a repeated task changes no byte."""
+
+    def untruncated(path: bytes, flags: int) -> int:
+        return os.open(path, flags & ~os.O_TRUNC, 0o666)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, count = TaskContext.get(), 0
-        draft = b"/.attempt-%d" % task.taskAttemptId()
+        part, count = TaskContext.get().partitionId(), 0
         for batch in batches:
             for day, sub, text in zip(*(column.to_pylist() for column in batch.columns)):
                 name = re.sub(ESCAPED, lambda found: f"%{ord(found[0]):02X}", sub)
                 folder = f"{root}/dt={day}/sub={name}".encode()
                 os.makedirs(folder, exist_ok=True)
-                with open(folder + draft, "wb") as file:
+                path = folder + b"/part-%05d-%d.txt" % (part, count)
+                with open(path, "wb", opener=untruncated) as file:
                     file.write((text or b"") + b"\n")
-                final = b"/part-%05d-%d.txt" % (task.partitionId(), count)
-                os.replace(folder + draft, folder + final)
                 count += 1
         yield pa.record_batch({"files": [count]})
 
