@@ -149,7 +149,7 @@ def import_master(call: Call) -> None:
     """Start a master table from the stored rows of a data set."""
     if call.master.exists():
         raise FileExistsError(f"there is a table at {call.master.path} already")
-    call.master.append(call.data.read("post_master"))
+    call.master.append_scan(call.data.read("post_master"))
 
 
 def load(call: Call) -> None:

@@ -32,7 +32,7 @@ class Sandbox(Warehouse):
     def copy_master(self, data: DataSet) -> Table:
         """A master table that holds the data set's stored rows."""
         master = self.table(MASTER)
-        master.append(data.read("post_master"))
+        master.append_scan(data.read("post_master"))
         return master
 
 

@@ -6,10 +6,12 @@ A table expects one writing job at a time.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from songtide.operators.joins import matching, not_matching
 from songtide.schemas import Columns, ddl, no_rows
-from songtide.session import small_scans
+from songtide.session import shuffle_partitions, small_scans
 from songtide.sources import folders
 from songtide.sources.scratch import Scratch
 
@@ -35,6 +37,9 @@ _COMPRESSION = "zstd"
 # Rows take several times their stored size in memory, where a writing task sorts them.
 _BYTES_PER_SORT = 16 * 2**20
 _ROWS_PER_SORT = 250_000
+# Past these, a shuffle costs less than reading a task's rows again, or than their small files do.
+_MOST_PASSES = 16
+_FEWEST_ROWS_PER_FILE = 10_000
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -98,6 +103,33 @@ class Table:
         """Add rows without touching the stored ones."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_scan(self, rows: DataFrame) -> None:
+        """Add rows that come straight from a scan of Parquet files, such as a whole history.
+
+        A history is mostly stored in the order of its partitions already, which a pass over that
+        one column shows. It is then sorted where it lies, and a row group that is too long for one
+        sort is shared among tasks. Other rows are shuffled into ranges that fit a sort.
+        """
+        partition, run = self.layout.partition, F.expr(f"_metadata.row_index DIV {_ROWS_PER_SORT}")
+        places = rows.select(F.spark_partition_id().alias("_task"), run.alias("_run"), partition)
+        sizes = places.groupBy(*places.columns).count()
+        sizes = sizes.selectExpr("*", "sum(count) OVER (PARTITION BY _task) AS _task_rows")
+        with small_scans(self.spark, _BYTES_PER_SORT):
+            count, passes, files, files_if_ordered = sizes.selectExpr(
+                "coalesce(sum(count), 0)",
+                f"coalesce(ceil(max(_task_rows) / {_ROWS_PER_SORT}), 1)",
+                "count(*)",
+                f"count(DISTINCT _task, _run) + count(DISTINCT {partition})",
+            ).first()
+            is_grouped = files <= max(2 * files_if_ordered, count // _FEWEST_ROWS_PER_FILE)
+            if is_grouped and passes <= _MOST_PASSES:
+                shares = [rows.where(run % passes == number) for number in range(passes)]
+                spread = reduce(DataFrame.union, shares)
+            else:
+                tasks = max(shuffle_partitions(self.spark), math.ceil(count / _ROWS_PER_SORT))
+                spread = self._spread(rows, tasks)
+            self._writer(spread, is_spread=True).mode("append").parquet(self.path)
+
     def overwrite(self, rows: DataFrame, is_spread: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, which must not come from this table.
 
@@ -234,7 +266,7 @@ class Table:
         ]
         return rows.selectExpr(*self.layout.columns, *annotations)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Spread a large partition over many tasks and keep a small one in few."""
         layout = self.layout
         if not layout.cluster:
@@ -242,7 +274,8 @@ class Table:
         # Many copies of one row stay as spread out as they come in.
         traced = rows.withColumn("_origin", F.spark_partition_id())
         order = [layout.partition, *layout.cluster, "_origin"]
-        return traced.repartitionByRange(*order).drop("_origin")
+        width = [tasks] if tasks else []
+        return traced.repartitionByRange(*width, *order).drop("_origin")
 
     def _writer(self, rows: DataFrame, is_spread: bool = False) -> DataFrameWriter:
         layout, rows = self.layout, self._as_stored(rows)
