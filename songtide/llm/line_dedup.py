@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from songtide.llm.components import connected_components, with_component
 from songtide.llm.corpus import identified
 from songtide.llm.hamming import BITS, BlockTables, distance
 from songtide.llm.probing import close_fingerprints
-from songtide.operators.joins import attach, matching, not_matching
+from songtide.operators.joins import attach, not_matching
 from songtide.operators.projection import computed_once
 from songtide.session import shuffle_partitions
 from songtide.sources.scratch import Scratch, materialise
@@ -38,6 +39,7 @@ _PIECE_CHARACTERS = 400
 _LONG_CHARACTERS = 4 * _PIECE_CHARACTERS
 # Each word of a piece is spelt as one character, and up to this many take one byte each.
 _PIECE_WORDS = 127
+_SKIPPED_WORDS = 16
 # Up to this many fingerprints, pairing a group with itself costs less than tiles of its own.
 _SMALL_GROUP = 32
 
@@ -75,7 +77,7 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
         occurrences = scratch.save(_fingerprinted_lines(docs))
         lines = scratch.save(occurrences.groupBy(*_LINE).agg(F.count("*").alias("uses")))
         members = scratch.save(_bucket_members(lines, setup, scratch))
-        texts = scratch.save(_normalised_lines(matching(occurrences, members, _LINE), docs))
+        texts = scratch.save(_normalised_lines(_occurrences_of(members, occurrences), docs))
         confirm = partial(_linked_pairs, texts=texts, setup=setup, scratch=scratch)
         components = linked_groups(_as_nodes(members), confirm, scratch)
         components = _completed(components, lines, occurrences, docs, setup, scratch)
@@ -86,9 +88,10 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Spark's edit distance is quadratic. So the words that both texts start or end with are cut off,
-    and upper bounds are tried on the rest, the cheapest first: replacing words where they stand,
-    editing whole words, and editing long texts piece by piece. The answer is exact either way.
+    Spark's edit distance is quadratic. So upper bounds are tried before it, the cheapest first:
+    replacing words where they stand, and reading both texts side by side. Then the words that both
+    start or end with are cut off, and a long rest is edited by whole words and piece by piece. The
+    answer is exact either way.
     """
     lengths = F.length(left), F.length(right)
     allowed = _most_edits(lengths, min_similarity)
@@ -106,29 +109,28 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
         texts = F.transform(both, lambda words: F.concat_ws(" ", words, F.lit("")))
         return (
             F.when(_cost_in_place(both[0], both[1]) <= allowed, True)
-            .when(by_words <= allowed, True)
+            .when((F.size(both[0]) > _PIECE_WORDS) & (by_words <= allowed), True)
             .otherwise(_with_value(texts, characters_fit))
         )
 
+    def lines_fit(both: Column) -> Column:
+        middles_fit = _with_value(_with_value(_trim_and_turn(both), _trim_and_turn), words_fit)
+        return (
+            F.when(_cost_in_place(both[0], both[1]) <= allowed, True)
+            .when(_cost_in_step(both[0], both[1]) <= allowed, True)
+            .otherwise(middles_fit)
+        )
+
     words = F.array(F.split(left, " "), F.split(right, " "))
-    middles = _with_value(_with_value(words, _trim_and_turn), _trim_and_turn)
     may_fit = F.abs(lengths[0] - lengths[1]) <= allowed
-    return F.when(may_fit, _with_value(middles, words_fit)).otherwise(False)
+    return F.when(may_fit, _with_value(words, lines_fit)).otherwise(False)
 
 
 def _bucket_members(lines: DataFrame, setup: FuzzyLines, scratch: Scratch) -> DataFrame:
-    """Each line with every ``bucket`` in which it may have a link.
-
-    Most shared buckets hold two lines that met by chance. The exclusive or of their fingerprints
-    shows that they are too far apart, before any pair is made or any text is fetched.
-    """
+    """Each line with every ``bucket`` in which it meets too many others to pair them all."""
     entries = lines.select(setup.tables.buckets(F.col("fingerprint")), *_LINE)
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.bit_count(F.bit_xor("fingerprint")).alias("apart")
-    )
-    may_link = f"members > 2 OR members = 2 AND apart <= {setup.max_distance}"
-    promising = scratch.save(buckets.where(may_link).select("bucket"))
-    return entries.join(promising.hint("shuffle_hash"), "bucket", "left_semi")
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > _SMALL_GROUP)
+    return entries.join(scratch.save(crowded.select("bucket")), "bucket", "left_semi")
 
 
 def _completed(
@@ -141,26 +143,28 @@ def _completed(
 ) -> DataFrame:
     """Merge the components along all links within ``max_distance``, met in a table or not.
 
-    Each component first tries only its closest pair. That joins stragglers to their crowd, after
-    which their many other pairs with it need no edit distance.
+    Each component first tries only its closest pair with its smallest neighbour. That gathers a
+    small group round one member and joins stragglers to their crowd, after which their many other
+    pairs need no edit distance.
     """
     pairs = scratch.save(_pairs_across(components, lines, setup, scratch))
     if pairs.isEmpty():
         return components
     ends = pairs.selectExpr("inline(array(a, b))")
-    texts = scratch.save(_normalised_lines(matching(occurrences, ends, _LINE), docs))
+    texts = scratch.save(_normalised_lines(_occurrences_of(ends, occurrences), docs))
 
     def merged(known: DataFrame, tried: DataFrame) -> DataFrame:
         links = scratch.save(_linked_pairs(tried.select("a", "b"), texts, setup, scratch))
         return known if links.isEmpty() else connected_components(links.union(known), scratch)
 
     apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
-    sides = pairs.withColumn("side", F.explode(F.array("a_component", "b_component")))
-    closest = sides.groupBy("side").agg(F.min(F.struct(apart, "a", "b")).alias("pair"))
+    one, other = "a_component.digest", "b_component.digest"
+    sides = pairs.selectExpr("a", "b", f"stack(2, {one}, {other}, {other}, {one}) AS (side, other)")
+    closest = sides.groupBy("side").agg(F.min(F.struct("other", apart, "a", "b")).alias("pair"))
     closest = scratch.save(closest.select("pair.a", "pair.b"))
     components = merged(components, closest)
-    labels = with_component(texts.select("node"), components)
-    rest = with_both(pairs.select("a", "b"), labels, "component")
+    labels = with_component(texts.select("node"), components.hint("shuffle_hash"))
+    rest = with_both(pairs.select("a", "b"), labels.hint("shuffle_hash"), "component")
     rest = rest.where("a_component != b_component")
     return merged(components, not_matching(rest, closest, ["a", "b"]))
 
@@ -169,18 +173,37 @@ def _pairs_across(
     components: DataFrame, lines: DataFrame, setup: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
     """All pairs ``a``, ``b`` that may link an ``a_component`` to another ``b_component``."""
-    nodes = with_component(_as_nodes(lines.select(*_LINE)), components)
+    nodes = with_component(_as_nodes(lines.select(*_LINE)), components.hint("shuffle_hash"))
     nodes = scratch.save(nodes.select("node.fingerprint", "node", "component"))
     sole = F.expr("if(min(component.digest) = max(component.digest), min(component.digest), NULL)")
-    owned = scratch.save(nodes.groupBy("fingerprint").agg(sole.alias("owner")))
+    band = _length_band(F.col("node.length"), setup.min_similarity)
+    owned = nodes.groupBy("fingerprint").agg(
+        sole.alias("owner"),
+        F.count("*").alias("lines"),
+        F.sequence(F.min(band), F.max(band)).alias("bands"),
+    )
+    owned = scratch.save(owned)
     crowds = owned.groupBy("owner").count().where(F.col("count") > _SMALL_GROUP)
-    points = attach(owned, crowds.selectExpr("owner", "owner AS crowd"), ["owner"])
-    pairs = close_fingerprints(scratch.save(points.drop("owner")), setup.max_distance, scratch)
+    points = attach(owned, scratch.save(crowds.selectExpr("owner", "owner AS crowd")), ["owner"])
+    points = scratch.save(points.selectExpr("fingerprint", "crowd", "explode(bands) AS band"))
+    # Larger groups of one fingerprint crowd the tables, where all their links were found.
+    shared = owned.where(f"owner IS NULL AND lines <= {_SMALL_GROUP}")
+    pairs = close_fingerprints(points, setup.max_distance, scratch)
+    pairs = pairs.union(shared.selectExpr("fingerprint AS a", "fingerprint AS b"))
     for end in "ab":
         found = nodes.selectExpr("fingerprint", f"node AS {end}", f"component AS {end}_component")
-        pairs = attach(pairs.withColumnRenamed(end, "fingerprint"), found, ["fingerprint"], "inner")
-        pairs = pairs.drop("fingerprint")
-    return pairs.where(F.expr("a_component != b_component") & _may_link(setup))
+        pairs = pairs.withColumnRenamed(end, "fingerprint").hint("shuffle_hash")
+        pairs = pairs.join(found, "fingerprint").drop("fingerprint")
+    pairs = pairs.where("a_component != b_component AND (a.fingerprint != b.fingerprint OR a < b)")
+    return pairs.where(_may_link(setup))
+
+
+def _length_band(length: Column, min_similarity: float) -> Column:
+    """A number that differs by at most one between lengths that allow ``min_similarity``."""
+    if not min_similarity:
+        return F.lit(0)
+    # A little slack keeps rounding from parting lengths that only just fit.
+    return F.floor(F.log(length) / math.log(max(1.0001 / min_similarity, 1.1))).cast("int")
 
 
 def _may_link(setup: FuzzyLines) -> Column:
@@ -198,7 +221,7 @@ def _linked_pairs(
     close = scratch.save(pairs.where(_may_link(setup)).distinct())
     is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
     spread = close.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    return with_both(spread, texts, "text").where(is_similar).select("a", "b")
+    return with_both(spread, texts.hint("shuffle_hash"), "text").where(is_similar).select("a", "b")
 
 
 def _most_edits(lengths: tuple[Column, Column], min_similarity: float) -> Column:
@@ -229,6 +252,42 @@ def _cost_in_place(left: Column, right: Column) -> Column:
     return _total(F.zip_with(left, right, cost))
 
 
+def _cost_in_step(left: Column, right: Column) -> Column:
+    """The edits of one pass that finds each word of ``left`` among the next few of ``right``.
+
+    Between two found words, the stretch ``missed`` on the left is replaced by that skipped on the
+    right. Skipping takes two equal words in a row, lest a common word lead the pass astray.
+    """
+
+    def state(read: Column, missed: Column, cost: Column) -> Column:
+        return F.struct(read.alias("read"), missed.alias("missed"), cost.alias("cost"))
+
+    def cost_after(so_far: Column, skip: Column) -> Column:
+        skipped = F.concat_ws(" ", F.slice(right, so_far["read"] + 1, skip), F.lit(""))
+        return so_far["cost"] + F.greatest(so_far["missed"], F.length(skipped))
+
+    def step(so_far: Column, at: Column) -> Column:
+        read, missed, cost, word = so_far["read"], so_far["missed"], so_far["cost"], F.get(left, at)
+
+        def resumes(skip: Column) -> Column:
+            next_too = F.get(left, at + 1).eqNullSafe(F.get(right, read + skip + 1))
+            return (word == F.get(right, read + skip)) & next_too
+
+        def after(skip: Column) -> Column:
+            found = state(read + skip + 1, zero, cost_after(so_far, skip))
+            not_found = state(read, missed + F.length(word) + 1, cost)
+            return F.when(skip.isNull(), not_found).otherwise(found)
+
+        skips = F.filter(F.sequence(F.lit(1), F.lit(_SKIPPED_WORDS)), resumes)
+        in_step = F.when(word == F.get(right, read), state(read + 1, zero, cost + missed))
+        return in_step.otherwise(_with_value(F.get(skips, 0), after))
+
+    zero = F.lit(0)
+    places = F.transform(left, lambda _, at: at)
+    start = state(zero, zero, zero)
+    return F.aggregate(places, start, step, lambda end: cost_after(end, F.size(right)))
+
+
 def _cost_by_words(left: Column, right: Column) -> Column:
     """The fewest edits of whole words, priced as if they hit the longest words of both texts."""
 
@@ -320,6 +379,12 @@ def _with_majority(voted: DataFrame) -> DataFrame:
     return packed.withColumn("fingerprint", F.expr(f"{even} | ({odd} << 16)"))
 
 
+def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The occurrences of some lines, picked without sorting all occurrences."""
+    wanted = lines.select(*_LINE).distinct().hint("shuffle_hash")
+    return attach(occurrences, wanted, _LINE, "left_semi")
+
+
 def _normalised_lines(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the ``text`` of some lines from the documents in which they occur first."""
     firsts = occurrences.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"))
@@ -340,8 +405,8 @@ def _later_occurrences(
 ) -> DataFrame:
     """Each document's ``removed_lines``: all but the first occurrence of each group of lines."""
     linked = components.selectExpr("inline(array(node, component))")
-    involved = matching(occurrences, lines.where("uses > 1").select(*_LINE).union(linked), _LINE)
-    labelled = with_component(_as_nodes(involved), components)
+    involved = _occurrences_of(lines.where("uses > 1").select(*_LINE).union(linked), occurrences)
+    labelled = with_component(_as_nodes(involved), components.hint("shuffle_hash"))
     grouped = scratch.save(labelled.select("component.*", *_PLACE))
     keepers = grouped.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("keeper"))
     return (

@@ -2,80 +2,180 @@
 
 A fingerprint is cut into blocks, and each block is allowed a few differing bits, so that exceeding
 every allowance takes more than the radius. A bucket of one block's values is compared with itself
-and with the buckets within that allowance. Buckets travel as tiles of bounded size, and only close
-pairs are stored. The comparisons still grow with the square of the number of fingerprints: at ten
-bits, about one pair in 150 of evenly spread ones is looked at.
+and with the buckets within that allowance. Buckets travel as tiles of bounded size, once to each
+shard of buckets that they probe, and only close pairs are stored.
+
+More fingerprints get fewer and wider blocks, so the share of pairs that is looked at falls as they
+grow: at ten bits it is about one in 30 with six blocks, in 50 with five, in 150 with four and in
+800 with three. The comparisons still grow faster than the fingerprints, and with their square
+between two such steps.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songtide.llm.hamming import BITS, distance
 from songtide.operators.joins import attach
-from songtide.session import shuffle_partitions
+from songtide.session import default_setting, shuffle_partitions
 from songtide.sources.scratch import Scratch
 
-_BLOCKS = 4
-_BLOCK_BITS = BITS // _BLOCKS
+# Blocks are as wide as leaves about so many fingerprints in a bucket, within these numbers of bits.
+_BUCKET = 16
+_BLOCK_BITS = (8, 22)
+# Blocks are made narrower if a bucket would have to probe more than so many others.
+_PROBES = 4096
 _TILE = 512
-# Each probe sends a copy of the tiles, so probing in passes bounds the disk in use at a time.
-_PROBES_PER_PASS = 70
+# A task keeps the shards that it hosts in memory, each with up to about so many fingerprints.
+_SHARD = 2**19
+# Each trip sends a copy of the tiles, so probing in passes bounds the disk in use at a time.
+_TRIPS_PER_PASS = 16
+# Making a row costs more than a comparison, so this many visitors meet a host in one row.
+_ABREAST = 8
+_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+class _Block(NamedTuple):
+    start: int
+    bits: int
+    allowance: int
 
 
 def close_fingerprints(points: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
     """Each pair ``a`` < ``b`` of the distinct ``fingerprint`` values at most ``radius`` bits apart.
 
-    Points with the same ``crowd``, unless it is null, are not compared with each other.
+    Points with the same ``crowd``, unless it is null, are not compared with each other. If points
+    have a whole number as ``band``, only those of equal or neighbouring bands are.
     """
-    tiles, found = scratch.save(_tiles(points)), []
-    for block in range(_BLOCKS):
-        flips = _flips((radius - block) // _BLOCKS)
-        own = tiles.where(F.col("block") == block)
-        for start in range(0, len(flips), _PROBES_PER_PASS):
-            found.append(scratch.save(_probe(own, flips[start : start + _PROBES_PER_PASS], radius)))
+    spark = points.sparkSession
+    if "band" not in points.columns:
+        points = points.withColumn("band", F.lit(0))
+    sizes = points.groupBy("band").count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = (size or 1 for size in sizes)
+    blocks = _blocks(largest, radius)
+    tasks = max(shuffle_partitions(spark), math.ceil(total * len(blocks) / _SHARD))
+    shards = math.ceil(tasks * largest / (total * len(blocks)))
+    shard_bits = min(shards.bit_length(), *[block.bits for block in blocks])
+    trips = [
+        (number, flip)
+        for number, block in enumerate(blocks)
+        for flip in _flips(range(shard_bits), block.allowance)
+    ]
+    tiles, found = scratch.save(_tiles(points, blocks, tasks, scratch)), []
+    # Tiles that were dealt by shard can be joined by shard and key without another shuffle.
+    with default_setting(spark, _JOINS_NEED_ALL_KEYS, "false"):
+        for start in range(0, len(trips), _TRIPS_PER_PASS):
+            met = _meet(tiles, blocks, trips[start : start + _TRIPS_PER_PASS], shard_bits, tasks)
+            found.append(scratch.save(_close(met, radius)))
     return reduce(DataFrame.union, found).distinct()
 
 
-def _flips(most: int) -> list[int]:
-    """The values of a block with at most so many bits set."""
-    bits = [1 << bit for bit in range(_BLOCK_BITS)]
+def _blocks(points: int, radius: int) -> list[_Block]:
+    """The blocks for so many points. Their allowances, plus one each, add up to over the radius."""
+
+    def probes(count: int) -> int:
+        return sum(math.comb(math.ceil(BITS / count), bits) for bits in range(radius // count + 1))
+
+    narrowest, widest = _BLOCK_BITS
+    count = round(BITS / min(max(math.log2(points / _BUCKET), narrowest), widest))
+    while probes(count) > _PROBES:
+        count += 1
+    borders = [math.ceil(BITS * number / count) for number in range(count + 1)]
+    return [
+        _Block(borders[number], borders[number + 1] - borders[number], (radius - number) // count)
+        for number in range(min(count, radius + 1))
+    ]
+
+
+def _flips(places: Iterable[int], most: int) -> list[int]:
+    """The values with at most so many of these bits set."""
+    bits = [1 << place for place in places]
     return [sum(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
 
 
-def _tiles(points: DataFrame) -> DataFrame:
-    """The ``fingerprints`` of each ``block`` and ``key``, by crowd, and in parts if many."""
-    shifted = [F.shiftright("fingerprint", block * _BLOCK_BITS) for block in range(_BLOCKS)]
-    keys = [bits.bitwiseAND(2**_BLOCK_BITS - 1).cast("int") for bits in shifted]
-    entries = points.select("*", F.posexplode(F.array(*keys)).alias("block", "key"))
-    hot = entries.groupBy("block", "key").agg(F.ceil(F.count("*") / _TILE).alias("parts"))
+def _array(values: Iterable) -> str:
+    return f"array({', '.join(map(str, values))})"
+
+
+def _tiles(points: DataFrame, blocks: list[_Block], tasks: int, scratch: Scratch) -> DataFrame:
+    """The ``fingerprints`` of each ``band``, ``block`` and ``key``, by crowd, in parts if many.
+
+    Most buckets are a single tile, and grouping by one number costs far less than by several.
+    """
+    keys = _array(f"shiftright(fingerprint, {at}) & {2**bits - 1}" for at, bits, _ in blocks)
+    entries = points.selectExpr("*", f"posexplode({keys}) AS (block, key)").selectExpr(
+        "(bigint(band) << 32) | (block << 24) | key AS bucket", "crowd", "fingerprint"
+    )
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _TILE).alias("parts"))
+    entries = entries.join(scratch.save(sizes.where("parts > 1")), "bucket", "left")
+    is_whole = F.expr("crowd IS NULL AND parts IS NULL")
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-    return (
-        attach(entries, hot.where("parts > 1"), ["block", "key"])
-        .groupBy("block", "key", "crowd", part)
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+    listed = F.collect_list("fingerprint").alias("fingerprints")
+    whole = entries.where(is_whole).repartition(tasks, "bucket").groupBy("bucket").agg(listed)
+    parted = entries.where(~is_whole).groupBy("bucket", "crowd", part).agg(listed)
+    return whole.unionByName(parted, allowMissingColumns=True).selectExpr(
+        "int(bucket >> 32) AS band",
+        "int((bucket >> 24) & 255) AS block",
+        f"int(bucket & {2**24 - 1}) AS key",
+        "crowd",
+        "fingerprints",
     )
 
 
-def _probe(tiles: DataFrame, flips: list[int], radius: int) -> DataFrame:
-    """The close pairs between tiles whose keys differ by one of the ``flips``."""
-    width = shuffle_partitions(tiles.sparkSession)
+def _meet(
+    tiles: DataFrame, blocks: list[_Block], trips: list[tuple], shard_bits: int, tasks: int
+) -> DataFrame:
+    """Visitors ``a0``, ``a1``, ... beside the ``fingerprints`` of each tile that they probe.
+
+    The lowest ``shard_bits`` of a key name its shard. A trip is a block's number and a flip of
+    those bits. The other bits are flipped on arrival, as far as the block's allowance lasts.
+    """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        shard = F.hash("block", "band", F.col("key").bitwiseAND(2**shard_bits - 1))
+        return rows.withColumn("shard", shard).repartition(tasks, "shard")
+
+    far = _array(_array(f for own, f in trips if own == number) for number in range(len(blocks)))
+    near = _array(
+        _array(_array(_flips(range(shard_bits, bits), most)) for most in range(allowance, -1, -1))
+        for _, bits, allowance in blocks
+    )
+    tiles = tiles.where(F.col("block").between(trips[0][0], trips[-1][0]))
+    leaving = (
+        tiles.selectExpr("*", f"explode({far}[block]) AS far")
+        .selectExpr("*", "explode(array(0, 1)) AS step")
+        .where("step > 0 OR key ^ far >= key")
+        .withColumns({"key": F.expr("key ^ far"), "band": F.expr("band + step")})
+    )
+    names = [f"a{n}" for n in range(_ABREAST)]
+    abreast = [f"fingerprints[least(at + {n}, size(fingerprints) - 1)]" for n in range(_ABREAST)]
     visitors = (
-        tiles.selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
-        .where("key ^ flip >= key")
-        .selectExpr("key ^ flip AS key", "flip", "crowd AS own", "fingerprints AS visitors")
+        dealt(leaving)
+        .selectExpr("*", f"explode(sequence(0, size(fingerprints) - 1, {_ABREAST})) AS at")
+        .withColumns(dict(zip(names, map(F.expr, abreast))))
+        .selectExpr("*", f"explode({near}[block][bit_count(far)]) AS near")
+        .where("step > 0 OR far > 0 OR key ^ near >= key")
+        .selectExpr("shard", "key ^ near AS key", "crowd AS own", *names)
     )
-    hosts = tiles.repartition(width, "key").hint("shuffle_hash")
+    met = visitors.join(dealt(tiles).hint("shuffle_hash"), ["shard", "key"])
+    return met.where("own IS NULL OR own IS DISTINCT FROM crowd").select(*names, "fingerprints")
+
+
+def _close(met: DataFrame, radius: int) -> DataFrame:
+    """The close pairs ``a`` < ``b`` of a visitor and one of the ``fingerprints`` beside it."""
+    names = met.drop("fingerprints").columns
+    nearest = F.least(*[distance(F.col(name), F.col("b")) for name in names])
     return (
-        visitors.repartition(width, "key")
-        .join(hosts, "key")
-        .where("own IS NULL OR own IS DISTINCT FROM crowd")
-        .selectExpr("flip", "fingerprints", "explode(visitors) AS a")
-        .selectExpr("flip", "a", "explode(fingerprints) AS b")
-        .where((distance(F.col("a"), F.col("b")) <= radius) & F.expr("flip > 0 OR a < b"))
+        met.selectExpr(*names, "explode(fingerprints) AS b")
+        .where(nearest <= radius)
+        .selectExpr(f"explode({_array(names)}) AS a", "b")
+        .where(distance(F.col("a"), F.col("b")).between(1, radius))
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )

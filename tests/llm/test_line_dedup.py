@@ -117,6 +117,36 @@ def test_lightly_edited_lines_are_recalled_against_edit_similarity_alone(spark,
     assert found == expected_documents(spark, rows)
 
 
+def test_lines_of_one_fingerprint_or_barely_fitting_lengths_are_linked(spark):
+    draw = random.Random(1)
+    lines = []
+    for size in range(20, 60):
+        line = " ".join(prose(draw, size))
+        lines += [line, line + " x" * (len(line) // 8)]
+    for copies in (2, 32, 33):
+        words = prose(draw, 40)
+        lines += [" ".join([*words[1:at], words[0], *words[at:]]) for at in range(1, copies + 1)]
+    rows = list(enumerate(lines))
+    found = rows_of(dedup_lines(documents(spark, rows)))
+    assert found == expected_documents(spark, rows)
+    assert sum(not row[3] for row in found) == 40 + 3
+
+
+def test_inserted_and_dropped_words_keep_edit_similarity_exact(spark):
+    draw = random.Random(1)
+    vocabulary, pairs = prose(draw, 12), []
+    for _ in range(400):
+        words = draw.choices(vocabulary, k=draw.randint(1, 60))
+        other = list(words)
+        for _ in range(draw.randint(1, 6)):
+            at = draw.randint(0, len(other))
+            other[at : at + draw.randint(0, 3)] = draw.choices(vocabulary, k=draw.randint(0, 3))
+        pairs.append((" ".join(words), " ".join(other)))
+    texts = frame(spark, {"one": "string", "other": "string"}, pairs)
+    found = texts.select(edit_similar(F.col("one"), F.col("other"), 0.8)).collect()
+    assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
+
+
 def test_the_shortcuts_to_edit_similarity_are_exact(spark):
     draw = random.Random(1)
     pairs = [("abcde", "abcdx"), ("abcd", "abcx"), ("ab cd efgh", "abc defgh"), ("a", "a b")]

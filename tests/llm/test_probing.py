@@ -9,6 +9,7 @@ import pytest
 
 from songtide.llm import probing
 from tests.builders import frame, rows_of
+from tests.costs import measured
 from tests.llm.builders import bits_apart, signed
 
 
@@ -26,3 +27,37 @@ def test_all_close_pairs_are_found_but_those_within_a_crowd(spark, scratch, monk
     ]
     table = frame(spark, {"fingerprint": "bigint", "crowd": "bigint"}, points)
     assert rows_of(probing.close_fingerprints(table, radius, scratch)) == expected
+
+
+@pytest.mark.parametrize("blocks", [3, 4, 5, 6])
+def test_blocks_of_any_width_find_all_pairs_of_neighbouring_bands(
+    spark, scratch, monkeypatch, blocks
+):
+    monkeypatch.setattr(probing, "_BLOCK_BITS", (64 / blocks, 64 / blocks))
+    monkeypatch.setattr(probing, "_SHARD", 64)
+    draw = random.Random(1)
+    centre, bits = draw.getrandbits(64), [1 << bit for bit in range(64)]
+    prints = {signed(centre ^ sum(draw.sample(bits, draw.randint(3, 7)))) for _ in range(300)}
+    points = [(value, None, draw.randint(-1, 2)) for value in sorted(prints)]
+    expected = [
+        (a, b)
+        for (a, _, own), (b, _, other) in itertools.combinations(points, 2)
+        if bits_apart(a, b) <= 10 and abs(own - other) <= 1
+    ]
+    table = frame(spark, {"fingerprint": "bigint", "crowd": "bigint", "band": "int"}, points)
+    assert rows_of(probing.close_fingerprints(table, 10, scratch)) == expected
+
+
+def test_fingerprints_are_not_shuffled_once_for_each_probe(spark, scratch):
+    points = spark.range(20_000).selectExpr("xxhash64(id) AS fingerprint", "bigint(NULL) AS crowd")
+    with measured(spark) as cost:
+        probing.close_fingerprints(points, 10, scratch).count()
+    assert cost.shuffled < 500 * 20_000
+
+
+def test_a_smaller_share_of_all_pairs_is_compared_among_more_fingerprints():
+    def share(points):
+        blocks = probing._blocks(points, 10)
+        return sum(len(probing._flips(range(bits), most)) / 2**bits for _, bits, most in blocks)
+
+    assert share(10**4) > 5 * share(10**6) > 25 * share(10**8)
