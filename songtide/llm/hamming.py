@@ -40,8 +40,11 @@ class BlockTables:
         masks = map(sum, combinations(blocks, self.blocks - self.radius))
         return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
+    def keys(self, fingerprint: Column) -> list[Column]:
+        """The fingerprint's bucket in each table."""
+        masks = [F.lit(mask).cast("long") for mask in self.masks()]
+        return [F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in masks]
+
     def buckets(self, fingerprint: Column) -> Column:
         """A generator of the fingerprint's ``bucket`` in each table."""
-        masks = [F.lit(mask).cast("long") for mask in self.masks()]
-        keys = [F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in masks]
-        return F.explode(F.array(*keys)).alias("bucket")
+        return F.explode(F.array(*self.keys(fingerprint))).alias("bucket")

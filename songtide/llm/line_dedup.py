@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +14,25 @@ from songtide.llm.components import connected_components, with_component
 from songtide.llm.corpus import identified
 from songtide.llm.hamming import BITS, BlockTables, distance
 from songtide.llm.probing import close_fingerprints
-from songtide.operators.joins import attach, not_matching
+from songtide.operators.joins import attach, matching, not_matching, sift
 from songtide.operators.projection import computed_once
-from songtide.session import shuffle_partitions
+from songtide.session import default_setting
 from songtide.sources.scratch import Scratch, materialise
 
-# ASCII controls, blanks and punctuation, the same of Latin-1, and Unicode's general punctuation.
+# ASCII controls and punctuation, the same of Latin-1, and Unicode's general punctuation.
 # Java looks single characters of a class up in a table, but tries its ranges one after the other.
-_LATIN_SEPARATORS = [rf"\x{code:02X}" for code in range(0xC0) if not bytes([code]).isalnum()]
-SEPARATOR = rf"[{''.join(_LATIN_SEPARATORS)}\u2000-\u206F]"
+_LATIN_MARKS = "".join(
+    rf"\x{code:02X}" for code in range(0xC0) if code != 0x20 and not bytes([code]).isalnum()
+)
+_MARKS = rf"{_LATIN_MARKS}\u2000-\u206F"
 
 # The hash of its text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "line"]
 # Two hashes and its length stand for a normalised line.
 _LINE = ["digest", "fingerprint", "length"]
-# A double holds two whole sums of this width, and adding doubles needs no check for overflow.
-_LANE_BITS = 26
-_LANE = 2**_LANE_BITS
+# Normalising at most triples a line's bytes, so the votes of a shorter line fit in 15 bits.
+_SHORT_BYTES = 2**13
 # Updating a sum costs far more than working out a vote, so this many words vote in one row.
 _VOTERS = 4
 _PIECE_CHARACTERS = 400
@@ -40,8 +40,12 @@ _LONG_CHARACTERS = 4 * _PIECE_CHARACTERS
 # Each word of a piece is spelt as one character, and up to this many take one byte each.
 _PIECE_WORDS = 127
 _SKIPPED_WORDS = 16
+# Unrelated texts mostly take more than so many edits for each character.
+_UNRELATED = 0.6
 # Up to this many fingerprints, pairing a group with itself costs less than tiles of its own.
 _SMALL_GROUP = 32
+# So many lines from the core of a crowd mark a bucket as one where the crowd gathers.
+_CORE_LINES = 4
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,11 @@ def dedup_lines(docs: DataFrame, setup: FuzzyLines = FuzzyLines()) -> DataFrame:
     """
     docs = identified(docs).withColumn("variant", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.save(_fingerprinted_lines(docs))
-        lines = scratch.save(occurrences.groupBy(*_LINE).agg(F.count("*").alias("uses")))
-        members = scratch.save(_bucket_members(lines, setup, scratch))
-        texts = scratch.save(_normalised_lines(_occurrences_of(members, occurrences), docs))
-        confirm = partial(_linked_pairs, texts=texts, setup=setup, scratch=scratch)
-        components = linked_groups(_as_nodes(members), confirm, scratch)
-        components = _completed(components, lines, occurrences, docs, setup, scratch)
+        # The votes cannot overflow, and checking that would cost more than adding them.
+        with default_setting(docs.sparkSession, "spark.sql.ansi.enabled", "false"):
+            occurrences = scratch.save(_fingerprinted_lines(docs))
+        lines = scratch.save(_distinct_lines(occurrences))
+        components = _completed(_crowds(lines, docs, setup, scratch), lines, docs, setup, scratch)
         removed = materialise(_later_occurrences(occurrences, lines, components, scratch))
     return _without_lines(docs, removed)
 
@@ -90,19 +92,30 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
     Spark's edit distance is quadratic. So upper bounds are tried before it, the cheapest first:
     replacing words where they stand, and reading both texts side by side. Then the words that both
-    start or end with are cut off, and a long rest is edited by whole words and piece by piece. The
-    answer is exact either way.
+    start or end with are cut off, and a long rest is edited by whole words and piece by piece.
+    Last comes a lower bound: cutting equally many characters off the end of both texts never
+    raises their distance, and unrelated starts use up all edits. The answer is exact either way.
     """
     lengths = F.length(left), F.length(right)
     allowed = _most_edits(lengths, min_similarity)
 
+    def starts_differ(one: Column, other: Column) -> Column:
+        kept = F.ceil((allowed + 4) / _UNRELATED)
+        cut = F.greatest(F.length(one), F.length(other)) - kept
+        starts = [F.left(text, (F.length(text) - cut).cast("int")) for text in (one, other)]
+        return F.when(2 * cut > kept, F.levenshtein(*starts) > allowed)
+
     def characters_fit(both: Column) -> Column:
         one, other = both[0], both[1]
         by_pieces = _piecewise(one, other, F.levenshtein, _PIECE_CHARACTERS, F.length, F.substring)
         # Given a limit, Spark computes only a band around the diagonal, and -1 for too many edits.
         edits = F.call_function("levenshtein", one, other, allowed.cast("int"))
         is_long = F.length(one) > _LONG_CHARACTERS
-        return F.when(is_long & (by_pieces <= allowed), True).otherwise(edits >= 0)
+        return (
+            F.when(is_long & (by_pieces <= allowed), True)
+            .when(starts_differ(one, other), False)
+            .otherwise(edits >= 0)
+        )
 
     def words_fit(both: Column) -> Column:
         by_words = _piecewise(both[0], both[1], _cost_by_words, _PIECE_WORDS, F.size, F.slice)
@@ -126,20 +139,52 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     return F.when(may_fit, _with_value(words, lines_fit)).otherwise(False)
 
 
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each line with its ``uses``, its ``first`` place and a number as ``node``, to be saved."""
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    lines = occurrences.groupBy(*_LINE).agg(F.count("*").alias("uses"), first)
+    return lines.withColumn("node", F.monotonically_increasing_id())
+
+
+def _crowds(lines: DataFrame, docs: DataFrame, setup: FuzzyLines, scratch: Scratch) -> DataFrame:
+    """The components of the links within the tables' crowded buckets."""
+    members = scratch.save(_bucket_members(lines, setup, scratch))
+    crowded = scratch.save(matching(lines, members, ["node"]))
+    texts = scratch.save(
+        _normalised_lines(crowded, sift(docs, crowded.select("first.*"), ["doc_id"]).candidates)
+    )
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        close = pairs.where(_may_link(setup)).distinct()
+        ends = close.selectExpr("a AS one", "b AS other", "a.node AS a", "b.node AS b")
+        return _linked_pairs(scratch.save(ends), texts, setup).selectExpr("one AS a", "other AS b")
+
+    members = members.selectExpr("bucket", "struct(node, fingerprint, length) AS node")
+    components = linked_groups(members, confirm, scratch)
+    return scratch.save(components.selectExpr("node.node", "component.node AS component"))
+
+
 def _bucket_members(lines: DataFrame, setup: FuzzyLines, scratch: Scratch) -> DataFrame:
-    """Each line with every ``bucket`` in which it meets too many others to pair them all."""
-    entries = lines.select(setup.tables.buckets(F.col("fingerprint")), *_LINE)
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > _SMALL_GROUP)
-    return entries.join(scratch.save(crowded.select("bucket")), "bucket", "left_semi")
+    """Each line with every ``bucket`` in which it meets a crowd.
+
+    A crowd has a core that overfills a bucket in any table. So only the first and the last table
+    are counted, and the cores found there point out the crowds' buckets in all tables.
+    """
+
+    def filled(rows: DataFrame, buckets: Column, least: int) -> DataFrame:
+        sizes = rows.select(buckets).groupBy("bucket").count()
+        full = scratch.save(sizes.where(F.col("count") >= least).select("bucket"))
+        entries = lines.select(buckets, "node", "fingerprint", "length")
+        return entries.join(full, "bucket", "left_semi")
+
+    keys = setup.tables.keys(F.col("fingerprint"))
+    outer = F.explode(F.array(keys[0], *keys[1:][-1:])).alias("bucket")
+    cores = filled(lines, outer, _SMALL_GROUP + 1).drop("bucket").distinct()
+    return filled(cores, setup.tables.buckets(F.col("fingerprint")), _CORE_LINES)
 
 
 def _completed(
-    components: DataFrame,
-    lines: DataFrame,
-    occurrences: DataFrame,
-    docs: DataFrame,
-    setup: FuzzyLines,
-    scratch: Scratch,
+    components: DataFrame, lines: DataFrame, docs: DataFrame, setup: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
     """Merge the components along all links within ``max_distance``, met in a table or not.
 
@@ -150,52 +195,56 @@ def _completed(
     pairs = scratch.save(_pairs_across(components, lines, setup, scratch))
     if pairs.isEmpty():
         return components
-    ends = pairs.selectExpr("inline(array(a, b))")
-    texts = scratch.save(_normalised_lines(_occurrences_of(ends, occurrences), docs))
+    ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct().hint("shuffle_hash")
+    texts = scratch.save(_normalised_lines(lines.join(ends, "node", "left_semi"), docs))
 
     def merged(known: DataFrame, tried: DataFrame) -> DataFrame:
-        links = scratch.save(_linked_pairs(tried.select("a", "b"), texts, setup, scratch))
+        links = scratch.save(_linked_pairs(tried, texts, setup))
         return known if links.isEmpty() else connected_components(links.union(known), scratch)
 
-    apart = distance(F.col("a.fingerprint"), F.col("b.fingerprint"))
-    one, other = "a_component.digest", "b_component.digest"
-    sides = pairs.selectExpr("a", "b", f"stack(2, {one}, {other}, {other}, {one}) AS (side, other)")
-    closest = sides.groupBy("side").agg(F.min(F.struct("other", apart, "a", "b")).alias("pair"))
-    closest = scratch.save(closest.select("pair.a", "pair.b"))
+    both_ways = "stack(2, a_component, b_component, b_component, a_component) AS (side, other)"
+    sides = pairs.selectExpr("a", "b", "apart", both_ways)
+    closest = sides.groupBy("side").agg(F.min(F.struct("other", "apart", "a", "b")).alias("pair"))
+    closest = scratch.save(closest.select("pair.a", "pair.b").distinct())
     components = merged(components, closest)
     labels = with_component(texts.select("node"), components.hint("shuffle_hash"))
     rest = with_both(pairs.select("a", "b"), labels.hint("shuffle_hash"), "component")
-    rest = rest.where("a_component != b_component")
-    return merged(components, not_matching(rest, closest, ["a", "b"]))
+    rest = rest.where("a_component != b_component").select("a", "b")
+    return merged(components, scratch.save(not_matching(rest, closest, ["a", "b"])))
 
 
 def _pairs_across(
     components: DataFrame, lines: DataFrame, setup: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
     """All pairs ``a``, ``b`` that may link an ``a_component`` to another ``b_component``."""
-    nodes = with_component(_as_nodes(lines.select(*_LINE)), components.hint("shuffle_hash"))
-    nodes = scratch.save(nodes.select("node.fingerprint", "node", "component"))
-    sole = F.expr("if(min(component.digest) = max(component.digest), min(component.digest), NULL)")
-    band = _length_band(F.col("node.length"), setup.min_similarity)
+    large = components.groupBy("component").count().where(F.col("count") >= _SMALL_GROUP)
+    crowds = large.selectExpr("component", "component AS crowd")
+    roots = crowds.selectExpr("component AS node", "component", "crowd")
+    known = scratch.save(attach(components, crowds, ["component"]).unionByName(roots))
+    nodes = with_component(lines.select("node", "fingerprint", "length"), known)
+    sole = "if(count(crowd) = count(*) AND min(crowd) = max(crowd), min(crowd), NULL) AS crowd"
     owned = nodes.groupBy("fingerprint").agg(
-        sole.alias("owner"),
+        F.expr(sole),
         F.count("*").alias("lines"),
-        F.sequence(F.min(band), F.max(band)).alias("bands"),
+        _length_band(F.min("length"), setup.min_similarity).alias("lowest"),
+        _length_band(F.max("length"), setup.min_similarity).alias("highest"),
     )
     owned = scratch.save(owned)
-    crowds = owned.groupBy("owner").count().where(F.col("count") > _SMALL_GROUP)
-    points = attach(owned, scratch.save(crowds.selectExpr("owner", "owner AS crowd")), ["owner"])
-    points = scratch.save(points.selectExpr("fingerprint", "crowd", "explode(bands) AS band"))
+    points = owned.selectExpr("fingerprint", "crowd", "explode(sequence(lowest, highest)) AS band")
     # Larger groups of one fingerprint crowd the tables, where all their links were found.
-    shared = owned.where(f"owner IS NULL AND lines <= {_SMALL_GROUP}")
+    shared = owned.where(F.col("lines").between(2, _SMALL_GROUP))
     pairs = close_fingerprints(points, setup.max_distance, scratch)
     pairs = pairs.union(shared.selectExpr("fingerprint AS a", "fingerprint AS b"))
     for end in "ab":
-        found = nodes.selectExpr("fingerprint", f"node AS {end}", f"component AS {end}_component")
         pairs = pairs.withColumnRenamed(end, "fingerprint").hint("shuffle_hash")
-        pairs = pairs.join(found, "fingerprint").drop("fingerprint")
-    pairs = pairs.where("a_component != b_component AND (a.fingerprint != b.fingerprint OR a < b)")
-    return pairs.where(_may_link(setup))
+        line = F.struct("node", "fingerprint", "length", "component")
+        pairs = pairs.join(nodes, "fingerprint").withColumn(end, line).select("a", "b")
+    is_across = "a.component != b.component AND (a.fingerprint != b.fingerprint OR a.node < b.node)"
+    return pairs.where(F.expr(is_across) & _may_link(setup)).select(
+        *[F.col(f"{end}.node").alias(end) for end in "ab"],
+        *[F.col(f"{end}.component").alias(f"{end}_component") for end in "ab"],
+        distance(F.col("a.fingerprint"), F.col("b.fingerprint")).alias("apart"),
+    )
 
 
 def _length_band(length: Column, min_similarity: float) -> Column:
@@ -214,14 +263,11 @@ def _may_link(setup: FuzzyLines) -> Column:
     return (apart <= setup.max_distance) & may_fit
 
 
-def _linked_pairs(
-    pairs: DataFrame, texts: DataFrame, setup: FuzzyLines, scratch: Scratch
-) -> DataFrame:
-    """Sift pairs by fingerprint and length, and compare the texts of those that remain."""
-    close = scratch.save(pairs.where(_may_link(setup)).distinct())
+def _linked_pairs(pairs: DataFrame, texts: DataFrame, setup: FuzzyLines) -> DataFrame:
+    """The rows whose nodes ``a`` and ``b`` have similar texts."""
     is_similar = edit_similar(F.col("a_text"), F.col("b_text"), setup.min_similarity)
-    spread = close.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    return with_both(spread, texts.hint("shuffle_hash"), "text").where(is_similar).select("a", "b")
+    both = with_both(pairs, texts.hint("shuffle_hash"), "text")
+    return both.where(is_similar).select(*pairs.columns)
 
 
 def _most_edits(lengths: tuple[Column, Column], min_similarity: float) -> Column:
@@ -322,96 +368,95 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _normalised(line: Column) -> Column:
-    """A line's words in lower case, between single blanks. A lone blank needs no replacing."""
-    return F.trim(F.regexp_replace(F.lower(line), f"{SEPARATOR}(?:{SEPARATOR}+|(?<! ))", " "))
+def _with_normalised(rows: DataFrame, line: Column) -> DataFrame:
+    """Add as ``text`` a line's words in lower case, between single blanks.
+
+    Patterns cost far more than plain searches, so each line gets only the simplest that it needs.
+    """
+    lower, spaced = F.col("lower"), F.col("spaced")
 
+    def blanked(marks: str) -> Column:
+        return F.regexp_replace(lower, f"[{marks}][{marks} ]*", " ")
 
-def _as_nodes(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("node", F.struct(*_LINE)).drop(*_LINE)
+    is_ascii = F.length(lower) == F.octet_length(lower)
+    without_marks = F.when(is_ascii, blanked(_LATIN_MARKS)).otherwise(blanked(_MARKS))
+    rows = computed_once(computed_once(rows, lower=F.lower(line)), spaced=without_marks)
+    single = F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+    return rows.withColumn("text", F.trim(single)).drop("lower", "spaced")
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Let each distinct word vote with its length in bytes; one sum holds the votes for two bits.
+    """The place of each line with words, and the hashes and length that stand for the line."""
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        rows = computed_once(rows.drop("variant"), variant=F.xxhash64("text"))
+        return rows.select(*_DOCUMENT, F.posexplode(_lines("text")).alias("line", "raw"))
+
+    is_short = F.octet_length("raw") < _SHORT_BYTES
+    short = lines_of(docs).where(is_short)
+    long = lines_of(docs.where(F.octet_length("text") >= _SHORT_BYTES)).where(~is_short)
+    return _voted(short, lane_bits=16).union(_voted(long, lane_bits=32))
+
+
+def _voted(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """Let each distinct word vote with its length in bytes; a sum has a lane for each of its bits.
 
     If repeats voted too, the commonest words would make all long lines of a language look alike.
     """
-    docs = computed_once(docs.drop("variant"), variant=F.xxhash64("text"))
-    lines = docs.select(*_DOCUMENT, F.posexplode(_lines("text")).alias("line", "raw"))
-    normalised = lines.select(*_PLACE, _normalised(F.col("raw")).alias("text"))
+    normalised = _with_normalised(lines, F.col("raw")).drop("raw")
     digested = computed_once(normalised, digest=F.xxhash64("text"), length=F.length("text"))
     known = [*_PLACE, "digest", "length"]
     distinct = digested.select(*known, F.array_distinct(F.split("text", " ")).alias("words"))
     starts = f"explode(sequence(0, size(words) - 1, {_VOTERS})) AS start"
-    voters = range(_VOTERS)
-    hashed = distinct.selectExpr("*", starts).selectExpr(
+    voters, places, top = range(_VOTERS), range(lane_bits), lane_bits - 1
+    words = [f"ifnull(get(words, start + {n}), '') AS word{n}" for n in voters]
+    abreast = distinct.selectExpr("*", starts).selectExpr(*known, *words)
+    hashed = abreast.selectExpr(
         *known,
-        *[f"xxhash64(get(words, start + {n})) AS hash{n}" for n in voters],
-        *[f"double(ifnull(octet_length(get(words, start + {n})), 0)) AS weight{n}" for n in voters],
+        *[f"xxhash64(word{n}) AS hash{n}" for n in voters],
+        *[f"bigint(octet_length(word{n})) AS weight{n}" for n in voters],
     )
+    ones = sum(1 << start for start in range(0, BITS, lane_bits))
 
-    def tally(bit: int) -> Column:
-        lanes = [f"(hash{n} >> {bit}) & 1 | (hash{n} >> {bit + 6}) & {_LANE}" for n in voters]
-        return F.sum(F.expr(" + ".join(f"({lanes[n]}) * weight{n}" for n in voters)))
-
-    half = F.sum(F.expr(" + ".join(f"weight{n}" for n in voters))) / 2
-    tallies = [tally(bit).alias(f"tally{bit}") for bit in range(BITS // 2)]
-    voted = hashed.groupBy(*known).agg(half.alias("half"), *tallies)
-    return _with_majority(voted.where("half > 0")).select(*known, "fingerprint")
-
-
-def _with_majority(voted: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of the bits that got more than ``half`` of the votes.
-
-    Both lanes of a tally are lifted so far that just a majority reaches their top bit. That keeps
-    the generated code small enough for the JVM to compile, which 64 comparisons do not.
-    """
-
-    def quarters(first: int) -> Column:
-        """Sixteen bits from ``first`` on in the low lane, and those 32 further in the high one."""
-        lifted = [f"ifnull(floor(tally{first + n} + lift), 0)" for n in range(16)]
-        bits = [f"({lifted[n]} >> {_LANE_BITS - 1 - n}) & {(_LANE + 1) << n}L" for n in range(16)]
-        return F.expr(" | ".join(bits))
-
-    lift = (_LANE / 2 - 1 - F.floor("half")) * (_LANE + 1)
-    packed = voted.withColumn("lift", lift).withColumns({"even": quarters(0), "odd": quarters(16)})
-    even, odd = (f"({name} & 65535 | ({name} >> {_LANE_BITS} << 32))" for name in ("even", "odd"))
-    return packed.withColumn("fingerprint", F.expr(f"{even} | ({odd} << 16)"))
-
+    def tally(place: int) -> Column:
+        votes = " + ".join(f"((hash{n} >> {place}) & {ones}L) * weight{n}" for n in voters)
+        return F.sum(F.expr(votes)).alias(f"tally{place}")
 
-def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The occurrences of some lines, picked without sorting all occurrences."""
-    wanted = lines.select(*_LINE).distinct().hint("shuffle_hash")
-    return attach(occurrences, wanted, _LINE, "left_semi")
+    total = F.sum(F.expr(" + ".join(f"weight{n}" for n in voters))).alias("total")
+    voted = hashed.groupBy(*known).agg(total, *map(tally, places)).where("total > 0")
+    # Lanes are lifted so far that just a majority reaches their top bit. The highest lane would
+    # overflow by that, so it starts below zero, and its bits come out inverted.
+    lift = f"({2**top - 1} - (total >> 1)) * {ones}L | (1L << {BITS - 1}) AS lift"
+    won = " | ".join(f"((((tally{n} + lift) >> {top}) & {ones}L) << {n})" for n in places)
+    fingerprint = f"({won}) ^ (-1L << {BITS - lane_bits}) AS fingerprint"
+    return voted.selectExpr("*", lift).selectExpr(*known, fingerprint)
 
 
-def _normalised_lines(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
+def _normalised_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the ``text`` of some lines from the documents in which they occur first."""
-    firsts = occurrences.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"))
-    wanted = (
-        _as_nodes(firsts)
-        .groupBy("first.doc_id", "first.variant")
-        .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted"))
+    wanted = lines.groupBy("first.doc_id", "first.variant").agg(
+        F.collect_list(F.struct("first.line", "node")).alias("wanted")
     )
     found = docs.join(wanted.hint("shuffle_hash"), _DOCUMENT)
     split = computed_once(found.select("text", "wanted"), lines=_lines("text"))
     picked = split.select("lines", F.inline("wanted"))
-    text = _normalised(F.get("lines", "line"))
-    return picked.select("node", text.alias("text")).distinct()
+    return _with_normalised(picked, F.get("lines", "line")).select("node", "text").distinct()
 
 
 def _later_occurrences(
     occurrences: DataFrame, lines: DataFrame, components: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Each document's ``removed_lines``: all but the first occurrence of each group of lines."""
-    linked = components.selectExpr("inline(array(node, component))")
-    involved = _occurrences_of(lines.where("uses > 1").select(*_LINE).union(linked), occurrences)
-    labelled = with_component(_as_nodes(involved), components.hint("shuffle_hash"))
-    grouped = scratch.save(labelled.select("component.*", *_PLACE))
-    keepers = grouped.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("keeper"))
+    repeated = lines.where("uses > 1").select(*_LINE, "first").hint("shuffle_hash")
+    repeats = occurrences.join(repeated, _LINE).where(F.struct(*_PLACE) != F.col("first"))
+    roots = components.selectExpr("component AS node", "component").distinct()
+    linked = lines.join(components.union(roots).hint("shuffle_hash"), "node")
+    linked = scratch.save(linked.select("component", "first"))
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    variants = attach(linked, keepers.hint("shuffle_hash"), ["component"], "inner")
     return (
-        attach(grouped, keepers.hint("shuffle_hash"), _LINE, "inner")
-        .where(F.struct(*_PLACE) != F.col("keeper"))
+        repeats.select(*_PLACE)
+        .union(variants.where("first != keeper").select("first.*"))
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )

@@ -6,7 +6,7 @@ and with the buckets within that allowance. Buckets travel as tiles of bounded s
 shard of buckets that they probe, and only close pairs are stored.
 
 More fingerprints get fewer and wider blocks, so the share of pairs that is looked at falls as they
-grow: at ten bits it is about one in 30 with six blocks, in 50 with five, in 150 with four and in
+grow: at ten bits it is about one in 30 with six blocks, in 70 with five, in 150 with four and in
 800 with three. The comparisons still grow faster than the fingerprints, and with their square
 between two such steps.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,9 @@ _JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 class _Block(NamedTuple):
-    start: int
+    """The SQL of a ``key``, of whose lowest ``bits`` up to ``allowance`` may differ."""
+
+    key: str
     bits: int
     allowance: int
 
@@ -78,7 +80,7 @@ def close_fingerprints(points: DataFrame, radius: int, scratch: Scratch) -> Data
 
 
 def _blocks(points: int, radius: int) -> list[_Block]:
-    """The blocks for so many points. Their allowances, plus one each, add up to over the radius."""
+    """The blocks for so many points, within one of whose allowances any close pair stays."""
 
     def probes(count: int) -> int:
         return sum(math.comb(math.ceil(BITS / count), bits) for bits in range(radius // count + 1))
@@ -88,10 +90,24 @@ def _blocks(points: int, radius: int) -> list[_Block]:
     while probes(count) > _PROBES:
         count += 1
     borders = [math.ceil(BITS * number / count) for number in range(count + 1)]
-    return [
-        _Block(borders[number], borders[number + 1] - borders[number], (radius - number) // count)
-        for number in range(min(count, radius + 1))
-    ]
+    widths = [end - start for start, end in pairwise(borders)]
+    keys = [f"shiftright(fingerprint, {at}) & {2**bits - 1}" for at, bits in zip(borders, widths)]
+
+    def covering(most: int) -> list[_Block]:
+        allowances = [(most - number) // count for number in range(min(count, most + 1))]
+        return list(map(_Block, keys, widths, allowances))
+
+    share, spare = radius // count, widths[0] - count
+    if radius % count or share < 2 or spare <= count:
+        return covering(radius)
+    # Blocks for one bit less miss only the pairs that differ in exactly ``share`` bits of each.
+    # All blocks' parities then change alike, which makes key bits that need no probing.
+    parities = [f"(bit_count({key}) & 1)" for key in keys]
+    if share % 2:
+        parities = [f"({parity} ^ {parities[0]})" for parity in parities[1:]]
+    marks = [f"({parity} << {spare + place})" for place, parity in enumerate(parities)]
+    even = _Block(" | ".join([f"(fingerprint & {2**spare - 1})", *marks]), spare, share)
+    return [*covering(radius - 1), even]
 
 
 def _flips(places: Iterable[int], most: int) -> list[int]:
@@ -109,7 +125,7 @@ def _tiles(points: DataFrame, blocks: list[_Block], tasks: int, scratch: Scratch
 
     Most buckets are a single tile, and grouping by one number costs far less than by several.
     """
-    keys = _array(f"shiftright(fingerprint, {at}) & {2**bits - 1}" for at, bits, _ in blocks)
+    keys = _array(block.key for block in blocks)
     entries = points.selectExpr("*", f"posexplode({keys}) AS (block, key)").selectExpr(
         "(bigint(band) << 32) | (block << 24) | key AS bucket", "crowd", "fingerprint"
     )
@@ -155,7 +171,10 @@ def _meet(
         .withColumns({"key": F.expr("key ^ far"), "band": F.expr("band + step")})
     )
     names = [f"a{n}" for n in range(_ABREAST)]
-    abreast = [f"fingerprints[least(at + {n}, size(fingerprints) - 1)]" for n in range(_ABREAST)]
+    # The last zero is never reached, but spares every comparison a check for null.
+    abreast = [
+        f"coalesce(get(fingerprints, at + {n}), fingerprints[at], 0)" for n in range(_ABREAST)
+    ]
     visitors = (
         dealt(leaving)
         .selectExpr("*", f"explode(sequence(0, size(fingerprints) - 1, {_ABREAST})) AS at")
@@ -171,10 +190,10 @@ def _meet(
 def _close(met: DataFrame, radius: int) -> DataFrame:
     """The close pairs ``a`` < ``b`` of a visitor and one of the ``fingerprints`` beside it."""
     names = met.drop("fingerprints").columns
-    nearest = F.least(*[distance(F.col(name), F.col("b")) for name in names])
+    any_close = " OR ".join(f"bit_count({name} ^ b) <= {radius} AND {name} != b" for name in names)
     return (
         met.selectExpr(*names, "explode(fingerprints) AS b")
-        .where(nearest <= radius)
+        .where(any_close)
         .selectExpr(f"explode({_array(names)}) AS a", "b")
         .where(distance(F.col("a"), F.col("b")).between(1, radius))
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

@@ -9,8 +9,9 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
-from songtide.llm.line_dedup import FuzzyLines, dedup_lines, edit_similar
+from songtide.llm.line_dedup import FuzzyLines, _fingerprinted_lines, dedup_lines, edit_similar
 from tests.builders import frame, rows_of
+from tests.costs import measured
 from tests.llm.builders import bits_apart, documents, edited, majority, prose, smallest_reachable
 
 
@@ -172,5 +173,36 @@ def test_cutting_common_ends_keeps_the_edit_distance(spark):
     assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
 
 
+def test_unlike_starts_reject_only_what_the_whole_edit_distance_rejects(spark):
+    draw = random.Random(1)
+    pairs = []
+    for first, second, last in itertools.product(range(40, 66), (0, 30, 52), (1, 9)):
+        middle = "".join(draw.choices("abcé", k=200))
+        pairs.append(("x" * first + middle + "z", "y" * second + middle + "w" * last))
+    texts = frame(spark, {"one": "string", "other": "string"}, pairs)
+    found = texts.select(edit_similar(F.col("one"), F.col("other"), 0.8)).collect()
+    assert [row[0] for row in found] == [is_similar(*pair) for pair in pairs]
+    assert {row[0] for row in found} == {True, False}
+
+
+def test_the_votes_of_heavy_lines_and_words_do_not_overflow(spark):
+    draw = random.Random(1)
+    lines = [["a" * size] for size in (1, 8191, 8192, 2**15, 2**16)]
+    lines += [prose(draw, size) for size in (2, 1150, 1250, 15_000)]
+    vocabulary = frame(spark, {"word": "string"}, zip(set().union(*lines)))
+    hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
+    expected = [majority([(hashes[w], len(w.encode())) for w in set(own)]) for own in lines]
+    docs = documents(spark, [(1, "\n".join(map(" ".join, lines)))]).select("doc_id", "text")
+    found = _fingerprinted_lines(docs).select("line", "fingerprint")
+    assert rows_of(found) == list(enumerate(expected))
+
+
+def test_lines_without_copies_are_shuffled_little(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    with measured(spark) as cost:
+        assert dedup_lines(docs).where("size(removed_lines) > 0").isEmpty()
+    assert cost.shuffled < 700 * 20_000
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -61,3 +62,28 @@ def test_a_smaller_share_of_all_pairs_is_compared_among_more_fingerprints():
         return sum(len(probing._flips(range(bits), most)) / 2**bits for _, bits, most in blocks)
 
     assert share(10**4) > 5 * share(10**6) > 25 * share(10**8)
+
+
+@pytest.mark.parametrize(("blocks", "radius"), [(5, 10), (4, 8), (5, 15)])
+def test_pairs_that_differ_evenly_in_all_blocks_are_found_with_fewer_probes(
+    spark, scratch, monkeypatch, blocks, radius
+):
+    monkeypatch.setattr(probing, "_BLOCK_BITS", (64 / blocks, 64 / blocks))
+    draw, share = random.Random(1), radius // blocks
+    borders = [math.ceil(64 * number / blocks) for number in range(blocks + 1)]
+    places = [range(*ends) for ends in itertools.pairwise(borders)]
+    pairs = []
+    for _ in range(300):
+        value = draw.getrandbits(64)
+        flips = sum(1 << bit for block in places for bit in draw.sample(block, share))
+        pairs.append(tuple(sorted([signed(value), signed(value ^ flips)])))
+    points = [(value, None) for pair in pairs for value in pair]
+    table = frame(spark, {"fingerprint": "bigint", "crowd": "bigint"}, points)
+    every = itertools.combinations(sorted(value for value, _ in points), 2)
+    expected = [pair for pair in every if bits_apart(*pair) <= radius]
+    assert set(pairs) <= set(expected)
+    assert rows_of(probing.close_fingerprints(table, radius, scratch)) == expected
+    chosen = probing._blocks(len(points), radius)
+    probes = sum(len(probing._flips(range(bits), most)) for _, bits, most in chosen)
+    plain = sum(len(probing._flips(block, share - (n > 0))) for n, block in enumerate(places))
+    assert probes < 0.8 * plain
